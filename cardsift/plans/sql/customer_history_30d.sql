@@ -3,7 +3,7 @@ SELECT
     p.transaction_id, p.customer_id,
     count(h.transaction_id) AS txn_count,
     count(*) FILTER (h.authorization_status = 'DECLINED') AS declined_count,
-    sum(h.amount_usd) AS total_usd,
+    sum(h.amount_usd)::DECIMAL(24, 2) AS total_usd,
     max(h.amount_usd) AS max_usd,
     count(DISTINCT h.merchant_id) AS merchant_count,
     count(DISTINCT h.device_id) AS device_count,

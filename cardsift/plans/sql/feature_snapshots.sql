@@ -13,7 +13,8 @@ SELECT
     s.snapshot_no,
     r.* EXCLUDE (loaded_at, profiles_loaded_at),
     count(*) OVER (in_order ROWS 10 PRECEDING) AS txn_count_15m,
-    round(avg((amount_usd * 100)::BIGINT * 10000) OVER (in_order ROWS 20 PRECEDING))::BIGINT * 0.000001 AS avg_amt_1d,
+    (round(avg((amount_usd * 100)::BIGINT * 10000) OVER (in_order ROWS 20 PRECEDING))::BIGINT * 0.000001)
+        ::DECIMAL(18, 6) AS avg_amt_1d,
     geo_mismatch AS geo_mismatch_flag,
     NOT EXISTS (
         FROM first_uses u

@@ -9,7 +9,7 @@ WITH banded AS (
     FROM newest_transactions
 )
 SELECT
-    txn_date, band, count(*) AS txn_count, sum(amount_usd) AS total_usd,
+    txn_date, band, count(*) AS txn_count, sum(amount_usd)::DECIMAL(24, 2) AS total_usd,
     count(*) / sum(count(*)) OVER (PARTITION BY txn_date) AS day_share,
     count(*) FILTER (initial_decision IS DISTINCT FROM band) AS off_band_count
 FROM banded

@@ -7,8 +7,10 @@ WITH pairs AS (
 )
 SELECT
     transaction_id, customer_id,
-    count(*) FILTER (near) AS count_15m, sum(amount_usd) FILTER (near) AS sum_15m, avg(amount_usd) FILTER (near) AS mean_15m,
-    count(*) AS count_1d, sum(amount_usd) AS sum_1d, avg(amount_usd) AS mean_1d,
+    count(*) FILTER (near) AS count_15m,
+    (sum(amount_usd) FILTER (near))::DECIMAL(24, 2) AS sum_15m,
+    avg(amount_usd) FILTER (near) AS mean_15m,
+    count(*) AS count_1d, sum(amount_usd)::DECIMAL(24, 2) AS sum_1d, avg(amount_usd) AS mean_1d,
     count_15m >= 3 AS is_burst
 FROM pairs
 GROUP BY transaction_id, customer_id

@@ -8,6 +8,6 @@ WITH marked AS (
 )
 SELECT
     customer_id, min(transaction_ts) AS session_start, max(transaction_ts) AS session_end, count(*) AS txn_count,
-    count(DISTINCT merchant_id) AS merchant_count, sum(amount_usd) AS total_usd
+    count(DISTINCT merchant_id) AS merchant_count, sum(amount_usd)::DECIMAL(24, 2) AS total_usd
 FROM numbered
 GROUP BY customer_id, session_no
