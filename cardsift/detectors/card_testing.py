@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardsift.detectors.payments import Payments, Signals
 from cardsift.functions.logic import holds
+from cardsift.functions.money import cents
 from cardsift.functions.payments import differs, has_status, is_new_merchant, is_small_charge, mcc_in
 from cardsift.functions.time import DAY, MINUTE
 from cardsift.operators.lookback import any_after, count_before, least_before, usd_before
@@ -51,10 +52,9 @@ def velocity() -> Signals:
 
 def micro_charge_traits() -> dict[str, Column]:
     """What a single test charge looks like. Needs both profiles."""
-    amount = F.col("amount_usd")
     return {
         "is_small": is_small_charge(),
-        "has_test_ending": holds((amount > 0) & (amount * 100 % 100).cast("int").isin(*TEST_CHARGE_CENTS)),
+        "has_test_ending": holds((F.col("amount_usd") > 0) & (cents("amount_usd") % 100).isin(*TEST_CHARGE_CENTS)),
         "is_testing_mcc": mcc_in(CARD_TESTING_MCCS),
         "is_foreign_merchant": differs("merchant_country", "home_country"),
         "is_card_absent": holds(~F.col("card_present")),

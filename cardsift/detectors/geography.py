@@ -60,8 +60,7 @@ def trips(payments: Payments) -> DataFrame:
     departure = previous_row([], where=~is_foreign())["transaction_id"]
     first = F.min(F.struct("transaction_ts", "transaction_id"))
     runs = (
-        payments.evaluate({"left_after": departure})
-        .where(is_foreign())
+        payments.evaluate({"left_after": departure}, only=is_foreign())
         .groupBy("customer_id", "customer_tier", "left_after")
         .agg(first.alias("first"), F.max("transaction_ts").alias("end_ts"), F.count("*").alias("txn_count"))
         .select("customer_id", "customer_tier", "first.*", "end_ts", "txn_count")

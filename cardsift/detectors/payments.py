@@ -68,10 +68,18 @@ class Payments:
         """Only some payments, as rows and as each other's history."""
         return self.transform(DataFrame.where, condition)
 
-    def evaluate(self, signals: Signals) -> DataFrame:
-        """Every payment with the signals as further columns."""
+    def evaluate(
+        self,
+        signals: Signals,
+        only: Column | None = None,
+        context: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """Every payment, or those that meet ``only``, with the signals over all payments as further columns.
+
+        ``context`` joins in what the signals need of the returned payments alone, after the shuffle.
+        """
         measures = {name: signal for name, signal in signals.items() if isinstance(signal, Measure)}
-        rows = self.timeline.measure(self.rows, measures) if measures else self.rows
+        rows = context(self.timeline.measure(self.rows, measures, only))
         return add_columns(rows, {name: signal for name, signal in signals.items() if name not in measures})
 
     def second_pass(self, signals: Signals, keep: Column, columns: list[str]) -> Payments:

@@ -26,8 +26,8 @@ HOME_NIGHT_HOURS = (2, 4)
 TAKEOVER_MARKS = ("is_suspect_device", "is_home_night", "is_high_value", "is_first_time_merchant")
 
 
-def with_home_zone(cardholders: DataFrame, home_zones: DataFrame) -> DataFrame:
-    """Add ``time_zone`` to profiles, and ``known_zone`` if it is a real IANA name that Spark can use.
+def with_home_zone(payments: DataFrame, home_zones: DataFrame) -> DataFrame:
+    """Add the customer's ``time_zone``, and ``known_zone`` if it is a real IANA name that Spark can use.
 
     Spark alone would also accept offsets and abbreviations, and fails the job on anything else.
     """
@@ -35,11 +35,11 @@ def with_home_zone(cardholders: DataFrame, home_zones: DataFrame) -> DataFrame:
     iana_names = F.split(F.lit(" ".join(sorted(available_timezones()))), " ")
     some_moment = F.try_make_timestamp(*map(F.lit, (2000, 1, 1, 0, 0, 0)), zone)
     zones = home_zones.withColumn("known_zone", F.when(F.array_contains(iana_names, zone) & some_moment.isNotNull(), zone))
-    return lookup(cardholders, zones, ["home_country", "home_city"])
+    return lookup(payments, zones, ["home_country", "home_city"])
 
 
 def home_night() -> dict[str, Column]:
-    """The time on the customer's own clock. Needs profiles that went through ``with_home_zone``."""
+    """The time on the customer's own clock. Needs ``with_home_zone``."""
     return {
         "local_ts": F.convert_timezone(F.lit("UTC"), F.col("known_zone"), "transaction_ts"),
         "is_home_night": holds(F.hour("local_ts").between(*HOME_NIGHT_HOURS)),
@@ -77,7 +77,7 @@ def suspect_device(account_events: DataFrame) -> Signals:
 
 
 def takeover(account_events: DataFrame) -> Signals:
-    """Four marks together; each alone is ordinary behaviour. Needs profiles with their home zone."""
+    """Four marks together; each alone is ordinary behaviour. Needs the customer profile and home zone."""
     return (
         suspect_device(account_events)
         | home_night()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift import policy
@@ -69,10 +69,10 @@ def suppression() -> Signals:
     return travel_history() | travel_evidence() | device_continuity() | verdict
 
 
-def screen_foreign_payments(inputs: Inputs) -> DataFrame:
-    """Every foreign payment with the ``suppression`` signals."""
+def screen_foreign_payments(inputs: Inputs, only: Column | bool = True) -> DataFrame:
+    """Every foreign payment, or those that meet ``only``, with the ``suppression`` signals."""
     payments = Payments.of(inputs.card_transactions).with_profiles(inputs.cardholders, inputs.merchants)
-    return payments.transform(with_proxy_flags, inputs.ip_ranges).evaluate(suppression()).where(is_foreign())
+    return payments.evaluate(suppression(), is_foreign() & only, lambda rows: with_proxy_flags(rows, inputs.ip_ranges))
 
 
 def with_travel_inputs(queue: DataFrame, payments: Payments) -> DataFrame:

@@ -73,6 +73,7 @@ def dossiers(inputs: Inputs) -> DataFrame:
         | account_record(cases)
         | recent_changes(account_changes(events))
         | travel_evidence()
-        | device_continuity()
+        | device_continuity(),
+        only=needs_review(),
     )
-    return with_proxy_flags(evidence.where(needs_review()), inputs.ip_ranges).select(*DOSSIER)
+    return with_proxy_flags(evidence, inputs.ip_ranges).select(*DOSSIER)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift import policy
 from cardsift.functions.logic import first_match
+from cardsift.functions.money import cents
 from cardsift.functions.text import terms
 from cardsift.functions.time import SECOND, micros_between
 from cardsift.operators.joins import lookup
@@ -28,17 +29,13 @@ SCORE_DECIMALS = 9
 
 def closest_cases(verdicts: DataFrame, fraud_cases: DataFrame, k: int = 3) -> DataFrame:
     """For each verdict with a fraud pattern, the closed cases of that type whose loss is nearest its amount."""
-
-    def cents(amount: str) -> Column:
-        return (F.col(amount) * 100).cast("bigint").alias("cents")
-
     case_type = first_match((F.col("pattern_matched") == pattern, name) for pattern, name in CASE_TYPES.items())
-    probes = verdicts.select("transaction_id", "amount_usd", case_type.alias("fraud_type"), cents("amount_usd"))
+    probes = verdicts.select("transaction_id", "amount_usd", case_type.alias("fraud_type"), cents("amount_usd").alias("cents"))
     delay = F.call_function("div", micros_between("first_fraud_txn_ts", "detected_at_ts"), F.lit(SECOND))
     cases = (
         latest(fraud_cases, "case_id")
         .where(F.col("fraud_type").isin(*CASE_TYPES.values()) & F.col("total_loss_usd").isNotNull())
-        .select("case_id", "fraud_type", "total_loss_usd", delay.alias("detection_seconds"), cents("total_loss_usd"))
+        .select("case_id", "fraud_type", "total_loss_usd", delay.alias("detection_seconds"), cents("total_loss_usd").alias("cents"))
     )
     return nearest(probes.dropna(), cases, "fraud_type", "cents", "transaction_id", "case_id", k).select(
         "transaction_id",

@@ -13,13 +13,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.functions.logic import holds
-from cardsift.functions.time import micros, micros_between, micros_nulls_last, whole
+from cardsift.functions.money import cents, from_cents
+from cardsift.functions.time import from_micros, micros, micros_nulls_last, whole
 from cardsift.operators.timeline import AT, Measure, Tally, Timeline
+from cardsift.sources.schemas import TRANSACTIONS, pick
 
 
-def account_timeline() -> Timeline:
+def account_timeline(*then_by: str) -> Timeline:
     """Each customer's transactions by time, then id; those without a time come last."""
-    return Timeline("customer_id", micros_nulls_last("transaction_ts"), "transaction_id")
+    tiebreak = pick(TRANSACTIONS.schema, "transaction_id", *then_by)
+    return Timeline("customer_id", micros_nulls_last("transaction_ts"), tiebreak)
 
 
 def as_events(rows: DataFrame, time: str) -> DataFrame:
@@ -47,15 +50,15 @@ def usd_before(
     source: DataFrame | None = None,
 ) -> Measure:
     """A struct of the events' non-null amounts: their ``count``, and their ``total`` and ``mean`` or null."""
-    amount = _only(F.col("amount_usd"), where, ())
+    amount = _only(cents("amount_usd"), where, ())
     counted = count_before(span, amount.isNotNull(), inclusive=inclusive, source=source)
     summed = _total(amount, span, inclusive, (), source)
 
     def finish(*results: Column) -> Column:
         count = counted.finish(*results[: len(counted.tallies)])
-        total = F.when(count > 0, summed.finish(*results[len(counted.tallies) :])).cast("decimal(24,2)")
-        mean = F.try_divide(total.cast("double"), count)
-        return F.struct(count.alias("count"), total.alias("total"), mean.alias("mean"))
+        total = F.when(count > 0, summed.finish(*results[len(counted.tallies) :]))
+        mean = F.try_divide(total, count * 100)
+        return F.struct(count.alias("count"), from_cents(total).alias("total"), mean.alias("mean"))
 
     return Measure(counted.tallies + summed.tallies, finish)
 
@@ -147,7 +150,7 @@ def distinct_before(
     def open_streaks(number: int) -> Measure:
         mine = F.col("number") == number
         begun = Tally(F.sum, F.when(mine & F.col("begins"), 1), _delay(inclusive), source=streaks)
-        expired = Tally(F.sum, F.when(mine & ~F.col("begins"), 1), span + 1, source=streaks)
+        expired = Tally(F.sum, F.when(mine & F.col("ends"), 1), span + 1, source=streaks)
         return Measure((begun, expired), _difference)
 
     return {name: open_streaks(number) for number, name in enumerate(values)}
@@ -157,22 +160,22 @@ def _streak_edges(rows: DataFrame, span: int, values: list[Column]) -> DataFrame
     """The first and last use of every streak. Uses are reduced to one row per span-long block beforehand."""
     stacked = F.posexplode(F.array(*(value.cast("string") for value in values))).alias("number", "value")
     blocks = (
-        rows.select("customer_id", "transaction_ts", stacked)
+        rows.select("customer_id", micros("transaction_ts").alias("at"), stacked)
         .where(F.col("value").isNotNull())
-        .groupBy("customer_id", "number", "value", whole(micros("transaction_ts"), span))
-        .agg(F.min("transaction_ts").alias("first"), F.max("transaction_ts").alias("last"))
+        .groupBy("customer_id", "number", "value", whole(F.col("at"), span))
+        .agg(F.min("at").alias("first"), F.max("at").alias("last"))
     )
     in_order = Window.partitionBy("customer_id", "number", "value").orderBy("first")
-    gaps = {
-        "gap_before": micros_between(F.lag("last").over(in_order), "first"),
-        "gap_after": micros_between("last", F.lead("first").over(in_order)),
+    pauses = {
+        "begins": ~holds(F.col("first") - F.lag("last").over(in_order) <= span),
+        "ends": ~holds(F.lead("first").over(in_order) - F.col("last") <= span),
     }
-    edges = blocks.withColumns(gaps).selectExpr(
+    edges = blocks.withColumns(pauses).selectExpr(
         "customer_id",
         "number",
-        "stack(2, true, first, gap_before, false, last, gap_after) AS (begins, transaction_ts, gap)",
+        "stack(2, first, begins, ends AND first = last, last, false, ends AND first < last) AS (at, begins, ends)",
     )
-    return edges.where(~holds(F.col("gap") <= span))
+    return edges.where("begins OR ends").withColumn("transaction_ts", from_micros(F.col("at")))
 
 
 def _total(

@@ -9,18 +9,18 @@ Ordinary keys stay whole and cost one shuffle, as with a plain window.
 
 from __future__ import annotations
 
-import json
 from collections import Counter
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cardsift.operators.slices import Cut, Slicer
 from cardsift.operators.versions import top_per_group
 from cardsift.session import materialize
+from cardsift.sources.schemas import Schema
 
 MIN_SLICE_ROWS_SETTING = "spark.cardsift.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 25_000
@@ -31,18 +31,6 @@ SAMPLES_PER_SLICE = 100
 AT = "_at"
 _SLICE = "_slice"
 _IS_OWN = "_is_own"
-_UNSLICED = -1
-
-
-class Cut(NamedTuple):
-    """Where a slice begins. A missing tiebreak comes before every row of that position."""
-
-    key: str
-    at: int
-    tiebreak: str | None
-
-    def sort_key(self) -> tuple:
-        return self.key, self.at, self.tiebreak is not None, self.tiebreak
 
 
 @dataclass(frozen=True, eq=False)
@@ -82,14 +70,15 @@ class Measure:
 
 @dataclass(frozen=True, eq=False)
 class Timeline:
-    """Rows grouped by a string ``key`` and ordered by a bigint position ``at``, then a string ``tiebreak``.
+    """Rows grouped by a string ``key`` and ordered by a bigint position ``at``, then the ``tiebreak`` columns.
 
-    None of the three may be null in the rows that it is applied to.
+    None of these may be null in the rows that it is applied to.
     """
 
     key: str
     at: Column
-    tiebreak: str
+    tiebreak: Schema
+    busy_keys: tuple[str, ...] = ()
     cuts: tuple[Cut, ...] = ()
 
     def fit(self, rows: DataFrame) -> Timeline:
@@ -104,25 +93,38 @@ class Timeline:
         if total <= slice_rows:
             return self
         step = min(slice_rows, SAMPLES_PER_SLICE)
-        sample = rows.sample(step / slice_rows, seed=0).select(self.key, self.at.alias(AT), self.tiebreak)
-        place = F.row_number().over(Window.partitionBy(self.key).orderBy(AT, self.tiebreak))
-        cuts = sample.dropna().withColumn("place", place).where(F.col("place") % step == 0).drop("place")
-        return replace(self, cuts=tuple(Cut(*row) for row in cuts.collect()))
+        sample = rows.sample(step / slice_rows, seed=0).select(self.key, self.at.alias(AT), *self.tiebreak)
+        place = F.row_number().over(Window.partitionBy(self.key).orderBy(AT, *self.tiebreak))
+        found = sample.dropna().withColumn("place", place).where(F.col("place") % step == 0).collect()
+        cuts = tuple(Cut(row[AT], tuple(row[name] for name in self.tiebreak)) for row in found)
+        return replace(self, busy_keys=tuple(sorted({row[self.key] for row in found})), cuts=cuts)
+
+    def measure(self, rows: DataFrame, measures: dict[str, Measure], only: Column | None = None) -> DataFrame:
+        """Add one column per measure. All of them share one shuffle, and each runs in linear time.
 
-    def measure(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        """Add one column per measure. All of them share one shuffle, and each runs in linear time."""
+        With ``only``, just the rows that meet it are returned. The others still count as events, but send
+        nothing through the shuffle except what they add to a tally.
+        """
         distinct = dict.fromkeys(tally for measure in measures.values() for tally in measure.tallies)
         names = {tally: f"_tally{number}" for number, tally in enumerate(distinct)}
-        events = self._events(rows, names)
+        events = self._events(rows, names, F.lit(True) if only is None else only)
         if self.cuts:
             events = self._spread(events, names)
+        else:
+            events = events.where(F.col(_IS_OWN) | _any_filled(names.values()))
+        ordering = {self.key, *(column for tally in names for column in tally.by)}
+        if any(tally.delay is None for tally in names):
+            ordering.update(self.tiebreak)
+        cargo = [column for column in rows.columns if column not in ordering]
+        light = events.withColumns({column: F.expr(f"IF({_IS_OWN}, `{column}`, NULL)") for column in cargo})
+
         running = {name: tally.combine(name).over(self._frame(tally)) for tally, name in names.items()}
         results = {
             name: measure.finish(*(F.col(names[tally]) for tally in measure.tallies))
             for name, measure in measures.items()
         }
-        tallied = events.repartition(*self._partition).withColumns(running).where(_IS_OWN)
-        return tallied.withColumns(results).select(*dict.fromkeys([*rows.columns, *measures]))
+        tallied = self._shuffled(light).withColumns(running).where(_IS_OWN)
+        return tallied.withColumns(results).selectExpr(*dict.fromkeys([*rows.columns, *measures]))
 
     def trailing(
         self,
@@ -130,114 +132,117 @@ class Timeline:
         depth: int,
         columns: Callable[[WindowSpec], dict[str, Column]],
         then_by: Iterable[str] = (),
+        outline: DataFrame | None = None,
     ) -> DataFrame:
-        """Add the window ``columns``, which may look up to ``depth`` rows back in the key's order."""
-        order = [AT, self.tiebreak, *then_by]
-        placed = rows.withColumns({AT: self.at, _IS_OWN: F.lit(True)})
+        """Add the window ``columns``, which may look up to ``depth`` rows back in the key's order.
+
+        The rows that lead into each slice take a second read. That reads ``outline`` if it is given: the same
+        rows in a form that is cheaper to get, with just what the order and the ``columns`` need.
+        """
+        order = list(dict.fromkeys([AT, *self.tiebreak, *then_by]))
+        placed = self._placed(rows).withColumn(_IS_OWN, F.lit(True))
         if self.cuts:
-            cuts = sorted(set(self.cuts))
-            placed = placed.withColumn(_SLICE, self._slices(cuts, [None])[0])
-            placed = placed.unionByName(self._lead_in(placed, depth, order))
+            placed = _union([placed, self._lead_in(self._placed(rows if outline is None else outline), depth, order)])
         window = Window.partitionBy(*self._partition).orderBy(*order)
-        framed = placed.repartition(*self._partition).withColumns(columns(window))
-        return framed.where(_IS_OWN).drop(AT, _SLICE, _IS_OWN)
+        return self._shuffled(placed).withColumns(columns(window)).where(_IS_OWN).drop(AT, _SLICE, _IS_OWN)
 
     def settle(self, rows: DataFrame) -> DataFrame:
-        """Prepare one pass's result as the input of the next, which reads it again if there are cuts."""
+        """Prepare one pass's result as the input of the next, which reads it twice if there are cuts."""
         return materialize(rows) if self.cuts else rows
 
+    @property
+    def inseparable(self) -> list[tuple]:
+        """The tiebreaks that more than a slice's worth of rows share at one position, so that no cut parts them."""
+        return [cut.tiebreak for cut, times in Counter(self.cuts).items() if times > 1]
+
     @property
     def _partition(self) -> list[str]:
         return [self.key, _SLICE] if self.cuts else [self.key]
 
     @property
     def _is_busy(self) -> Column:
-        return F.col(self.key).isin(sorted({cut.key for cut in self.cuts}))
+        return F.col(self.key).isin(*self.busy_keys)
+
+    def _shuffled(self, rows: DataFrame) -> DataFrame:
+        """Explicit, because a window would accept rows partitioned by the key alone and undo the slicing."""
+        return rows.repartition(*self._partition)
 
     def _frame(self, tally: Tally) -> WindowSpec:
         """A frame that only grows, so that Spark adds each event once. Rows of totals have no position."""
         window = Window.partitionBy(*self._partition, *tally.by)
         if tally.delay is None:
-            return window.orderBy(AT, self.tiebreak).rowsBetween(Window.unboundedPreceding, -1)
+            return window.orderBy(AT, *self.tiebreak).rowsBetween(Window.unboundedPreceding, -1)
         if tally.pending:
             return window.orderBy(F.desc_nulls_first(AT)).rangeBetween(Window.unboundedPreceding, tally.delay - 1)
         return window.orderBy(AT).rangeBetween(Window.unboundedPreceding, -tally.delay)
 
-    def _events(self, rows: DataFrame, names: dict[Tally, str]) -> DataFrame:
+    def _events(self, rows: DataFrame, names: dict[Tally, str], is_own: Column) -> DataFrame:
         """The rows and the events of other sources together, each with what it adds to every tally."""
         own = {name: tally.value for tally, name in names.items() if tally.source is None}
-        frames = [rows.withColumns({AT: self.at, _IS_OWN: F.lit(True)}).withColumns(own)]
+        frames = [rows.withColumns({AT: self.at, _IS_OWN: is_own}).withColumns(own)]
         for source in dict.fromkeys(tally.source for tally in names if tally.source is not None):
             tallies = [tally for tally in names if tally.source is source]
             matched = dict.fromkeys(column for tally in tallies for column in tally.by)
             values = [tally.value.alias(names[tally]) for tally in tallies]
-            placed = source.withColumn(AT, self.at).dropna(subset=[self.key, AT])
-            frames.append(placed.select(self.key, AT, *matched, *values))
+            frames.append(source.withColumn(AT, self.at).select(self.key, AT, *matched, *values))
         return _union(frames)
 
+    def _arrival(self, delay: int | None) -> tuple[Column, Column]:
+        """The place at which a busy key's event arrives: its own, or before all rows of a later position."""
+        at = F.when(self._is_busy, F.col(AT) + (delay or 0))
+        return at, F.struct(*self.tiebreak) if delay is None else F.lit(None)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        placed = rows.withColumn(AT, self.at)
+        if not self.cuts:
+            return placed
+        return Slicer(self.cuts, self.tiebreak).number(placed, {_SLICE: self._arrival(None)})
+
     def _spread(self, events: DataFrame, names: dict[Tally, str]) -> DataFrame:
-        """Send each busy key's event to its own slice and to those where it arrives, and add the totals."""
-        delays = [None, *sorted({tally.delay for tally in names} - {None})]
-        cuts, rowless = self._arrival_cuts(delays[1:])
-        is_home = {delay: F.col(_SLICE) == F.col("_homes")[i] for i, delay in enumerate(delays)}
+        """Send each row to its own slice and its values to the slices where they arrive, and add the totals.
+
+        The cuts are repeated at every delay, so that a burst is split where it arrives as well.
+        """
+        delays = sorted({tally.delay for tally in names} - {None})
+        homes = {delay: f"_home{number}" for number, delay in enumerate([None, *delays])}
+        slicer = Slicer(self.cuts, self.tiebreak, shifts=delays)
+
+        def destination(delay: int | None) -> Column:
+            has_values = _any_filled(name for tally, name in names.items() if tally.delay == delay)
+            return F.when(has_values | F.col(_IS_OWN) if delay is None else has_values, F.col(homes[delay]))
+
+        def at_home(delay: int | None, name: str) -> Column:
+            return F.expr(f"IF({_SLICE} = {homes[delay]}, {name}, NULL)")
+
+        destinations = F.array_except(F.array(*map(destination, homes)), F.array(F.lit(None)))
         copies = (
-            events.withColumn("_homes", self._slices(cuts, delays))
-            .withColumn(_SLICE, F.explode_outer(F.array_distinct("_homes")))
-            .withColumns({name: F.when(is_home[tally.delay], F.col(name)) for tally, name in names.items()})
-            .withColumn(_IS_OWN, F.col(_IS_OWN) & is_home[None])
-            .drop("_homes")
+            slicer.number(events, {home: self._arrival(delay) for delay, home in homes.items()})
+            .withColumn(_SLICE, F.explode(destinations))
+            .withColumns({_IS_OWN: at_home(None, _IS_OWN)} | {n: at_home(t.delay, n) for t, n in names.items()})
         )
-        groupings = dict.fromkeys(tally.by for tally in names)
-        totals = [self._totals(copies, by, {t: n for t, n in names.items() if t.by == by}) for by in groupings]
-        return _union([copies, *totals]).where(~F.col(_SLICE).isin(rowless))
-
-    def _arrival_cuts(self, delays: list[int]) -> tuple[list[Cut], list[int]]:
-        """The cuts repeated at every delay, so that a burst is split where it arrives as well.
+        # What arrives at a crowded position reaches the rows there through the totals alone.
+        return _union([copies, self._totals(copies, names)]).where(slicer.can_hold_rows(F.col(_SLICE)))
 
-        A position so crowded that it was cut more than once cannot be split by arrival time. Its events get
-        a slice that holds no rows and reaches the others through the totals alone; those slices are listed.
-        """
-        crowded = {place for place, times in Counter(cut[:2] for cut in self.cuts).items() if times > 1}
-        cuts = {cut for cut in self.cuts if cut[:2] in crowded}
-        for delay in {0, *delays}:
-            cuts |= {Cut(key, at + delay, None) for key, at, _ in self.cuts}
-            cuts |= {Cut(key, at + delay, "") for key, at in crowded}
-        ordered = sorted(cuts, key=Cut.sort_key)
-        return ordered, [number for number, cut in enumerate(ordered) if cut.tiebreak == ""]
-
-    def _slices(self, cuts: list[Cut], delays: list[int | None]) -> Column:
-        """For each delay, the slice in which the row arrives: a binary search in the sorted ``cuts``."""
-        encoded = json.dumps([cut._asdict() for cut in cuts])
-        bounds = F.from_json(F.lit(encoded), "array<struct<key: string, at: bigint, tiebreak: string>>")
-        strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
-
-        def arrival(delay: int | None) -> Column:
-            tiebreak = F.col(self.tiebreak) if delay is None else F.lit(None).cast("string")
-            at = F.col(AT) + (delay or 0)
-            return F.struct(F.col(self.key).alias("key"), at.alias("at"), tiebreak.alias("tiebreak"))
-
-        def cuts_passed(place: Column) -> Column:
-            def advance(passed: Column, stride: Column) -> Column:
-                return F.when(F.get(bounds, passed + stride - 1) <= place, passed + stride).otherwise(passed)
-
-            return F.aggregate(strides, F.lit(0), advance)
-
-        searched = F.transform(F.array(*map(arrival, delays)), cuts_passed)
-        return F.when(self._is_busy, searched).otherwise(F.lit([_UNSLICED] * len(delays)))
-
-    def _totals(self, copies: DataFrame, by: tuple[str, ...], names: dict[Tally, str]) -> DataFrame:
-        """Per slice, the tallies of all earlier slices, or of all later ones for pending tallies."""
+    def _totals(self, copies: DataFrame, names: dict[Tally, str]) -> DataFrame:
+        """Per slice and matched values, the tallies of all earlier slices; of all later ones if pending."""
+        groupings = dict.fromkeys(tally.by for tally in names)
+        matched = list(dict.fromkeys(column for by in groupings for column in by))
+        combined = [tally.combine(name).alias(name) for tally, name in names.items()]
         per_slice = (
             copies.where(self._is_busy)
-            .groupBy(self.key, *by, _SLICE)
-            .agg(*(tally.combine(name).alias(name) for tally, name in names.items()))
+            .groupingSets([[*self._partition, *by] for by in groupings], *self._partition, *matched)
+            .agg(F.grouping_id().alias("_grouping"), F.max(_IS_OWN).alias("_is_read"), *combined)
         )
 
-        def others(tally: Tally) -> WindowSpec:
+        def of_other_slices(tally: Tally) -> Column:
+            grouping = sum(1 << bit for bit, column in enumerate(reversed(matched)) if column not in tally.by)
             order = F.desc(_SLICE) if tally.pending else F.asc(_SLICE)
-            return Window.partitionBy(self.key, *by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+            others = Window.partitionBy(self.key, "_grouping", *matched).orderBy(order)
+            total = tally.combine(names[tally]).over(others.rowsBetween(Window.unboundedPreceding, -1))
+            return F.when(F.col("_grouping") == grouping, total)
 
-        return per_slice.withColumns({name: t.combine(name).over(others(t)) for t, name in names.items()})
+        totals = per_slice.withColumns({name: of_other_slices(tally) for tally, name in names.items()})
+        return totals.where("_is_read").drop("_grouping", "_is_read")
 
     def _lead_in(self, placed: DataFrame, depth: int, order: list[str]) -> DataFrame:
         """Copies of the ``depth`` rows before each slice, even where these span several short slices."""
@@ -245,7 +250,11 @@ class Timeline:
         followers = Window.partitionBy(self.key).orderBy(_SLICE, *order).rowsBetween(1, depth)
         readers = F.array_remove(F.collect_set(_SLICE).over(followers), F.col(_SLICE))
         copies = tails.withColumn("_readers", readers).withColumn(_SLICE, F.explode("_readers"))
-        return copies.drop("_readers").withColumn(_IS_OWN, F.lit(False))
+        return copies.drop("_readers")
+
+
+def _any_filled(columns: Iterable[str]) -> Column:
+    return F.expr(" OR ".join(f"{column} IS NOT NULL" for column in columns) or "false")
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:

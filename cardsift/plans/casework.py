@@ -21,7 +21,7 @@ def customer_history_30d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the customer's previous 30 days for every review transaction."""
     payments = Payments.of(Inputs(spark, data_dir).card_transactions)
     summary = dossier.recent_history(payments)
-    return payments.evaluate(summary).where(needs_review()).select("transaction_id", "customer_id", *summary)
+    return payments.evaluate(summary, only=needs_review()).select("transaction_id", "customer_id", *summary)
 
 
 def case_dossier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

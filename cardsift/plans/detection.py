@@ -85,16 +85,16 @@ def txn_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def home_night(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert each payment to the customer's home time and flag those between 02:00 and 05:00 there."""
     inputs, signals = Inputs(spark, data_dir), takeover.home_night()
-    profiles = takeover.with_home_zone(inputs.cardholders, inputs.home_zones)
-    payments = with_cardholder(current_payments(inputs.card_transactions), profiles)
-    return add_columns(payments, signals).select(*IDS, "time_zone", *signals)
+    payments = with_cardholder(current_payments(inputs.card_transactions), inputs.cardholders)
+    return add_columns(takeover.with_home_zone(payments, inputs.home_zones), signals).select(*IDS, "time_zone", *signals)
 
 
 def takeover_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect account takeover: new device, night at home, high value and unfamiliar merchant together."""
     inputs = Inputs(spark, data_dir)
-    profiles = takeover.with_home_zone(inputs.cardholders, inputs.home_zones)
-    rows = _with_account_log(inputs).transform(with_cardholder, profiles).evaluate(takeover.takeover(inputs.account_events))
+    payments = _with_account_log(inputs).transform(with_cardholder, inputs.cardholders)
+    signals = takeover.takeover(inputs.account_events)
+    rows = payments.evaluate(signals, context=lambda found: takeover.with_home_zone(found, inputs.home_zones))
     return rows.select(*IDS, *takeover.TAKEOVER_MARKS, "is_favored_mcc", "is_takeover")
 
 
@@ -110,7 +110,7 @@ def foreign_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geo_anomaly_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag foreign payments that no recent travel spending explains, with what heightens the risk."""
-    foreign = _with_profiles(Inputs(spark, data_dir)).evaluate(geography.geo_anomaly()).where(geography.is_foreign())
+    foreign = _with_profiles(Inputs(spark, data_dir)).evaluate(geography.geo_anomaly(), only=geography.is_foreign())
     risks = ["is_third_country_ip", "is_favored_mcc", "is_lone_high_value", "is_first_foreign"]
     return foreign.select(*IDS, "txn_country", "is_geo_anomaly", *risks)
 

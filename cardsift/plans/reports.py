@@ -88,7 +88,7 @@ def block_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def suppression_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per month how far traveller suppression cuts false alerts, and what fraud it misses."""
     inputs = Inputs(spark, data_dir)
-    alerts = screen_foreign_payments(inputs).where(needs_review())
+    alerts = screen_foreign_payments(inputs, only=needs_review())
     return quality.monthly_suppression(alerts, labels(inputs.analyst_verdicts))
 
 

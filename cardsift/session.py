@@ -18,6 +18,12 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM never compiles a longer method, and jobs with many signals can generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One triage batch uses several hundred generated classes; by default Spark keeps 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise every stream gets a class loader of its own, and with it an empty cache of generated classes.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every Column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The device register never expires its state, so the state belongs on disk, not on the heap.

@@ -11,8 +11,8 @@ class Folder:
     """A folder on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        path = self._path_class(location)
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        path = self._hadoop.Path(location)
         self.file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self.file_system.makeQualified(path)
 
@@ -23,15 +23,16 @@ class Folder:
     def create(self) -> None:
         self.file_system.mkdirs(self.path)
 
-    def names(self) -> list[str]:
-        """The names directly inside the folder; none if it does not exist."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names directly inside the folder that fit a glob pattern; none if it does not exist."""
         if not self.file_system.exists(self.path):
             return []
-        return [status.getPath().getName() for status in self.file_system.listStatus(self.path)]
+        matches = self.file_system.listStatus(self.path, self._hadoop.GlobFilter(pattern))
+        return sorted(status.getPath().getName() for status in matches)
 
     def touch(self, name: str) -> None:
         """Create an empty file, failing if the name is taken."""
-        self.file_system.create(self._path_class(self.path, name), False).close()
+        self.file_system.create(self._hadoop.Path(self.path, name), False).close()
 
     def empty_files(self) -> Iterator[tuple[str, int]]:
         """URI and modification time, in milliseconds, of every zero-byte file below the folder."""

@@ -59,6 +59,7 @@ class Table:
         self._format = file_format
         self._options = options
         self._markers = Folder(spark, f"{folder}/_commits")
+        self._known: list[Commit] = []
 
     @property
     def version(self) -> int:
@@ -110,9 +111,13 @@ class Table:
         return [f"{self.folder}/{commit.subfolder}" for commit in self._live(version)]
 
     def _commits(self) -> list[Commit]:
-        commits = [Commit.parse(marker) for marker in sorted(self._markers.names())]
-        if commits and commits[-1].version != len(commits):
-            raise RuntimeError(f"{self.folder} has missing or clashing commits; did two jobs write to it?")
+        """All commits in order. They never change, so after the first call only newer ones are fetched."""
+        commits = self._known
+        while markers := self._markers.names(f"{len(commits) + 1:010d}~*" if commits else "*"):
+            commits = commits + [Commit.parse(marker) for marker in markers]
+            if commits[-1].version != len(commits):
+                raise RuntimeError(f"{self.folder} has missing or clashing commits; did two jobs write to it?")
+        self._known = commits
         return commits
 
     def _live(self, version: int | None) -> list[Commit]:

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from cardsift import policy
 from cardsift.functions.logic import holds
+from cardsift.functions.money import cents, from_cents
 from cardsift.functions.payments import is_crypto, is_high_value, is_round_amount
+from cardsift.operators.copies import STANDS_FOR, fold_copies, unfold_copies
 from cardsift.operators.lookback import account_timeline, any_before
 from cardsift.operators.timeline import Timeline
 from cardsift.sources.schemas import Schema
@@ -42,10 +44,19 @@ def derive_features(records: Records) -> DataFrame:
 
     Filter the result, not the input: approved and declined rows are the history behind the features.
     """
-    timeline = account_timeline().fit(records.transactions)
+    timeline = account_timeline("load_seq").fit(records.transactions)
+    if not timeline.inseparable:
+        return _features(records, timeline, list(ORIGIN))
+    is_replayed_often = F.col("load_seq").isin([load_seq for _, load_seq in timeline.inseparable])
+    folded = fold_copies(records.transactions, is_replayed_often, keep=AVERAGED_ROWS + 1)
+    return unfold_copies(_features(records._replace(transactions=folded), timeline, [*ORIGIN, STANDS_FOR]))
+
+
+def _features(records: Records, timeline: Timeline, then_by: list[str]) -> DataFrame:
     transactions = _flag_new_devices(records.transactions.where(F.col("customer_id").isNotNull()), timeline)
     enriched = enrich(records._replace(transactions=transactions))
-    return timeline.trailing(enriched, AVERAGED_ROWS, _recent_activity, then_by=ORIGIN).withColumns(
+    outline = enrich(records).select("customer_id", "transaction_ts", "transaction_id", *then_by, "amount_usd")
+    return timeline.trailing(enriched, AVERAGED_ROWS, _recent_activity, then_by, outline).withColumns(
         {
             "geo_mismatch_flag": F.col("geo_mismatch"),
             "is_off_hours": holds(F.hour("transaction_ts").between(*OFF_HOURS)),
@@ -57,10 +68,11 @@ def derive_features(records: Records) -> DataFrame:
 
 
 def _recent_activity(in_order: WindowSpec) -> dict[str, Column]:
-    place = F.row_number().over(in_order)
+    place, averaged = F.row_number().over(in_order), in_order.rowsBetween(-AVERAGED_ROWS, 0)
+    total = from_cents(F.sum(cents("amount_usd")).over(averaged))
     return {
         "txn_count_15m": F.least(place, F.lit(COUNTED_ROWS + 1)).cast("bigint"),
-        "avg_amt_1d": F.avg("amount_usd").over(in_order.rowsBetween(-AVERAGED_ROWS, 0)),
+        "avg_amt_1d": F.try_divide(total, F.count("amount_usd").over(averaged)).cast(FEATURES["avg_amt_1d"]),
         "copy_order": place,
     }
 
