@@ -50,6 +50,11 @@ def reset(args: Namespace) -> None:
     Warehouse(build_session(), args.output).desk.outcomes.reset()
 
 
+def rejudge(args: Namespace) -> None:
+    """Rebuild the queue from the current features and judge all of it again."""
+    print(Warehouse(build_session(), args.output).rejudge().summary())
+
+
 def jobs(args: Namespace) -> None:
     """List the ready-made jobs."""
     for name, job in JOBS.items():
@@ -88,7 +93,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options.add_argument("sql")
     options.add_argument("--rows", type=int, default=20, help="how many rows to print")
 
-    for action in (export, compact, reset):
+    for action in (export, compact, reset, rejudge):
         command(action)
     command(jobs, on_tables=False)
 

@@ -33,10 +33,20 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On one machine stages are small, so their fixed costs dominate: collector threads, zeroing 64 MB memory
+# pages, a file per shuffle partition, and describing each plan for a web page that is switched off.
+SINGLE_MACHINE_DEFAULTS = {
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=1g -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "2m",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library gives the same results on any other session."""
-    builder = SparkSession.builder.appName("cardsift").config(map=SESSION_DEFAULTS | (settings or {}))
+    defaults = SESSION_DEFAULTS | (SINGLE_MACHINE_DEFAULTS if master and master.startswith("local") else {})
+    builder = SparkSession.builder.appName("cardsift").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

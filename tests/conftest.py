@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from hypothesis import HealthCheck, settings
 
 from cardsift.operators.timeline import MIN_SLICE_ROWS_SETTING
+from cardsift.plans.catalog import JOBS
 from cardsift.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.frames import configured, write_tables
@@ -21,8 +23,6 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # The tests run many small plans once each, so the optimizing compiler only costs time.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.ui.showConsoleProgress": "false",
         },
@@ -46,6 +46,24 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=7))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="class")
+def start_jobs(request):
+    """Starts the jobs that a class's selected tests name, a few at a time: one small job leaves most cores idle."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(4)
+
+    def start(session, data_dir):
+        return {name: pool.submit(lambda job: job(session, data_dir).toArrow(), JOBS[name]) for name in dict.fromkeys(names)}
+
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def sliced(spark):
     """A session in which even a small busy account is cut into many slices."""

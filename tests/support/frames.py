@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from io import StringIO
 from itertools import count
 from pathlib import Path
 
@@ -16,7 +17,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.plans.sql import statement
-from cardsift.sources.schemas import INPUT_TABLES, Schema
+from cardsift.sources.schemas import INPUT_TABLES, Schema, ddl
+from cardsift.triage.enrichment import RECORD_FEEDS, Records
 
 NOON = datetime(2025, 6, 2, 12)
 
@@ -104,7 +106,13 @@ def to_arrow(rows: Iterable[dict], schema: Schema) -> pa.Table:
 
 def frame(spark: SparkSession, schema: str | Schema, rows: Iterable[dict]) -> DataFrame:
     """A DataFrame with the given schema, or with that of the named input table."""
-    return spark.createDataFrame(to_arrow(rows, INPUT_TABLES[schema] if isinstance(schema, str) else schema))
+    columns = INPUT_TABLES[schema] if isinstance(schema, str) else schema
+    return spark.createDataFrame(to_arrow(rows, columns), ddl(columns))
+
+
+def records_of(spark: SparkSession, *tables: Iterable[dict]) -> Records:
+    """From rows of transactions, cardholders and merchants."""
+    return Records(*(frame(spark, feed.table, rows) for feed, rows in zip(RECORD_FEEDS, tables)))
 
 
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
@@ -129,6 +137,12 @@ def column_by(result: DataFrame, column: str, key: str = "transaction_id") -> di
     return {row[key]: row[column] for row in rows}
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def run_sql(data_dir: str, sql: str) -> list[dict]:
     with duckdb.connect() as database:
         for name in INPUT_TABLES:
