@@ -21,7 +21,8 @@ def triage(args: Namespace) -> None:
     if args.history:
         Warehouse(spark, args.output).import_history(Inputs(spark, args.history))
     if args.watch:
-        start_upload_triage(spark, args.landing, args.output, args.watch).awaitTermination()
+        start_upload_triage(spark, args.landing, args.output, args.watch)
+        spark.streams.awaitAnyTermination()
     else:
         print(triage_uploads(spark, args.landing, args.output).summary())
 

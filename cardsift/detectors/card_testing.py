@@ -85,7 +85,7 @@ def prioritized_bursts(payments: Payments) -> DataFrame:
     }
     is_bust_out = F.col("is_bust_out")
     evidence = ["amount_usd", "small_count", "small_mean"]
-    suspects = payments.second_pass(bust_out() | burst, is_bust_out | F.col("is_in_burst"), [*evidence, "is_bust_out"])
+    suspects = payments.second_pass(bust_out() | burst, [*evidence, "is_bust_out"], is_bust_out | F.col("is_in_burst"))
     return (
         suspects.evaluate({"is_followed": any_after(BUST_OUT_SPAN, is_bust_out, inclusive=True)})
         .where(is_bust_out | ~F.col("is_followed"))
@@ -104,7 +104,7 @@ def work_orders(payments: Payments) -> DataFrame:
         "is_paid_test": is_small_charge() & has_status("APPROVED"),
     }
     involved = payments.second_pass(
-        bust_out() | targets, is_bust_out | F.col("is_paid_test"), ["amount_usd", "is_bust_out", *targets]
+        bust_out() | targets, ["amount_usd", "is_bust_out", *targets], is_bust_out | F.col("is_paid_test")
     ).evaluate({"is_followed": any_after(BUST_OUT_SPAN, is_bust_out)})
 
     def order(action: str, is_due: Column, target: Column) -> Column:

@@ -82,9 +82,9 @@ class Payments:
         rows = context(self.timeline.measure(self.rows, measures, only))
         return add_columns(rows, {name: signal for name, signal in signals.items() if name not in measures})
 
-    def second_pass(self, signals: Signals, keep: Column, columns: list[str]) -> Payments:
-        """Some evaluated payments as a history of their own, for signals that look at other rows' signals."""
-        kept = self.evaluate(signals).where(keep)
+    def second_pass(self, signals: Signals, columns: list[str], keep: Column | bool = True) -> Payments:
+        """Evaluated payments as a history of their own, for signals that look at other rows' signals."""
+        kept = self.evaluate(signals).where(F.lit(keep))
         narrow = kept.select("transaction_id", "customer_id", "transaction_ts", *columns)
         return replace(self, rows=self.timeline.settle(narrow))
 

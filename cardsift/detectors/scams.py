@@ -91,7 +91,7 @@ def scam_score(account_events: DataFrame) -> Signals:
 
 def watched_payments(payments: Payments, account_events: DataFrame) -> DataFrame:
     """Crypto payments made while the customer is on watch as a probable victim."""
-    scored = payments.second_pass(scam_score(account_events), is_crypto(), ["is_probable_victim"])
+    scored = payments.second_pass(scam_score(account_events), ["is_probable_victim"], is_crypto())
     trigger = last_before(["transaction_id"], WATCH_SPAN, F.col("is_probable_victim"))
     watch = {
         "trigger_transaction_id": trigger["transaction_id"],

@@ -34,7 +34,8 @@ def with_home_zone(payments: DataFrame, home_zones: DataFrame) -> DataFrame:
     zone = F.col("time_zone")
     iana_names = F.split(F.lit(" ".join(sorted(available_timezones()))), " ")
     some_moment = F.try_make_timestamp(*map(F.lit, (2000, 1, 1, 0, 0, 0)), zone)
-    zones = home_zones.withColumn("known_zone", F.when(F.array_contains(iana_names, zone) & some_moment.isNotNull(), zone))
+    is_known = F.array_contains(iana_names, zone) & some_moment.isNotNull()
+    zones = home_zones.withColumn("known_zone", F.when(is_known, zone))
     return lookup(payments, zones, ["home_country", "home_city"])
 
 
@@ -89,7 +90,7 @@ def takeover(account_events: DataFrame) -> Signals:
 
 def sessions(payments: Payments, gap: int = SESSION_GAP) -> DataFrame:
     """One row per run of a customer's payments with no pause longer than ``gap``."""
-    marked = payments.second_pass({"continues": any_before(gap)}, F.lit(True), ["merchant_id", "amount_usd", "continues"])
+    marked = payments.second_pass({"continues": any_before(gap)}, ["merchant_id", "amount_usd", "continues"])
     opening = last_before([], where=~F.col("continues"), inclusive=True)
     return (
         marked.evaluate({"session_start": opening["transaction_ts"]})

@@ -144,7 +144,7 @@ def _findings() -> list[Column]:
         sentence("The device has been on the account for %s days.", HISTORY_TOOL, "device_age_days"),
         sentence("Earlier fraud cases on the account: %s.", HISTORY_TOOL, "prior_cases"),
         sentence("The merchant's chargeback rate is %s%%.", REPUTATION_TOOL, "chargeback_rate_pct"),
-        sentence("%s of its %s customers were defrauded soon after.", REPUTATION_TOOL, "victim_count", "customer_count"),
+        sentence("%s of its %s customers were later defrauded.", REPUTATION_TOOL, "victim_count", "customer_count"),
         sentence("The closest policy is %s (%s).", POLICY_TOOL, "doc_id", "pattern_id"),
     ]
 

@@ -30,14 +30,16 @@ SCORE_DECIMALS = 9
 def closest_cases(verdicts: DataFrame, fraud_cases: DataFrame, k: int = 3) -> DataFrame:
     """For each verdict with a fraud pattern, the closed cases of that type whose loss is nearest its amount."""
     case_type = first_match((F.col("pattern_matched") == pattern, name) for pattern, name in CASE_TYPES.items())
-    probes = verdicts.select("transaction_id", "amount_usd", case_type.alias("fraud_type"), cents("amount_usd").alias("cents"))
+    typed = verdicts.select("transaction_id", "amount_usd", case_type.alias("fraud_type")).dropna()
+    probes = typed.withColumn("cents", cents("amount_usd"))
     delay = F.call_function("div", micros_between("first_fraud_txn_ts", "detected_at_ts"), F.lit(SECOND))
     cases = (
         latest(fraud_cases, "case_id")
         .where(F.col("fraud_type").isin(*CASE_TYPES.values()) & F.col("total_loss_usd").isNotNull())
-        .select("case_id", "fraud_type", "total_loss_usd", delay.alias("detection_seconds"), cents("total_loss_usd").alias("cents"))
+        .select("case_id", "fraud_type", "total_loss_usd", delay.alias("detection_seconds"))
+        .withColumn("cents", cents("total_loss_usd"))
     )
-    return nearest(probes.dropna(), cases, "fraud_type", "cents", "transaction_id", "case_id", k).select(
+    return nearest(probes, cases, "fraud_type", "cents", "transaction_id", "case_id", k).select(
         "transaction_id",
         F.col("rank").alias("case_rank"),
         "case_id",

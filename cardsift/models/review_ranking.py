@@ -34,7 +34,8 @@ def review_features(payments: Payments) -> DataFrame:
     """Each review transaction with its ``inputs``, all known at its own time. Needs both profiles."""
     signals = behaviour() | travel_history() | travel_evidence() | first_crypto() | demographics()
     inputs = F.array(*(F.coalesce(value.cast("double"), F.lit(0.0)) for value in _inputs()))
-    return payments.evaluate(signals, only=needs_review()).select("transaction_id", "transaction_ts", inputs.alias("inputs"))
+    under_review = payments.evaluate(signals, only=needs_review())
+    return under_review.select("transaction_id", "transaction_ts", inputs.alias("inputs"))
 
 
 def train(features: DataFrame, labels: DataFrame, model_folder: str) -> None:

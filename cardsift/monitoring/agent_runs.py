@@ -22,6 +22,8 @@ PARSED_DECISION: Schema = {
     "pattern_matched": "string",
     "effective_decision": "string",
 }
+VALID_DECISION = RUN_KEY | PARSED_DECISION | {"justification": "string", "tools_used": "array<string>"}
+FAILURE = RUN_KEY | {"error": "string", "response": "string"}
 
 
 def check_runs(agent_runs: DataFrame) -> DataFrame:
@@ -39,9 +41,8 @@ class ValidationLog:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        typed = RUN_KEY | PARSED_DECISION | {"justification": "string", "tools_used": "array<string>"}
-        self.decisions = Outbox(spark, f"{folder}/valid_decisions", typed, "run_id")
-        self.failures = Outbox(spark, f"{folder}/failures", RUN_KEY | {"error": "string", "response": "string"}, "run_id")
+        self.decisions = Outbox(spark, f"{folder}/valid_decisions", VALID_DECISION, "run_id")
+        self.failures = Outbox(spark, f"{folder}/failures", FAILURE, "run_id")
 
     def record(self, agent_runs: DataFrame) -> None:
         """Check the runs and store those not stored yet."""

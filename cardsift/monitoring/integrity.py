@@ -21,9 +21,9 @@ def _checks(feed: Feed, tables: dict[str, DataFrame]) -> Iterator[DataFrame]:
     rows = tables[feed.table]
 
     def report(source: DataFrame, counts: list[tuple[str, str, Column]]) -> DataFrame:
-        lines = (F.struct(F.lit(feed.table), F.lit(column), F.lit(check), bad.alias("bad")) for column, check, bad in counts)
-        totals = source.agg(F.array(*lines).alias("lines"))
-        return totals.select(F.inline("lines")).toDF("table_name", "column_name", "check_name", "bad_rows")
+        lines = (F.struct(F.lit(column), F.lit(check), bad.alias("bad")) for column, check, bad in counts)
+        totals = source.agg(F.array(*lines).alias("lines")).select(F.lit(feed.table), F.inline("lines"))
+        return totals.toDF("table_name", "column_name", "check_name", "bad_rows")
 
     yield report(rows, [(f.name, check, F.count_if(fails)) for f in feed.fields for check, fails in _value_checks(f)])
     yield report(rows, [(feed.key, "duplicate_key", F.count(feed.key) - F.count_distinct(feed.key))])

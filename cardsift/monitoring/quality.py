@@ -12,7 +12,7 @@ from cardsift.functions.logic import holds, sum_or_zero
 from cardsift.functions.time import month_of
 from cardsift.monitoring.labels import is_fraud
 from cardsift.operators.versions import latest
-from cardsift.policy import AUTO_BLOCK, DECISIONS, DISMISS, ESCALATE
+from cardsift.policy import AUTO_BLOCK, DECISIONS, DISMISS, ESCALATE, PATTERNS
 from cardsift.session import materialize
 from cardsift.triage.rules import effective_decision
 
@@ -26,7 +26,7 @@ ABSENT = "ABSENT"
 def policy_scores(policies: dict[str, DataFrame], labels: DataFrame) -> DataFrame:
     """For each named set of verdicts and each decision: precision, recall, false blocks and reviews avoided."""
     tallies = [
-        _tally(verdicts.join(labels, "transaction_id", "left"), "parsed_decision", "label").withColumn("policy", F.lit(name))
+        _tally(verdicts, labels, "parsed_decision").withColumn("policy", F.lit(name))
         for name, verdicts in policies.items()
     ]
     given, label, decision = F.col("parsed_decision"), F.col("label"), F.col("decision")
@@ -46,16 +46,40 @@ def policy_scores(policies: dict[str, DataFrame], labels: DataFrame) -> DataFram
     )
 
 
+def rule_scores(verdicts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per rule: how often it applies, how often no earlier rule overrides it, and how often it means fraud."""
+    rule = F.col("rule")
+    decides = F.col("pattern_matched") == rule
+    applies = decides | F.array_contains(F.split("rules_matched", ","), rule)
+    is_labeled = applies & F.col("label").isNotNull()
+    return (
+        _tally(verdicts, labels, "rules_matched", "pattern_matched")
+        .withColumn("rule", F.explode(F.lit(list(PATTERNS))))
+        .groupBy("rule")
+        .agg(
+            _number(applies).alias("matched"),
+            _number(decides).alias("decided"),
+            _number(is_labeled).alias("labeled"),
+            _share(is_fraud(), among=is_labeled).alias("fraud_rate"),
+        )
+    )
+
+
 def threshold_sweep(valid_runs: DataFrame, labels: DataFrame) -> DataFrame:
     """What the agent's last valid decisions would achieve under each minimum confidence for a block."""
-    last = latest(valid_runs, "transaction_id", "run_id").join(labels, "transaction_id", "left")
+    last = latest(valid_runs, "transaction_id", "run_id")
     given = effective_decision(F.col("decision"), F.col("confidence"), F.col("threshold"))
-    meets_goal = (F.col("reviews_avoided") >= GOAL_REVIEWS_AVOIDED) & (F.col("false_block_rate") < GOAL_FALSE_BLOCK_RATE)
+    saves_enough = F.col("reviews_avoided") >= GOAL_REVIEWS_AVOIDED
+    meets_goal = saves_enough & (F.col("false_block_rate") < GOAL_FALSE_BLOCK_RATE)
     return (
-        _tally(last, "decision", "confidence", "label")
+        _tally(last, labels, "decision", "confidence")
         .withColumn("threshold", F.explode(F.sequence(F.lit(0), F.lit(100))))
         .groupBy("threshold")
-        .agg(_number(given == AUTO_BLOCK).alias("blocks"), _number(given == ESCALATE).alias("escalations"), *_goal_measures(given))
+        .agg(
+            _number(given == AUTO_BLOCK).alias("blocks"),
+            _number(given == ESCALATE).alias("escalations"),
+            *_goal_measures(given),
+        )
         .withColumn("meets_goal", holds(meets_goal))
     )
 
@@ -93,10 +117,11 @@ def agreement_matrix(policies: dict[str, DataFrame]) -> DataFrame:
     return cells.withColumns({"share": F.col("txn_count") / everything, "agrees": first == second})
 
 
-def _tally(rows: DataFrame, *columns: str) -> DataFrame:
-    """The few combinations that occur with their ``count``, and a row of nulls that keeps empty reports whole."""
+def _tally(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+    """The ``count`` of each of the few combinations with a label, and a row of nulls that keeps empty reports whole."""
     blank = rows.sparkSession.range(0, 1, numPartitions=1).toDF("count")
-    return rows.groupBy(*columns).count().unionByName(blank, allowMissingColumns=True)
+    counts = rows.join(labels, "transaction_id", "left").groupBy(*columns, "label").count()
+    return counts.unionByName(blank, allowMissingColumns=True)
 
 
 def _number(condition: Column) -> Column:

@@ -41,7 +41,8 @@ def daily_latency(clock: DataFrame) -> DataFrame:
     )
     fractions = {"p50_seconds": 0.5, "p95_seconds": 0.95, "max_seconds": 1.0}
     percentiles = exact_percentiles(waits, "landing_date", F.col("latency"), fractions)
-    return counts.join(percentiles, "landing_date", "left").withColumns({name: F.col(name) / SECOND for name in fractions})
+    in_seconds = percentiles.withColumns({name: F.col(name) / SECOND for name in fractions})
+    return counts.join(in_seconds, "landing_date", "left")
 
 
 def hourly_alerts(clock: DataFrame, agent_runs: DataFrame) -> DataFrame:
@@ -53,12 +54,13 @@ def hourly_alerts(clock: DataFrame, agent_runs: DataFrame) -> DataFrame:
     def hour_of(column: str, later_by: int = 0) -> Column:
         return whole(micros(column) + later_by, HOUR)
 
-    def entry(hour: Column, change: int, is_activity: bool) -> Column:
+    def entry(hour: Column, change: int = 0, is_activity: bool = False) -> Column:
         return F.struct(hour.alias("hour"), F.lit(change).alias("change"), F.lit(is_activity).alias("is_activity"))
 
     joins = hour_of("due_at", BACKLOG_AGE)
     leaves = F.when(F.col("finished_at").isNotNull(), F.greatest(hour_of("finished_at"), joins))
-    moves = clock.select(F.inline(F.array(entry(hour_of("due_at"), 0, True), entry(joins, 1, False), entry(leaves, -1, False))))
+    entries = F.array(entry(hour_of("due_at"), is_activity=True), entry(joins, change=1), entry(leaves, change=-1))
+    moves = clock.select(F.inline(entries))
     finishes = check_runs(agent_runs).select(
         hour_of("finished_at").alias("hour"),
         F.lit(True).alias("is_activity"),
@@ -69,7 +71,11 @@ def hourly_alerts(clock: DataFrame, agent_runs: DataFrame) -> DataFrame:
         moves.unionByName(finishes, allowMissingColumns=True)
         .where(F.col("hour").isNotNull())
         .groupBy("hour")
-        .agg(sum_or_zero("change").alias("change"), F.max("is_activity").alias("is_active"), F.median("confidence").alias("median"))
+        .agg(
+            sum_or_zero("change").alias("change"),
+            F.max("is_activity").alias("is_active"),
+            F.median("confidence").alias("median"),
+        )
     )
     return (
         hours.withColumn("backlog", F.sum("change").over(Window.orderBy("hour")))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
-    """Equi-join ``rows`` to ``table``, whose key columns must have the same types.
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left", condition: Column | None = None
+) -> DataFrame:
+    """Join ``rows`` to ``table`` on key columns of the same names and types, and on any further ``condition``.
 
     Spark broadcasts ``table`` while its measured size allows, and shuffles otherwise. It splits a hot key's
     share of a shuffle join only if both sides come straight from a shuffle and no later step relies on the
@@ -16,8 +18,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "l
     of its own, so both conditions always hold.
     """
     keys = [on] if isinstance(on, str) else on
-    left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, table))
-    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+    theirs = {key: f"_their_{key}" for key in keys}
+    matches = [F.col(key) == F.col(their) for key, their in theirs.items()]
+    matches.append(F.hash(*keys) == F.hash(*theirs.values()))
+    if condition is not None:
+        matches.append(condition)
+    return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
 def restrict(rows: DataFrame, wanted: DataFrame) -> DataFrame:

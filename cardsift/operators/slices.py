@@ -59,7 +59,10 @@ class Slicer:
     def _refined(self, bucket: Column, at: Column, tiebreak: Column) -> Column:
         if not self._fine:
             return bucket
-        values = [{"at": at, "tiebreak": None if tie is None else dict(zip(self._types, tie))} for at, tie in self._fine]
+        values = [
+            {"at": cut.at, "tiebreak": None if cut.tiebreak is None else dict(zip(self._types, cut.tiebreak))}
+            for cut in self._fine
+        ]
         place_type = f"struct<at: bigint, tiebreak: struct<{ddl(self._types)}>>"
         cuts = F.from_json(F.lit(json.dumps(values)), f"array<{place_type}>")
         place = F.struct(at, tiebreak).cast(place_type)

@@ -84,7 +84,8 @@ class Timeline:
     def fit(self, rows: DataFrame) -> Timeline:
         """Choose cuts from a sample of ``rows``, which are read twice and need only resemble the real input.
 
-        The sample and the list of cuts are bounded by ``MAX_SLICES``, whatever the size of the data.
+        A key is busy if it has more rows than an average shuffle partition. The sample and the list of cuts are
+        bounded by ``MAX_SLICES``, whatever the size of the data.
         """
         settings = rows.sparkSession.conf
         slices = min(MAX_SLICES, SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
@@ -93,9 +94,13 @@ class Timeline:
         if total <= slice_rows:
             return self
         step = min(slice_rows, SAMPLES_PER_SLICE)
-        sample = rows.sample(step / slice_rows, seed=0).select(self.key, self.at.alias(AT), *self.tiebreak)
-        place = F.row_number().over(Window.partitionBy(self.key).orderBy(AT, *self.tiebreak))
-        found = sample.dropna().withColumn("place", place).where(F.col("place") % step == 0).collect()
+        fraction = step / slice_rows
+        in_order = Window.partitionBy(self.key).orderBy(AT, *self.tiebreak)
+        whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        is_busy = F.count("*").over(whole_key) > fraction * total * SLICES_PER_PARTITION / slices
+        sample = rows.sample(fraction, seed=0).select(self.key, self.at.alias(AT), *self.tiebreak).dropna()
+        is_cut = is_busy & (F.row_number().over(in_order) % step == 0)
+        found = sample.withColumn("is_cut", is_cut).where("is_cut").collect()
         cuts = tuple(Cut(row[AT], tuple(row[name] for name in self.tiebreak)) for row in found)
         return replace(self, busy_keys=tuple(sorted({row[self.key] for row in found})), cuts=cuts)
 
@@ -132,17 +137,13 @@ class Timeline:
         depth: int,
         columns: Callable[[WindowSpec], dict[str, Column]],
         then_by: Iterable[str] = (),
-        outline: DataFrame | None = None,
     ) -> DataFrame:
-        """Add the window ``columns``, which may look up to ``depth`` rows back in the key's order.
-
-        The rows that lead into each slice take a second read. That reads ``outline`` if it is given: the same
-        rows in a form that is cheaper to get, with just what the order and the ``columns`` need.
-        """
+        """Add the window ``columns``, which may look up to ``depth`` rows back in the key's order."""
         order = list(dict.fromkeys([AT, *self.tiebreak, *then_by]))
-        placed = self._placed(rows).withColumn(_IS_OWN, F.lit(True))
+        placed = rows.withColumns({AT: self.at, _IS_OWN: F.lit(True)})
         if self.cuts:
-            placed = _union([placed, self._lead_in(self._placed(rows if outline is None else outline), depth, order)])
+            placed = Slicer(self.cuts, self.tiebreak).number(placed, {_SLICE: self._arrival(None)})
+            placed = placed.unionByName(self._lead_in(placed, depth, order))
         window = Window.partitionBy(*self._partition).orderBy(*order)
         return self._shuffled(placed).withColumns(columns(window)).where(_IS_OWN).drop(AT, _SLICE, _IS_OWN)
 
@@ -192,12 +193,6 @@ class Timeline:
         at = F.when(self._is_busy, F.col(AT) + (delay or 0))
         return at, F.struct(*self.tiebreak) if delay is None else F.lit(None)
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        placed = rows.withColumn(AT, self.at)
-        if not self.cuts:
-            return placed
-        return Slicer(self.cuts, self.tiebreak).number(placed, {_SLICE: self._arrival(None)})
-
     def _spread(self, events: DataFrame, names: dict[Tally, str]) -> DataFrame:
         """Send each row to its own slice and its values to the slices where they arrive, and add the totals.
 
@@ -250,7 +245,7 @@ class Timeline:
         followers = Window.partitionBy(self.key).orderBy(_SLICE, *order).rowsBetween(1, depth)
         readers = F.array_remove(F.collect_set(_SLICE).over(followers), F.col(_SLICE))
         copies = tails.withColumn("_readers", readers).withColumn(_SLICE, F.explode("_readers"))
-        return copies.drop("_readers")
+        return copies.drop("_readers").withColumn(_IS_OWN, F.lit(False))
 
 
 def _any_filled(columns: Iterable[str]) -> Column:

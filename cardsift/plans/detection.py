@@ -16,6 +16,7 @@ from cardsift.detectors.account_log import account_activity, account_changes
 from cardsift.detectors.payments import Payments, add_columns, current_payments, with_cardholder, with_merchant
 from cardsift.detectors.playbook import playbook_verdicts
 from cardsift.detectors.proxies import PROXY_KINDS, with_proxy_flags
+from cardsift.detectors.responses import RESPONSE_STEP, response_steps
 from cardsift.functions.payments import is_crypto
 from cardsift.plans.calendar import YEAR_CLOSE
 from cardsift.session import materialize, scratch_folder, temporary_folder
@@ -86,7 +87,8 @@ def home_night(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert each payment to the customer's home time and flag those between 02:00 and 05:00 there."""
     inputs, signals = Inputs(spark, data_dir), takeover.home_night()
     payments = with_cardholder(current_payments(inputs.card_transactions), inputs.cardholders)
-    return add_columns(takeover.with_home_zone(payments, inputs.home_zones), signals).select(*IDS, "time_zone", *signals)
+    zoned = takeover.with_home_zone(payments, inputs.home_zones)
+    return add_columns(zoned, signals).select(*IDS, "time_zone", *signals)
 
 
 def takeover_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,7 +197,9 @@ def scam_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     return scams.watched_payments(_crypto_with_cardholder(inputs), inputs.account_events)
 
 
-def playbook_triage(spark: SparkSession, data_dir: str, output: str | None = None, now: datetime | None = None) -> DataFrame:
+def playbook_triage(
+    spark: SparkSession, data_dir: str, output: str | None = None, now: datetime | None = None
+) -> DataFrame:
     """Decide every review transaction by the full policy, and store decisions, blocks and messages."""
     outcomes = Outcomes(spark, output or scratch_folder(spark, "playbook"))
     with temporary_folder(spark, "verdicts") as scratch:
@@ -203,6 +207,13 @@ def playbook_triage(spark: SparkSession, data_dir: str, output: str | None = Non
     return outcomes.decisions.read().select(*IDS, "decision.*").drop("tools_used")
 
 
+def playbook_response(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Queue the follow-up steps that the written policy prescribes for each matched pattern."""
+    steps = Outbox(spark, output or scratch_folder(spark, "response"), RESPONSE_STEP, "transaction_id", "action")
+    steps.post(response_steps(playbook_verdicts(Inputs(spark, data_dir))))
+    return steps.read()
+
+
 def _payments(spark: SparkSession, data_dir: str) -> Payments:
     return Payments.of(Inputs(spark, data_dir).card_transactions)
 

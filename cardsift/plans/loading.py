@@ -15,8 +15,7 @@ from cardsift.sources.inputs import Inputs
 from cardsift.sources.landing import LandingArea, inventory, top_folder
 from cardsift.sources.loader import FeedLoader
 from cardsift.sources.schemas import CARDHOLDERS, FEEDS, FRAUD_CASES, MERCHANTS, TRANSACTIONS, Feed
-from cardsift.streaming.ingest import start_ingest
-from cardsift.streaming.runner import CATCH_UP
+from cardsift.streaming.ingest import catch_up
 from cardsift.streaming.triage import triage_uploads
 from cardsift.triage.rules import VERDICT
 from cardsift.triage.warehouse import Warehouse
@@ -29,28 +28,35 @@ def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the uploaded authorizations into a typed table, setting bad records aside."""
-    return _accepted(_load(spark, data_dir, TRANSACTIONS, output))
+    return _accepted(spark, data_dir, output, TRANSACTIONS)
 
 
 def load_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the uploaded customer profiles into a typed table, setting bad records aside."""
-    return _accepted(_load(spark, data_dir, CARDHOLDERS, output))
+    return _accepted(spark, data_dir, output, CARDHOLDERS)
 
 
 def load_merchants(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the uploaded merchant profiles into a typed table, setting bad records aside."""
-    return _accepted(_load(spark, data_dir, MERCHANTS, output))
+    return _accepted(spark, data_dir, output, MERCHANTS)
 
 
 def load_fraud_cases(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the uploaded closed cases into a typed table, setting bad records aside."""
-    return _accepted(_load(spark, data_dir, FRAUD_CASES, output))
+    return _accepted(spark, data_dir, output, FRAUD_CASES)
 
 
 def load_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Show per file what the transaction feed loaded in the hour up to the latest upload."""
     now = Inputs(spark, data_dir).landing_files.select(F.max("modified_at")).scalar()
-    return _load(spark, data_dir, TRANSACTIONS, output).recent_loads(now)
+    (loader,) = _load(spark, data_dir, output, TRANSACTIONS)
+    return loader.recent_loads(now)
+
+
+def rejected_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load all four feeds and list every record that was set aside, with its place, raw text and reason."""
+    loaders = _load(spark, data_dir, output, *FEEDS)
+    return reduce(DataFrame.union, (loader.rejects.read() for loader in loaders))
 
 
 def stream_ingest(
@@ -61,14 +67,10 @@ def stream_ingest(
     loaders = [FeedLoader(spark, output, feed) for feed in FEEDS]
     uploads, is_early = Inputs(spark, data_dir).landing_files, F.col("modified_at") < timestamp(stop_at)
     landing = LandingArea(spark, f"{output}/landing")
-
-    def catch_up() -> None:
-        start_ingest(landing, loaders, f"{output}/checkpoint", CATCH_UP).awaitTermination()
-
     for arrivals in (is_early, ~is_early):
         landing.restore(uploads.where(arrivals), FEEDS)
-        catch_up()
-    catch_up()
+        catch_up(landing, loaders)
+    catch_up(landing, loaders)
     history = reduce(DataFrame.union, (loader.history.read() for loader in loaders))
     return history.select("file_path", top_folder().alias("feed"), "rows_loaded", "rows_rejected")
 
@@ -92,13 +94,14 @@ def triage_from_files(spark: SparkSession, data_dir: str, output: str | None = N
     return decided.select("transaction_id", "amount_usd", *VERDICT, origin).replace(origins, subset="origin")
 
 
-def _load(spark: SparkSession, data_dir: str, feed: Feed, output: str | None) -> FeedLoader:
+def _load(spark: SparkSession, data_dir: str, output: str | None, *feeds: Feed) -> list[FeedLoader]:
     output = output or scratch_folder(spark, "load")
-    landing, loader = LandingArea(spark, f"{output}/landing"), FeedLoader(spark, output, feed)
-    landing.restore(Inputs(spark, data_dir).landing_files, [feed])
-    start_ingest(landing, [loader], f"{output}/{feed.table}_checkpoint", CATCH_UP).awaitTermination()
-    return loader
+    landing, loaders = LandingArea(spark, f"{output}/landing"), [FeedLoader(spark, output, feed) for feed in feeds]
+    landing.restore(Inputs(spark, data_dir).landing_files, feeds)
+    catch_up(landing, loaders)
+    return loaders
 
 
-def _accepted(loader: FeedLoader) -> DataFrame:
-    return loader.rows.read().select(*loader.feed.columns, "file_path")
+def _accepted(spark: SparkSession, data_dir: str, output: str | None, feed: Feed) -> DataFrame:
+    (loader,) = _load(spark, data_dir, output, feed)
+    return loader.rows.read().select(*feed.columns, "file_path")

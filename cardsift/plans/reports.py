@@ -92,6 +92,12 @@ def suppression_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.monthly_suppression(alerts, labels(inputs.analyst_verdicts))
 
 
+def rule_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often each triage rule applies and decides, and how often analysts then found fraud."""
+    inputs = Inputs(spark, data_dir)
+    return quality.rule_scores(judge(build_queue(Records.of(inputs))), labels(inputs.analyst_verdicts))
+
+
 def compare_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the triage rules with the full written policy in an agreement matrix."""
     return quality.agreement_matrix(_both_policies(Inputs(spark, data_dir)))

@@ -1,15 +1,16 @@
 """What each job returns, stated a second time as plain DuckDB SQL over the input tables.
 
 The statements favour the obvious over the fast, with self-joins and correlated subqueries, so that they share
-no technique with the Spark code. The tests compare the two. A first line ``-- uses: a, b`` names the other
+no technique with the Spark code. The tests compare the two. A line ``-- uses: a, b`` names the other
 files that a statement reads as relations.
 """
 
 from __future__ import annotations
 
+import re
 from importlib.resources import files
 
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
 
 
 def has_statement(name: str) -> bool:
@@ -24,9 +25,9 @@ def statement(name: str) -> str:
         if relation in relations:
             return
         text = files(__package__).joinpath(f"{relation}.sql").read_text(encoding="utf-8")
-        if text.startswith(_USES):
-            for used in text.splitlines()[0].removeprefix(_USES).split(","):
-                include(used.strip())
+        for line in _USES.findall(text):
+            for used in line.split(", "):
+                include(used)
         relations[relation] = text
 
     include(name)

@@ -1,5 +1,7 @@
 -- uses: test_charge_runs
-SELECT transaction_id, customer_id, transaction_ts, amount_usd, small_count, small_mean, if(is_bust_out, 'HIGH', 'LOW') AS priority
+SELECT
+    transaction_id, customer_id, transaction_ts, amount_usd, small_count, small_mean,
+    if(is_bust_out, 'HIGH', 'LOW') AS priority
 FROM test_charge_runs p
 WHERE is_bust_out OR (
     is_small

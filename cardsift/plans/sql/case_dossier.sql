@@ -1,4 +1,5 @@
--- uses: payments, time_velocity, customer_history_30d, recent_account_change, travel_evidence, device_continuity, proxy_ip, newest_cases
+-- uses: payments, time_velocity, customer_history_30d, recent_account_change
+-- uses: travel_evidence, device_continuity, proxy_ip, newest_cases
 SELECT
     transaction_id, p.customer_id, amount_usd, customer_tier, kyc_status, merchant_risk_rating, count_15m,
     txn_count AS history_count, total_usd AS history_usd, has_recent_change, recent_travel, device_age_days, is_proxy,

@@ -1,4 +1,5 @@
--- uses: payments, takeover_match, test_charge_runs, scam_score, travel_suppression, geo_anomaly_signals, pattern_verdicts
+-- uses: payments, takeover_match, test_charge_runs, scam_score
+-- uses: travel_suppression, geo_anomaly_signals, pattern_verdicts
 -- The full policy's verdicts without their wording.
 SELECT transaction_id, p.customer_id, v.parsed_decision AS decision, v.confidence, v.pattern_matched
 FROM payments p

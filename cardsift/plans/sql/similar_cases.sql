@@ -1,7 +1,8 @@
 -- uses: rule_verdicts, newest_cases
 SELECT
     transaction_id,
-    (row_number() OVER (PARTITION BY transaction_id ORDER BY abs(total_loss_usd - amount_usd), case_id))::INTEGER AS case_rank,
+    (row_number() OVER (PARTITION BY transaction_id ORDER BY abs(total_loss_usd - amount_usd), case_id))::INTEGER
+        AS case_rank,
     case_id, fraud_type, total_loss_usd,
     abs(total_loss_usd - amount_usd)::DECIMAL(24, 2) AS loss_gap_usd,
     trunc((epoch_us(detected_at_ts) - epoch_us(first_fraud_txn_ts)) / 1000000)::BIGINT AS detection_seconds

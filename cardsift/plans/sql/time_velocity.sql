@@ -1,6 +1,8 @@
 -- uses: payments
 WITH pairs AS (
-    SELECT p.transaction_id, p.customer_id, h.amount_usd, h.transaction_ts >= p.transaction_ts - INTERVAL 15 MINUTE AS near
+    SELECT
+        p.transaction_id, p.customer_id, h.amount_usd,
+        h.transaction_ts >= p.transaction_ts - INTERVAL 15 MINUTE AS near
     FROM payments p JOIN payments h
         ON h.customer_id = p.customer_id
         AND h.transaction_ts BETWEEN p.transaction_ts - INTERVAL 24 HOUR AND p.transaction_ts

@@ -136,7 +136,9 @@ def triage_with_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("transaction_id", *travel, *VERDICT)
 
 
-def card_actions(spark: SparkSession, data_dir: str, output: str | None = None, now: datetime = YEAR_CLOSE) -> DataFrame:
+def card_actions(
+    spark: SparkSession, data_dir: str, output: str | None = None, now: datetime = YEAR_CLOSE
+) -> DataFrame:
     """Queue one card-block request per confident block, however often the decision is delivered."""
     outcomes = _desk(spark, output).outcomes
     _deliver_twice(_decisions(spark, data_dir, now), outcomes.request_blocks)

@@ -74,11 +74,16 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
 
 
 def materialize(rows: DataFrame, inside: str | None = None) -> DataFrame:
-    """Compute ``rows`` once into shared Parquet: cuts the lineage and tells the planner their true size."""
+    """Compute ``rows`` once into shared Parquet: cuts the lineage and tells the planner their true size.
+
+    The files go ``inside`` a ``temporary_folder``, or else to a new folder that lasts as long as the application.
+    """
     spark = rows.sparkSession
-    path = f"{inside}/{uuid.uuid4().hex}" if inside else scratch_folder(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = Folder(spark, f"{inside}/{uuid.uuid4().hex}" if inside else scratch_folder(spark, "stage"))
+    rows.write.parquet(folder.uri)
+    if not inside:
+        folder.file_system.deleteOnExit(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.uri)
 
 
 @contextmanager

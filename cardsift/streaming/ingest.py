@@ -2,37 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cardsift.session import cached, concurrently
-from cardsift.sources.landing import LandingArea, of_feeds, top_folder
+from cardsift.session import concurrently
+from cardsift.sources.landing import LandingArea
 from cardsift.sources.loader import FeedLoader
-from cardsift.streaming.runner import EVERY_MINUTE, start
+from cardsift.streaming.runner import CATCH_UP, EVERY_MINUTE, start
 
 
 def start_ingest(
     landing: LandingArea,
-    loaders: Sequence[FeedLoader],
-    checkpoint: str,
+    loader: FeedLoader,
     interval: str | None = EVERY_MINUTE,
     after_batch: Callable[[], object] = lambda: None,
 ) -> StreamingQuery:
-    """Watch the loaders' folders and load each path once; the checkpoint remembers the paths seen."""
+    """Watch a feed's folder and load each path once; the loader's checkpoint remembers the paths seen."""
 
-    def unrecorded_empty_uploads(loader: FeedLoader) -> DataFrame:
-        return landing.empty_uploads(loader.feed).join(loader.history.read(), "file_path", "left_anti")
-
-    def load(batch: DataFrame, batch_no: int) -> None:
-        with cached(reduce(DataFrame.unionByName, map(unrecorded_empty_uploads, loaders), batch)) as uploads:
-            folders = {folder for (folder,) in uploads.select(top_folder()).distinct().collect()}
-            due = [loader for loader in loaders if loader.feed.folder in folders]
-            loads = [partial(loader.load, of_feeds(uploads, [loader.feed]), uploads_batch=batch_no) for loader in due]
-            concurrently(landing.spark, *loads)
+    def load(uploads: DataFrame, batch_no: int) -> None:
+        empty = landing.empty_uploads(loader.feed).join(loader.history.read(), "file_path", "left_anti")
+        loader.load(uploads.unionByName(empty), uploads_batch=batch_no)
         after_batch()
 
-    stream = reduce(DataFrame.unionByName, (landing.watch(loader.feed) for loader in loaders))
-    return start(stream, load, checkpoint, interval)
+    return start(landing.watch(loader.feed), load, loader.checkpoint, interval)
+
+
+def catch_up(landing: LandingArea, loaders: Iterable[FeedLoader]) -> None:
+    """Load the files that the feeds have not seen yet, then stop."""
+
+    def run(loader: FeedLoader) -> None:
+        start_ingest(landing, loader, CATCH_UP).awaitTermination()
+
+    concurrently(landing.spark, *(partial(run, loader) for loader in loaders))

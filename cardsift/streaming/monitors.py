@@ -30,6 +30,9 @@ from cardsift.sources.schemas import ACCOUNT_EVENTS, TRANSACTIONS, Schema, pick
 from cardsift.sources.store import KeyedTable, Table
 from cardsift.streaming.runner import EVERY_MINUTE, multiplex, part, start
 
+PAYMENT_VERSION = pick(TRANSACTIONS.schema, "transaction_id", "customer_id", "transaction_ts", "load_seq")
+PERIOD: Schema = {"period": "bigint"}
+
 Nearby = Callable[[Table], DataFrame]
 """Gives the rows of a ledger that lie in or next to the account periods being recomputed."""
 
@@ -47,17 +50,17 @@ class Monitor(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._checkpoint = f"{folder}/checkpoint"
-        self._payment = pick(TRANSACTIONS.schema, "transaction_id", "customer_id", "transaction_ts", "load_seq", *self.reads)
-        self._payments = Table(spark, f"{folder}/payments", self._payment | {"is_retired": "boolean", "period": "bigint"})
+        self._payment = PAYMENT_VERSION | pick(TRANSACTIONS.schema, *self.reads)
+        self._payments = Table(spark, f"{folder}/payments", self._payment | {"is_retired": "boolean"} | PERIOD)
         self._ledgers = {"payments": self._payments}
-        self._alerts = KeyedTable(spark, f"{folder}/alerts", self.alert | {"period": "bigint"}, *self.key)
+        self._alerts = KeyedTable(spark, f"{folder}/alerts", self.alert | PERIOD, *self.key)
 
     def start(self, transactions: DataFrame, interval: str | None = EVERY_MINUTE) -> StreamingQuery:
         return start(transactions, self.apply, self._checkpoint, interval)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         with temporary_folder(self._spark, "monitor") as scratch:
-            self._receive(materialize(batch, scratch), batch_no)
+            self._receive(batch, batch_no, scratch)
             self._revise(scratch)
 
     def read(self) -> DataFrame:
@@ -75,12 +78,11 @@ class Monitor(ABC):
         entries = nearby(self._payments).where(F.lit(where))
         return latest(entries, "load_seq", "is_retired").where(~F.col("is_retired"))
 
-    def _receive(self, batch: DataFrame, batch_no: int) -> None:
+    def _receive(self, batch: DataFrame, batch_no: int, scratch: str) -> None:
         """Enter each version that is newer than the stored one, and retire that one."""
-        stored = restrict(self._payments.read(), batch.select("transaction_id"))
-        versions = stored.select(*self._payment, F.lit(True).alias("is_stored")).union(
-            batch.select(*self._payment, F.lit(False))
-        )
+        arrived = materialize(batch.select(*self._payment), scratch)
+        stored = restrict(self._payments.read(), arrived.select("transaction_id")).select(*self._payment)
+        versions = stored.withColumn("is_stored", F.lit(True)).union(arrived.withColumn("is_stored", F.lit(False)))
         newest_first = Window.partitionBy("transaction_id").orderBy(F.desc("load_seq"), F.desc("is_stored"))
         rivals = latest(versions, ["transaction_id", "is_stored"])
         entries = rivals.withColumn("is_retired", F.row_number().over(newest_first) > 1)
@@ -173,7 +175,7 @@ class AccountChangeMonitor(Monitor):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         change = pick(ACCOUNT_EVENTS, "event_id", "customer_id", "event_type")
-        self._changes = Table(spark, f"{folder}/changes", change | {"transaction_ts": "timestamp_ntz", "period": "bigint"})
+        self._changes = Table(spark, f"{folder}/changes", change | {"transaction_ts": "timestamp_ntz"} | PERIOD)
         self._ledgers["changes"] = self._changes
 
     def start(
@@ -181,12 +183,12 @@ class AccountChangeMonitor(Monitor):
     ) -> StreamingQuery:
         return super().start(multiplex({"transaction": transactions, "event": account_events}), interval)
 
-    def _receive(self, batch: DataFrame, batch_no: int) -> None:
+    def _receive(self, batch: DataFrame, batch_no: int, scratch: str) -> None:
         changes = account_changes(part(batch, "event")).select("*", self._period(micros("transaction_ts")))
         receive_payments = super()._receive
         concurrently(
             self._spark,
-            lambda: receive_payments(part(batch, "transaction"), batch_no),
+            lambda: receive_payments(part(batch, "transaction"), batch_no, scratch),
             lambda: self._changes.append(changes, batch=batch_no),
         )
 

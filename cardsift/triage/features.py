@@ -10,8 +10,8 @@ from cardsift.functions.logic import holds
 from cardsift.functions.money import cents, from_cents
 from cardsift.functions.payments import is_crypto, is_high_value, is_round_amount
 from cardsift.operators.copies import STANDS_FOR, fold_copies, unfold_copies
-from cardsift.operators.lookback import account_timeline, any_before
-from cardsift.operators.timeline import Timeline
+from cardsift.operators.joins import lookup
+from cardsift.operators.lookback import account_timeline
 from cardsift.sources.schemas import Schema
 from cardsift.triage.enrichment import ENRICHED, ORIGIN, Records, enrich
 
@@ -39,24 +39,13 @@ FEATURE_ROW = ENRICHED | FEATURES
 FEATURE_ORDER = ORIGIN | {"copy_order": "int"}
 
 
-def derive_features(records: Records) -> DataFrame:
+def derive_features(records: Records, history: DataFrame | None = None) -> DataFrame:
     """Every enriched row with its ``FEATURES`` and ``FEATURE_ORDER`` columns.
 
-    Filter the result, not the input: approved and declined rows are the history behind the features.
+    Filter the result, not the input: approved and declined rows are the history behind the features. If the
+    records are only an excerpt, ``history`` holds all transactions of their customers.
     """
-    timeline = account_timeline("load_seq").fit(records.transactions)
-    if not timeline.inseparable:
-        return _features(records, timeline, list(ORIGIN))
-    is_replayed_often = F.col("load_seq").isin([load_seq for _, load_seq in timeline.inseparable])
-    folded = fold_copies(records.transactions, is_replayed_often, keep=AVERAGED_ROWS + 1)
-    return unfold_copies(_features(records._replace(transactions=folded), timeline, [*ORIGIN, STANDS_FOR]))
-
-
-def _features(records: Records, timeline: Timeline, then_by: list[str]) -> DataFrame:
-    transactions = _flag_new_devices(records.transactions.where(F.col("customer_id").isNotNull()), timeline)
-    enriched = enrich(records._replace(transactions=transactions))
-    outline = enrich(records).select("customer_id", "transaction_ts", "transaction_id", *then_by, "amount_usd")
-    return timeline.trailing(enriched, AVERAGED_ROWS, _recent_activity, then_by, outline).withColumns(
+    rows = _with_recent_activity(records).withColumns(
         {
             "geo_mismatch_flag": F.col("geo_mismatch"),
             "is_off_hours": holds(F.hour("transaction_ts").between(*OFF_HOURS)),
@@ -65,33 +54,51 @@ def _features(records: Records, timeline: Timeline, then_by: list[str]) -> DataF
             "is_extreme_value": is_high_value(),
         }
     )
+    return _with_new_device(rows, records.transactions if history is None else history)
 
 
-def _recent_activity(in_order: WindowSpec) -> dict[str, Column]:
-    place, averaged = F.row_number().over(in_order), in_order.rowsBetween(-AVERAGED_ROWS, 0)
-    total = from_cents(F.sum(cents("amount_usd")).over(averaged))
-    return {
-        "txn_count_15m": F.least(place, F.lit(COUNTED_ROWS + 1)).cast("bigint"),
-        "avg_amt_1d": F.try_divide(total, F.count("amount_usd").over(averaged)).cast(FEATURES["avg_amt_1d"]),
-        "copy_order": place,
-    }
+def _with_recent_activity(records: Records) -> DataFrame:
+    """The enriched rows with the count and the average of each customer's last rows."""
+
+    def columns(in_order: WindowSpec) -> dict[str, Column]:
+        place, averaged = F.row_number().over(in_order), in_order.rowsBetween(-AVERAGED_ROWS, 0)
+        total = from_cents(F.sum(cents("amount_usd")).over(averaged))
+        return {
+            "txn_count_15m": F.least(place, F.lit(COUNTED_ROWS + 1)).cast("bigint"),
+            "avg_amt_1d": F.try_divide(total, F.count("amount_usd").over(averaged)).cast(FEATURES["avg_amt_1d"]),
+            "copy_order": place,
+        }
+
+    timeline = account_timeline("load_seq").fit(records.transactions)
+    if not timeline.inseparable:
+        return timeline.trailing(enrich(records), AVERAGED_ROWS, columns, then_by=ORIGIN)
+    is_replayed_often = F.col("load_seq").isin([load_seq for _, load_seq in timeline.inseparable])
+    folded = records._replace(transactions=fold_copies(records.transactions, is_replayed_often, AVERAGED_ROWS + 1))
+    return unfold_copies(timeline.trailing(enrich(folded), AVERAGED_ROWS, columns, then_by=[*ORIGIN, STANDS_FOR]))
 
 
-def _flag_new_devices(transactions: DataFrame, timeline: Timeline) -> DataFrame:
+def _with_new_device(rows: DataFrame, history: DataFrame) -> DataFrame:
     """A device is new when it is certain that no strictly earlier transaction of the customer used it.
 
-    With no history that is always so. Otherwise a missing device, now or earlier, leaves room for doubt.
-    This runs before the profile joins because transactions at unknown merchants are history too.
+    With no earlier transaction that is always so. Otherwise a missing device, now or earlier, leaves room for
+    doubt. Transactions without a profile are history too.
     """
-    no_device = F.col("device_id").isNull()
-    history = {
-        "_has_history": any_before(),
-        "_unknown_device_before": any_before(where=no_device),
-        "_same_device_before": any_before(by=("device_id",)),
-    }
-    is_first = F.col("transaction_ts").isNull() | ~F.col("_has_history")
-    maybe_known = no_device | F.col("_unknown_device_before") | F.col("_same_device_before")
-    return timeline.measure(transactions, history).withColumn("is_new_device", is_first | ~maybe_known).drop(*history)
+    time, is_unknown = F.col("transaction_ts"), F.col("device").isNull()
+    first_uses = (
+        history.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", F.col("device_id").alias("device"))
+        .agg(F.min(time).alias("transaction_ts"))
+    )
+    starts = first_uses.groupBy("customer_id").agg(
+        F.min(time).alias("any_device"), F.min(F.when(is_unknown, time)).alias("unknown_device")
+    )
+    in_doubt = time > F.when(is_unknown, F.col("any_device")).otherwise(F.col("unknown_device"))
+    certain = lookup(first_uses, starts.dropna(), "customer_id", "left_anti", in_doubt)
+
+    same_device = F.col("device_id").eqNullSafe(F.col("device"))
+    marks = certain.withColumn("is_first", F.lit(True))
+    flagged = lookup(rows, marks, ["customer_id", "transaction_ts"], "left", same_device)
+    return flagged.withColumn("is_new_device", holds(F.col("is_first")) | time.isNull()).drop("device", "is_first")
 
 
 def to_signals(features: DataFrame) -> DataFrame:

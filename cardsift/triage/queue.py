@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardsift.functions.payments import needs_review
 from cardsift.functions.time import micros_nulls_last
 from cardsift.operators.joins import restrict
-from cardsift.operators.ranking import number_rows
+from cardsift.operators.ranking import running_total
 from cardsift.operators.versions import top_per_group
 from cardsift.session import materialize, temporary_folder
 from cardsift.sources.schemas import TRANSACTIONS, pick
@@ -53,7 +53,7 @@ def build_queue(records: Records) -> DataFrame:
 
 def oldest_first(queue: DataFrame) -> DataFrame:
     """A stored queue in order of time, with each row's place and the size of the whole."""
-    placed = number_rows(queue, micros_nulls_last("transaction_ts"), "transaction_id", "queue_position")
+    placed = running_total(queue, micros_nulls_last("transaction_ts"), "transaction_id", F.lit(1), "queue_position")
     size = queue.select(F.count("*")).scalar()
     return placed.select("queue_position", size.alias("queue_size"), *QUEUE_ROW).orderBy("queue_position")
 

@@ -12,7 +12,9 @@ from cardsift.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.frames import configured, write_tables
 
-settings.register_profile("spark", deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+settings.register_profile(
+    "spark", deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 settings.load_profile("spark")
 
 
@@ -58,7 +60,9 @@ def start_jobs(request):
     pool = ThreadPoolExecutor(4)
 
     def start(session, data_dir):
-        return {name: pool.submit(lambda job: job(session, data_dir).toArrow(), JOBS[name]) for name in dict.fromkeys(names)}
+        return {
+            name: pool.submit(lambda job: job(session, data_dir).toArrow(), JOBS[name]) for name in dict.fromkeys(names)
+        }
 
     yield start
     pool.shutdown(cancel_futures=True)

@@ -21,7 +21,7 @@ FIRST_DAY = datetime(2024, 11, 9)
 DAYS = (0, 1, 2, 3, 7, 14, 30, 90, 120, 121, 134, 365, 366)
 MINUTES = (120, 125, 135, 150, 150, 165, 270, 360, 420, 450)
 
-CUSTOMERS = [f"C{number:02d}" for number in range(12)] + ["Cé", "C😀", "C￮"]
+CUSTOMERS = [f"C{number:02d}" for number in range(12)] + ["Cé", "C😀", "C\uffee"]
 MERCHANT_IDS = [f"M{number:02d}" for number in range(16)]
 AMOUNTS = ("0.01", "0.49", "1.99", "1.99", "2.50", "9.49", "9.50", "9.99", "10.00", "0.00", "-4.99", "-2000.00")
 LARGE_AMOUNTS = ("99.50", "500.00", "500.01", "1000.00", "1000.01", "3000.00")
@@ -35,7 +35,13 @@ ZONES = ("America/New_York", "Asia/Kolkata", "UTC", "Nowhere/Unset", "+02:00", "
 WORDS = ("card", "Tiny", "CHARGES", "café", "foreign", "night", "42", "coin", "reset", "under_score", "unseen")
 
 # Responses that are almost, but not quite, one strict JSON object; {} stands for a valid one.
-WRAPPINGS = (" \n{}\t", "[{}]", "Sure: {}", "{} done", "{}{}", "{},{}", "{}]", "```{}```", "﻿{}")
+WRAPPINGS = (" \n{}\t", "[{}]", "Sure: {}", "{} done", "{}{}", "{},{}", "{}]", "```{}```", "\ufeff{}")
+
+WRONG_VALUES = (
+    *("null", "true", "90.0", "9e1", "101", "-1", "4294967386", '"90"', '""', '"dismiss"', "{}", '{"a":1,"a":2}'),
+    *('["a","a"]', '["a",1]', "[null]", '[["a"]]', '["ESCALATE"]', "'NONE'", "NaN", "090", '"a\tb"', '"a\\qb"', "[1,]"),
+    *(json.dumps("x" * 1501), json.dumps("[]")),
+)
 
 
 def awkward_tables(seed: int, transactions: int = 1500) -> dict[str, list[dict]]:
@@ -58,7 +64,9 @@ def awkward_tables(seed: int, transactions: int = 1500) -> dict[str, list[dict]]
         ],
         "playbook_docs": [
             {"doc_id": f"D{number}", "pattern_id": make.choice([*PATTERNS, None]), "body": body}
-            for number, body in enumerate([None, "", "card night", "card night", *(make.text(WORDS[:-1]) for _ in range(6))])
+            for number, body in enumerate(
+                [None, "", "card night", "card night", *(make.text(WORDS[:-1]) for _ in range(6))]
+            )
         ],
     }
     return tables | {"landing_files": make.uploads(ids)}
@@ -119,14 +127,17 @@ class _Maker(Random):
             "risk_score": self.choice((-1, 5, 69, 70, 70, 80, 94, 95, 100, 101)),
             "initial_decision": self.choice(("REVIEW", "REVIEW", "REVIEW", "APPROVE", "DECLINE", "REVIEW ")),
         }
-        return {"transaction_id": transaction_id} | self.holes(row) | self.holes({"device_id": self.device(customer)}, 0.003)
+        device = self.holes({"device_id": self.device(customer)}, 0.003)
+        return {"transaction_id": transaction_id} | self.holes(row) | device
 
     def cardholder(self, customer_id: str) -> dict:
         row = {
             "full_name": self.choice(NAMES),
             "email": self.choice(("a{}@test.example", "A{}@Test.Example", "")).format(self.randrange(20)),
             "phone": self.choice(("+9990000{:03d}", "+9990000{:03d}", "shared1", "")).format(self.randrange(30)),
-            "date_of_birth": self.choice((date(1960, 2, 29), date(1960, 3, 9), date(1950, 1, 1), date(2000, 3, 10), date(2026, 5, 5))),
+            "date_of_birth": self.choice(
+                (date(1960, 2, 29), date(1960, 3, 9), date(1950, 1, 1), date(2000, 3, 10), date(2026, 5, 5))
+            ),
             "home_city": f"City{self.choice((0, 1, 2, self.randrange(10)))}",
             "home_country": self.choice(("US", "US", "FR")),
             "account_open_date": self.choice((date(2010, 1, 1), date(2024, 3, 9), date(2025, 6, 1))),
@@ -144,7 +155,9 @@ class _Maker(Random):
             "mcc_code": self.choice(("5815", "5816", "5411")),
             "city": "Various",
             "country": self.choice(COUNTRIES),
-            "registered_date": self.choice((date(2024, 3, 31), date(2024, 4, 1), date(2025, 1, 31), date(2025, 2, 1), date(2001, 1, 1))),
+            "registered_date": self.choice(
+                (date(2024, 3, 31), date(2024, 4, 1), date(2025, 1, 31), date(2025, 2, 1), date(2001, 1, 1))
+            ),
             "chargeback_rate_pct": self.choice(("0.10", "1.00", "1.01")),
             "merchant_risk_rating": self.choice(("LOW", "HIGH", " HIGH")),
             "is_high_risk_category": self.random() < 0.3,
@@ -170,7 +183,9 @@ class _Maker(Random):
 
     def event(self, event_id: int) -> dict:
         customer = self.customer()
-        kinds = ("LOGIN", "PASSWORD_RESET", "SIM_SWAP", "DEVICE_ENROLLED", "DEVICE_CONFIRMED", "INBOUND_TRANSFER", "sim_swap")
+        kinds = (
+            "LOGIN", "PASSWORD_RESET", "SIM_SWAP", "DEVICE_ENROLLED", "DEVICE_CONFIRMED", "INBOUND_TRANSFER", "sim_swap"
+        )
         row = {
             "customer_id": customer,
             "event_ts": self.moment(),
@@ -185,13 +200,12 @@ class _Maker(Random):
             "decision": json.dumps(self.choice(DECISIONS)),
             "confidence": self.choice(("0", "89", "90", "91", "92", "99", "100")),
             "pattern_matched": json.dumps(self.choice(PATTERNS)),
-            "justification": json.dumps(self.choice((self.note(), self.note(), "😀" * 1500)), ensure_ascii=self.random() < 0.5),
+            "justification": json.dumps(
+                self.choice((self.note(), self.note(), "😀" * 1500)), ensure_ascii=self.random() < 0.5
+            ),
             "tools_used": json.dumps(self.sample(("search", "Search", "history", ""), self.randrange(4))),
         }
-        wrong = ("null", "true", "90.0", "9e1", "101", "-1", "4294967386", '"90"', '""', '"dismiss"', "{}", '{"a":1,"a":2}')
-        wrong += ('["a","a"]', '["a",1]', "[null]", '[["a"]]', '["ESCALATE"]', "'NONE'", "NaN", "090", '"a\tb"', '"a\\qb"', "[1,]")
-        wrong += (json.dumps("x" * 1501), json.dumps("[]"))
-        pairs = [(key, self.choice(wrong) if self.random() < 0.07 else value) for key, value in fields.items()]
+        pairs = [(key, self.choice(WRONG_VALUES) if self.random() < 0.07 else value) for key, value in fields.items()]
         pairs = self.choice([pairs] * 20 + [pairs[1:], pairs + pairs[:1], [*pairs, ("Decision", "1")], []])
         self.shuffle(pairs)
         text = "{" + ",\n ".join(f'"{key}" : {value}' for key, value in pairs) + "}"
@@ -199,7 +213,9 @@ class _Maker(Random):
 
     def run(self, run_id: int, transaction_id: str) -> dict:
         started = self.load_time() + timedelta(seconds=self.choice((0, 90, 90, 91)))
-        calls = [self.holes({"tool": self.choice(WORDS), "millis": self.randrange(3)}, 0.2) for _ in range(self.randrange(4))]
+        calls = [
+            self.holes({"tool": self.choice(WORDS), "millis": self.randrange(3)}, 0.2) for _ in range(self.randrange(4))
+        ]
         row = {
             "model": self.choice(("compact", "large", "Large", "UNKNOWN")),
             "finished_at": started + timedelta(milliseconds=self.choice((0, 1500, 300_000, -5))),
@@ -233,7 +249,9 @@ class _Maker(Random):
     def uploads(self, transaction_ids: list[str]) -> list[dict]:
         def transactions() -> str:
             ids = self.sample(transaction_ids, 40) + [f"N{self.randrange(30)}" for _ in range(40)]
-            return self.csv_file(TRANSACTIONS, [self.transaction(key) | {"transaction_ts": self.moment(True)} for key in ids])
+            return self.csv_file(
+                TRANSACTIONS, [self.transaction(key) | {"transaction_ts": self.moment(True)} for key in ids]
+            )
 
         twice = transactions()
         files = {
@@ -243,8 +261,10 @@ class _Maker(Random):
             "transactions/../escape.csv": transactions(),
             "transactions/b=1/.c.csv.gz": transactions(),
             "transactions/empty.csv": "",
-            "transactions/header.csv": "﻿TRANSACTION_ID,CUSTOMER_ID",
-            "customers/a.csv": self.csv_file(CARDHOLDERS, [self.cardholder(key) for key in ("C11", "C11", "C03", "C50")]),
+            "transactions/header.csv": "\ufeffTRANSACTION_ID,CUSTOMER_ID",
+            "customers/a.csv": self.csv_file(
+                CARDHOLDERS, [self.cardholder(key) for key in ("C11", "C11", "C03", "C50")]
+            ),
             "merchants/a.csv": self.csv_file(MERCHANTS, [self.merchant(key) for key in MERCHANT_IDS[-3:] * 2]),
             "historical_fraud_cases/a.csv": self.csv_file(FRAUD_CASES, [self.case(f"G{n}") for n in range(30)]),
             "Transactions/a.csv": twice,

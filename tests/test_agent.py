@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import json
+from operator import itemgetter
 
 from cardsift.investigation import agent
 from cardsift.plans import casework
 from tests.support.frames import (
-    assert_same_rows,
     at,
     cardholder,
     configured,
@@ -22,10 +22,13 @@ from tests.support.frames import (
 
 def test_without_a_model_the_rules_decide_on_the_gathered_evidence(spark, sample_dir):
     result = rows_of(casework.agent_investigation(spark, sample_dir))
-    verdict = ("transaction_id", "confidence", "pattern_matched")
-    assert_same_rows(*([{name: row[name] for name in verdict} for row in rows] for rows in (result, expected(sample_dir, "triage_with_travel"))))
+    verdict = itemgetter("transaction_id", "confidence", "pattern_matched")
+    wanted = expected(sample_dir, "triage_with_travel")
+    assert sorted(map(verdict, result)) == sorted(map(verdict, wanted))
     assert {row["decided_by"] for row in result} == {"rules"}
-    assert all("The closest policy is DOC-" in row["justification"] for row in result if row["decision"] == "AUTO_BLOCK")
+    assert all(
+        "The closest policy is DOC-" in row["justification"] for row in result if row["decision"] == "AUTO_BLOCK"
+    )
 
 
 def test_a_model_sees_the_evidence_and_is_held_to_the_policy(spark, tmp_path):

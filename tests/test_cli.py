@@ -37,7 +37,12 @@ def test_uploads_become_decisions(cardsift, tmp_path):
 
     upload(CARDHOLDERS, "all.csv", cardholder())
     upload(MERCHANTS, "all.csv", merchant())
-    upload(TRANSACTIONS, "day.csv", review("T1", transaction_ts=at(hours=-9), amount_usd=900), review("T2", merchant_id="M2"))
+    upload(
+        TRANSACTIONS,
+        "day.csv",
+        review("T1", transaction_ts=at(hours=-9), amount_usd=900),
+        review("T2", merchant_id="M2"),
+    )
     assert "1 judged (1 AUTO_BLOCK, 0 ESCALATE" in triage()
 
     upload(MERCHANTS, "late.csv", merchant("M2"))

@@ -25,24 +25,36 @@ DEVICE_STORIES = {
 
 @pytest.fixture(scope="module")
 def features(spark):
+    times = ("01:59:59", "02:00:00", "05:59:59", "06:00:00")
+    amounts = ("0", "-2000", "1000.01", "500", "500.01", None)
     transactions = [
-        *(transaction(f"at {time}", transaction_ts=datetime.fromisoformat(f"2025-06-02 {time}")) for time in ("01:59:59", "02:00:00", "05:59:59", "06:00:00")),
-        *(transaction(f"usd {amount}", amount_usd=amount) for amount in ("0", "-2000", "1000.01", "500", "500.01", None)),
+        *(transaction(f"at {time}", transaction_ts=datetime.fromisoformat(f"2025-06-02 {time}")) for time in times),
+        *(transaction(f"usd {amount}", amount_usd=amount) for amount in amounts),
         *(transaction(name, merchant_id=name) for name in ("eleven", "twelve", "future", "undated")),
         transaction("no spend", customer_id="blank", ip_country="FR"),
         transaction("abroad", ip_country="FR"),
         transaction("no customer", customer_id="unknown"),
         *(transaction(f"run {n}", customer_id="long", transaction_ts=at(days=n), amount_usd=n) for n in range(1, 24)),
         *(
-            transaction(f"{who} {n}", customer_id=who, device_id=device, merchant_id=shop, transaction_ts=None if minute is None else at(minutes=minute))
+            transaction(
+                f"{who} {n}",
+                customer_id=who,
+                device_id=device,
+                merchant_id=shop,
+                transaction_ts=None if minute is None else at(minutes=minute),
+            )
             for who, story in DEVICE_STORIES.items()
             for n, (device, minute, shop, _) in enumerate(story)
         ),
     ]
-    cardholders = [cardholder("blank", avg_monthly_spend_usd=None, home_country=None), *map(cardholder, ["C1", "long", *DEVICE_STORIES])]
+    cardholders = [
+        cardholder("blank", avg_monthly_spend_usd=None, home_country=None),
+        *map(cardholder, ["C1", "long", *DEVICE_STORIES]),
+    ]
     registered = {"eleven": date(2024, 7, 1), "twelve": date(2024, 6, 30), "future": date(2030, 1, 1), "undated": None}
     merchants = [merchant(), *(merchant(name, registered_date=day) for name, day in registered.items())]
-    return {row["transaction_id"]: row for row in rows_of(derive_features(records_of(spark, transactions, cardholders, merchants)))}
+    records = records_of(spark, transactions, cardholders, merchants)
+    return {row["transaction_id"]: row for row in rows_of(derive_features(records))}
 
 
 @pytest.mark.parametrize(
@@ -73,7 +85,8 @@ def test_the_count_and_the_average_cover_rows_not_time(features):
 @pytest.mark.parametrize("who", DEVICE_STORIES)
 def test_new_device(features, who):
     story = DEVICE_STORIES[who]
-    assert [features.get(f"{who} {n}", {}).get("is_new_device") for n in range(len(story))] == [step[3] for step in story]
+    flags = [features.get(f"{who} {n}", {}).get("is_new_device") for n in range(len(story))]
+    assert flags == [is_new for *_, is_new in story]
 
 
 def test_a_very_late_row_rewrites_only_the_rows_it_can_change(spark, tmp_path):
@@ -111,7 +124,11 @@ def test_sparse_arrivals_keep_the_table_equal_to_a_rebuild(spark, tmp_path):
     devices = [f"d{n}" for n in range(200)]
     unknown_device_first = transaction("first", customer_id="C2", transaction_ts=at(days=-1), device_id=None)
     even_earlier = transaction("earlier", customer_id="C2", transaction_ts=at(days=-2), merchant_id="none")
-    seen = [[*rows(900, devices, ["M1"] * 150 + ["none"] * 30 + ["M2"]), unknown_device_first], [cardholder(), cardholder("C2")], [merchant()]]
+    seen = [
+        [*rows(900, devices, ["M1"] * 150 + ["none"] * 30 + ["M2"]), unknown_device_first],
+        [cardholder(), cardholder("C2")],
+        [merchant()],
+    ]
     table = FeatureTable(spark, str(tmp_path))
     table.rebuild(records_of(spark, *seen))
     for arrived in (

@@ -27,7 +27,9 @@ LOAD_JOBS = {
 
 
 def accepted(uploads, feed):
-    return [record | {"file_path": f["file_path"]} for f in feed_files(uploads, feed) for record in f["records"] if record]
+    return [
+        record | {"file_path": f["file_path"]} for f in feed_files(uploads, feed) for record in f["records"] if record
+    ]
 
 
 def counts(file):
@@ -40,7 +42,9 @@ def triage_after_uploads(data_dir, folder):
     uploads, later, tables = read_table(data_dir, "landing_files"), count(10**12), {}
     for feed in FEEDS:
         tables[feed.table] = [row | {"loaded_at": datetime(2020, 1, 1)} for row in read_table(data_dir, feed.table)]
-        tables[feed.table] += [row | {"loaded_at": datetime(2030, 1, 1), "load_seq": next(later)} for row in accepted(uploads, feed)]
+        tables[feed.table] += [
+            row | {"loaded_at": datetime(2030, 1, 1), "load_seq": next(later)} for row in accepted(uploads, feed)
+        ]
     enlarged = write_tables(folder, **tables)
     origins = {"INSERTED": "NEW", "UPDATED": "REJUDGED", "UNCHANGED": "KEPT"}
     queue = {
@@ -48,7 +52,10 @@ def triage_after_uploads(data_dir, folder):
         for row in expected(enlarged, "queue_merge")
     }
     verdict = ("transaction_id", "parsed_decision", "confidence", "pattern_matched")
-    return [{name: row[name] for name in verdict} | queue[row["transaction_id"]] for row in expected(enlarged, "decision_upsert")]
+    return [
+        {name: row[name] for name in verdict} | queue[row["transaction_id"]]
+        for row in expected(enlarged, "decision_upsert")
+    ]
 
 
 class TestJobsAgainstPlainPython:
@@ -77,18 +84,30 @@ class TestJobsAgainstPlainPython:
 
     @pytest.mark.parametrize("name", ["stream_ingest"])
     def test_every_file_loads_once_across_restarts(self, result, uploads):
-        assert_same_rows(result, [counts(f) | {"feed": feed.folder} for feed in FEEDS for f in feed_files(uploads, feed)])
+        assert_same_rows(
+            result, [counts(f) | {"feed": feed.folder} for feed in FEEDS for f in feed_files(uploads, feed)]
+        )
 
     @pytest.mark.parametrize("name", LOAD_JOBS)
     def test_accepted_records(self, result, uploads, name):
         assert result
         assert_same_rows(result, accepted(uploads, LOAD_JOBS[name]))
 
+    @pytest.mark.parametrize("name", ["rejected_records"])
+    def test_every_other_record_is_rejected_with_a_reason(self, result, uploads):
+        files = [file for feed in FEEDS for file in feed_files(uploads, feed)]
+        places = [(f["file_path"], n) for f in files for n, record in enumerate(f["records"], 1) if record is None]
+        assert sorted((row["file_path"], row["record_no"]) for row in result) == sorted(places)
+        contents = {file["file_path"]: file["content"] for file in files}
+        assert all(row["reason"] and row["record"] in contents[row["file_path"]] for row in result)
+
     @pytest.mark.parametrize("name", ["load_history"])
     def test_the_last_hour(self, result, uploads):
         since = max(upload["modified_at"] for upload in uploads) - timedelta(hours=1)
         recent = [f for f in feed_files(uploads, TRANSACTIONS) if f["modified_at"] >= since]
-        assert_same_rows(result, [counts(f) | {"loaded_at": f["modified_at"], "rows_parsed": len(f["records"])} for f in recent])
+        assert_same_rows(
+            result, [counts(f) | {"loaded_at": f["modified_at"], "rows_parsed": len(f["records"])} for f in recent]
+        )
 
 
 def pair_feed(data_type="string", max_length=None):
@@ -101,7 +120,9 @@ def parse(spark, feed, content):
 
 
 SPELLINGS = {
-    "int": ({"7": 7, "-007": -7, "7.00": 7, "2147483647": 2**31 - 1}, ["7.5", "2147483648", "+7", " 7", "7e0", "7.", "٧"]),
+    "int": (
+        {"7": 7, "-007": -7, "7.00": 7, "2147483647": 2**31 - 1}, ["7.5", "2147483648", "+7", " 7", "7e0", "7.", "٧"]
+    ),
     "decimal(5,2)": (
         {"1.5": Decimal("1.5"), "-999.990": Decimal("-999.99"), "100": 100, "0" * 50 + "1": 1},
         ["1.005", "1000", ".5", "1,5", "NaN", "1.5\n"],
@@ -119,7 +140,8 @@ def test_values_must_be_spelled_exactly_and_fit(spark, data_type):
     good, bad = SPELLINGS[data_type]
     records = parse(spark, pair_feed(data_type), "header\n" + "".join(f'"{text}","{text}"\n' for text in [*good, *bad]))
     assert {r["name"]: r["value"] for r in records if not r["reason"]} == good
-    assert {r["name"]: r["reason"] for r in records if r["reason"]} == dict.fromkeys(bad, f"value is not a valid {data_type}")
+    reasons = {r["name"]: r["reason"] for r in records if r["reason"]}
+    assert reasons == dict.fromkeys(bad, f"value is not a valid {data_type}")
 
 
 def test_a_stray_quote_harms_only_its_own_line(spark):
@@ -144,7 +166,7 @@ def test_a_real_landing_folder(spark, tmp_path):
         os.utime(path, (day * 86400, day * 86400))
 
     def catch_up():
-        start_ingest(LandingArea(spark, str(landing)), [loader], str(tmp_path / "checkpoint"), CATCH_UP).awaitTermination()
+        start_ingest(LandingArea(spark, str(landing)), loader, CATCH_UP).awaitTermination()
 
     upload("z 100%.csv", "header\nfirst,1\nsecond,long\n,3\nthird\nfourth,4\n", day=400)
     upload("deep/er/a.csv", "header\nfifth,5\n", day=401)
@@ -157,7 +179,8 @@ def test_a_real_landing_folder(spark, tmp_path):
     catch_up()
 
     assert loader.rows.version == version
-    assert [row.name for row in loader.rows.read().orderBy("load_seq").collect()] == ["first", "fourth", "fifth", "sixth"]
+    in_order = loader.rows.read().orderBy("load_seq").collect()
+    assert [row.name for row in in_order] == ["first", "fourth", "fifth", "sixth"]
     assert column_by(loader.rejects.read(), "reason", "record") == {
         "second,long": "value is longer than 3 characters",
         ",3": "name is missing",

@@ -43,7 +43,9 @@ def altered(data_dir, folder, table, change):
 
 def test_the_review_model_ranks_later_fraud_without_seeing_its_labels(spark, sample_dir, tmp_path):
     scores = column_by(learning.review_fraud_model(spark, sample_dir, str(tmp_path / "saved")), "fraud_probability")
-    later = [p for p in expected(sample_dir, "payments") if p["needs_review"] and p["transaction_ts"] >= REVIEW_TRAINING_END]
+    later = [
+        p for p in expected(sample_dir, "payments") if p["needs_review"] and p["transaction_ts"] >= REVIEW_TRAINING_END
+    ]
     assert scores.keys() == {p["transaction_id"] for p in later}
     assert (tmp_path / "saved" / "model" / "metadata").is_dir()
     truth = {name: label != "DISMISS" for name, label in labels_in(sample_dir).items() if name in scores}
@@ -90,7 +92,12 @@ def test_calibration_is_the_least_squares_rising_fit(spark, request, tables):
         return float(max(min((frauds[b] - frauds[a]) / (sizes[b] - sizes[a]) for b in ends) for a in range(i + 1)))
 
     wanted = [
-        {"risk_score": s, "labeled_count": len(outcomes[s]), "fraud_count": sum(outcomes[s]), "fraud_probability": fitted(i)}
+        {
+            "risk_score": s,
+            "labeled_count": len(outcomes[s]),
+            "fraud_count": sum(outcomes[s]),
+            "fraud_probability": fitted(i),
+        }
         for i, s in enumerate(scores)
     ]
     assert_same_rows(learning.risk_score_calibration(spark, data_dir), wanted)
@@ -100,7 +107,11 @@ def test_calibration_is_the_least_squares_rising_fit(spark, request, tables):
 def test_case_types_are_predicted_for_later_cases(spark, request, tables, required):
     data_dir = request.getfixturevalue(tables)
     predicted = column_by(learning.case_type_classifier(spark, data_dir), "predicted_type", "case_id")
-    later = [c for c in expected(data_dir, "newest_cases") if not c["detected_at_ts"] or c["detected_at_ts"] >= CASE_TRAINING_END]
+    later = [
+        c
+        for c in expected(data_dir, "newest_cases")
+        if not c["detected_at_ts"] or c["detected_at_ts"] >= CASE_TRAINING_END
+    ]
     assert predicted.keys() == {case["case_id"] for case in later}
     usable = [case for case in later if case["fraud_type"] in FRAUD_TYPES and case["root_cause_summary"]]
     assert np.mean([predicted[case["case_id"]] == case["fraud_type"] for case in usable]) >= required
@@ -111,11 +122,15 @@ def test_case_types_depend_on_the_note_alone(spark, tmp_path):
     unseen = [fraud_case(name, root_cause_summary=note, fraud_type="CARD_TESTING") for name, note in notes.items()]
     known = [
         fraud_case(kind, fraud_type=kind, root_cause_summary=note, detected_at_ts=at(days=-99))
-        for kind, note in {"ACCOUNT_TAKEOVER": "password reset", "CARD_TESTING": "tiny charges", "UNKNOWN": "stolen"}.items()
+        for kind, note in {
+            "ACCOUNT_TAKEOVER": "password reset", "CARD_TESTING": "tiny charges", "UNKNOWN": "stolen"
+        }.items()
     ]
 
     def predict(folder, cases):
-        return column_by(learning.case_type_classifier(spark, write_tables(folder, fraud_cases=cases)), "predicted_type", "case_id")
+        return column_by(
+            learning.case_type_classifier(spark, write_tables(folder, fraud_cases=cases)), "predicted_type", "case_id"
+        )
 
     predicted = predict(tmp_path / "trained", known + unseen)
     assert predicted["lower"] == predicted["upper"] == "ACCOUNT_TAKEOVER"
@@ -125,7 +140,8 @@ def test_case_types_depend_on_the_note_alone(spark, tmp_path):
 
 EXACT_REACH = """
     SELECT merchant_id, period, count(DISTINCT customer_id) AS customer_count,
-        count(DISTINCT nullif(device_id, 'SYSTEM')) AS device_count, count(DISTINCT nullif(ip_address, 'N/A')) AS ip_count
+        count(DISTINCT nullif(device_id, 'SYSTEM')) AS device_count,
+        count(DISTINCT nullif(ip_address, 'N/A')) AS ip_count
     FROM (SELECT *, unnest([strftime(transaction_ts, '%Y-%m'), 'ALL']) AS period FROM card_transactions)
     WHERE merchant_id IS NOT NULL AND transaction_ts IS NOT NULL
     GROUP BY ALL
@@ -135,7 +151,10 @@ EXACT_REACH = """
 @pytest.fixture(scope="module")
 def crowded_dir(tmp_path_factory):
     """One merchant and category with far more distinct values than a sketch can hold exactly."""
-    rows = (transaction(f"T{n}", customer_id=f"C{n}", transaction_ts=at(minutes=n), amount_usd=n * 7919 % 50_021) for n in range(80_000))
+    rows = (
+        transaction(f"T{n}", customer_id=f"C{n}", transaction_ts=at(minutes=n), amount_usd=n * 7919 % 50_021)
+        for n in range(80_000)
+    )
     return write_tables(tmp_path_factory.mktemp("crowded"), card_transactions=rows)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardsift.operators.graph import connected_components, hops_from
 from cardsift.operators.joins import lookup
-from cardsift.operators.ranking import exact_percentiles, nearest, number_rows
+from cardsift.operators.ranking import exact_percentiles, nearest, running_total
 from cardsift.operators.versions import latest
 from tests.support.frames import assert_same_rows, column_by, configured, frame, plan_of
 
@@ -17,7 +17,9 @@ MEMBERSHIP = {"node": "string", "link": "string"}
 
 
 def test_a_hot_key_is_split_even_between_two_groupings_by_that_key(spark):
-    facts = spark.range(40_000, numPartitions=8).select(F.greatest(F.col("id") % 300 - 200, F.lit(0)).alias("key"), "id")
+    facts = spark.range(40_000, numPartitions=8).select(
+        F.greatest(F.col("id") % 300 - 200, F.lit(0)).alias("key"), "id"
+    )
     profiles = latest(spark.range(600).select((F.col("id") % 300).alias("key"), F.col("id").alias("load_seq")), "key")
     shuffle_joins_on_small_data = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -38,7 +40,8 @@ def test_versions_are_reduced_before_the_shuffle(spark):
 def test_rows_are_numbered_without_gaps(sliced):
     random = Random(1)
     rows = [{"name": f"r{n}", "at": random.choice([5, random.randrange(-50, 50)])} for n in range(400)]
-    numbered = number_rows(frame(sliced, {"name": "string", "at": "bigint"}, rows), F.col("at"), "name", "place")
+    unordered = frame(sliced, {"name": "string", "at": "bigint"}, rows)
+    numbered = running_total(unordered, F.col("at"), "name", F.lit(1), "place")
     in_order = sorted(rows, key=lambda row: (row["at"], row["name"]))
     assert column_by(numbered, "place", "name") == {row["name"]: place for place, row in enumerate(in_order, 1)}
 
@@ -48,8 +51,12 @@ def test_percentiles_are_exact(sliced):
     values = {"hot": [random.randrange(-99, 400) for _ in range(901)], "pair": [1, 4], "single": [7], "flat": [3] * 50}
     rows = [{"group": group, "value": v} for group, listed in values.items() for v in [*listed, None]]
     fractions = {"lowest": 0, "median": 0.5, "high": 0.95, "highest": 1}
-    result = exact_percentiles(frame(sliced, {"group": "string", "value": "bigint"}, rows), "group", F.col("value"), fractions)
-    wanted = [{"group": g} | {name: float(np.quantile(v, p)) for name, p in fractions.items()} for g, v in values.items()]
+    result = exact_percentiles(
+        frame(sliced, {"group": "string", "value": "bigint"}, rows), "group", F.col("value"), fractions
+    )
+    wanted = [
+        {"group": g} | {name: float(np.quantile(v, p)) for name, p in fractions.items()} for g, v in values.items()
+    ]
     assert_same_rows(result, wanted)
 
 
@@ -64,7 +71,11 @@ def test_nearest_matches_all_pairs(sliced):
     def closest(probe):
         return sorted((abs(c["at"] - probe["at"]), c["case"]) for c in candidates if c["group"] == probe["group"])[:3]
 
-    wanted = [{"probe": p["probe"], "rank": rank, "case": case} for p in probes for rank, (_, case) in enumerate(closest(p), 1)]
+    wanted = [
+        {"probe": p["probe"], "rank": rank, "case": case}
+        for p in probes
+        for rank, (_, case) in enumerate(closest(p), 1)
+    ]
     assert_same_rows(nearest(*frames, "group", "at", "probe", "case", 3).drop("group"), wanted)
 
 
@@ -74,7 +85,8 @@ def chain(nodes):
 
 def test_components_follow_long_chains_and_wide_links(spark):
     line, star = [f"a{n:03d}" for n in range(150)], [f"b{n}" for n in range(300)]
-    memberships = chain(line) + [{"node": node, "link": "hub"} for node in star * 2] + [{"node": "alone", "link": "own"}] * 2
+    shared = [{"node": node, "link": "hub"} for node in star * 2]
+    memberships = chain(line) + shared + [{"node": "alone", "link": "own"}] * 2
     components = column_by(connected_components(frame(spark, MEMBERSHIP, memberships)), "component", "node")
     assert components.keys() == {*line, *star}
     assert len({components[node] for node in line}) == len({components[node] for node in star}) == 1

@@ -28,16 +28,29 @@ IN_JAPAN = {"card_present": True, "ip_country": "JP"}
 @pytest.fixture(scope="module")
 def stories(tmp_path_factory):
     people = ["tester", "taken over", "new phone", "victim", "traveller", "behind proxy", "cloned"]
-    night_purchase = {"transaction_ts": NIGHT_AT_HOME, "device_id": "laptop", "merchant_id": "jeweller", "amount_usd": 900}
+    night_purchase = {
+        "transaction_ts": NIGHT_AT_HOME, "device_id": "laptop", "merchant_id": "jeweller", "amount_usd": 900
+    }
     transactions = [
         *(transaction(f"history {who}", customer_id=who, transaction_ts=at(days=-200)) for who in people),
-        *(review(f"test {n}", customer_id="tester", transaction_ts=at(minutes=n), device_id=f"bot {n // 3}", amount_usd="1.99") for n in range(4)),
+        *(
+            review(
+                f"test {n}",
+                customer_id="tester",
+                transaction_ts=at(minutes=n),
+                device_id=f"bot {n // 3}",
+                amount_usd="1.99",
+            )
+            for n in range(4)
+        ),
         review("bust-out", customer_id="tester", transaction_ts=at(minutes=20), device_id="bot 1", amount_usd=400),
         review("takeover", customer_id="taken over", **night_purchase),
         review("enrolled", customer_id="new phone", **night_purchase),
         review("scam", customer_id="victim", mcc_code="6051", amount_usd=2000),
         *(
-            transaction(f"hotel {who} {day}", customer_id=who, transaction_ts=at(days=-day), mcc_code="7011", **IN_JAPAN)
+            transaction(
+                f"hotel {who} {day}", customer_id=who, transaction_ts=at(days=-day), mcc_code="7011", **IN_JAPAN
+            )
             for who in ("traveller", "behind proxy")
             for day in (1, 100, 101)
         ),

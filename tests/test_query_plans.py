@@ -19,7 +19,12 @@ FORBIDDEN = ("CartesianProduct", "NestedLoop", "BroadcastExchange", "Python", "S
 
 @pytest.fixture
 def at_scale(sliced):
-    with configured(sliced, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}):
+    settings = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.maxMetadataStringLength": "2000",
+    }
+    with configured(sliced, settings):
         yield sliced
 
 
@@ -36,7 +41,14 @@ def test_composite_plans_stay_in_the_jvm_and_force_no_broadcast(at_scale, sample
 
 @pytest.mark.parametrize(
     "name",
-    ["signal_lookup", "triage_with_travel", "customer_history_30d", "impossible_travel", "merchant_check_list", "compare_models"],
+    [
+        "signal_lookup",
+        "triage_with_travel",
+        "customer_history_30d",
+        "impossible_travel",
+        "merchant_check_list",
+        "compare_models",
+    ],
 )
 def test_job_plans_stay_in_the_jvm_and_force_no_broadcast(at_scale, sample_dir, name):
     assert_scales(JOBS[name](at_scale, sample_dir))
@@ -48,7 +60,8 @@ def test_the_whole_policy_shuffles_by_account_once(spark, sample_dir):
 
 def test_a_detector_reads_only_its_columns(at_scale, sample_dir):
     read = re.findall(r"ReadSchema: struct<(.*)>", plan_of(detection.time_velocity(at_scale, sample_dir)))
-    assert set(re.findall(r"(\w+):", "".join(f",{s}" for s in read))) == {"transaction_id", "customer_id", "amount_usd", "transaction_ts", "load_seq"}
+    columns = set(re.findall(r"(\w+):", ",".join(read)))
+    assert columns == {"transaction_id", "customer_id", "amount_usd", "transaction_ts", "load_seq"}
 
 
 def test_the_review_filter_reaches_the_scan_where_history_is_not_needed(at_scale, sample_dir):

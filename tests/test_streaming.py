@@ -54,7 +54,9 @@ def test_an_alert_is_raised_by_a_late_row_and_withdrawn_by_a_correction(spark, t
 
 def test_a_repeated_batch_or_row_is_not_counted_again(spark, tmp_path):
     monitor = VelocityMonitor(spark, str(tmp_path))
-    burst = frame(spark, "card_transactions", [transaction(f"T{n}", transaction_ts=at(minutes=5 * n)) for n in range(3)])
+    burst = frame(
+        spark, "card_transactions", [transaction(f"T{n}", transaction_ts=at(minutes=5 * n)) for n in range(3)]
+    )
     for batch_no in (0, 0, 1):
         monitor.apply(burst, batch_no)
     assert column_by(monitor.read(), "txn_count", "window_start") == {at(): 3}
@@ -67,7 +69,13 @@ def test_an_account_change_may_arrive_after_its_transaction(spark, inbox, tmp_pa
     try:
         query.processAllAvailable()
         assert monitor.read().isEmpty()
-        swap = {"event_id": 1, "customer_id": "C1", "event_type": "SIM_SWAP", "event_ts": at(hours=-24), "loaded_at": at(days=5)}
+        swap = {
+            "event_id": 1,
+            "customer_id": "C1",
+            "event_type": "SIM_SWAP",
+            "event_ts": at(hours=-24),
+            "loaded_at": at(days=5),
+        }
         inbox.deliver(swap, swap, table="account_events")
         query.processAllAvailable()
     finally:

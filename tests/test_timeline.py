@@ -41,7 +41,9 @@ cut_lists = st.lists(st.tuples(ticks, st.integers(0, 60)), min_size=1, max_size=
 
 def build(spark, history, cuts):
     rows = [
-        transaction(f"T{n:02d}", customer_id=who, transaction_ts=at(microseconds=tick), device_id=device, amount_usd=amount)
+        transaction(
+            f"T{n:02d}", customer_id=who, transaction_ts=at(microseconds=tick), device_id=device, amount_usd=amount
+        )
         | {"tick": tick}
         for n, (who, tick, device, amount) in enumerate(history)
     ]
@@ -52,7 +54,9 @@ def build(spark, history, cuts):
 
 def own_rows(rows, row):
     """The customer's rows in timeline order."""
-    return sorted((r for r in rows if r["customer_id"] == row["customer_id"]), key=lambda r: (r["tick"], r["transaction_id"]))
+    return sorted(
+        (r for r in rows if r["customer_id"] == row["customer_id"]), key=lambda r: (r["tick"], r["transaction_id"])
+    )
 
 
 def brute_force_measures(rows, row):
@@ -103,7 +107,9 @@ def test_measures_match_brute_force(spark, history, cuts):
 @given(histories, cut_lists)
 def test_row_frames_reach_across_short_slices(spark, history, cuts):
     rows, payments, timeline = build(spark, history, cuts)
-    result = timeline.trailing(payments, 5, lambda w: {"frame": F.collect_list("transaction_id").over(w.rowsBetween(-5, 0))})
+    result = timeline.trailing(
+        payments, 5, lambda w: {"frame": F.collect_list("transaction_id").over(w.rowsBetween(-5, 0))}
+    )
 
     def last_six(row):
         ids = [r["transaction_id"] for r in own_rows(rows, row)]
@@ -143,4 +149,6 @@ def test_a_third_of_all_rows_is_spread_over_tasks(sliced, tmp_path, monkeypatch,
 
     busiest = max(result["task"].value_counts().field("counts").to_pylist())
     assert busiest < 0.15 * result.num_rows
-    assert_same_rows(result.drop_columns("task").to_pylist(), expected(write_tables(tmp_path, **tables), "txn_features"))
+    assert_same_rows(
+        result.drop_columns("task").to_pylist(), expected(write_tables(tmp_path, **tables), "txn_features")
+    )
