@@ -6,6 +6,8 @@ import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import SparkSession
+
 from cardsift.plans.catalog import JOBS
 from cardsift.session import build_session
 from cardsift.sources.inputs import Inputs
@@ -17,7 +19,7 @@ from cardsift.triage.warehouse import Warehouse
 
 def triage(args: Namespace) -> None:
     """Load new uploads and carry them through to decisions, card blocks and escalations."""
-    spark = build_session()
+    spark = _session(args)
     if args.history:
         Warehouse(spark, args.output).import_history(Inputs(spark, args.history))
     if args.watch:
@@ -29,31 +31,31 @@ def triage(args: Namespace) -> None:
 
 def query(args: Namespace) -> None:
     """Run SQL on the stored tables and views."""
-    spark = build_session()
+    spark = _session(args)
     Warehouse(spark, args.output).create_views()
     spark.sql(args.sql).show(args.rows, truncate=False)
 
 
 def export(args: Namespace) -> None:
     """Write a CSV snapshot of all decisions and print its folder."""
-    spark = build_session()
+    spark = _session(args)
     decisions = Warehouse(spark, args.output).desk.outcomes.decisions.read()
     print(DecisionExport(spark, f"{args.output}/export").write(decisions))
 
 
 def compact(args: Namespace) -> None:
     """Fold the feature table, the queue and the decisions for faster reads."""
-    Warehouse(build_session(), args.output).compact()
+    Warehouse(_session(args), args.output).compact()
 
 
 def reset(args: Namespace) -> None:
     """Empty the decisions, card actions and outbox. The audit trail stays."""
-    Warehouse(build_session(), args.output).desk.outcomes.reset()
+    Warehouse(_session(args), args.output).desk.outcomes.reset()
 
 
 def rejudge(args: Namespace) -> None:
     """Rebuild the queue from the current features and judge all of it again."""
-    print(Warehouse(build_session(), args.output).rejudge().summary())
+    print(Warehouse(_session(args), args.output).rejudge().summary())
 
 
 def jobs(args: Namespace) -> None:
@@ -67,15 +69,21 @@ def run(args: Namespace) -> None:
     job = JOBS[args.job]
     if args.output and "output" not in inspect.signature(job).parameters:
         raise SystemExit(f"{args.job} keeps no tables; use --save to store its result.")
-    result = job(build_session(), args.data, **({"output": args.output} if args.output else {}))
+    result = job(_session(args), args.data, **({"output": args.output} if args.output else {}))
     if args.save:
         result.write.parquet(args.save)
     else:
         result.show(args.rows, truncate=False)
 
 
+def _session(args: Namespace) -> SparkSession:
+    return build_session(args.master, dict(args.conf))
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = ArgumentParser(prog="cardsift", description="Card-fraud screening and triage on Apache Spark.")
+    parser.add_argument("--master", help="such as local[*]; leave it out under spark-submit")
+    parser.add_argument("--conf", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="a setting")
     commands = parser.add_subparsers(required=True)
 
     def command(action: Callable[[Namespace], None], on_tables: bool = True) -> ArgumentParser:

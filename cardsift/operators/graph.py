@@ -15,42 +15,30 @@ from cardsift.operators.joins import lookup
 from cardsift.session import materialize, temporary_folder
 
 
-def shared_only(memberships: DataFrame) -> DataFrame:
-    """The distinct (node, link) rows whose link has a second node, with the link's lowest node as ``hub``."""
+def _shared_links(memberships: DataFrame, seed: int = 0) -> DataFrame:
+    """The distinct (node, link) rows whose link has a second node, with the link's ``leader`` under a hash."""
     distinct = memberships.select("node", "link").distinct()
-    ends = distinct.groupBy("link").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
-    return lookup(distinct, ends.where(F.col("size") > 1).drop("size"), "link", "inner")
+    leader = F.min(F.struct(F.xxhash64("node", F.lit(seed)).alias("rank"), "node"))
+    links = distinct.groupBy("link").agg(leader.alias("leader"), F.count("*").alias("size"))
+    return lookup(distinct, links.where(F.col("size") > 1).drop("size"), "link", "inner")
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
     """(node, component) for every node that shares a link; ``component`` is one of the component's nodes.
 
-    A link becomes a star around its hub, so a widely shared link costs one edge per node, never all pairs.
-    Each step merges every node into the neighbour, or itself, that ranks first under a fresh hash. That
-    removes a constant share of the nodes on average, even along a chain, so the number of steps is
-    logarithmic (Bögeholz, Brand and Todor 2020, randomised contraction).
+    Each step merges every node into the best-ranked leader of its links, so a widely shared link costs one row
+    per node, never all pairs. With a fresh hash each time, a step removes a constant share of the nodes on
+    average, even along a chain, and the number of steps is logarithmic (Bögeholz, Brand and Todor 2020,
+    randomised contraction).
     """
     with temporary_folder(memberships.sparkSession, "components") as steps:
-        stars = shared_only(memberships).where(F.col("node") != F.col("hub"))
-        edges = materialize(stars.select("node", F.col("hub").alias("other")).distinct(), steps)
-        merges = []
-        while True:
-            merges.append(materialize(_merge_targets(edges, seed=len(merges)), steps))
-            edges = materialize(_contract(edges, merges[-1]), steps)
-            if edges.isEmpty():
-                return materialize(reduce(_follow, reversed(merges)))
-
-
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    neighbours = edges.selectExpr("stack(4, node, other, other, node, node, node, other, other) AS (node, to)")
-    first = F.min(F.struct(F.xxhash64("to", F.lit(seed)).alias("rank"), "to"))
-    return neighbours.groupBy("node").agg(first["to"].alias("component"))
-
-
-def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    moved = lookup(lookup(edges, merges.toDF("node", "a"), "node"), merges.toDF("other", "b"), "other")
-    apart = moved.where(F.col("a") != F.col("b"))
-    return apart.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct()
+        remaining, merges = materialize(_shared_links(memberships), steps), []
+        while not merges or not remaining.isEmpty():
+            merge = remaining.groupBy("node").agg(F.min("leader")["node"].alias("component"))
+            merges.append(materialize(merge, steps))
+            merged = lookup(remaining, merges[-1], "node").withColumn("node", F.col("component"))
+            remaining = materialize(_shared_links(merged, seed=len(merges)), steps)
+        return materialize(reduce(_follow, reversed(merges)))
 
 
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -66,7 +54,7 @@ def hops_from(sources: DataFrame, memberships: DataFrame) -> DataFrame:
     widely shared link are never paired. A level can only touch the level before it, itself and the next.
     """
     with temporary_folder(sources.sparkSession, "hops") as steps:
-        links = materialize(shared_only(memberships).drop("hub"), steps)
+        links = materialize(_shared_links(memberships).drop("leader"), steps)
         start = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")).distinct()
         levels = [materialize(start, steps)]
         for hops in count(1):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -36,9 +37,11 @@ SESSION_DEFAULTS = {
 # On one machine stages are small, so their fixed costs dominate: collector threads, zeroing 64 MB memory
 # pages, a file per shuffle partition, and describing each plan for a web page that is switched off.
 SINGLE_MACHINE_DEFAULTS = {
+    "spark.driver.memory": "4g",
     "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=1g -XX:ReservedCodeCacheSize=512m",
     "spark.buffer.pageSize": "2m",
     "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 8),
     "spark.sql.ui.explainMode": "simple",
 }
 

@@ -42,7 +42,9 @@ class Monitor(ABC):
 
     reads: tuple[str, ...]
     alert: Schema
-    key: tuple[str, ...] = ("transaction_id",)
+
+    identified_by = "transaction_id"
+    """What tells apart the alerts of one account and period."""
 
     looks_back: int
     """How far before its own time an alert can depend on a row. Periods are this long."""
@@ -53,7 +55,8 @@ class Monitor(ABC):
         self._payment = PAYMENT_VERSION | pick(TRANSACTIONS.schema, *self.reads)
         self._payments = Table(spark, f"{folder}/payments", self._payment | {"is_retired": "boolean"} | PERIOD)
         self._ledgers = {"payments": self._payments}
-        self._alerts = KeyedTable(spark, f"{folder}/alerts", self.alert | PERIOD, *self.key)
+        key = ("customer_id", "period", self.identified_by)
+        self._alerts = KeyedTable(spark, f"{folder}/alerts", self.alert | PERIOD, *key)
 
     def start(self, transactions: DataFrame, interval: str | None = EVERY_MINUTE) -> StreamingQuery:
         return start(transactions, self.apply, self._checkpoint, interval)
@@ -106,7 +109,7 @@ class Monitor(ABC):
         stale = around(0, 1)
         self._alerts.upsert(
             restrict(self._find(nearby, scratch), stale),
-            in_place_of=restrict(self._alerts.read(), stale),
+            in_place_of=restrict(self._alerts.versioned(), stale),
             **{name: ledger.version for name, ledger in self._ledgers.items()},
         )
 
@@ -117,7 +120,7 @@ class VelocityMonitor(Monitor):
     reads = ("amount_usd",)
     looks_back = BURST_SPAN
     slide = 5 * MINUTE
-    key = ("customer_id", "window_start")
+    identified_by = "window_start"
     alert = {
         "customer_id": "string",
         "window_start": "timestamp_ntz",

@@ -86,7 +86,7 @@ def effective_decision(
     decision: Column, confidence: Column, required: Column | int = policy.MIN_BLOCK_CONFIDENCE
 ) -> Column:
     """A block needs high confidence; without it the case goes to an analyst."""
-    unsure_block = (decision == policy.AUTO_BLOCK) & (confidence < required)
+    unsure_block = decision.isin(policy.AUTO_BLOCK) & (confidence < required)
     return F.when(unsure_block, policy.ESCALATE).otherwise(decision)
 
 

@@ -68,6 +68,14 @@ def start_jobs(request):
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture(scope="class")
+def never_rebuilding():
+    """Feature tables take arrivals of any size incrementally."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("cardsift.triage.feature_table.REBUILD_SHARE", 1)
+        yield
+
+
 @pytest.fixture
 def sliced(spark):
     """A session in which even a small busy account is cut into many slices."""

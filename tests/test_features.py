@@ -104,7 +104,7 @@ def test_a_very_late_row_rewrites_only_the_rows_it_can_change(spark, tmp_path):
     assert_same_rows(table.read(), derive_features(everything).select(*FEATURE_ROW))
 
 
-def test_sparse_arrivals_keep_the_table_equal_to_a_rebuild(spark, tmp_path):
+def test_sparse_arrivals_keep_the_table_equal_to_a_rebuild(spark, never_rebuilding, tmp_path):
     random = Random(5)
 
     def rows(size, devices, shops):
