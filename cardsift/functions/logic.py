@@ -33,3 +33,8 @@ def or_unknown(value: str | Column) -> Column:
 
 def sum_or_zero(value: str | Column) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def fenced(value: Column) -> Column:
+    """The value as a new column that the optimizer neither copies into later filters nor pushes them past."""
+    return F.explode(F.array(value))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift import policy
-from cardsift.functions.logic import first_match, holds
+from cardsift.functions.logic import fenced, first_match, holds
 
 # An opening brace, then only strict JSON strings and text without quotes. Spark's JSON functions check the
 # structure, but would let single quotes and raw control characters pass.
@@ -28,19 +28,14 @@ def check_responses(rows: DataFrame) -> DataFrame:
         _strings("tools_used"),
     )
     return (
-        rows.withColumn("_parsed", _once(F.when(_is_one_object(response), parsed)))
-        .withColumn("decision", _once(decision))
+        rows.withColumn("_parsed", fenced(F.when(_is_one_object(response), parsed)))
+        .withColumn("decision", fenced(decision))
         .withColumn("error", _first_failure(F.col("_parsed.keys"), F.col("decision")))
         .withColumn("decision", F.when(F.col("error").isNull(), F.col("decision")))
         .drop("_parsed")
     )
 
 
-def _once(costly: Column) -> Column:
-    """The value through a generator, which keeps the optimizer from copying it into every later filter."""
-    return F.explode(F.array(costly))
-
-
 def _is_one_object(text: Column) -> Column:
     """Spark ignores whatever follows a JSON value, so the text is counted as an array's element instead."""
 

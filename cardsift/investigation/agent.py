@@ -77,7 +77,7 @@ def gather_evidence(queue: DataFrame, inputs: Inputs) -> DataFrame:
     return (
         described.join(_history(inputs), "transaction_id", "left")
         .transform(lookup, merchants, "merchant_id")
-        .transform(lookup, documents, "description")
+        .transform(lookup, materialize(documents), "description")
         .select(*queue.columns, HISTORY_TOOL, POLICY_TOOL, reputation.alias(REPUTATION_TOOL))
     )
 

@@ -26,21 +26,31 @@ def _shared_links(memberships: DataFrame, seed: int = 0) -> DataFrame:
 def connected_components(memberships: DataFrame) -> DataFrame:
     """(node, component) for every node that shares a link; ``component`` is one of the component's nodes.
 
-    Each step merges every node into the best-ranked leader of its links, so a widely shared link costs one row
-    per node, never all pairs. With a fresh hash each time, a step removes a constant share of the nodes on
-    average, even along a chain, and the number of steps is logarithmic (Bögeholz, Brand and Todor 2020,
-    randomised contraction).
+    Each step merges every node into the best-ranked leader near it. A widely shared link costs one row per node,
+    never all pairs. With a fresh hash each time, a step removes a constant share of the nodes on average, even
+    along a chain, so the number of steps is logarithmic (Bögeholz, Brand and Todor 2020, randomised contraction).
     """
     with temporary_folder(memberships.sparkSession, "components") as steps:
         remaining, merges = materialize(_shared_links(memberships), steps), []
         while not merges or not remaining.isEmpty():
-            merge = remaining.groupBy("node").agg(F.min("leader")["node"].alias("component"))
-            merges.append(materialize(merge, steps))
+            merges.append(materialize(_nearby_leaders(remaining), steps))
             merged = lookup(remaining, merges[-1], "node").withColumn("node", F.col("component"))
             remaining = materialize(_shared_links(merged, seed=len(merges)), steps)
         return materialize(reduce(_follow, reversed(merges)))
 
 
+def _nearby_leaders(shared: DataFrame) -> DataFrame:
+    """Each node's best leader within two links. The second lets all partners of a busy node merge at once."""
+
+    def best(rows: DataFrame, per: str) -> DataFrame:
+        return rows.groupBy(per).agg(F.min("leader").alias("leader"))
+
+    informed = shared
+    for side in ("node", "link"):
+        informed = lookup(shared.drop("leader"), best(informed, side), side, "inner")
+    return best(informed, "node").select("node", F.col("leader.node").alias("component"))
+
+
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Carry the nodes of an earlier step on to where their component went afterwards."""
     onward = lookup(earlier, later.toDF("component", "final"), "component")

@@ -40,12 +40,13 @@ class Slicer:
         crowded = {at + shift for at, times in times_cut.items() if times > 1 for shift in shifts}
         self._crowded = sorted({float(at) for at in crowded})
         edges = {float(at + shift) for at in times_cut for shift in shifts}
-        self._edges = sorted({-math.inf, *edges, *(math.nextafter(at, math.inf) for at in self._crowded), math.inf})
+        edges |= {math.nextafter(at, math.inf) for at in (-math.inf, *self._crowded)}
+        self._edges = [-math.inf, *sorted(edges), math.inf]
         fine = {cut for cut in cuts if cut.at in crowded} | {Cut(at, first) for at in crowded for first in (None, ())}
         self._fine = sorted(fine, key=lambda cut: (cut.at, cut.tiebreak is not None, cut.tiebreak))
 
     def number(self, rows: DataFrame, places: dict[str, tuple[Column, Column]]) -> DataFrame:
-        """Add each named place's slice as a column. A null position goes to the first slice."""
+        """Add each named place's slice as a column. Slice 0 holds the null positions and nothing else."""
         inputs = {f"{name}_at": F.coalesce(at.cast("double"), F.lit(-math.inf)) for name, (at, _) in places.items()}
         buckets = Bucketizer(splitsArray=[self._edges] * len(places), inputCols=list(inputs), outputCols=list(places))
         slices = {name: self._refined(F.col(name).cast("bigint"), *place) for name, place in places.items()}

@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cardsift.functions.logic import fenced
 from cardsift.operators.slices import Cut, Slicer
 from cardsift.operators.versions import top_per_group
 from cardsift.session import materialize
@@ -160,10 +161,6 @@ class Timeline:
     def _partition(self) -> list[str]:
         return [self.key, _SLICE] if self.cuts else [self.key]
 
-    @property
-    def _is_busy(self) -> Column:
-        return F.col(self.key).isin(*self.busy_keys)
-
     def _shuffled(self, rows: DataFrame) -> DataFrame:
         """Explicit, because a window would accept rows partitioned by the key alone and undo the slicing."""
         return rows.repartition(*self._partition)
@@ -190,7 +187,7 @@ class Timeline:
 
     def _arrival(self, delay: int | None) -> tuple[Column, Column]:
         """The place at which a busy key's event arrives: its own, or before all rows of a later position."""
-        at = F.when(self._is_busy, F.col(AT) + (delay or 0))
+        at = F.when(F.col(self.key).isin(*self.busy_keys), F.col(AT) + (delay or 0))
         return at, F.struct(*self.tiebreak) if delay is None else F.lit(None)
 
     def _spread(self, events: DataFrame, names: dict[Tally, str]) -> DataFrame:
@@ -224,7 +221,7 @@ class Timeline:
         matched = list(dict.fromkeys(column for by in groupings for column in by))
         combined = [tally.combine(name).alias(name) for tally, name in names.items()]
         per_slice = (
-            copies.where(self._is_busy)
+            _of_busy_keys(copies)
             .groupingSets([[*self._partition, *by] for by in groupings], *self._partition, *matched)
             .agg(F.grouping_id().alias("_grouping"), F.max(_IS_OWN).alias("_is_read"), *combined)
         )
@@ -241,13 +238,22 @@ class Timeline:
 
     def _lead_in(self, placed: DataFrame, depth: int, order: list[str]) -> DataFrame:
         """Copies of the ``depth`` rows before each slice, even where these span several short slices."""
-        tails = top_per_group(placed.where(self._is_busy), self._partition, [F.desc(c) for c in order], depth)
+        tails = top_per_group(_of_busy_keys(placed), self._partition, [F.desc(c) for c in order], depth)
         followers = Window.partitionBy(self.key).orderBy(_SLICE, *order).rowsBetween(1, depth)
         readers = F.array_remove(F.collect_set(_SLICE).over(followers), F.col(_SLICE))
         copies = tails.withColumn("_readers", readers).withColumn(_SLICE, F.explode("_readers"))
         return copies.drop("_readers").withColumn(_IS_OWN, F.lit(False))
 
 
+def _of_busy_keys(sliced: DataFrame) -> DataFrame:
+    """This filter must stay above the joins that made the rows.
+
+    Below one, it would leave nothing but the hot keys in the join's shuffle, and once adaptive execution turns
+    that join into a broadcast it reads so few partitions with as few tasks.
+    """
+    return sliced.withColumn(_SLICE, fenced(F.col(_SLICE))).where(F.col(_SLICE) > 0)
+
+
 def _any_filled(columns: Iterable[str]) -> Column:
     return F.expr(" OR ".join(f"{column} IS NOT NULL" for column in columns) or "false")
 

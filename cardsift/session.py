@@ -25,6 +25,8 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Otherwise every stream gets a class loader of its own, and with it an empty cache of generated classes.
     "spark.sql.artifact.isolation.enabled": "false",
+    # A file stream checks each new file in a task of its own unless this caps the number of tasks.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Recording the Python call site of every Column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The device register never expires its state, so the state belongs on disk, not on the heap.

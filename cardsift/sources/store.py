@@ -72,7 +72,10 @@ class Table:
 
     def reflects(self, **progress: int) -> bool:
         """Whether a write with this progress has been committed already."""
-        return bool(progress) and all(self.progress(source) >= at for source, at in progress.items())
+        reached = {source: self.progress(source) for source in progress}
+        if any(progress[source] < at for source, at in reached.items()):
+            raise RuntimeError(f"{self.folder} is at {reached}, ahead of {progress}; was a checkpoint lost?")
+        return bool(progress) and progress == reached
 
     def append(self, rows: DataFrame, **progress: int) -> None:
         """Add rows. Name the source positions that they complete, and a repeat of the call adds nothing."""

@@ -32,6 +32,7 @@ def assert_scales(rows):
     plan = plan_of(rows)
     assert [operator for operator in FORBIDDEN if operator in plan] == []
     assert not re.search(r"hashpartitioning\(customer_id#\d+, \d+\), REPARTITION", plan)
+    assert not re.search(r"PushedFilters: [^\n]*(In|EqualTo)\(customer_id", plan), "a join would get only hot keys"
 
 
 @pytest.mark.parametrize("build", [playbook_verdicts, dossiers, redacted_texts])

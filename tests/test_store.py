@@ -34,6 +34,13 @@ def test_a_repeated_batch_adds_nothing_even_after_a_restart(spark, tmp_path):
     assert content(table.appended(after=1)) == {"b": 2}
 
 
+def test_a_source_that_starts_over_is_refused_rather_than_ignored(spark, tmp_path):
+    table = Table(spark, str(tmp_path), SCHEMA)
+    table.append(pairs(spark, a=1), batch=5)
+    with pytest.raises(RuntimeError, match="checkpoint lost"):
+        table.append(pairs(spark, b=2), batch=0)
+
+
 def test_a_failed_write_leaves_the_earlier_content(spark, tmp_path):
     table = Table(spark, str(tmp_path), SCHEMA)
     table.append(pairs(spark, a=1))
