@@ -1,3 +1 @@
 """Card-fraud screening and triage on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -44,7 +44,7 @@ def export(args: Namespace) -> None:
 
 
 def compact(args: Namespace) -> None:
-    """Fold the feature table, the queue and the decisions for faster reads."""
+    """Rewrite each table's many small versions as one, for faster reads."""
     Warehouse(_session(args), args.output).compact()
 
 

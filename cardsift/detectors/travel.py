@@ -66,7 +66,7 @@ def suppression() -> Signals:
         "outcome": F.when(missing == 0, SUPPRESS).when(missing == 1, STANDARD_REVIEW).otherwise(NO_SUPPRESSION),
         "adjusted_score": F.col("risk_score").cast("bigint") - F.when(missing == 1, SCORE_REDUCTION).otherwise(0),
     }
-    return travel_history() | travel_evidence() | device_continuity() | verdict
+    return device_continuity() | travel_history() | travel_evidence() | verdict
 
 
 def screen_foreign_payments(inputs: Inputs, only: Column | bool = True) -> DataFrame:

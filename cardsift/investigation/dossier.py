@@ -72,8 +72,8 @@ def dossiers(inputs: Inputs) -> DataFrame:
         {"count_15m": count_before(BURST_SPAN, inclusive=True)}
         | account_record(cases)
         | recent_changes(account_changes(events))
-        | travel_evidence()
-        | device_continuity(),
+        | device_continuity()
+        | travel_evidence(),
         only=needs_review(),
     )
     return with_proxy_flags(evidence, inputs.ip_ranges).select(*DOSSIER)

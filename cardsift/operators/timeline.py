@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardsift.functions.logic import fenced
@@ -28,7 +28,9 @@ DEFAULT_MIN_SLICE_ROWS = 25_000
 SLICES_PER_PARTITION = 8
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 100
+DOMINANT_SHARE = 0.2
 
+# Working columns: the position, the slice, and whether a row is returned or only serves the others.
 AT = "_at"
 _SLICE = "_slice"
 _IS_OWN = "_is_own"
@@ -85,20 +87,17 @@ class Timeline:
     def fit(self, rows: DataFrame) -> Timeline:
         """Choose cuts from a sample of ``rows``, which are read twice and need only resemble the real input.
 
-        A key is busy if it has more rows than an average shuffle partition. The sample and the list of cuts are
-        bounded by ``MAX_SLICES``, whatever the size of the data.
+        The sample and the list of cuts are bounded by ``MAX_SLICES``, whatever the size of the data.
         """
-        settings = rows.sparkSession.conf
-        slices = min(MAX_SLICES, SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
         total = rows.count()
-        slice_rows = max(total // slices, int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))))
+        slice_rows, busy_rows = _sizes(rows.sparkSession, total)
         if total <= slice_rows:
             return self
         step = min(slice_rows, SAMPLES_PER_SLICE)
         fraction = step / slice_rows
         in_order = Window.partitionBy(self.key).orderBy(AT, *self.tiebreak)
         whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        is_busy = F.count("*").over(whole_key) > fraction * total * SLICES_PER_PARTITION / slices
+        is_busy = F.count("*").over(whole_key) > fraction * busy_rows
         sample = rows.sample(fraction, seed=0).select(self.key, self.at.alias(AT), *self.tiebreak).dropna()
         is_cut = is_busy & (F.row_number().over(in_order) % step == 0)
         found = sample.withColumn("is_cut", is_cut).where("is_cut").collect()
@@ -109,28 +108,26 @@ class Timeline:
         """Add one column per measure. All of them share one shuffle, and each runs in linear time.
 
         With ``only``, just the rows that meet it are returned. The others still count as events, but send
-        nothing through the shuffle except what they add to a tally.
+        nothing through the shuffle except what they add to a tally. Each set of ``by`` columns costs a sort, and
+        events leave once they are used up, so name the measures that most rows add to first.
         """
         distinct = dict.fromkeys(tally for measure in measures.values() for tally in measure.tallies)
         names = {tally: f"_tally{number}" for number, tally in enumerate(distinct)}
         events = self._events(rows, names, F.lit(True) if only is None else only)
-        if self.cuts:
-            events = self._spread(events, names)
-        else:
-            events = events.where(F.col(_IS_OWN) | _any_filled(names.values()))
-        ordering = {self.key, *(column for tally in names for column in tally.by)}
-        if any(tally.delay is None for tally in names):
-            ordering.update(self.tiebreak)
-        cargo = [column for column in rows.columns if column not in ordering]
-        light = events.withColumns({column: F.expr(f"IF({_IS_OWN}, `{column}`, NULL)") for column in cargo})
-
-        running = {name: tally.combine(name).over(self._frame(tally)) for tally, name in names.items()}
+        events = self._spread(events, names) if self.cuts else _still_needed(events, names)
+        events = self._shuffled(self._without_cargo(events, rows.columns, names))
+
+        remaining = dict(names)
+        for by in dict.fromkeys(tally.by for tally in names):
+            due = {tally: remaining.pop(tally) for tally in names if tally.by == by}
+            running = {name: tally.combine(name).over(self._frame(tally)) for tally, name in due.items()}
+            events = _still_needed(events.withColumns(running), remaining)
+
         results = {
             name: measure.finish(*(F.col(names[tally]) for tally in measure.tallies))
             for name, measure in measures.items()
         }
-        tallied = self._shuffled(light).withColumns(running).where(_IS_OWN)
-        return tallied.withColumns(results).selectExpr(*dict.fromkeys([*rows.columns, *measures]))
+        return events.withColumns(results).select(*dict.fromkeys([*rows.columns, *measures]))
 
     def trailing(
         self,
@@ -185,6 +182,13 @@ class Timeline:
             frames.append(source.withColumn(AT, self.at).select(self.key, AT, *matched, *values))
         return _union(frames)
 
+    def _without_cargo(self, events: DataFrame, columns: list[str], tallies: Iterable[Tally]) -> DataFrame:
+        """Blank the columns that the windows do not need, except on the rows that will be returned."""
+        needed = {self.key}
+        for tally in tallies:
+            needed.update(tally.by, self.tiebreak if tally.delay is None else ())
+        return events.withColumns({c: F.expr(f"IF({_IS_OWN}, `{c}`, NULL)") for c in columns if c not in needed})
+
     def _arrival(self, delay: int | None) -> tuple[Column, Column]:
         """The place at which a busy key's event arrives: its own, or before all rows of a later position."""
         at = F.when(F.col(self.key).isin(*self.busy_keys), F.col(AT) + (delay or 0))
@@ -245,6 +249,18 @@ class Timeline:
         return copies.drop("_readers").withColumn(_IS_OWN, F.lit(False))
 
 
+def _sizes(spark: SparkSession, total: int) -> tuple[int, float]:
+    """How many rows a slice should hold, and how many make a key busy.
+
+    A busy key overfills an average shuffle partition. Since slicing costs a second pass, the key must also be
+    several of the smallest slices long, or else dominate the data.
+    """
+    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES // SLICES_PER_PARTITION)
+    worth_a_pass = min(smallest * SLICES_PER_PARTITION, total * DOMINANT_SHARE)
+    return max(total // (partitions * SLICES_PER_PARTITION), smallest), max(total / partitions, worth_a_pass)
+
+
 def _of_busy_keys(sliced: DataFrame) -> DataFrame:
     """This filter must stay above the joins that made the rows.
 
@@ -254,6 +270,10 @@ def _of_busy_keys(sliced: DataFrame) -> DataFrame:
     return sliced.withColumn(_SLICE, fenced(F.col(_SLICE))).where(F.col(_SLICE) > 0)
 
 
+def _still_needed(events: DataFrame, names: dict[Tally, str]) -> DataFrame:
+    return events.where(F.col(_IS_OWN) | _any_filled(names.values()))
+
+
 def _any_filled(columns: Iterable[str]) -> Column:
     return F.expr(" OR ".join(f"{column} IS NOT NULL" for column in columns) or "false")
 

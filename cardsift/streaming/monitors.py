@@ -69,6 +69,10 @@ class Monitor(ABC):
     def read(self) -> DataFrame:
         return self._alerts.read().drop("period")
 
+    def compact(self) -> None:
+        """Rewrite each table as one version. Run it now and then, while the stream is stopped."""
+        concurrently(self._spark, *(table.compact for table in [self._alerts, *self._ledgers.values()]))
+
     @abstractmethod
     def _find(self, nearby: Nearby, scratch: str) -> DataFrame:
         """The alerts among nearby rows, each with the ``period`` of the latest time that it depends on."""
@@ -89,6 +93,7 @@ class Monitor(ABC):
         newest_first = Window.partitionBy("transaction_id").orderBy(F.desc("load_seq"), F.desc("is_stored"))
         rivals = latest(versions, ["transaction_id", "is_stored"])
         entries = rivals.withColumn("is_retired", F.row_number().over(newest_first) > 1)
+        # Keep an arrival that wins and a stored version that loses.
         news = entries.where(F.col("is_retired") == F.col("is_stored"))
         self._payments.append(news.select("*", self._period(micros("transaction_ts"))), batch=batch_no)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardsift import policy
 from cardsift.functions.logic import first_match
 from cardsift.policy import Verdict
-from cardsift.sources.schemas import Schema
+from cardsift.sources.schemas import Schema, ddl
 
 VERDICT: Schema = {"parsed_decision": "string", "confidence": "int", "pattern_matched": "string"}
 DECISION_OBJECT = (
@@ -66,20 +66,16 @@ def judge(
     ``rules_matched``, which lists every rule that applies and not only the first.
     """
     rules = triage_rules() if rules is None else rules
-    outcomes = first_match((rule.applies, _decision_object(rule.verdict, rule.justification)) for rule in rules)
+    verdict = first_match((rule.applies, _verdict_columns(rule.verdict)) for rule in rules)
     judged = rows.withColumns(
         {
-            "decision": outcomes.otherwise(_decision_object(policy.NO_PATTERN, fallback)),
+            "_verdict": verdict.otherwise(_verdict_columns(policy.NO_PATTERN)),
+            "justification": first_match((rule.applies, rule.justification) for rule in rules).otherwise(fallback),
             "rules_matched": F.concat_ws(",", *(F.when(rule.applies, rule.verdict.pattern) for rule in rules)),
         }
     )
-    return with_verdict_columns(judged)
-
-
-def with_verdict_columns(rows: DataFrame) -> DataFrame:
-    """Lift the fields of the ``decision`` object into columns."""
-    fields = {name: F.col(f"decision.{name}") for name in ("confidence", "pattern_matched", "justification")}
-    return rows.withColumns({"parsed_decision": F.col("decision.decision"), **fields})
+    decision = F.struct(*VERDICT, "justification", F.lit(list(policy.RULE_TOOLS))).cast(DECISION_OBJECT)
+    return judged.select("*", "_verdict.*").drop("_verdict").withColumn("decision", decision)
 
 
 def effective_decision(
@@ -90,12 +86,6 @@ def effective_decision(
     return F.when(unsure_block, policy.ESCALATE).otherwise(decision)
 
 
-def _decision_object(verdict: Verdict, justification: Column | str) -> Column:
-    confidence = F.lit(verdict.confidence)
-    return F.struct(
-        effective_decision(F.lit(verdict.decision), confidence).alias("decision"),
-        confidence.alias("confidence"),
-        F.lit(verdict.pattern).alias("pattern_matched"),
-        F.lit(justification).alias("justification"),
-        F.lit(list(policy.RULE_TOOLS)).alias("tools_used"),
-    )
+def _verdict_columns(verdict: Verdict) -> Column:
+    pattern, decision, confidence = map(F.lit, verdict)
+    return F.struct(effective_decision(decision, confidence), confidence, pattern).cast(f"struct<{ddl(VERDICT)}>")

@@ -49,6 +49,7 @@ def test_an_alert_is_raised_by_a_late_row_and_withdrawn_by_a_correction(spark, t
     tests = [transaction(f"small {n}", transaction_ts=at(minutes=-n), amount_usd=1) for n in (1, 2, 30)]
     assert alerts_after(0, transaction("large", amount_usd=500), *tests[:2]) == {}
     assert alerts_after(1, tests[2]) == {"large": 3}
+    monitor.compact()
     assert alerts_after(2, transaction("small 1", customer_id="other", transaction_ts=at(days=9)), tests[0]) == {}
 
 
