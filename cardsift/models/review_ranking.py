@@ -45,7 +45,9 @@ def train(features: DataFrame, labels: DataFrame, model_folder: str) -> None:
     blank = F.array_repeat(F.lit(0.0), len(_inputs()))
     prior = features.sparkSession.range(0, 2, numPartitions=1).select(blank, F.col("id").cast("double"))
     training = examples.union(prior).select(array_to_vector("inputs").alias("features"), "label")
-    LogisticRegression(regParam=REGULARIZATION, maxIter=MAX_ITERATIONS).fit(training).save(model_folder)
+    # Few rows have labels, and every iteration runs one task per partition.
+    model = LogisticRegression(regParam=REGULARIZATION, maxIter=MAX_ITERATIONS).fit(training.hint("rebalance"))
+    model.save(model_folder)
 
 
 def score(features: DataFrame, model_folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,7 +30,8 @@ from cardsift.sources.schemas import ACCOUNT_EVENTS, TRANSACTIONS, Schema, pick
 from cardsift.sources.store import KeyedTable, Table
 from cardsift.streaming.runner import EVERY_MINUTE, multiplex, part, start
 
-PAYMENT_VERSION = pick(TRANSACTIONS.schema, "transaction_id", "customer_id", "transaction_ts", "load_seq")
+# ``load_seq`` comes first, so that the greatest struct of these columns is the newest version.
+PAYMENT_VERSION = pick(TRANSACTIONS.schema, "load_seq", "transaction_id", "customer_id", "transaction_ts")
 PERIOD: Schema = {"period": "bigint"}
 
 Nearby = Callable[[Table], DataFrame]
@@ -88,14 +89,21 @@ class Monitor(ABC):
     def _receive(self, batch: DataFrame, batch_no: int, scratch: str) -> None:
         """Enter each version that is newer than the stored one, and retire that one."""
         arrived = materialize(batch.select(*self._payment), scratch)
-        stored = restrict(self._payments.read(), arrived.select("transaction_id")).select(*self._payment)
-        versions = stored.withColumn("is_stored", F.lit(True)).union(arrived.withColumn("is_stored", F.lit(False)))
-        newest_first = Window.partitionBy("transaction_id").orderBy(F.desc("load_seq"), F.desc("is_stored"))
-        rivals = latest(versions, ["transaction_id", "is_stored"])
-        entries = rivals.withColumn("is_retired", F.row_number().over(newest_first) > 1)
-        # Keep an arrival that wins and a stored version that loses.
-        news = entries.where(F.col("is_retired") == F.col("is_stored"))
-        self._payments.append(news.select("*", self._period(micros("transaction_ts"))), batch=batch_no)
+        stored = restrict(self._payments.read(), arrived.select("transaction_id"))
+        version = F.struct(*self._payment)
+        rivals = (
+            stored.select("transaction_id", version.alias("old"))
+            .unionByName(arrived.select("transaction_id", version.alias("new")), allowMissingColumns=True)
+            .groupBy("transaction_id")
+            .agg(F.max("old").alias("old"), F.max("new").alias("new"))
+        )
+        entries = (
+            rivals.where("old IS NULL OR new.load_seq > old.load_seq")
+            .selectExpr("stack(2, new, false, old, true) AS (entry, is_retired)")
+            .where("entry IS NOT NULL")
+            .select("entry.*", "is_retired", self._period(micros("entry.transaction_ts")))
+        )
+        self._payments.append(entries, batch=batch_no)
 
     def _revise(self, scratch: str) -> None:
         unseen = [ledger.appended(self._alerts.progress(name)) for name, ledger in self._ledgers.items()]
