@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.sources.files import Folder
@@ -47,6 +51,8 @@ SINGLE_MACHINE_DEFAULTS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+_shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library gives the same results on any other session."""
@@ -91,6 +97,38 @@ def materialize(rows: DataFrame, inside: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.uri)
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let Python tasks import this package on executors where it is not installed."""
+    package = Path(__file__).parent
+    if spark.sparkContext in _shipped_to or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    folder, name = Folder(spark, scratch_folder(spark, "library")), f"cardsift-{uuid.uuid4().hex}.zip"
+    folder.touch(name, content.getvalue())
+    folder.file_system.deleteOnExit(folder.path)
+    spark.sparkContext.addPyFile(f"{folder.path.toUri().toString()}/{name}")
+    _shipped_to.add(spark.sparkContext)
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply session settings for the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the block. The lineage stays, so lost blocks are recomputed."""

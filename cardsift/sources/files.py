@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -30,9 +31,10 @@ class Folder:
         matches = self.file_system.listStatus(self.path, self._hadoop.GlobFilter(pattern))
         return sorted(status.getPath().getName() for status in matches)
 
-    def touch(self, name: str) -> None:
-        """Create an empty file, failing if the name is taken."""
-        self.file_system.create(self._hadoop.Path(self.path, name), False).close()
+    def touch(self, name: str, content: bytes = b"") -> None:
+        """Create a small file, failing if the name is taken."""
+        with closing(self.file_system.create(self._hadoop.Path(self.path, name), False)) as file:
+            file.write(content)
 
     def empty_files(self) -> Iterator[tuple[str, int]]:
         """URI and modification time, in milliseconds, of every zero-byte file below the folder."""
