@@ -88,13 +88,16 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_size: int = PIECES_PER_S
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: sequence_id, its ids end to end, and the doc_ids and offsets of its pieces."""
-    parts = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("p"))
-    ids = F.aggregate("p.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
-    return parts.select("sequence_id", ids.alias("ids"), F.col("p.doc_id").alias("doc_ids"), F.col("p.offset").alias("offsets"))
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    return packed.groupBy("sequence_id").agg(
+        F.aggregate(parts["ids"], F.lit(b""), lambda joined, more: F.concat(joined, more)).alias("ids"),
+        parts["doc_id"].alias("doc_ids"),
+        parts["offset"].alias("offsets"),
+    )
 
 
 def _number_within_length(pieces: DataFrame, histogram: dict[int, int], shard_size: int) -> DataFrame:
-    """Number the pieces of each length from 0. A frequent length is numbered in shards that count on from each other."""
+    """Number the pieces of each length from 0. Frequent lengths are cut into shards that continue each other."""
     shards = max(histogram.values(), default=0) // shard_size + 1
     sharded = pieces.withColumn("shard", F.pmod(F.xxhash64("row.doc_id", "serial"), F.lit(shards)))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")

@@ -6,7 +6,7 @@ depend on the sequence length, not on the corpus.
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -27,13 +27,22 @@ class SumIndex:
     the short pieces for the gaps that nothing else can fill.
     """
 
-    def __init__(self, stock: Counter[int]):
+    def __init__(self, stock: Counter[int], most_parts: int = 3):
         self._stock = stock
+        self._most_parts = most_parts
+        self._lengths = sorted(stock)
         self._longest_members: dict[tuple[int, int], list[int]] = {}
 
     def complement(self, gap: int) -> tuple[int, ...] | None:
-        """The fewest lengths in stock, three at most, that fill ``gap`` exactly."""
-        return self._find(gap, 1) or self._find(gap, 2) or self._find(gap, 3)
+        """The fewest lengths in stock that fill ``gap`` exactly."""
+        return next(filter(None, (self._find(gap, parts) for parts in range(1, self._most_parts + 1))), None)
+
+    def longest_within(self, gap: int) -> tuple[int] | None:
+        place = bisect_right(self._lengths, gap) - 1
+        while place >= 0 and not self._stock[self._lengths[place]]:
+            del self._lengths[place]
+            place -= 1
+        return (self._lengths[place],) if place >= 0 else None
 
     def _find(self, total: int, parts: int) -> tuple[int, ...] | None:
         if parts == 1:
@@ -51,29 +60,35 @@ class SumIndex:
 
 
 def plan_layouts(histogram: Mapping[int, int], capacity: int) -> list[Layout]:
-    """Layouts that use every piece once: exactly full ones first, then best fit for the residue."""
-    exact, residue = _fill_exactly(Counter(histogram), capacity)
-    return exact + best_fit(residue, capacity)
-
-
-def _fill_exactly(stock: Counter[int], capacity: int) -> tuple[list[Layout], dict[int, int]]:
-    """Open sequences with the longest pieces left, and close them with an exact complement of shorter ones."""
-    index, layouts, residue = SumIndex(stock), [], {}
-    for length in sorted(stock, reverse=True):
-        waiting = stock.pop(length)
-        openers = capacity // length
-        while openers := min(openers, waiting):
-            gap = capacity - openers * length
-            filling = index.complement(gap) if gap else ()
-            if filling is None:
-                openers -= 1
-                continue
-            needed = Counter(filling)
-            times = min([waiting // openers, *(stock[member] // count for member, count in needed.items())])
-            stock.subtract({member: count * times for member, count in needed.items()})
-            waiting -= openers * times
-            layouts.append(Layout((length,) * openers + filling, times))
-        residue[length] = waiting
+    """Layouts that use every piece once: exactly full ones first, then best fit for the residue.
+
+    Where short pieces are scarce, triples or even pairs can spend them too early. So the plan is also made without
+    those, and the one with the fewest sequences is taken.
+    """
+    plans = []
+    for most_parts in (3, 2, 1):
+        exact, residue = _fill_exactly(Counter(histogram), capacity, most_parts)
+        plans.append(exact + best_fit(residue, capacity))
+    return min(plans, key=lambda plan: sum(layout.times for layout in plan))
+
+
+def _fill_exactly(stock: Counter[int], capacity: int, most_parts: int) -> tuple[list[Layout], Counter[int]]:
+    """Add the longest piece that fits until the gap has an exact complement, and repeat that while stock lasts."""
+    index, layouts, residue = SumIndex(stock, most_parts), [], Counter()
+    while more := index.longest_within(capacity):
+        lengths = ()
+        while more:
+            stock.subtract(more)
+            lengths += more
+            gap = capacity - sum(lengths)
+            more = index.complement(gap) or index.longest_within(gap)
+        needed = Counter(lengths)
+        times = 1 + min(stock[length] // count for length, count in needed.items())
+        stock.subtract({length: count * (times - 1) for length, count in needed.items()})
+        if gap:
+            residue.update({length: count * times for length, count in needed.items()})
+        else:
+            layouts.append(Layout(lengths, times))
     return layouts, residue
 
 
