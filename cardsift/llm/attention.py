@@ -7,6 +7,7 @@ distribution over the whole vocabulary for the price of a few dozen logits per t
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -21,6 +22,9 @@ from cardsift.llm.arrays import Ragged, ranges
 SCORE_LIMIT = 50.0
 SAFE_ODDS = (1e-30, 1e30)
 LOGITS_AT_ONCE = 1 << 17
+FIRST_BATCH_WINDOWS = 32
+BATCH_WINDOWS = 2048
+BATCH_GROWTH = 1.02
 
 
 class Shape(NamedTuple):
@@ -106,7 +110,7 @@ class AttentionModel:
         tokens = sliding_window_view(padded, context + 1)[starts[text] + passed]
         return Windows(tokens, np.minimum(predictions[text] - passed, stride), text)
 
-    def log10_probabilities(self, ids: Ragged, batch_windows: int = 2048) -> np.ndarray:
+    def log10_probabilities(self, ids: Ragged, batch_windows: int = BATCH_WINDOWS) -> np.ndarray:
         """Of each whole text, its end included."""
         windows, totals = self.windows(ids), np.zeros(len(ids))
         for start in range(0, len(windows.text), batch_windows):
@@ -138,8 +142,9 @@ class AttentionModel:
             d_hidden[:, -1] = 0
             slopes.value[:] += attended.T @ d_hidden
             d_attended = d_hidden @ weights.value.T
-            d_scores = d_attended.reshape(count, stride, width) @ seen_by_column
-            d_scores -= np.einsum("ij,ij->i", d_attended, attended).reshape(count, stride, 1)
+            per_bit = d_attended * math.log(2)
+            d_scores = per_bit.reshape(count, stride, width) @ seen_by_column
+            d_scores -= (per_bit * attended @ np.ones(width, attended.dtype)).reshape(count, stride, 1)
             d_scores *= attention
             slopes.distance_bias[:] += np.bincount(self._distances.ravel() % context, d_scores.sum(axis=0).ravel())
             d_queries = (d_scores @ seen).reshape(-1, width)
@@ -163,8 +168,9 @@ class AttentionModel:
         row_bounds = np.searchsorted(classes, np.arange(len(self.class_bounds), dtype=classes.dtype))
         each_class = zip(*(starmap(slice, pairwise(bounds.tolist())) for bounds in (self.class_bounds, row_bounds)))
         d_states = np.zeros((len(real) + 1, self.shape.width), states.dtype)
-        chances = _softmax(weights.class_outputs, states, classes, all_classes, slopes and slopes.class_outputs, d_states)
-        chances *= _softmax(weights.token_outputs, states, targets, each_class, slopes and slopes.token_outputs, d_states)
+        d_classes, d_tokens = (slopes.class_outputs, slopes.token_outputs) if slopes else (None, None)
+        chances = _softmax(weights.class_outputs, states, classes, all_classes, d_classes, d_states)
+        chances *= _softmax(weights.token_outputs, states, targets, each_class, d_tokens, d_states)
         log_probabilities = np.zeros(len(hidden))
         log_probabilities[real] = np.log2(chances / self._ids_per_token.take(targets))
         if not slopes:
@@ -234,21 +240,26 @@ def _softmax(
 
 
 class Trainer:
-    """Improves its own copy of a model by RMSProp, one pass over whatever it is shown."""
+    """Improves its own copy of a model by RMSProp, one pass over whatever it is shown.
 
-    def __init__(self, model: AttentionModel, learning_rate: float, batch_windows: int):
+    Batches grow with every step (Smith et al. 2018), so a small share gets many steps and a large one cheap steps.
+    """
+
+    def __init__(self, model: AttentionModel, learning_rate: float):
         self.model = replace(model, weights=model.weights.copy())
         self.tokens_seen = 0
         self._learning_rate = learning_rate
-        self._batch_windows = batch_windows
+        self._batch_windows = FIRST_BATCH_WINDOWS
         self._mean_square = np.zeros_like(model.weights)
         self._steps = 0
         self._shuffler = np.random.default_rng(0)
 
     def learn(self, ids: Ragged) -> None:
         windows = self.model.windows(ids)
-        order = self._shuffler.permutation(len(windows.text))
-        for rows in np.array_split(order, max(len(order) // self._batch_windows, 1)):
+        waiting = self._shuffler.permutation(len(windows.text))
+        while len(waiting):
+            rows, waiting = np.split(waiting, [self._batch_windows])
+            self._batch_windows = min(math.ceil(self._batch_windows * BATCH_GROWTH), BATCH_WINDOWS)
             gradient = np.zeros_like(self.model.weights)
             self.model.evaluate(windows.take(rows), gradient)
             self._steps += 1

@@ -29,10 +29,9 @@ from cardsift.session import materialize
 class Phase(NamedTuple):
     share: int
     learning_rate: float
-    batch_windows: int
 
 
-SCHEDULE = (Phase(1, 0.03, 128), Phase(7, 0.02, 1024), Phase(56, 0.01, 2048))
+SCHEDULE = (Phase(1, 0.04), Phase(7, 0.03), Phase(56, 0.015))
 
 
 class Subwords(NamedTuple):
@@ -111,7 +110,7 @@ def _averaged(model: AttentionModel, corpus: Subwords, phase: Phase) -> Attentio
     columns = [f"change_{place}" for place in range(model.shape.width)]
 
     def learn(batches: Batches) -> Batches:
-        trainer = Trainer(model, phase.learning_rate, phase.batch_windows)
+        trainer = Trainer(model, phase.learning_rate)
         for batch in slices(batches, "ids"):
             trainer.learn(Ragged.from_binary(batch["ids"], id_type))
         if trainer.tokens_seen:
