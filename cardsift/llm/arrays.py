@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -86,8 +88,13 @@ class Ragged:
         return Ragged(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
 
     def take(self, rows: np.ndarray) -> Ragged:
-        lengths = self.lengths[rows]
-        return Ragged.of_lengths(self.values[ranges(self.offsets[rows], lengths)], lengths)
+        taken = pa.LargeListArray.from_arrays(self.offsets, self.values).take(rows)
+        return Ragged(taken.values.to_numpy(), taken.offsets.to_numpy())
+
+    def blocks(self, values: int = 1 << 16) -> Iterator[Ragged]:
+        """All rows in order, in at least one block of about so many values, which keeps temporary arrays small."""
+        bounds = run_bounds(self.offsets[:-1] // values) if len(self) else (0, 0)
+        return starmap(self.between, pairwise(bounds))
 
     def keep(self, wanted: np.ndarray) -> Ragged:
         """The same rows with only the values that a mask selects."""

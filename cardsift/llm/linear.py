@@ -22,17 +22,33 @@ FEATURES = 1 << FEATURE_BITS
 Featurizer = Callable[[pa.Array], Ragged]
 
 
-def indicators(*families: Ragged) -> Ragged:
-    """Each row's distinct features, given one row of 64-bit hashes per text in each family of features."""
+def indicators(*families: Ragged, frequent_from: np.ndarray | None = None) -> Ragged:
+    """Each row's distinct features, given one row of 64-bit hashes per text in each family of features.
+
+    A feature that occurs in a row as often as ``frequent_from`` says for it also sets a second feature of its own.
+    """
     shift = np.uint64(64 - FEATURE_BITS)
     cells = [
         family.row_numbers() << FEATURE_BITS | (family.values * factor >> shift).view(np.int64)
         for family, factor in zip(families, odd_factors(len(families)))
     ]
-    cells = np.sort(np.concatenate(cells))
-    cells = cells[np.diff(cells, prepend=-1) > 0]
+    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+    if frequent_from is not None:
+        cells = np.sort(np.append(cells, cells[counts >= frequent_from[cells >> FEATURE_BITS]] ^ 1), kind="stable")
     offsets = np.searchsorted(cells, np.arange(len(families[0]) + 1) << FEATURE_BITS)
-    return Ragged((cells & FEATURES - 1).astype(np.int32), offsets)
+    return Ragged((cells & FEATURES - 1).astype(np.int32), offsets).squeezed()
+
+
+def weighted_sums(rows: Ragged, weights: np.ndarray) -> np.ndarray:
+    return np.concatenate([block.through(weights).sums() for block in rows.blocks()])
+
+
+def document_counts(rows: Ragged, wanted: np.ndarray) -> np.ndarray:
+    """Per feature, how many of the ``wanted`` rows hold it."""
+    counts = np.zeros(FEATURES, np.int32)
+    for row in np.flatnonzero(wanted):
+        counts[rows[row]] += 1
+    return counts
 
 
 class SparseWeights(NamedTuple):
@@ -45,14 +61,14 @@ class SparseWeights(NamedTuple):
     def margins(self, rows: Ragged) -> np.ndarray:
         dense = np.zeros(FEATURES, np.float32)
         dense[self.features] = self.weights
-        return rows.through(dense).sums() + self.bias
+        return weighted_sums(rows, dense) + self.bias
 
 
 class SampleBound(NamedTuple):
     """The most that a classifier is fitted on: labelled rows, and features over all of them (4 bytes each)."""
 
     rows: int = 20_000
-    features: int = 16_000_000
+    features: int = 12_000_000
 
 
 class Sample(NamedTuple):
@@ -92,6 +108,7 @@ def labelled_sample(
         surplus = sizes["lot"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > bound.features]
         fitting = rows.where(F.col("lot") < int(surplus[0])) if len(surplus) else rows
         table = fitting.toArrow().sort_by("lot")
+    pa.default_memory_pool().release_unused()
     label_matrix = np.column_stack([table[name].to_numpy() for name in columns])
     return Sample(Ragged.from_binary(table["features"], np.int32), label_matrix)
 

@@ -1,7 +1,7 @@
 """Near-duplicate detection: b-bit MinHash signatures (Li and König 2010), a Hamming join, and an exact check.
 
 1. Documents with the same shingle set are reduced to one, so copies cost nothing further.
-2. Each signature is compared with the leaders of its buckets, which ties a crowd of near copies together in linear time.
+2. Each signature is compared with the leaders of its buckets, which joins a crowd of near copies in linear time.
 3. The Hamming join then finds every remaining close pair that is not yet in one component.
 4. A close pair is a link only if its full shingle sets reach the threshold.
 
@@ -30,8 +30,6 @@ from cardsift.operators.joins import lookup, restrict
 from cardsift.operators.versions import once
 from cardsift.session import materialize, temporary_folder
 
-SHINGLES_AT_ONCE = 1 << 16
-
 
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, index: MultiIndex = MultiIndex()
@@ -60,7 +58,8 @@ def near_duplicates(
         schema = "doc_id bigint, n_shingles bigint, digest binary, signature binary"
         sketches = materialize(map_slices(texts, sketch, schema), steps)
         by_set = sketches.where(F.col("n_shingles") > 0).groupBy("digest")
-        distinct = materialize(by_set.agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")), steps)
+        first_holders = by_set.agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
+        distinct = materialize(first_holders, steps)
         components = _link(texts, distinct.drop("digest"), shingle_words, Fraction(str(threshold)), index, steps)
 
         set_components = _grouped(distinct, components).select("digest", "group")
@@ -72,14 +71,13 @@ def near_duplicates(
 
 def minhash(sets: Ragged, symbols: int) -> np.ndarray:
     """Per set, 16 bits of its minimum under each of ``symbols`` hash functions; zeros for an empty set."""
-    minima = np.zeros((symbols, len(sets)), np.uint32)
-    factors = odd_factors(symbols).astype(np.uint32)
-    for start, stop in pairwise(run_bounds(sets.offsets[:-1] // SHINGLES_AT_ONCE)):
-        part = sets.between(start, stop)
-        filled = np.flatnonzero(part.lengths)
-        shingles, firsts = (part.values.astype(np.uint32) | 1), part.offsets[filled]
-        minima[:, start + filled] = [np.minimum.reduceat(shingles * factor, firsts) for factor in factors]
-    return (minima.T >> 1).astype(SYMBOL, order="C")
+    factors, minima = odd_factors(symbols).astype(np.uint32), []
+    for block in sets.blocks():
+        shingles, firsts = block.values.astype(np.uint32) | 1, block.offsets[np.flatnonzero(block.lengths)]
+        minima.append([np.minimum.reduceat(shingles * factor, firsts) for factor in factors])
+    signatures = np.zeros((len(sets), symbols), SYMBOL)
+    signatures[sets.lengths > 0] = np.hstack(minima).T >> 1
+    return signatures
 
 
 def _link(
@@ -133,7 +131,9 @@ def _confirm(close: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFram
     return map_partitions(in_tiles, confirm, "root bigint, member bigint")
 
 
-def _join_groups(ids: np.ndarray, groups: np.ndarray, partners: Ragged, sets: Ragged, threshold: Fraction) -> np.ndarray:
+def _join_groups(
+    ids: np.ndarray, groups: np.ndarray, partners: Ragged, sets: Ragged, threshold: Fraction
+) -> np.ndarray:
     """The lowest group that each document of a tile reaches by true links. Pairs already connected are skipped."""
     numbers, distinct = pd.factorize(sets.values)
     sets, is_mine, roots = Ragged(numbers, sets.offsets), np.zeros(len(distinct), bool), groups.copy()

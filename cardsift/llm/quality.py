@@ -24,10 +24,12 @@ from cardsift.llm.linear import (
     Sample,
     SampleBound,
     SparseWeights,
+    document_counts,
     fit_logistic,
     indicators,
     labelled_sample,
     sigmoid,
+    weighted_sums,
 )
 from cardsift.llm.words import hashed_shapes, hashed_words, ngrams
 
@@ -59,8 +61,7 @@ def _starts_repeated_run(words: Ragged) -> np.ndarray:
 
 def log_count_ratios(features: Ragged, is_good: np.ndarray) -> np.ndarray:
     """Per feature, the log of the share of good texts that hold it over the share of bad ones; 0 if it is rare."""
-    good = np.bincount(features.take(np.flatnonzero(is_good)).values, minlength=FEATURES)
-    bad = np.bincount(features.take(np.flatnonzero(~is_good)).values, minlength=FEATURES)
+    good, bad = document_counts(features, is_good), document_counts(features, ~is_good)
     common = np.flatnonzero(good + bad >= MIN_DOCUMENTS)
     smoothing = 2 / max(len(is_good), 1)
     good_share = good[common] / max(is_good.sum(), 1) + smoothing
@@ -71,7 +72,12 @@ def log_count_ratios(features: Ragged, is_good: np.ndarray) -> np.ndarray:
 
 
 def fit_hinge(
-    features: Ragged, scales: np.ndarray, is_good: np.ndarray, cost: float, max_sweeps: int = 40, tolerance: float = 0.05
+    features: Ragged,
+    scales: np.ndarray,
+    is_good: np.ndarray,
+    cost: float,
+    max_sweeps: int = 40,
+    tolerance: float = 0.05,
 ) -> SparseWeights:
     """A support vector machine on indicators times ``scales``, with the bias as one more feature of value 1.
 
@@ -80,7 +86,7 @@ def fit_hinge(
     """
     signs = np.where(is_good, 1.0, -1.0).tolist()
     squares = scales**2
-    curvatures = (features.through(squares).sums() + 1).tolist()
+    curvatures = (weighted_sums(features, squares) + 1).tolist()
     weights, bias, multipliers = np.zeros(FEATURES, np.float32), 0.0, np.zeros(len(signs))
     shuffler = np.random.default_rng(0)
     for sweep in range(max_sweeps):

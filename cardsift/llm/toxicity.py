@@ -25,6 +25,7 @@ from cardsift.llm.linear import (
     Regressor,
     SampleBound,
     SparseWeights,
+    document_counts,
     fit_logistic,
     indicators,
     labelled_sample,
@@ -34,7 +35,10 @@ from cardsift.llm.words import hash_strings, hashed_shapes, ngrams, split_words,
 
 STEM_LENGTHS = (3, 4, 5, 6)
 CANDIDATE_FEATURES = 1000
-LASSO = 0.3
+FREQUENT_SHARE = 0.01
+
+# An adaptive lasso (Zou 2006): a feature's penalty is this, divided by its chi-squared statistic.
+LASSO = 10.0
 
 # Lower-cases ASCII letters, and turns all other ASCII but digits into spaces.
 _LETTERS_ONLY = bytes(ord(chr(byte).lower()) if chr(byte).isalnum() else 32 for byte in range(128)) + bytes(
@@ -43,12 +47,13 @@ _LETTERS_ONLY = bytes(ord(chr(byte).lower()) if chr(byte).isalnum() else 32 for
 
 
 def word_features(texts: pa.Array) -> Ragged:
-    """Which words, word beginnings and pairs of word shapes a text holds. Beginnings catch new forms of a word."""
+    """Which words, word beginnings and pairs of word shapes a text holds, and which of them it holds often."""
     vocabulary, words = split_words(translate_bytes(texts, _LETTERS_ONLY))
     vocabulary = pc.utf8_lower(vocabulary)
     forms = [vocabulary, *(pc.utf8_slice_codeunits(vocabulary, 0, length) for length in STEM_LENGTHS)]
     shape_pairs = ngrams(hashed_shapes(texts), 2).squeezed()
-    return indicators(shape_pairs, *(words.through(_hash_few(form)) for form in forms))
+    frequent = np.maximum(words.lengths * FREQUENT_SHARE, 2)
+    return indicators(shape_pairs, *(words.through(_hash_few(form)) for form in forms), frequent_from=frequent)
 
 
 def _hash_few(strings: pa.Array) -> np.ndarray:
@@ -64,11 +69,10 @@ class Link(NamedTuple):
 
     @classmethod
     def fit(cls, features: Ragged, earlier: np.ndarray, labels: np.ndarray) -> Link:
-        candidates = _most_telling(features, labels)
+        candidates, strengths = _most_telling(features, labels)
         place_of = np.full(FEATURES, -1, np.int16)
         place_of[candidates] = np.arange(len(candidates))
-        places = features.through(place_of)
-        places = places.keep(places.values >= 0)
+        places = features.keep((place_of >= 0)[features.values]).through(place_of)
         holders = Ragged.of_lengths(
             places.row_numbers()[np.argsort(places.values, kind="stable")],
             np.bincount(places.values, minlength=len(candidates)),
@@ -76,7 +80,7 @@ class Link(NamedTuple):
         regressors = [
             Regressor.dense(np.ones(len(labels))),
             *(Regressor.dense(probabilities, ridge=1.0) for probabilities in earlier.T),
-            *(Regressor(holders[n], np.ones(len(holders[n])), LASSO) for n in range(len(candidates))),
+            *(Regressor(holders[n], np.ones(len(holders[n])), lasso) for n, lasso in enumerate(LASSO / strengths)),
         ]
         bias, on_earlier, on_text = np.split(fit_logistic(regressors, labels), [1, 1 + earlier.shape[1]])
         return cls(SparseWeights(candidates[on_text != 0], on_text[on_text != 0], float(bias[0])), on_earlier)
@@ -85,18 +89,19 @@ class Link(NamedTuple):
         return sigmoid(self.on_text.margins(features) + earlier @ self.on_earlier)
 
 
-def _most_telling(features: Ragged, labels: np.ndarray) -> np.ndarray:
-    """The features most strongly correlated with label 1, strongest first.
+def _most_telling(features: Ragged, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features most strongly correlated with label 1, strongest first, and their chi-squared statistics.
 
     Only evidence for a category is learned, so padding a toxic text with harmless words does not hide it.
     """
-    in_positives = np.bincount(features.take(np.flatnonzero(labels)).values, minlength=FEATURES)
+    in_positives = document_counts(features, labels == 1)
     seen = np.flatnonzero(in_positives)
-    in_all = np.bincount(features.values, minlength=FEATURES)[seen]
-    excess = in_positives[seen] - in_all * labels.sum() / max(len(labels), 1)
-    strength = excess / np.sqrt(in_all * (len(labels) - in_all) + 1.0)
-    strongest = np.argsort(-strength, kind="stable")[:CANDIDATE_FEATURES]
-    return seen[strongest[strength[strongest] > 0]]
+    in_all = in_positives[seen] + document_counts(features, labels == 0)[seen]
+    rate = labels.sum() / max(len(labels), 1)
+    excess = np.maximum(in_positives[seen] - in_all * rate, 0)
+    strengths = excess**2 / (in_all * (1 - in_all / max(len(labels), 1)) * rate * (1 - rate) + 0.1)
+    strongest = np.argsort(-strengths, kind="stable")[: min(CANDIDATE_FEATURES, np.count_nonzero(strengths))]
+    return seen[strongest], strengths[strongest]
 
 
 def fit_links(features: Ragged, labels: np.ndarray, folds: np.ndarray) -> list[Link]:
@@ -112,8 +117,8 @@ def fit_links(features: Ragged, labels: np.ndarray, folds: np.ndarray) -> list[L
         if len(links) < labels.shape[1]:
             out_of_fold = np.empty(len(column))
             for fold in np.unique(folds):
-                held_out = np.flatnonzero(folds == fold)
-                out_of_fold[held_out] = fit_on(folds != fold, column).predict(features.take(held_out), earlier[held_out])
+                held_out, link = np.flatnonzero(folds == fold), fit_on(folds != fold, column)
+                out_of_fold[held_out] = link.predict(features.take(held_out), earlier[held_out])
             earlier = np.column_stack([earlier, out_of_fold])
     return links
 
