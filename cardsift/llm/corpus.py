@@ -5,7 +5,7 @@ from __future__ import annotations
 import string
 import threading
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cardsift.operators.versions import once
@@ -51,7 +51,17 @@ def fold(folds: int) -> Column:
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle into a fixed number of partitions, for small rows that adaptive execution would merge too far."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_partitions(rows), *keys)
+
+
+def by_bucket(rows: DataFrame) -> GroupedData:
+    """Grouped by a ``bucket`` number from 0, and dealt to the partitions in turn, which is more even than by hash."""
+    numbered = rows.withColumn("bucket", F.col("bucket").cast("int"))
+    return numbered.repartitionById(_partitions(rows), "bucket").groupBy("bucket")
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def settle(rows: DataFrame, inside: str | None = None) -> DataFrame:

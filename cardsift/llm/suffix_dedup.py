@@ -25,15 +25,18 @@ from pyspark.sql import functions as F
 
 from cardsift.llm.arrays import Ragged, scramble
 from cardsift.llm.batches import Batches, map_partitions, map_slices, slices
-from cardsift.llm.corpus import settle, spread, texts_of
+from cardsift.llm.corpus import by_bucket, settle, texts_of
 from cardsift.llm.suffixes import SPAN, Suffixes, split_by, unite
 
 PROBED_ONE_IN = 64
 _RUNS = pa.schema({"bucket": pa.int64(), "run": pa.binary(), "spans": pa.binary()})
 _RUN_COLUMNS = "bucket bigint, run binary, spans binary"
+_SPAN_COLUMNS = "doc_id bigint, start bigint, end bigint"
 
 
-def remove_repeated_passages(docs: DataFrame, min_bytes: int = 100, bucket_size: int = 100_000, fan_out: int = 1024) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, min_bytes: int = 100, bucket_size: int = 100_000, fan_out: int = 1024
+) -> DataFrame:
     """Remove every byte covered by a string of ``min_bytes`` that also starts earlier in the corpus.
 
     Earlier means in a smaller ``doc_id``, or further up in the same document; the two may overlap, but neither
@@ -135,9 +138,9 @@ def _plan(texts: DataFrame, min_bytes: int, bucket_size: int, fan_out: int) -> _
 
 def _repeated_spans(texts: DataFrame, sort: _Sort) -> DataFrame:
     def exchange(runs: DataFrame, level: int) -> DataFrame:
-        buckets = spread(runs, "bucket").groupBy("bucket")
+        buckets = by_bucket(runs)
         if level == sort.levels:
-            return buckets.applyInArrow(lambda table: sort.found_spans(table), "doc_id bigint, start bigint, end bigint")
+            return buckets.applyInArrow(lambda table: sort.found_spans(table), _SPAN_COLUMNS)
         return exchange(buckets.applyInArrow(lambda table: sort.merged_runs(table, level), _RUN_COLUMNS), level + 1)
 
     return exchange(map_partitions(texts, sort.first_runs, _RUN_COLUMNS), 1)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cardsift.llm.arrays import Ragged, run_bounds
 from cardsift.llm.batches import map_slices
-from cardsift.llm.corpus import settle, spread, texts_of
+from cardsift.llm.corpus import by_bucket, settle, texts_of
 from cardsift.llm.words import hash_strings, split_words
 from cardsift.session import materialize, temporary_folder
 
@@ -28,7 +28,7 @@ BLOCKS_PER_BUCKET = 4
 
 _BLOCK_COLUMNS = """doc_ids array<bigint>, lengths array<bigint>, places binary, ends bigint,
     questions array<struct<bucket: bigint, words: string, counts: binary>>"""
-_ANSWER_COLUMNS = "block bigint, bucket bigint, totals binary, tokens bigint, distinct_tokens bigint"
+_ANSWER_COLUMNS = "block bigint, bucket int, totals binary, tokens bigint, distinct_tokens bigint"
 
 
 def word_baseline(docs: DataFrame, is_training: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -46,15 +46,16 @@ def word_baseline(docs: DataFrame, is_training: Column, block_bytes: int = BLOCK
     with temporary_folder(docs.sparkSession, "word-baseline") as steps:
         described = map_slices(texts, lambda batch: _describe(batch, buckets), _BLOCK_COLUMNS, size=block_bytes)
         blocks = materialize(described.withColumn("block", F.monotonically_increasing_id()), steps)
-        questions = spread(blocks.select("block", F.inline("questions")), "bucket")
-        answers = settle(questions.groupBy("bucket").applyInArrow(_answer, _ANSWER_COLUMNS), steps)
+        questions = by_bucket(blocks.select("block", F.inline("questions")))
+        answers = settle(questions.applyInArrow(_answer, _ANSWER_COLUMNS), steps)
 
         ends = blocks.agg(F.sum("ends")).first()[0] or 0
         words, distinct_words = (n or 0 for n in answers.agg(F.sum("tokens"), F.sum("distinct_tokens")).first())
         log_total = math.log10(words + ends + SMOOTHING * (distinct_words + (ends > 0) + 1))
 
         in_order = F.sort_array(F.collect_list(F.struct("bucket", "totals")))["totals"]
-        informed = blocks.drop("questions").join(answers.groupBy("block").agg(in_order.alias("totals")), "block", "left")
+        totals = answers.groupBy("block").agg(in_order.alias("totals"))
+        informed = blocks.drop("questions").join(totals, "block", "left")
         sums = map_slices(informed, _sum_up, "doc_id bigint, words bigint, known bigint, logs double", "places", 1)
         n_tokens = F.col("words") + 1
         scores = sums.select(
