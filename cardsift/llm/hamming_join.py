@@ -155,7 +155,7 @@ def _compare(tiles: DataFrame, index: MultiIndex) -> DataFrame:
                 mine, other = index.close_pairs(signatures, theirs, probe)
                 wanted = (groups[mine] != their_groups[other]) & (is_two_sided | (mine < other))
                 if wanted.any():
-                    group_of = dict(zip([*ids.tolist(), *their_ids.tolist()], [*groups.tolist(), *their_groups.tolist()]))
+                    group_of = dict(zip(np.append(ids, their_ids).tolist(), np.append(groups, their_groups).tolist()))
                     found += _by_document(tile, ids[mine[wanted]], their_ids[other[wanted]], group_of)
                     pairs += wanted.sum()
                 if pairs >= PAIRS_PER_BATCH:

@@ -37,7 +37,9 @@ class SubwordEncoder:
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         parsed = json.loads(definition)
         ranks = _merge_ranks(parsed, self._tokenizer)
-        self._merger = ranks and tiktoken.Encoding("own", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._merger = ranks and tiktoken.Encoding(
+            "own", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
         self._token_bytes = np.zeros(self.vocabulary_size, np.int64)
         self._token_bytes[list(ranks.values())] = list(map(len, ranks))
         # The two libraries may know different Unicode versions, and only one knows the added tokens.
@@ -66,9 +68,9 @@ class SubwordEncoder:
 
     def _is_plain_word(self, chunks: Ragged) -> np.ndarray:
         """Short, ordinary chunks with a safe cut at both ends, which can therefore follow each other in any order."""
-        starts, ends = chunks.offsets[:-1], chunks.offsets[1:]
-        is_ordinary = chunks.keep(self._is_unusual.take(chunks.values)).lengths == 0
-        has_safe_ends = _is_break(chunks.values[starts]) & _ends_visibly(chunks.values[ends - 2], chunks.values[ends - 1])
+        content, starts, ends = chunks.values, chunks.offsets[:-1], chunks.offsets[1:]
+        is_ordinary = chunks.keep(self._is_unusual.take(content)).lengths == 0
+        has_safe_ends = _is_break(content[starts]) & _ends_visibly(content[ends - 2], content[ends - 1])
         return is_ordinary & has_safe_ends & (chunks.lengths <= LONGEST_PLAIN_WORD)
 
     def _encode_together(self, words: Ragged) -> Ragged:

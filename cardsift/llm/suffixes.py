@@ -136,7 +136,8 @@ class Suffixes:
         headers[_PLACE_FIELDS], headers["shared"] = entries[_PLACE_FIELDS], common_prefixes(entries["suffix"])
         remainders = entries["suffix"][self._leading[headers["ahead"]] & ~self._leading[headers["shared"]]]
         header_columns = headers.view(np.uint8).reshape(len(headers), -1).T
-        parts = np.array(len(headers), "<i4"), header_columns, remainders, entries["before"][self._is_before(headers["behind"])]
+        contexts = entries["before"][self._is_before(headers["behind"])]
+        parts = np.array(len(headers), "<i4"), header_columns, remainders, contexts
         return zstandard.compress(b"".join(part.tobytes() for part in parts), 1)
 
     def merge(self, runs: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -153,9 +154,8 @@ class Suffixes:
             headers.append(header)
             contexts.append(run[stop:])
         header = np.concatenate(headers)
-        merged = np.fromiter(
-            merge_runs(readers, self.length), [("run", "i4"), ("shared", "i4"), ("suffix", f"S{self.length}")], len(header)
-        )
+        result = [("run", "i4"), ("shared", "i4"), ("suffix", f"S{self.length}")]
+        merged = np.fromiter(merge_runs(readers, self.length), result, len(header))
         landed = np.argsort(merged["run"], kind="stable")
         before = np.zeros((len(header), self.reach), np.uint8)
         before[self._is_before(header["behind"])] = np.frombuffer(b"".join(contexts), np.uint8)

@@ -62,7 +62,9 @@ class _Block:
                 yield query, ids[candidate], scores[query, candidate]
 
 
-def top_k_search(queries: DataFrame, candidates: DataFrame, k: int, block_size: int = 4096, bins: int = 256) -> DataFrame:
+def top_k_search(
+    queries: DataFrame, candidates: DataFrame, k: int, block_size: int = 4096, bins: int = 256
+) -> DataFrame:
     """Each query's ``k`` highest inner products, or all if there are fewer: query_id, rank from 1, vec_id and score.
 
     Both sides are results of ``quantize``. Ties go to the smaller ``vec_id``, and a query never finds its own id.
