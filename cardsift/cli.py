@@ -23,10 +23,10 @@ def triage(args: Namespace) -> None:
     if args.history:
         Warehouse(spark, args.output).import_history(Inputs(spark, args.history))
     if args.watch:
-        start_upload_triage(spark, args.landing, args.output, args.watch)
+        start_upload_triage(spark, args.landing, args.output, args.watch, args.max_bytes)
         spark.streams.awaitAnyTermination()
     else:
-        print(triage_uploads(spark, args.landing, args.output).summary())
+        print(triage_uploads(spark, args.landing, args.output, args.max_bytes).summary())
 
 
 def query(args: Namespace) -> None:
@@ -44,12 +44,12 @@ def export(args: Namespace) -> None:
 
 
 def compact(args: Namespace) -> None:
-    """Rewrite each table's many small versions as one, for faster reads."""
+    """Rewrite each table without its superseded rows, for faster reads."""
     Warehouse(_session(args), args.output).compact()
 
 
 def reset(args: Namespace) -> None:
-    """Empty the decisions, card actions and outbox. The audit trail stays."""
+    """Empty the decisions, card actions and outbox. The audit trail stays, and the next run fills them again."""
     Warehouse(_session(args), args.output).desk.outcomes.reset()
 
 
@@ -97,6 +97,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options.add_argument("--landing", required=True, help="the folder of uploads, with one subfolder per feed")
     options.add_argument("--history", help="a folder of already loaded tables to start from")
     options.add_argument("--watch", nargs="?", const=EVERY_MINUTE, metavar="INTERVAL", help="keep running")
+    options.add_argument("--max-bytes", type=int, help="leave uploads beyond this size to the feed's next batch")
 
     options = command(query)
     options.add_argument("sql")

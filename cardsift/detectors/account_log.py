@@ -10,6 +10,8 @@ from cardsift.operators.versions import once
 
 # The events that change how an account is signed in to or contacted.
 CHANGE_EVENTS = ("PASSWORD_RESET", "EMAIL_CHANGE", "PHONE_CHANGE", "DEVICE_ENROLLED", "SIM_SWAP")
+DEVICE_CONFIRMED = "DEVICE_CONFIRMED"
+INBOUND_TRANSFER = "INBOUND_TRANSFER"
 
 
 def account_activity(account_events: DataFrame) -> DataFrame:
@@ -21,12 +23,16 @@ def account_changes(account_events: DataFrame) -> DataFrame:
 
 
 def inbound_transfers(account_events: DataFrame) -> DataFrame:
-    return once(_of_type(account_events, "INBOUND_TRANSFER"), "event_id")
+    return once(_of_type(account_events, INBOUND_TRANSFER), "event_id")
+
+
+def logins(account_events: DataFrame) -> DataFrame:
+    return once(_of_type(account_events, "LOGIN"), "event_id")
 
 
 def device_confirmations(account_events: DataFrame) -> DataFrame:
     """Enrolments that the holder confirmed. Replays are left in, since these are never counted."""
-    return _of_type(account_events, "DEVICE_CONFIRMED")
+    return _of_type(account_events, DEVICE_CONFIRMED)
 
 
 def _of_type(account_events: DataFrame, *event_types: str) -> DataFrame:

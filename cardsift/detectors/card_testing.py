@@ -97,7 +97,8 @@ def prioritized_bursts(payments: Payments) -> DataFrame:
 def work_orders(payments: Payments) -> DataFrame:
     """For every bust-out: freeze the card, decline the largest pending charge and reverse the test charges."""
     amount, is_bust_out = F.col("amount_usd"), F.col("is_bust_out")
-    largest_first = F.struct((-amount).alias("negated"), "transaction_id", "amount_usd")
+    itself = F.struct("transaction_id", "amount_usd", "transaction_ts")
+    largest_first = F.struct((-amount).alias("negated"), "transaction_id", "amount_usd", "transaction_ts")
     is_pending = has_status("PENDING_REVIEW") & amount.isNotNull()
     targets = {
         "largest_pending": least_before(BUST_OUT_SPAN, F.when(is_pending, largest_first), inclusive=True),
@@ -109,9 +110,9 @@ def work_orders(payments: Payments) -> DataFrame:
 
     def order(action: str, is_due: Column, target: Column) -> Column:
         fields = [target["transaction_id"], F.lit(action), F.col("customer_id"), target["amount_usd"]]
-        return F.when(is_due & target.isNotNull(), F.struct(*fields).cast(f"struct<{ddl(WORK_ORDER)}>"))
+        dated_order = f"struct<{ddl(WORK_ORDER)}, transaction_ts timestamp_ntz>"
+        return F.when(is_due & target.isNotNull(), F.struct(*fields, target["transaction_ts"]).cast(dated_order))
 
-    itself = F.struct("transaction_id", "amount_usd")
     orders = F.array(
         order("FREEZE_CARD", is_bust_out, itself),
         order("DECLINE", is_bust_out, F.col("largest_pending")),

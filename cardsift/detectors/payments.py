@@ -12,6 +12,7 @@ from cardsift.operators.joins import lookup
 from cardsift.operators.lookback import account_timeline
 from cardsift.operators.timeline import Measure, Timeline
 from cardsift.operators.versions import latest
+from cardsift.session import materialize
 from cardsift.sources.schemas import LOADER_COLUMNS
 
 Signals = dict[str, Measure | Column]
@@ -20,6 +21,9 @@ Signals = dict[str, Measure | Column]
 Join several detectors with ``|`` and all of them are evaluated in a single shuffle.
 """
 
+_IDENTITY = ("transaction_id", "customer_id", "transaction_ts")
+_UNUSED_BY_SIGNALS = ("full_name", "email", "phone", "merchant_name", "merchant_category", "currency", *LOADER_COLUMNS)
+
 
 def current_payments(transactions: DataFrame) -> DataFrame:
     """Each transaction's newest version, if it has a customer and a time."""
@@ -62,7 +66,22 @@ class Payments:
         return replace(self, rows=step(self.rows, *args))
 
     def with_profiles(self, cardholders: DataFrame, merchants: DataFrame) -> Payments:
-        return self.transform(with_cardholder, cardholders).transform(with_merchant, merchants)
+        """With the profile columns that signals use. Sliced rows are read twice, so they are joined once and stored."""
+        joined = with_merchant(with_cardholder(self.rows, cardholders), merchants).drop(*_UNUSED_BY_SIGNALS)
+        return replace(self, rows=self.timeline.settle(joined))
+
+    def marking(self, rows: DataFrame) -> Payments:
+        """Add ``is_marked``: true for the distinct transaction ids that ``rows`` holds, and else null."""
+        marks = rows.select("transaction_id", F.lit(True).alias("is_marked"))
+        return replace(self, rows=self.rows.join(marks, "transaction_id", "left"))
+
+    def stored(self, *columns: str) -> Payments:
+        """Computed once with just these further columns, for signals that read the payments more than once."""
+        return replace(self, rows=materialize(self.rows.select(*_IDENTITY, *columns)))
+
+    def seen_from(self, moments: DataFrame, named_by: str) -> Payments:
+        """Other rows with a customer_id and a transaction_ts, on the same timeline, to evaluate signals at."""
+        return replace(self, rows=moments.withColumn("transaction_id", F.col(named_by).cast("string")))
 
     def where(self, condition: Column) -> Payments:
         """Only some payments, as rows and as each other's history."""
@@ -85,7 +104,7 @@ class Payments:
     def second_pass(self, signals: Signals, columns: list[str], keep: Column | bool = True) -> Payments:
         """Evaluated payments as a history of their own, for signals that look at other rows' signals."""
         kept = self.evaluate(signals).where(F.lit(keep))
-        narrow = kept.select("transaction_id", "customer_id", "transaction_ts", *columns)
+        narrow = kept.select(*_IDENTITY, *columns)
         return replace(self, rows=self.timeline.settle(narrow))
 
 

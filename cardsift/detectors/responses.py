@@ -2,28 +2,63 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift import policy
-from cardsift.functions.logic import first_match
+from cardsift.functions.time import DAY, HOUR, shifted
 from cardsift.sources.schemas import Schema
 
+# Each priority with the time that the desk allows for it, counted from the transaction.
+DEADLINES = {"IMMEDIATE": 0, "HIGH": HOUR, "NORMAL": DAY}
+
+
+class Step(NamedTuple):
+    """``upon`` limits a step to one authorization status or work order. ``after`` is a finding that it waits for."""
+
+    action: str
+    priority: str
+    upon: str | None = None
+    after: str | None = None
+
+
 # The steps per pattern, in order. Each contact step uses a channel that the pattern's attacker does not control.
+# A scam victim's payment is never stopped.
 RESPONSE_STEPS = {
-    policy.CARD_TESTING: ("REPLACE_CARD", "NOTIFY_BY_MOBILE", "ESCALATE_FRAUD_HIGH"),
-    policy.GEOGRAPHIC_ANOMALY: ("BLOCK_CARD", "VERIFY_LOCATION", "REPLACE_CARD"),
-    policy.ACCOUNT_TAKEOVER: ("END_SESSIONS", "REAUTHENTICATE_BY_CALLBACK", "NOTIFY_BY_VOICE", "OPEN_CASE"),
-    policy.CRYPTO_SCAM: ("SHOW_SCAM_WARNING", "CALL_WITHIN_AN_HOUR", "SEND_REPORTING_HELP", "FLAG_SCAM_VICTIM"),
-}
-
-# What happens to the payment itself, by pattern and authorization status. A scam victim's is never stopped, and
-# ``card_testing.work_orders`` deals with the payments of a burst.
-PAYMENT_STEPS = {
-    (policy.GEOGRAPHIC_ANOMALY, "PENDING_REVIEW"): "DECLINE",
-    (policy.GEOGRAPHIC_ANOMALY, "APPROVED"): "RECALL_CHARGE",
-    (policy.ACCOUNT_TAKEOVER, "PENDING_REVIEW"): "DECLINE",
-    (policy.FREQUENT_TRAVELER, "PENDING_REVIEW"): "APPROVE",
+    policy.CARD_TESTING: (
+        Step("DECLINE", "IMMEDIATE", upon="DECLINE"),
+        Step("FREEZE_CARD", "IMMEDIATE", upon="FREEZE_CARD"),
+        Step("REPLACE_CARD", "NORMAL", upon="FREEZE_CARD"),
+        Step("REVERSE", "NORMAL", upon="REVERSE"),
+        Step("NOTIFY_BY_MOBILE", "HIGH", upon="FREEZE_CARD"),
+        Step("ESCALATE", "HIGH", upon="FREEZE_CARD"),
+    ),
+    policy.GEOGRAPHIC_ANOMALY: (
+        Step("DECLINE", "IMMEDIATE", upon="PENDING_REVIEW"),
+        Step("RECALL_CHARGE", "HIGH", upon="APPROVED"),
+        Step("BLOCK_CARD", "IMMEDIATE"),
+        Step("VERIFY_LOCATION", "HIGH"),
+        Step("OPEN_CASE", "NORMAL", after="FRAUD_VERIFIED"),
+        Step("REPORT_SUSPICIOUS_ACTIVITY", "NORMAL", after="FRAUD_VERIFIED"),
+        Step("REQUEST_MERCHANT_RECORD", "NORMAL", after="FRAUD_VERIFIED"),
+        Step("REPLACE_CARD", "NORMAL"),
+    ),
+    policy.ACCOUNT_TAKEOVER: (
+        Step("DECLINE", "IMMEDIATE", upon="PENDING_REVIEW"),
+        Step("END_SESSIONS", "IMMEDIATE"),
+        Step("REAUTHENTICATE_BY_CALLBACK", "HIGH"),
+        Step("NOTIFY_BY_VOICE", "HIGH"),
+        Step("OPEN_CASE", "NORMAL"),
+    ),
+    policy.CRYPTO_SCAM: (
+        Step("SHOW_SCAM_WARNING", "IMMEDIATE"),
+        Step("CALL_CUSTOMER", "HIGH"),
+        Step("SEND_REPORTING_HELP", "NORMAL"),
+        Step("FLAG_SCAM_VICTIM", "NORMAL"),
+    ),
+    policy.FREQUENT_TRAVELER: (Step("APPROVE", "IMMEDIATE", upon="PENDING_REVIEW"),),
 }
 
 RESPONSE_STEP: Schema = {
@@ -32,16 +67,29 @@ RESPONSE_STEP: Schema = {
     "pattern_matched": "string",
     "step_no": "int",
     "action": "string",
+    "priority": "string",
+    "due_at": "timestamp_ntz",
+    "only_after": "string",
 }
 
 
-def response_steps(verdicts: DataFrame) -> DataFrame:
-    """One row per step that a verdict calls for. The verdicts need their payment's ``authorization_status``."""
-    pattern, status = F.col("pattern_matched"), F.col("authorization_status")
-    on_payment = first_match(
-        ((pattern == verdict.pattern) & (status == state), step) for (verdict, state), step in PAYMENT_STEPS.items()
-    )
-    on_account = first_match((pattern == v.pattern, F.lit(list(steps))) for v, steps in RESPONSE_STEPS.items())
-    steps = F.array_compact(F.array_prepend(on_account.otherwise(F.array()), on_payment))
-    numbered = verdicts.select("*", F.posexplode(steps).alias("index", "action"))
-    return numbered.withColumn("step_no", F.col("index") + 1).select(*RESPONSE_STEP)
+def response_steps(verdicts: DataFrame, work_orders: DataFrame) -> DataFrame:
+    """One row per step that is due, under the transaction that it acts on; ``step_no`` is its place in the policy.
+
+    Card testing concerns several payments at once, so its steps follow the ``work_orders`` of every bust-out.
+    The other patterns' steps follow the ``verdicts``.
+    """
+    pattern, about = F.col("pattern_matched"), ["transaction_id", "customer_id", "transaction_ts"]
+    matches = verdicts.where(pattern != policy.CARD_TESTING.pattern).select(*about, pattern, "authorization_status")
+    orders = work_orders.select(*about, F.lit(policy.CARD_TESTING.pattern), "action")
+
+    def if_due(verdict: policy.Verdict, number: int, step: Step) -> Column:
+        applies = (pattern == verdict.pattern) & (step.upon is None or F.col("occasion") == step.upon)
+        due_at = shifted("transaction_ts", DEADLINES[step.priority])
+        fields = [*map(F.lit, (number, step.action, step.priority)), due_at, F.lit(step.after).cast("string")]
+        return F.when(applies, F.struct(*fields))
+
+    steps = [if_due(verdict, *step) for verdict, own in RESPONSE_STEPS.items() for step in enumerate(own, 1)]
+    occasions = matches.union(orders).withColumnRenamed("authorization_status", "occasion")
+    due = F.inline(F.array_compact(F.array(*steps)))
+    return occasions.select("transaction_id", "customer_id", pattern, due).toDF(*RESPONSE_STEP)

@@ -9,7 +9,7 @@ from cardsift.detectors.account_log import inbound_transfers
 from cardsift.detectors.payments import Payments, Signals
 from cardsift.functions.logic import count_true, holds
 from cardsift.functions.payments import has_status, is_crypto, is_round_amount
-from cardsift.functions.time import DAY, HOUR, from_micros, micros
+from cardsift.functions.time import DAY, HOUR, shifted
 from cardsift.operators.lookback import count_before, distinct_before, first_seen, last_before, usd_before
 
 FUNDING_SPAN = 48 * HOUR
@@ -95,6 +95,6 @@ def watched_payments(payments: Payments, account_events: DataFrame) -> DataFrame
     trigger = last_before(["transaction_id"], WATCH_SPAN, F.col("is_probable_victim"))
     watch = {
         "trigger_transaction_id": trigger["transaction_id"],
-        "watch_until": trigger["transaction_ts"].then(lambda since: from_micros(micros(since) + WATCH_SPAN)),
+        "watch_until": trigger["transaction_ts"].then(lambda since: shifted(since, WATCH_SPAN)),
     }
     return scored.evaluate(watch).where(F.col("watch_until").isNotNull()).drop("is_probable_victim")

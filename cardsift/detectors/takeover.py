@@ -14,6 +14,7 @@ from cardsift.functions.payments import is_high_value, mcc_in
 from cardsift.functions.time import DAY, MINUTE
 from cardsift.operators.joins import lookup
 from cardsift.operators.lookback import any_before, count_before, first_seen, last_before
+from cardsift.operators.timeline import Measure
 from cardsift.policy import RESALE_MCCS
 
 CHANGE_SPAN = DAY
@@ -66,13 +67,17 @@ def recent_changes(changes: DataFrame) -> Signals:
     }
 
 
+def enrolment_grace(account_events: DataFrame) -> Measure:
+    """Whether the holder confirmed enrolling the row's device in the week up to it."""
+    return any_before(ENROLMENT_GRACE, inclusive=True, by=("device_id",), source=device_confirmations(account_events))
+
+
 def suspect_device(account_events: DataFrame) -> Signals:
     """A device's first use on the account, unless the holder has just confirmed enrolling it."""
-    confirmations = device_confirmations(account_events)
     return {
         "first_seen_ts": first_seen("device_id"),
         "is_unseen_device": F.col("first_seen_ts").eqNullSafe(F.col("transaction_ts")),
-        "in_grace": any_before(ENROLMENT_GRACE, inclusive=True, by=("device_id",), source=confirmations),
+        "in_grace": enrolment_grace(account_events),
         "is_suspect_device": F.col("is_unseen_device") & ~F.col("in_grace"),
     }
 

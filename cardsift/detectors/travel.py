@@ -14,6 +14,7 @@ from cardsift.functions.payments import has_status, mcc_within
 from cardsift.functions.time import DAY, HOUR, micros_between, whole
 from cardsift.operators.lookback import any_before, count_before, first_seen
 from cardsift.sources.inputs import Inputs
+from cardsift.triage.enrichment import Records
 
 TRAVELER_TIERS = ("GOLD", "PLATINUM")
 MIN_FOREIGN_PAYMENTS = 3
@@ -75,8 +76,9 @@ def screen_foreign_payments(inputs: Inputs, only: Column | bool = True) -> DataF
     return payments.evaluate(suppression(), is_foreign() & only, lambda rows: with_proxy_flags(rows, inputs.ip_ranges))
 
 
-def with_travel_inputs(queue: DataFrame, payments: Payments) -> DataFrame:
-    """Add the two travel inputs of the triage rules to queue rows; false where there is no current payment."""
+def with_travel_inputs(queue: DataFrame, records: Records) -> DataFrame:
+    """Add the two travel inputs of the triage rules to a stored queue; false where there is no current payment."""
     inputs = ["has_travel_history", "recent_travel"]
-    travel = payments.evaluate(travel_history() | travel_evidence()).select("transaction_id", *inputs)
-    return queue.join(travel, "transaction_id", "left").fillna(False, inputs)
+    payments = Payments.of(records.transactions).marking(queue).with_profiles(records.cardholders, records.merchants)
+    travel = payments.evaluate(travel_history() | travel_evidence(), only=F.col("is_marked"))
+    return queue.join(travel.select("transaction_id", *inputs), "transaction_id", "left").fillna(False, inputs)

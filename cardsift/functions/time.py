@@ -38,6 +38,10 @@ def from_micros(value: Column) -> Column:
     return F.timestamp_add("MICROSECOND", value, timestamp(_EPOCH))
 
 
+def shifted(column: str | Column, span: int) -> Column:
+    return from_micros(micros(column) + span)
+
+
 def micros_between(start: str | Column, end: str | Column) -> Column:
     return micros(end) - micros(start)
 

@@ -3,7 +3,7 @@
 An agent that calls its tools one transaction at a time cannot keep up with a large queue. Here Spark runs
 the three tools for the whole queue as joins, and the model is asked once per transaction with their results.
 The library ships no model: the caller passes one. Without a model, or where its answer is unusable, the
-triage rules decide, and ``decided_by`` says so.
+triage rules propose a verdict, the evidence is weighed for or against it, and ``decided_by`` says so.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift import policy
+from cardsift.detectors.card_testing import HIGH_CHARGEBACK_PCT
+from cardsift.detectors.compromise import MIN_VICTIMS
 from cardsift.detectors.payments import Payments
 from cardsift.detectors.travel import device_continuity, travel_evidence, travel_history
 from cardsift.functions.payments import is_new_merchant, is_small_charge
@@ -29,8 +31,9 @@ from cardsift.operators.lookback import as_events
 from cardsift.operators.versions import latest
 from cardsift.session import materialize
 from cardsift.sources.inputs import Inputs
+from cardsift.sources.schemas import Schema
 from cardsift.triage.features import FEATURES
-from cardsift.triage.rules import effective_decision, judge, triage_rules
+from cardsift.triage.rules import DECISION_OBJECT, effective_decision, judge, triage_rules
 
 Model = Callable[[list[str]], Sequence[str | None]]
 """Answers a batch of prompts, in order, on an executor. A missing answer is ``None``."""
@@ -50,6 +53,24 @@ INSTRUCTIONS = (
     f"cite the evidence); tools_used (those of {', '.join(TOOLS)} that you relied on).\n"
 )
 
+# Evidence can talk the rules out of acting alone, but never into it: what falls below this goes to an analyst.
+MIN_DISMISS_CONFIDENCE = 80
+MIN_HISTORY_PAYMENTS = 5
+USUAL_AMOUNT_MULTIPLE = 2
+
+CONCLUSION: Schema = {
+    "transaction_id": "string",
+    "customer_id": "string",
+    "decision": "string",
+    "confidence": "int",
+    "pattern_matched": "string",
+    "justification": "string",
+    "tools_used": "string",
+    "decided_by": "string",
+    "model_error": "string",
+}
+INVESTIGATION = CONCLUSION | {"evidence": "string", "model_answer": "string"}
+
 # What the rules add to their reason. A sentence whose values are missing is left out.
 FINDINGS = (
     "The last 30 days had {history_count} payments worth USD {history_usd}.",
@@ -86,7 +107,7 @@ def gather_evidence(queue: DataFrame, inputs: Inputs) -> DataFrame:
         victim_rates(inputs.card_transactions, inputs.fraud_cases), "merchant_id", "left"
     )
     return (
-        described.join(_history(inputs), "transaction_id", "left")
+        described.join(_history(inputs, queue), "transaction_id", "left")
         .transform(lookup, merchants, "merchant_id")
         .transform(lookup, materialize(documents), "description")
         .select(*queue.columns, HISTORY_TOOL, POLICY_TOOL, reputation.alias(REPUTATION_TOOL))
@@ -94,17 +115,16 @@ def gather_evidence(queue: DataFrame, inputs: Inputs) -> DataFrame:
 
 
 def investigate(evidence: DataFrame, model: Model | None = None) -> DataFrame:
-    """One reasoned decision per row of evidence. ``model_error`` names the check that an answer failed."""
+    """One ``INVESTIGATION`` per row of evidence. ``model_error`` names the check that ``model_answer`` failed."""
     facts = evidence.select("*", *(f"{tool}.*" for tool in TOOLS))
     ruled = judge(facts, triage_rules(F.col("has_travel_history"), F.col("recent_travel")))
-    reasoned = F.concat_ws(" ", "justification", *map(fill_in, FINDINGS))
-    by_rules = F.col("decision").withField("justification", reasoned).withField("tools_used", F.lit(list(TOOLS)))
-    cases = ruled.select("transaction_id", "customer_id", by_rules.alias("by_rules"), _prompt().alias("prompt"))
+    cases = ruled.select("transaction_id", "customer_id", _weighed().alias("by_rules"), _evidence().alias("evidence"))
     if model is None:
-        answers = cases.withColumns({"decision": F.lit(None), "error": F.lit(None).cast("string")})
+        answers = cases.withColumns(dict.fromkeys(("decision", "error", "response"), F.lit(None)))
     else:
         # Stored, so that reading the result again does not ask, and pay for, the model again.
-        answers = check_responses(materialize(cases.withColumn("response", _ask(model)("prompt"))))
+        prompt = F.concat(F.lit(INSTRUCTIONS), "evidence")
+        answers = check_responses(materialize(cases.withColumn("response", _ask(model)(prompt))))
 
     final = F.coalesce("decision", "by_rules")
     return answers.select(
@@ -115,14 +135,50 @@ def investigate(evidence: DataFrame, model: Model | None = None) -> DataFrame:
         F.array_join(final["tools_used"], ",").alias("tools_used"),
         F.when(answers["decision"].isNull(), "rules").otherwise("model").alias("decided_by"),
         F.col("error").alias("model_error"),
+        "evidence",
+        F.col("response").alias("model_answer"),
     )
 
 
-def _history(inputs: Inputs) -> DataFrame:
+def _weighed() -> Column:
+    """The rules' decision object, with its confidence moved by each finding and only the tools that found something."""
+    is_dismissal = F.col("parsed_decision") == policy.DISMISS
+    has_history = F.col("history_count") >= MIN_HISTORY_PAYMENTS
+    is_usual = F.col("amount_usd") * F.col("history_count") <= F.col("history_usd") * USUAL_AMOUNT_MULTIPLE
+    has_many_chargebacks = F.col("chargeback_rate_pct") > HIGH_CHARGEBACK_PCT
+    signs_of_fraud = {
+        "earlier fraud on the account": (3, F.col("prior_cases") > 0),
+        "more than the last 30 days together": (3, has_history & (F.col("amount_usd") > F.col("history_usd"))),
+        "a usual amount for the account": (-6, has_history & is_usual & ~is_small_charge()),
+        "a merchant of poor standing": (3, (F.col("merchant_risk_rating") == "HIGH") | has_many_chargebacks),
+        "a merchant with several victims": (3, F.col("victim_count") >= MIN_VICTIMS),
+        "an established merchant of good standing": (
+            -2,
+            (F.col("merchant_risk_rating") == "LOW") & ~has_many_chargebacks & ~F.col("is_new_merchant"),
+        ),
+    }
+    suspicion = sum(F.when(applies, points).otherwise(0) for points, applies in signs_of_fraud.values())
+    agreement = F.when(F.col("pattern_id") == F.col("pattern_matched"), 2).otherwise(0)
+    support = F.when(is_dismissal, -suspicion).otherwise(suspicion) + agreement
+    confidence = F.least(F.col("confidence") + support, F.lit(100))
+    in_doubt = is_dismissal & (confidence < MIN_DISMISS_CONFIDENCE)
+    weighed = F.concat_ws("; ", *(F.when(applies, sign) for sign, (_, applies) in signs_of_fraud.items()))
+    reasons = [*map(fill_in, FINDINGS), F.concat(F.lit("Weighed: "), F.nullif(weighed, F.lit("")), F.lit("."))]
+    found = (F.col("history_count"), F.col("doc_id"), F.coalesce("chargeback_rate_pct", "customer_count"))
+    return F.struct(
+        F.when(in_doubt, policy.ESCALATE).otherwise(F.col("parsed_decision")),
+        confidence,
+        "pattern_matched",
+        F.concat_ws(" ", "justification", *reasons),
+        F.array_compact(F.array(*(F.when(result.isNotNull(), tool) for tool, result in zip(TOOLS, found)))),
+    ).cast(DECISION_OBJECT)
+
+
+def _history(inputs: Inputs, queue: DataFrame) -> DataFrame:
     payments = Payments.of(inputs.card_transactions, as_events(inputs.fraud_cases, "detected_at_ts"))
     record = account_record(inputs.fraud_cases)
-    found = payments.with_profiles(inputs.cardholders, inputs.merchants).evaluate(
-        record | travel_history() | travel_evidence() | device_continuity()
+    found = payments.marking(queue).with_profiles(inputs.cardholders, inputs.merchants).evaluate(
+        record | travel_history() | travel_evidence() | device_continuity(), only=F.col("is_marked")
     )
     facts = F.struct(*record, "has_travel_history", "recent_travel", "device_age_days")
     return found.select("transaction_id", facts.alias(HISTORY_TOOL))
@@ -143,13 +199,13 @@ def _description() -> Column:
     return F.concat_ws(", ", *(F.when(applies, phrase) for phrase, applies in phrases.items()))
 
 
-def _prompt() -> Column:
-    """The instructions and the evidence. It holds nothing that identifies the customer."""
+def _evidence() -> Column:
+    """What a model is shown, as JSON. It holds nothing that identifies the customer."""
     transaction = F.struct("amount_usd", "transaction_ts", "risk_score", *FEATURES).alias("transaction")
-    return F.concat(F.lit(INSTRUCTIONS), F.to_json(F.struct(transaction, *TOOLS)))
+    return F.to_json(F.struct(transaction, *TOOLS))
 
 
-def _ask(model: Model) -> Callable[[str], Column]:
+def _ask(model: Model) -> Callable[[Column], Column]:
     def answer(prompts: pd.Series) -> pd.Series:
         return pd.Series(list(model(prompts.tolist())), dtype=object)
 

@@ -19,6 +19,7 @@ from cardsift.sources.inputs import Inputs
 from cardsift.sources.schemas import Schema
 
 HISTORY_SPAN = 30 * DAY
+HISTORY_COLUMNS = ("merchant_id", "device_id", "amount_usd", "authorization_status", "risk_score", "initial_decision")
 
 # A dossier holds no name, email address or phone number, so it can be shared with an outside agent.
 DOSSIER: Schema = {

@@ -5,18 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.detectors.compromise import COMPROMISE_SPAN
 from cardsift.detectors.payments import Payments, current_payments, with_merchant
 from cardsift.functions.logic import holds
 from cardsift.functions.payments import is_new_merchant, needs_review
-from cardsift.functions.time import DAY
 from cardsift.operators.joins import lookup
 from cardsift.operators.lookback import any_after, as_events
 from cardsift.operators.versions import latest
 from cardsift.session import materialize
 
-COMPROMISE_SPAN = 14 * DAY
-MIN_VICTIMS = 3
-
 
 def reputation_checks(transactions: DataFrame, merchants: DataFrame, agent_runs: DataFrame) -> DataFrame:
     """Review transactions whose merchant is young, or had not been analysed when the transaction landed."""

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import math
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +26,14 @@ from cardsift.functions.payments import (
 )
 from cardsift.models.behaviour import behaviour, log_size
 from cardsift.monitoring.labels import is_fraud
+from cardsift.session import materialize, temporary_folder
+from cardsift.sources.schemas import Schema
+from cardsift.sources.store import Table
 from cardsift.triage.features import OFF_HOURS
 
 REGULARIZATION = 0.01
 MAX_ITERATIONS = 30
+MODEL: Schema = {"weights": "array<double>", "intercept": "double"}
 
 
 def review_features(payments: Payments) -> DataFrame:
@@ -39,23 +45,29 @@ def review_features(payments: Payments) -> DataFrame:
 
 
 def train(features: DataFrame, labels: DataFrame, model_folder: str) -> None:
-    """Fit a logistic regression to the labeled rows and save it in a folder that does not exist yet."""
+    """Fit a logistic regression to the labeled rows and save it as the folder's newest version.
+
+    Unless both classes occur there is nothing to tell apart, and every row gets the smoothed share of fraud.
+    """
     examples = features.join(labels, "transaction_id").select("inputs", is_fraud().cast("double").alias("label"))
-    # One blank example of each class acts as a prior, so a model exists even with one class or no labels.
-    blank = F.array_repeat(F.lit(0.0), len(_inputs()))
-    prior = features.sparkSession.range(0, 2, numPartitions=1).select(blank, F.col("id").cast("double"))
-    training = examples.union(prior).select(array_to_vector("inputs").alias("features"), "label")
     # Few rows have labels, and every iteration runs one task per partition.
-    model = LogisticRegression(regParam=REGULARIZATION, maxIter=MAX_ITERATIONS).fit(training.hint("rebalance"))
-    model.save(model_folder)
+    with temporary_folder(features.sparkSession, "examples") as scratch:
+        training = materialize(examples.hint("rebalance"), scratch).withColumn("features", array_to_vector("inputs"))
+        frauds, others = training.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+        weights, intercept = [0.0] * len(_inputs()), math.log((frauds + 1) / (others + 1))
+        if frauds and others:
+            fitted = LogisticRegression(regParam=REGULARIZATION, maxIter=MAX_ITERATIONS).fit(training)
+            weights, intercept = fitted.coefficients.toArray().tolist(), fitted.intercept
+    model = features.sparkSession.range(1, numPartitions=1).select(F.lit(weights), F.lit(intercept)).toDF(*MODEL)
+    Table(features.sparkSession, model_folder, MODEL).replace(model)
 
 
-def score(features: DataFrame, model_folder: str) -> DataFrame:
-    """Each row's ``fraud_probability`` under the saved model."""
-    model = LogisticRegressionModel.load(model_folder)
-    scored = model.transform(features.withColumn("features", array_to_vector("inputs")))
+def score(features: DataFrame, model_folder: str, version: int | None = None) -> DataFrame:
+    """Each row's ``fraud_probability`` under a saved model, by default the newest."""
+    weights, intercept = Table(features.sparkSession, model_folder, MODEL).read(version).first()
+    margin = sum((F.col("inputs")[place] * weight for place, weight in enumerate(weights)), F.lit(intercept))
     # Rounded, so that the order in which tasks summed their gradients does not show.
-    return scored.select("transaction_id", F.round(vector_to_array("probability")[1], 6).alias("fraud_probability"))
+    return features.select("transaction_id", F.round(1 / (1 + F.exp(-margin)), 6).alias("fraud_probability"))
 
 
 def _inputs() -> list[Column]:

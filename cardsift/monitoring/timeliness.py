@@ -7,22 +7,80 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.logic import holds, sum_or_zero
 from cardsift.functions.payments import needs_review
-from cardsift.functions.time import HOUR, MINUTE, SECOND, from_micros, micros, micros_between, whole
+from cardsift.functions.time import DAY, HOUR, MINUTE, SECOND, from_micros, micros, micros_between, whole
 from cardsift.monitoring.agent_runs import check_runs
 from cardsift.operators.ranking import exact_percentiles
-from cardsift.policy import AUTO_BLOCK
+from cardsift.policy import AUTO_BLOCK, DISMISS
 from cardsift.session import materialize
 
 START_DEADLINE = 90 * SECOND
 BACKLOG_AGE = 5 * MINUTE
 MIN_MEDIAN_BLOCK_CONFIDENCE = 92
+DEPTH_REDUCTION_GOAL_PCT = 60
 
 
 def review_clock(transactions: DataFrame, agent_runs: DataFrame) -> DataFrame:
     """Per transaction that ever needed review: when it first did, and its first run's start and finish."""
-    due = transactions.where(needs_review()).groupBy("transaction_id").agg(F.min("loaded_at").alias("due_at"))
     handled = agent_runs.groupBy("transaction_id").agg(*(F.min(c).alias(c) for c in ("started_at", "finished_at")))
-    return due.join(handled, "transaction_id", "left")
+    return _falling_due(transactions).join(handled, "transaction_id", "left")
+
+
+def _falling_due(transactions: DataFrame) -> DataFrame:
+    return transactions.where(needs_review()).groupBy("transaction_id").agg(F.min("loaded_at").alias("due_at"))
+
+
+def daily_queue_depth(transactions: DataFrame, analyst_verdicts: DataFrame, agent_runs: DataFrame) -> DataFrame:
+    """Per date with arrivals, the mean number waiting for an analyst, without the agent and with it.
+
+    A transaction leaves the manual queue at its first review, and the assisted one sooner if the agent blocks or
+    dismisses it. A day's waiting time is its closing depth for the whole day, less each move for the hours before
+    it. So no wait is spread over the days that it spans, and the one window sees a row per day.
+    """
+    settled = check_runs(agent_runs).where(F.col("effective_decision").isin(AUTO_BLOCK, DISMISS))
+    exits = analyst_verdicts.select("transaction_id", "reviewed_at").unionByName(
+        settled.select("transaction_id", "finished_at"), allowMissingColumns=True
+    )
+    first_exits = exits.groupBy("transaction_id").agg(
+        F.min("reviewed_at").alias("manual"), F.min(F.least("reviewed_at", "finished_at")).alias("assisted")
+    )
+
+    def move(at: Column, arrivals: int = 0, manual: int = 0, assisted: int = 0) -> Column:
+        changes = {"arrivals": arrivals, "manual": manual, "assisted": assisted}
+        return F.struct(at.alias("at"), *(F.lit(change).alias(name) for name, change in changes.items()))
+
+    def leaving(queue: str) -> Column:
+        return F.when(F.col(queue).isNotNull(), F.greatest(queue, "due_at"))
+
+    queues = ("manual", "assisted")
+    moves = F.array(
+        move(F.col("due_at"), arrivals=1, manual=1, assisted=1),
+        move(leaving("manual"), manual=-1),
+        move(leaving("assisted"), assisted=-1),
+    )
+    since_midnight = F.pmod(micros("at"), F.lit(DAY)).cast("decimal(12,0)")
+    days = (
+        _falling_due(transactions)
+        .join(first_exits, "transaction_id", "left")
+        .select(F.inline(moves))
+        .dropna()
+        .groupBy(F.col("at").cast("date").alias("queue_date"))
+        .agg(
+            *(F.sum(name).alias(name) for name in ("arrivals", *queues)),
+            *(F.sum(F.col(queue) * since_midnight).alias(f"{queue}_early") for queue in queues),
+        )
+    )
+    manual, assisted = (
+        F.sum(queue).over(Window.orderBy("queue_date")).cast("decimal(19,0)") * DAY - F.col(f"{queue}_early")
+        for queue in queues
+    )
+    return days.select(
+        "queue_date",
+        "arrivals",
+        (manual.cast("double") / DAY).alias("manual_depth"),
+        (assisted.cast("double") / DAY).alias("assisted_depth"),
+        F.try_divide((manual - assisted).cast("double"), manual.cast("double")).alias("reduction"),
+        ((manual > 0) & ((manual - assisted) * 100 >= manual * DEPTH_REDUCTION_GOAL_PCT)).alias("meets_goal"),
+    ).where(F.col("arrivals") > 0)
 
 
 def daily_latency(clock: DataFrame) -> DataFrame:

@@ -5,13 +5,14 @@ Each step is written to shared storage, so plans stay short and a lost executor
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.operators.joins import lookup
+from cardsift.operators.joins import lookup, restrict
 from cardsift.session import materialize, temporary_folder
 
 
@@ -60,22 +61,32 @@ def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
 def hops_from(sources: DataFrame, memberships: DataFrame) -> DataFrame:
     """(node, hops, source) for every node that shared links lead to; ties go to the lowest source.
 
-    A breadth-first search from all sources at once. It passes through each link as a whole, so the nodes of a
-    widely shared link are never paired. A level can only touch the level before it, itself and the next.
+    A breadth-first search from all sources at once, over just the components that hold one. It passes through each
+    link as a whole, so the nodes of a widely shared link are never paired, and a link is dropped once it is passed.
     """
-    with temporary_folder(sources.sparkSession, "hops") as steps:
-        links = materialize(_shared_links(memberships).drop("leader"), steps)
-        start = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")).distinct()
-        levels = [materialize(start, steps)]
-        for hops in count(1):
-            entered = _lowest_source(lookup(links, levels[-1], "node", "inner"), "link")
-            reached = _lowest_source(lookup(links, entered, "link", "inner"), "node")
-            fresh = reached.join(reduce(DataFrame.union, levels[-2:]), "node", "left_anti")
-            level = materialize(fresh.select("node", F.lit(hops).alias("hops"), "source"), steps)
-            if level.isEmpty():
+    spark = sources.sparkSession
+    with temporary_folder(spark, "levels") as levels, ExitStack() as current:
+        folder = current.enter_context(temporary_folder(spark, "hop"))
+        frontier = materialize(sources.select("node", F.col("node").alias("source")).distinct(), folder)
+        components = connected_components(memberships)
+        reachable = restrict(components, restrict(components, frontier.select("node")).select("component"))
+        links = materialize(_shared_links(restrict(memberships, reachable.select("node"))).drop("leader"), folder)
+        for hops in count():
+            level = frontier.select("node", F.lit(hops).alias("hops"), "source")
+            level.write.parquet(levels, mode="append")
+            if links.isEmpty():
                 break
-            levels.append(level)
-        return materialize(reduce(DataFrame.union, levels))
+            with current.pop_all():
+                frontier, links = _next_hop(frontier, links, current.enter_context(temporary_folder(spark, "hop")))
+        return materialize(spark.read.schema(level.schema).parquet(levels))
+
+
+def _next_hop(frontier: DataFrame, links: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The next frontier and the links not passed yet. Nodes of earlier levels have no such link, so none returns."""
+    entered = _lowest_source(lookup(links, frontier, "node", "inner"), "link")
+    marked = materialize(lookup(lookup(links, frontier.select("node"), "node", "left_anti"), entered, "link"), folder)
+    is_passed = F.col("source").isNotNull()
+    return _lowest_source(marked.where(is_passed), "node"), marked.where(~is_passed).drop("source")
 
 
 def _lowest_source(rows: DataFrame, per: str) -> DataFrame:

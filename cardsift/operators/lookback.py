@@ -115,7 +115,7 @@ def rows_before(span: int) -> Measure:
     return Measure((Tally(F.sum, F.lit(1), None), Tally(F.sum, F.lit(1), span + 1)), _difference)
 
 
-def least_before(span: int, value: Column, *, inclusive: bool = False) -> Measure:
+def least_before(span: int, value: Column, *, inclusive: bool = False, source: DataFrame | None = None) -> Measure:
     """The smallest non-null value in the span.
 
     With time cut into blocks as long as the span, every window is the end of one block followed by the start
@@ -131,8 +131,8 @@ def least_before(span: int, value: Column, *, inclusive: bool = False) -> Measur
         block_before = F.when(end["priority"] == block - 1, end["value"])
         return F.least(own_block, block_before)
 
-    block_start = Tally(F.min, ranked(-block), _delay(inclusive))
-    block_end = Tally(F.min, ranked(block), span + 1, pending=True)
+    block_start = Tally(F.min, ranked(-block), _delay(inclusive), source=source)
+    block_end = Tally(F.min, ranked(block), span + 1, source=source, pending=True)
     return Measure((block_start, block_end), finish)
 
 

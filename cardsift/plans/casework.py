@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsift.detectors.compromise import MIN_VICTIMS
 from cardsift.detectors.payments import Payments
 from cardsift.functions.payments import needs_review
 from cardsift.investigation import agent, dossier, merchants, precedents, redaction, rings
 from cardsift.operators.versions import latest
-from cardsift.session import materialize, scratch_folder
+from cardsift.session import materialize, scratch_folder, temporary_folder
 from cardsift.sources.inputs import Inputs
 from cardsift.sources.store import Table
 from cardsift.triage.enrichment import Records
@@ -19,7 +20,7 @@ from cardsift.triage.rules import judge
 
 def customer_history_30d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the customer's previous 30 days for every review transaction."""
-    payments = Payments.of(Inputs(spark, data_dir).card_transactions)
+    payments = Payments.of(Inputs(spark, data_dir).card_transactions).stored(*dossier.HISTORY_COLUMNS)
     summary = dossier.recent_history(payments)
     return payments.evaluate(summary, only=needs_review()).select("transaction_id", "customer_id", *summary)
 
@@ -41,7 +42,7 @@ def compromised_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find merchants where several customers paid shortly before they were defrauded."""
     inputs = Inputs(spark, data_dir)
     rates = merchants.victim_rates(inputs.card_transactions, inputs.fraud_cases)
-    return rates.where(F.col("victim_count") >= merchants.MIN_VICTIMS)
+    return rates.where(F.col("victim_count") >= MIN_VICTIMS)
 
 
 def similar_cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,11 +65,15 @@ def redact_pii(spark: SparkSession, data_dir: str, output: str | None = None) ->
     return export.read()
 
 
-def agent_investigation(spark: SparkSession, data_dir: str, model: agent.Model | None = None) -> DataFrame:
-    """Investigate every queued transaction with three tools; a model decides if there is one, else the rules."""
-    inputs = Inputs(spark, data_dir)
-    evidence = agent.gather_evidence(materialize(build_queue(Records.of(inputs))), inputs)
-    return agent.investigate(evidence, model or agent.configured_model(spark))
+def agent_investigation(
+    spark: SparkSession, data_dir: str, model: agent.Model | None = None, output: str | None = None
+) -> DataFrame:
+    """Investigate every queued transaction with three tools, and store evidence, model answers and verdicts."""
+    inputs, log = Inputs(spark, data_dir), Table(spark, output or scratch_folder(spark, "agent"), agent.INVESTIGATION)
+    with temporary_folder(spark, "queue") as scratch:
+        evidence = agent.gather_evidence(materialize(build_queue(Records.of(inputs)), scratch), inputs)
+        log.append(agent.investigate(evidence, model or agent.configured_model(spark)))
+    return log.appended(log.version - 1).select(*agent.CONCLUSION)
 
 
 def linked_account_rings(spark: SparkSession, data_dir: str) -> DataFrame:

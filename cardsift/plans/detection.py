@@ -11,18 +11,18 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.detectors import card_testing, geography, scams, takeover, travel
+from cardsift.detectors import card_testing, compromise, geography, logins, scams, takeover, travel
 from cardsift.detectors.account_log import account_activity, account_changes
 from cardsift.detectors.payments import Payments, add_columns, current_payments, with_cardholder, with_merchant
 from cardsift.detectors.playbook import playbook_verdicts
 from cardsift.detectors.proxies import PROXY_KINDS, with_proxy_flags
 from cardsift.detectors.responses import RESPONSE_STEP, response_steps
 from cardsift.functions.payments import is_crypto
-from cardsift.plans.calendar import YEAR_CLOSE
-from cardsift.session import materialize, scratch_folder, temporary_folder
+from cardsift.plans.calendar import LAST_QUARTER, YEAR_CLOSE
+from cardsift.session import scratch_folder
 from cardsift.sources.inputs import Inputs
 from cardsift.sources.store import Outbox
-from cardsift.triage.outcomes import Outcomes, decided_at
+from cardsift.triage.playbook_desk import PlaybookDesk
 
 IDS = ("transaction_id", "customer_id")
 
@@ -100,6 +100,17 @@ def takeover_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*IDS, *takeover.TAKEOVER_MARKS, "is_favored_mcc", "is_takeover")
 
 
+def login_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag sign-ins from an unseen device, at night at home or just after an account change."""
+    return logins.screen_logins(Inputs(spark, data_dir))
+
+
+def compromised_card_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag payments on cards recently used at a merchant that was already known to be compromised."""
+    inputs = Inputs(spark, data_dir)
+    return compromise.exposed_payments(inputs.card_transactions, inputs.fraud_cases)
+
+
 def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find card-present payments in another country too soon after the payment before."""
     return geography.impossible_crossings(_payments(spark, data_dir))
@@ -172,7 +183,7 @@ def recent_funding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find crypto payments spread over several days instead of sent at once."""
-    crypto = _payments(spark, data_dir).where(is_crypto())
+    crypto = _payments(spark, data_dir).where(is_crypto()).stored("amount_usd")
     signals = scams.split_payments(crypto)
     return crypto.evaluate(signals).select(*IDS, *signals)
 
@@ -200,17 +211,33 @@ def scam_watch(spark: SparkSession, data_dir: str) -> DataFrame:
 def playbook_triage(
     spark: SparkSession, data_dir: str, output: str | None = None, now: datetime | None = None
 ) -> DataFrame:
-    """Decide every review transaction by the full policy, and store decisions, blocks and messages."""
-    outcomes = Outcomes(spark, output or scratch_folder(spark, "playbook"))
-    with temporary_folder(spark, "verdicts") as scratch:
-        outcomes.record(materialize(decided_at(playbook_verdicts(Inputs(spark, data_dir)), now), scratch))
-    return outcomes.decisions.read().select(*IDS, "decision.*").drop("tools_used")
+    """Decide every review transaction by the full policy, and store audit rows, decisions, blocks and messages."""
+    desk = PlaybookDesk(spark, output or scratch_folder(spark, "playbook"))
+    desk.run(playbook_verdicts(Inputs(spark, data_dir)), now)
+    return desk.decisions()
+
+
+def playbook_audit(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_times: tuple[datetime, datetime] = (LAST_QUARTER, YEAR_CLOSE),
+) -> DataFrame:
+    """Apply the full policy on one date and again on a later one, and show what it decided, revised and withdrew."""
+    desk = PlaybookDesk(spark, output or scratch_folder(spark, "playbook"), follows_wording=False)
+    first, second = run_times
+    for now, loaded_before in [(first, first), (second, None)][desk.audit.version :]:
+        desk.run(playbook_verdicts(Inputs(spark, data_dir, loaded_before)), now)
+    desk.finish()
+    return desk.audit.read().drop("decision").withColumnRenamed("parsed_decision", "decision")
 
 
 def playbook_response(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Queue the follow-up steps that the written policy prescribes for each matched pattern."""
-    steps = Outbox(spark, output or scratch_folder(spark, "response"), RESPONSE_STEP, "transaction_id", "action")
-    steps.post(response_steps(playbook_verdicts(Inputs(spark, data_dir))))
+    """Queue the follow-up steps that the written policy prescribes, each with its priority and due time."""
+    key = ("transaction_id", "pattern_matched", "action")
+    steps = Outbox(spark, output or scratch_folder(spark, "response"), RESPONSE_STEP, *key)
+    orders = card_testing.work_orders(_payments(spark, data_dir))
+    steps.post(response_steps(playbook_verdicts(Inputs(spark, data_dir)), orders))
     return steps.read()
 
 

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsift.detectors.playbook import playbook_verdicts
 from cardsift.detectors.travel import screen_foreign_payments
 from cardsift.functions.payments import needs_review
-from cardsift.monitoring import agent_runs, integrity, portfolio, quality, timeliness
+from cardsift.monitoring import agent_runs, backtest, integrity, portfolio, quality, run_audit, timeliness
 from cardsift.monitoring.labels import labels
 from cardsift.session import scratch_folder
 from cardsift.sources.inputs import Inputs
 from cardsift.sources.schemas import FEEDS
+from cardsift.sources.store import Outbox
 from cardsift.triage.enrichment import Records
 from cardsift.triage.queue import build_queue
 from cardsift.triage.rules import judge
@@ -50,6 +51,13 @@ def validate_decisions(spark: SparkSession, data_dir: str, output: str | None =
     return log.read()
 
 
+def agent_run_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Record every agent run with its inputs, tool trace and decision, and name the requirements that it broke."""
+    audit = Outbox(spark, output or scratch_folder(spark, "run-audit"), run_audit.AUDITED_RUN, "run_id")
+    audit.post(run_audit.audit_runs(Inputs(spark, data_dir)))
+    return audit.read().select(*run_audit.RUN_SUMMARY)
+
+
 def decision_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the agent's decisions, patterns, confidence levels and tool use."""
     return agent_runs.decision_mix(Inputs(spark, data_dir).agent_runs)
@@ -79,6 +87,12 @@ def ops_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeliness.hourly_alerts(clock, inputs.agent_runs)
 
 
+def analyst_queue_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per day the analysts' mean queue depth with and without the agent, against the goal of 60% less."""
+    inputs = Inputs(spark, data_dir)
+    return timeliness.daily_queue_depth(inputs.card_transactions, inputs.analyst_verdicts, inputs.agent_runs)
+
+
 def block_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each confidence threshold whether the agent meets the goals for reviews and false blocks."""
     inputs = Inputs(spark, data_dir)
@@ -109,5 +123,10 @@ def evaluate_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.policy_scores(_both_policies(inputs), labels(inputs.analyst_verdicts))
 
 
+def case_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which closed cases the full policy would have caught, how much sooner, and what a block would have saved."""
+    return backtest.backtest_cases(Inputs(spark, data_dir))
+
+
 def _both_policies(inputs: Inputs) -> dict[str, DataFrame]:
     return {"rules": judge(build_queue(Records.of(inputs))), "playbook": playbook_verdicts(inputs)}

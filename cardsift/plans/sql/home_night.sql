@@ -1,14 +1,6 @@
--- uses: payments
--- DuckDB also knows three-letter aliases such as PST, which are not IANA names.
-WITH iana AS (
-    SELECT DISTINCT name FROM pg_timezone_names()
-    WHERE name NOT LIKE 'SystemV/%' AND name <> 'Factory' AND (
-        length(name) <> 3
-        OR name IN ('CET', 'EET', 'EST', 'GMT', 'HST', 'MET', 'MST', 'PRC', 'ROC', 'ROK', 'UCT', 'UTC', 'WET')
-    )
-)
+-- uses: payments, real_zones
 SELECT
     transaction_id, customer_id, time_zone,
-    timezone(iana.name, timezone('UTC', transaction_ts)) AS local_ts,
+    timezone(z.name, timezone('UTC', transaction_ts)) AS local_ts,
     (hour(local_ts) IN (2, 3, 4)) IS TRUE AS is_home_night
-FROM payments LEFT JOIN home_zones USING (home_country, home_city) LEFT JOIN iana ON iana.name = time_zone
+FROM payments LEFT JOIN home_zones USING (home_country, home_city) LEFT JOIN real_zones z ON z.name = time_zone

@@ -8,7 +8,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.detectors.payments import Payments
 from cardsift.detectors.travel import with_travel_inputs
 from cardsift.functions.payments import marked_for_review
 from cardsift.functions.time import timestamp
@@ -24,7 +23,7 @@ from cardsift.triage.export import DecisionExport
 from cardsift.triage.feature_table import FeatureTable
 from cardsift.triage.features import FEATURES, derive_features, to_signals
 from cardsift.triage.outcomes import DECISION_ROW, decided_at
-from cardsift.triage.queue import QueueConsumer, build_queue, oldest_first
+from cardsift.triage.queue import QueueConsumer, build_queue, oldest_first, queue_size
 from cardsift.triage.rules import VERDICT, judge, triage_rules
 
 
@@ -76,7 +75,7 @@ def late_profile_refresh(
 def review_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the main features of the transactions marked for review."""
     main = ["txn_count_15m", "avg_amt_1d", "geo_mismatch_flag", "is_new_device", "is_crypto_txn"]
-    return derive_features(_records(spark, data_dir)).where(marked_for_review()).select("transaction_id", *main)
+    return derive_features(_records(spark, data_dir), only=marked_for_review()).select("transaction_id", *main)
 
 
 def fraud_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,11 +85,16 @@ def fraud_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_lookup(spark: SparkSession, data_dir: str, ids: list[str] | None = None) -> DataFrame:
     """Fetch the signals of the given ids; by default of all that an analyst ever escalated."""
-    signals = fraud_signals(spark, data_dir)
-    if ids is not None:
-        return signals.where(F.col("transaction_id").isin(ids))
-    escalated = Inputs(spark, data_dir).analyst_verdicts.where(F.col("decision") == ESCALATE)
-    return restrict(signals, escalated.select("transaction_id"))
+    records = _records(spark, data_dir)
+
+    def asked_for(rows: DataFrame) -> DataFrame:
+        if ids is not None:
+            return rows.where(F.col("transaction_id").isin(ids))
+        escalated = Inputs(spark, data_dir).analyst_verdicts.where(F.col("decision") == ESCALATE)
+        return restrict(rows, escalated.select("transaction_id"))
+
+    customers = materialize(asked_for(records.transactions).select("customer_id").distinct())
+    return asked_for(to_signals(derive_features(records.of_customers(customers))))
 
 
 def triage_queue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -102,7 +106,7 @@ def triage_queue(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def queue_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the transactions that wait for a decision."""
-    return build_queue(_records(spark, data_dir)).select(F.count("*").alias("queue_size"))
+    return queue_size(_records(spark, data_dir))
 
 
 def queue_by_time(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -130,9 +134,8 @@ def decision_report(spark: SparkSession, data_dir: str, output: str | None = Non
 def triage_with_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the rules with real travel evidence, so that known travellers are dismissed."""
     records = _records(spark, data_dir)
-    payments = Payments.of(records.transactions).with_profiles(records.cardholders, records.merchants)
     travel = ["has_travel_history", "recent_travel"]
-    verdicts = judge(with_travel_inputs(build_queue(records), payments), triage_rules(*map(F.col, travel)))
+    verdicts = judge(with_travel_inputs(materialize(build_queue(records)), records), triage_rules(*map(F.col, travel)))
     return verdicts.select("transaction_id", *travel, *VERDICT)
 
 

@@ -2,17 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from contextlib import closing
+from functools import lru_cache
+from types import SimpleNamespace
 
+from py4j.java_gateway import JVMView
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=1)
+def _hadoop_classes(jvm: JVMView) -> SimpleNamespace:
+    """Kept, because every dot of a Java class name is a slow round trip."""
+    return SimpleNamespace(Path=jvm.org.apache.hadoop.fs.Path, GlobFilter=jvm.org.apache.hadoop.fs.GlobFilter)
+
+
+def file_stream_options(max_bytes: int | None) -> dict[str, object]:
+    """Take files in subfolders too, and of any age: by default Spark skips those a week older than the newest."""
+    limit = {"maxBytesPerTrigger": max_bytes} if max_bytes else {}
+    return {"recursiveFileLookup": True, "maxFileAge": "365000d"} | limit
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._hadoop = _hadoop_classes(spark._jvm)
         path = self._hadoop.Path(location)
         self.file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self.file_system.makeQualified(path)
@@ -35,13 +49,3 @@ class Folder:
         """Create a small file, failing if the name is taken."""
         with closing(self.file_system.create(self._hadoop.Path(self.path, name), False)) as file:
             file.write(content)
-
-    def empty_files(self) -> Iterator[tuple[str, int]]:
-        """URI and modification time, in milliseconds, of every zero-byte file below the folder."""
-        folders = [self.path]
-        while folders:
-            for status in self.file_system.listStatus(folders.pop()):
-                if status.isDirectory():
-                    folders.append(status.getPath())
-                elif status.getLen() == 0:
-                    yield status.getPath().toString(), status.getModificationTime()

@@ -21,8 +21,17 @@ class Inputs:
         self._spark = spark
         self._data_dir = data_dir
         self._loaded_before = loaded_before
+        self._replaced: dict[str, DataFrame] = {}
+
+    def replacing(self, **tables: DataFrame) -> Inputs:
+        """The same inputs with other rows for some tables."""
+        inputs = Inputs(self._spark, self._data_dir, self._loaded_before)
+        inputs._replaced = self._replaced | tables
+        return inputs
 
     def __getitem__(self, table: str) -> DataFrame:
+        if table in self._replaced:
+            return self._replaced[table].select(*INPUT_TABLES[table])
         schema = INPUT_TABLES[table]
         rows = self._spark.read.schema(ddl(schema)).parquet(f"{self._data_dir}/{table}.parquet")
         if self._loaded_before and "loaded_at" in schema:

@@ -4,24 +4,34 @@ Every write goes to a new subfolder and only counts once an empty marker file na
 half way therefore leaves the earlier content readable, and nothing is ever overwritten or deleted. The
 marker also says how far the writer had read its own sources, which turns a replayed batch into a no-op.
 A table has one writer at a time and any number of readers.
+
+A stream adds a small folder per batch. So every eighth write also copies the last eight into one folder, every
+64th the last 64, and so on. Reads prefer these bundles. They change no version and no row.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
+from functools import cached_property
 from typing import NamedTuple
 from urllib.parse import parse_qsl, urlencode
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.operators.joins import restrict
+from cardsift.operators.seek import Keys, slot, slot_name
 from cardsift.operators.versions import latest, top_per_group
 from cardsift.sources.files import Folder
 from cardsift.sources.schemas import Schema, ddl
 
 VERSION = "table_version"
 NOT_STARTED = -1
+MARKERS_PER_FOLDER = 1000
+BUNDLE_SIZES = (4096, 512, 64, 8)
+
+# Row groups and pages are what a lookup can skip, so an indexed table has small ones.
+_SKIPPABLE = {"parquet.block.row.count.limit": 16_384, "parquet.page.row.count.limit": 256}
 
 
 class Commit(NamedTuple):
@@ -48,17 +58,29 @@ def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
 
 
 class Table:
-    """An append-or-replace table. Versions count commits from 1."""
+    """An append-or-replace table. Versions count commits from 1.
+
+    ``holding`` is fast for the keys named in ``indexes``. Files are clustered by the first, and then sorted by
+    ``order``; the others have Bloom filters, which help when only a few keys are sought.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: Schema, file_format: str = "parquet", **options: object
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: Schema,
+        file_format: str = "parquet",
+        indexes: Sequence[Sequence[str]] = (),
+        order: Sequence[str] = (),
+        **options: object,
     ):
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self._format = file_format
+        self._indexes = {slot_name(key): key for key in indexes}
+        self._order = order
         self._options = options
-        self._markers = Folder(spark, f"{folder}/_commits")
         self._known: list[Commit] = []
 
     @property
@@ -87,7 +109,8 @@ class Table:
         self._commit(rows, True, progress)
 
     def clear(self) -> None:
-        self.replace(empty_frame(self.spark, self.schema))
+        """Empty the table. Its progress in ``cleared`` says which version did so last."""
+        self.replace(empty_frame(self.spark, self.schema), cleared=self.version + 1)
 
     def compact(self) -> None:
         """Rewrite the content as one version, so that reads need not open and merge many."""
@@ -105,53 +128,118 @@ class Table:
         """The content, or the part of it written after a version, with the version that wrote each row."""
         return self._scan([commit for commit in self._live(until) if commit.version > after])
 
+    def indexed(self, version: int | None = None) -> DataFrame:
+        """The content with its slot columns, so that ``Keys`` can skip most of it."""
+        return self._scan(self._live(version), with_slots=True).drop(VERSION)
+
+    def holding(self, keys: Keys) -> DataFrame:
+        """The rows with one of the keys, and the version that wrote each."""
+        return keys.among(self._scan(self._live(None), with_slots=True)).drop(*self._indexes)
+
     def appended(self, after: int, until: int | None = None) -> DataFrame:
         """The rows appended after one version and up to another, with the version that wrote them."""
         return self._scan([c for c in self._commits()[:until] if c.version > after and not c.replaces])
 
     def paths(self, version: int | None = None) -> list[str]:
         """The folders that hold the content, for readers outside this library."""
-        return [f"{self.folder}/{commit.subfolder}" for commit in self._live(version)]
+        return self._paths(self._live(version))
+
+    def _markers(self, version: int) -> Folder:
+        """Markers are spread over folders, so that looking for a new one never lists them all."""
+        number = version // MARKERS_PER_FOLDER
+        return Folder(self.spark, f"{self.folder}/_commits{number or ''}")
 
     def _commits(self) -> list[Commit]:
         """All commits in order. They never change, so after the first call only newer ones are fetched."""
         commits = self._known
-        while markers := self._markers.names(f"{len(commits) + 1:010d}~*" if commits else "*"):
+        while markers := self._markers_from(len(commits) + 1):
             commits = commits + [Commit.parse(marker) for marker in markers]
             if commits[-1].version != len(commits):
                 raise RuntimeError(f"{self.folder} has missing or clashing commits; did two jobs write to it?")
         self._known = commits
         return commits
 
+    def _markers_from(self, version: int) -> list[str]:
+        opens_folder = version == 1 or version % MARKERS_PER_FOLDER == 0
+        return self._markers(version).names("*" if opens_folder else f"{version:010d}~*")
+
     def _live(self, version: int | None) -> list[Commit]:
         commits = self._commits()[:version]
         return commits[max((i for i, commit in enumerate(commits) if commit.replaces), default=0) :]
 
-    def _scan(self, commits: list[Commit]) -> DataFrame:
+    @cached_property
+    def _bundles(self) -> dict[tuple[int, int], str]:
+        """Subfolders by their first and last version. A reader that misses a new one just opens more folders."""
+        names = Folder(self.spark, f"{self.folder}/_bundles").names()
+        return {tuple(map(int, name.split("-")[:2])): name for name in names}
+
+    def _paths(self, commits: list[Commit]) -> list[str]:
+        paths, place = [], 0
+        while place < len(commits):
+            first, count, subfolder = commits[place].version, 1, commits[place].subfolder
+            for size in reversed(BUNDLE_SIZES):
+                more = -first % size
+                is_whole = 0 < more < len(commits) - place and commits[place + more].version == first + more
+                if is_whole and (first, first + more) in self._bundles:
+                    count, subfolder = more + 1, self._bundles[first, first + more]
+            paths.append(f"{self.folder}/{subfolder}")
+            place += count
+        return paths
+
+    def _scan(self, commits: list[Commit], with_slots: bool = False) -> DataFrame:
+        schema = self.schema | {VERSION: "int"}
         if not commits:
-            return empty_frame(self.spark, self.schema | {VERSION: "int"})
-        paths = [f"{self.folder}/{commit.subfolder}" for commit in commits]
-        rows = self.spark.read.load(paths, self._format, ddl(self.schema), **self._options)
+            return empty_frame(self.spark, schema)
+        paths, slots = self._paths(commits), dict.fromkeys(self._indexes if with_slots else (), "int")
         subfolder_and_file = F.substring_index("_metadata.file_path", "/", -2)
-        return rows.withColumn(VERSION, F.substring_index(subfolder_and_file, "-", 1).cast("int"))
+        version = F.substring_index(subfolder_and_file, "-", 1).cast("int")
+        # Only bundles store the version; elsewhere it is the folder's.
+        has_bundles = len(paths) < len(commits)
+        stored = (schema if has_bundles else self.schema) | slots
+        rows = self.spark.read.load(paths, self._format, ddl(stored), **self._options)
+        return rows.withColumn(VERSION, F.coalesce(VERSION, version) if has_bundles else version)
 
     def _commit(self, rows: DataFrame, replaces: bool, progress: dict[str, int]) -> None:
         commits = self._commits()
         version = len(commits) + 1
-        subfolder = f"{version}-{uuid.uuid4().hex[:12]}"
-        typed = rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in self.schema.items()])
-        typed.write.save(f"{self.folder}/{subfolder}", self._format, **self._options)
+        subfolder = self._write(self._typed(rows), f"{version}")
         if self.version != len(commits):
             raise RuntimeError(f"Another job wrote to {self.folder} meanwhile; this write was not committed.")
         carried = commits[-1].progress if commits else {}
-        self._markers.touch(Commit(version, replaces, subfolder, carried | progress).marker)
+        self._markers(version).touch(Commit(version, replaces, subfolder, carried | progress).marker)
+        if version % BUNDLE_SIZES[-1] == 0:
+            self._bundle(version)
+
+    def _bundle(self, version: int) -> None:
+        """The oldest live version is left out, because it may be an import of all history."""
+        size = next(size for size in BUNDLE_SIZES if version % size == 0)
+        commits = self._live(version)[1:][-size:]
+        if len(commits) > 1:
+            subfolder = self._write(self._scan(commits), f"{commits[0].version}-{version}")
+            Folder(self.spark, f"{self.folder}/_bundles").touch(subfolder)
+            self._bundles[commits[0].version, version] = subfolder
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in self.schema.items()])
+
+    def _write(self, rows: DataFrame, prefix: str) -> str:
+        subfolder, options = f"{prefix}-{uuid.uuid4().hex[:12]}", self._options
+        if self._indexes:
+            leading, *others = self._indexes
+            rows = rows.withColumns({name: slot(key) for name, key in self._indexes.items()})
+            rows = rows.hint("rebalance", F.col(leading)).sortWithinPartitions(leading, *self._order)
+            options = options | _SKIPPABLE | {f"parquet.bloom.filter.expected.ndv#{name}": 16_384 for name in others}
+        rows.write.save(f"{self.folder}/{subfolder}", self._format, **options)
+        return subfolder
 
 
 class KeyedTable(Table):
     """One row per key. An upsert writes only the rows that changed, and reads keep each key's newest."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: Schema, *key: str):
-        super().__init__(spark, folder, schema | {"is_deleted": "boolean"})
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: Schema, *key: str, indexes: Sequence[Sequence[str]] = ()
+    ):
+        super().__init__(spark, folder, schema | {"is_deleted": "boolean"}, indexes=indexes)
         self.key = list(key)
 
     def upsert(self, rows: DataFrame, in_place_of: DataFrame | None = None, **progress: int) -> None:
@@ -177,10 +265,10 @@ class Outbox(Table):
     """An append-only queue of requests in which no key comes twice."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: Schema, *key: str):
-        super().__init__(spark, folder, schema)
+        super().__init__(spark, folder, schema, indexes=[key])
         self.key = list(key)
 
     def post(self, requests: DataFrame, **progress: int) -> None:
-        """Append the requests whose key is not there yet. Stored keys are scanned, but only matches move."""
-        posted = restrict(self.read().select(*self.key), requests.select(*self.key))
+        """Append the requests whose key is not there yet."""
+        posted = self.holding(Keys(requests.select(*self.key))).select(*self.key)
         self.append(requests.join(posted, self.key, "left_anti"), **progress)

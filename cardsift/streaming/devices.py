@@ -54,6 +54,10 @@ class DeviceRegistry:
     def read(self) -> DataFrame:
         return self._register.read()
 
+    def compact(self) -> None:
+        """Drop the superseded entries, while the stream is stopped."""
+        self._register.compact()
+
     def _store(self, changed: DataFrame, batch_no: int) -> None:
         # A repeated batch is written again, which is harmless: Spark commits state only for rows that are read.
         self._register.upsert(changed)

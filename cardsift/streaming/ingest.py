@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from functools import partial
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -19,21 +20,24 @@ def start_ingest(
     loader: FeedLoader,
     interval: str | None = EVERY_MINUTE,
     after_batch: Callable[[], object] = lambda: None,
+    max_bytes: int | None = None,
 ) -> StreamingQuery:
-    """Watch a feed's folder and load each path once; the loader's checkpoint remembers the paths seen."""
+    """Watch a feed's folder and load each path once. Files that the stream overlooks go with its next batch."""
 
-    def load(uploads: DataFrame, batch_no: int) -> None:
-        empty = landing.empty_uploads(loader.feed).join(loader.history.read(), "file_path", "left_anti")
-        loader.load(uploads.unionByName(empty), uploads_batch=batch_no)
+    def load(files: DataFrame, batch_no: int) -> None:
+        loader.load(landing, files.union(landing.overlooked(loader.feed)), uploads_batch=batch_no)
         after_batch()
 
-    return start(landing.watch(loader.feed), load, loader.checkpoint, interval)
+    return start(landing.watch(loader.feed, max_bytes), load, loader.checkpoint, interval)
 
 
-def catch_up(landing: LandingArea, loaders: Iterable[FeedLoader]) -> None:
-    """Load the files that the feeds have not seen yet, then stop."""
+def catch_up(landing: LandingArea, loaders: Iterable[FeedLoader], max_bytes: int | None = None) -> None:
+    """Load all files that the feeds have not seen yet, then stop."""
 
     def run(loader: FeedLoader) -> None:
-        start_ingest(landing, loader, CATCH_UP).awaitTermination()
+        had_a_batch = Event()
+        start_ingest(landing, loader, CATCH_UP, had_a_batch.set, max_bytes).awaitTermination()
+        if not had_a_batch.is_set():
+            loader.sweep(landing)
 
     concurrently(landing.spark, *(partial(run, loader) for loader in loaders))

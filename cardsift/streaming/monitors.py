@@ -8,7 +8,6 @@ periods of each account that its ledger entries can affect, and replaces the ale
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,21 +20,16 @@ from cardsift.detectors.payments import Payments
 from cardsift.detectors.takeover import CHANGE_SPAN, recent_changes
 from cardsift.functions.payments import is_small_charge, needs_review
 from cardsift.functions.time import MINUTE, SECOND, micros, micros_between, whole
-from cardsift.operators.joins import restrict
 from cardsift.operators.lookback import least_before
-from cardsift.operators.versions import latest
+from cardsift.operators.seek import Keys
 from cardsift.policy import BURST_SIZE
 from cardsift.session import concurrently, materialize, temporary_folder
 from cardsift.sources.schemas import ACCOUNT_EVENTS, TRANSACTIONS, Schema, pick
 from cardsift.sources.store import KeyedTable, Table
+from cardsift.streaming.ledger import PERIOD, PaymentLedger
 from cardsift.streaming.runner import EVERY_MINUTE, multiplex, part, start
 
-# ``load_seq`` comes first, so that the greatest struct of these columns is the newest version.
-PAYMENT_VERSION = pick(TRANSACTIONS.schema, "load_seq", "transaction_id", "customer_id", "transaction_ts")
-PERIOD: Schema = {"period": "bigint"}
-
-Nearby = Callable[[Table], DataFrame]
-"""Gives the rows of a ledger that lie in or next to the account periods being recomputed."""
+_ACCOUNT_PERIOD = ("customer_id", "period")
 
 
 class Monitor(ABC):
@@ -53,76 +47,47 @@ class Monitor(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._checkpoint = f"{folder}/checkpoint"
-        self._payment = PAYMENT_VERSION | pick(TRANSACTIONS.schema, *self.reads)
-        self._payments = Table(spark, f"{folder}/payments", self._payment | {"is_retired": "boolean"} | PERIOD)
-        self._ledgers = {"payments": self._payments}
-        key = ("customer_id", "period", self.identified_by)
-        self._alerts = KeyedTable(spark, f"{folder}/alerts", self.alert | PERIOD, *key)
+        self._payments = PaymentLedger(spark, folder, self.reads, self.looks_back, _ACCOUNT_PERIOD)
+        self._ledgers = {"payments": self._payments.entries}
+        key = (*_ACCOUNT_PERIOD, self.identified_by)
+        self._alerts = KeyedTable(spark, f"{folder}/alerts", self.alert | PERIOD, *key, indexes=[_ACCOUNT_PERIOD])
 
     def start(self, transactions: DataFrame, interval: str | None = EVERY_MINUTE) -> StreamingQuery:
         return start(transactions, self.apply, self._checkpoint, interval)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
+        self._receive(batch, batch_no)
         with temporary_folder(self._spark, "monitor") as scratch:
-            self._receive(batch, batch_no, scratch)
             self._revise(scratch)
 
     def read(self) -> DataFrame:
         return self._alerts.read().drop("period")
 
     def compact(self) -> None:
-        """Rewrite each table as one version. Run it now and then, while the stream is stopped."""
+        """Drop the superseded alerts and rewrite the ledgers as one version each, while the stream is stopped."""
         concurrently(self._spark, *(table.compact for table in [self._alerts, *self._ledgers.values()]))
 
     @abstractmethod
-    def _find(self, nearby: Nearby, scratch: str) -> DataFrame:
-        """The alerts among nearby rows, each with the ``period`` of the latest time that it depends on."""
+    def _find(self, nearby: Keys, scratch: str) -> DataFrame:
+        """The alerts in the nearby periods, each with the ``period`` of the latest time that it depends on."""
 
     def _period(self, at: Column) -> Column:
         return whole(at, self.looks_back).alias("period")
 
-    def _current(self, nearby: Nearby, where: Column | bool = True) -> DataFrame:
-        """A retirement repeats its version's values, so both are always in the same period."""
-        entries = nearby(self._payments).where(F.lit(where))
-        return latest(entries, "load_seq", "is_retired").where(~F.col("is_retired"))
-
-    def _receive(self, batch: DataFrame, batch_no: int, scratch: str) -> None:
-        """Enter each version that is newer than the stored one, and retire that one."""
-        arrived = materialize(batch.select(*self._payment), scratch)
-        stored = restrict(self._payments.read(), arrived.select("transaction_id"))
-        version = F.struct(*self._payment)
-        rivals = (
-            stored.select("transaction_id", version.alias("old"))
-            .unionByName(arrived.select("transaction_id", version.alias("new")), allowMissingColumns=True)
-            .groupBy("transaction_id")
-            .agg(F.max("old").alias("old"), F.max("new").alias("new"))
-        )
-        entries = (
-            rivals.where("old IS NULL OR new.load_seq > old.load_seq")
-            .selectExpr("stack(2, new, false, old, true) AS (entry, is_retired)")
-            .where("entry IS NOT NULL")
-            .select("entry.*", "is_retired", self._period(micros("entry.transaction_ts")))
-        )
-        self._payments.append(entries, batch=batch_no)
+    def _receive(self, batch: DataFrame, batch_no: int) -> None:
+        self._payments.receive(batch, batch_no)
 
     def _revise(self, scratch: str) -> None:
         unseen = [ledger.appended(self._alerts.progress(name)) for name, ledger in self._ledgers.items()]
-        touched = reduce(DataFrame.union, (rows.select("customer_id", "period") for rows in unseen)).dropna()
-        earliest, last = touched.select(F.min("period"), F.max("period")).first()
-        if earliest is None:
-            return
-
-        def around(*offsets: int) -> DataFrame:
-            return touched.withColumn("period", F.explode(F.array(*(F.col("period") + n for n in offsets))))
+        touched = reduce(DataFrame.union, (rows.select(*_ACCOUNT_PERIOD) for rows in unseen)).dropna()
 
-        def nearby(ledger: Table) -> DataFrame:
-            # The range reaches the Parquet scan, which then skips the files of older batches.
-            return restrict(ledger.read().where(F.col("period").between(earliest - 1, last + 1)), around(-1, 0, 1))
+        def around(*offsets: int) -> Keys:
+            return Keys(touched.withColumn("period", F.explode(F.array(*(F.col("period") + n for n in offsets)))))
 
         stale = around(0, 1)
         self._alerts.upsert(
-            restrict(self._find(nearby, scratch), stale),
-            in_place_of=restrict(self._alerts.versioned(), stale),
+            stale.among(self._find(around(-1, 0, 1), scratch)),
+            in_place_of=self._alerts.holding(stale),
             **{name: ledger.version for name, ledger in self._ledgers.items()},
         )
 
@@ -143,10 +108,10 @@ class VelocityMonitor(Monitor):
         "total_usd": "decimal(24,2)",
     }
 
-    def _find(self, nearby: Nearby, scratch: str) -> DataFrame:
+    def _find(self, nearby: Keys, scratch: str) -> DataFrame:
         window = F.window("transaction_ts", f"{self.looks_back} microseconds", f"{self.slide} microseconds")
         return (
-            self._current(nearby)
+            self._payments.current(nearby)
             .groupBy("customer_id", window)
             .agg(
                 F.count("*").alias("txn_count"),
@@ -171,8 +136,8 @@ class BustOutMonitor(Monitor):
         "burst_start_ts": "timestamp_ntz",
     }
 
-    def _find(self, nearby: Nearby, scratch: str) -> DataFrame:
-        payments = Payments.of(materialize(self._current(nearby), scratch))
+    def _find(self, nearby: Keys, scratch: str) -> DataFrame:
+        payments = Payments.of(materialize(self._payments.current(nearby), scratch))
         first_test = least_before(BUST_OUT_SPAN, F.when(is_small_charge(), F.col("transaction_ts")))
         return payments.evaluate(bust_out() | {"burst_start_ts": first_test}).where("is_bust_out")
 
@@ -190,8 +155,8 @@ class AccountChangeMonitor(Monitor):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        change = pick(ACCOUNT_EVENTS, "event_id", "customer_id", "event_type")
-        self._changes = Table(spark, f"{folder}/changes", change | {"transaction_ts": "timestamp_ntz"} | PERIOD)
+        change = pick(ACCOUNT_EVENTS, "event_id", "customer_id", "event_type") | {"transaction_ts": "timestamp_ntz"}
+        self._changes = Table(spark, f"{folder}/changes", change | PERIOD, indexes=[_ACCOUNT_PERIOD])
         self._ledgers["changes"] = self._changes
 
     def start(
@@ -199,18 +164,17 @@ class AccountChangeMonitor(Monitor):
     ) -> StreamingQuery:
         return super().start(multiplex({"transaction": transactions, "event": account_events}), interval)
 
-    def _receive(self, batch: DataFrame, batch_no: int, scratch: str) -> None:
+    def _receive(self, batch: DataFrame, batch_no: int) -> None:
         changes = account_changes(part(batch, "event")).select("*", self._period(micros("transaction_ts")))
-        receive_payments = super()._receive
         concurrently(
             self._spark,
-            lambda: receive_payments(part(batch, "transaction"), batch_no, scratch),
+            lambda: self._payments.receive(part(batch, "transaction"), batch_no),
             lambda: self._changes.append(changes, batch=batch_no),
         )
 
-    def _find(self, nearby: Nearby, scratch: str) -> DataFrame:
-        changes = materialize(nearby(self._changes), scratch)
-        payments = Payments.of(materialize(self._current(nearby, needs_review()), scratch), changes)
+    def _find(self, nearby: Keys, scratch: str) -> DataFrame:
+        changes = materialize(self._changes.holding(nearby), scratch)
+        payments = Payments.of(materialize(self._payments.current(nearby, needs_review()), scratch), changes)
         match = {
             "event_id": F.col("last_change_id"),
             "event_type": F.col("last_change_type"),

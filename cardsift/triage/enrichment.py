@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.payments import differs, is_high_value, is_new_merchant
-from cardsift.operators.joins import lookup
+from cardsift.operators.joins import lookup, restrict
 from cardsift.sources.inputs import Inputs
 from cardsift.sources.schemas import CARDHOLDERS, MERCHANTS, TRANSACTIONS, Schema, pick
 
@@ -44,20 +44,30 @@ class Records(NamedTuple):
     def of(cls, inputs: Inputs) -> Records:
         return cls(inputs.card_transactions, inputs.cardholders, inputs.merchants)
 
+    def of_customers(self, rows: DataFrame) -> Records:
+        """The whole histories of just the customers in ``rows``, which is all that their features depend on."""
+        return self._replace(transactions=restrict(self.transactions, rows.select("customer_id")))
+
 
 RECORD_FEEDS = (TRANSACTIONS, CARDHOLDERS, MERCHANTS)
 
 
-def enrich(records: Records) -> DataFrame:
+def enrich(records: Records, devices: DataFrame | None = None) -> DataFrame:
     """Join every transaction to its profiles and add the basic flags and the ``ORIGIN`` columns.
 
     Nothing is deduplicated: a repeated profile id multiplies rows, and an unknown one drops them.
+    ``devices`` has further columns, in one row per customer_id and ``device``, null included. They are joined to the
+    profiles first, so they cost the transactions no shuffle of their own.
     """
     customers = records.cardholders.select("customer_id", *CUSTOMER_CONTEXT, F.col("load_seq").alias("cardholder_seq"))
     merchants = records.merchants.withColumnRenamed("registered_date", "merchant_registered_date").select(
         "merchant_id", *MERCHANT_CONTEXT, F.col("load_seq").alias("merchant_seq")
     )
-    with_customer = lookup(records.transactions, customers, "customer_id", "inner")
+    same_device = None
+    if devices is not None:
+        customers = lookup(devices, customers, "customer_id", "inner")
+        same_device = F.col("device_id").eqNullSafe(F.col("device"))
+    with_customer = lookup(records.transactions, customers, "customer_id", "inner", same_device)
     return lookup(with_customer, merchants, "merchant_id", "inner").withColumns(
         {
             "geo_mismatch": differs("ip_country", "home_country"),

@@ -38,26 +38,36 @@ FEATURE_ROW = ENRICHED | FEATURES
 # What orders feature rows with the same time and id. ``copy_order`` tells exact copies apart.
 FEATURE_ORDER = ORIGIN | {"copy_order": "int"}
 
+_DEVICE_FACTS = ("device", "new_at")
 
-def derive_features(records: Records, history: DataFrame | None = None) -> DataFrame:
-    """Every enriched row with its ``FEATURES`` and ``FEATURE_ORDER`` columns.
 
-    Filter the result, not the input: approved and declined rows are the history behind the features. If the
-    records are only an excerpt, ``history`` holds all transactions of their customers.
+def derive_features(records: Records, history: DataFrame | None = None, only: Column | bool = True) -> DataFrame:
+    """Every enriched row, or those that meet ``only``, with its ``FEATURES`` and ``FEATURE_ORDER`` columns.
+
+    Do not filter the input: approved and declined rows are the history behind the features. ``only`` is a test on
+    the transaction, and customers who never meet it are dropped at the first join. If the records are an excerpt,
+    ``history`` holds at least the first use of every device by their customers.
     """
-    rows = _with_recent_activity(records).withColumns(
-        {
-            "geo_mismatch_flag": F.col("geo_mismatch"),
-            "is_off_hours": holds(F.hour("transaction_ts").between(*OFF_HOURS)),
-            "is_crypto_txn": is_crypto(),
-            "is_round_amount": is_round_amount(),
-            "is_extreme_value": is_high_value(),
-        }
-    )
-    return _with_new_device(rows, records.transactions if history is None else history)
+    devices = _device_history(records.transactions if history is None else history, F.lit(only))
+    time = F.col("transaction_ts")
+    features = {
+        "geo_mismatch_flag": F.col("geo_mismatch"),
+        "is_new_device": holds(time == F.col("new_at")) | time.isNull(),
+        "is_off_hours": holds(F.hour(time).between(*OFF_HOURS)),
+        "is_crypto_txn": is_crypto(),
+        "is_round_amount": is_round_amount(),
+        "is_extreme_value": is_high_value(),
+    }
+    return _with_recent_activity(records, devices).withColumns(features).where(F.lit(only)).drop(*_DEVICE_FACTS)
 
 
-def _with_recent_activity(records: Records) -> DataFrame:
+def first_uses(transactions: DataFrame) -> DataFrame:
+    """The earliest transaction_ts per customer_id and device_id, null included."""
+    by_device = transactions.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "device_id")
+    return by_device.agg(F.min("transaction_ts").alias("transaction_ts"))
+
+
+def _with_recent_activity(records: Records, devices: DataFrame) -> DataFrame:
     """The enriched rows with the count and the average of each customer's last rows."""
 
     def columns(in_order: WindowSpec) -> dict[str, Column]:
@@ -71,34 +81,29 @@ def _with_recent_activity(records: Records) -> DataFrame:
 
     timeline = account_timeline("load_seq").fit(records.transactions)
     if not timeline.inseparable:
-        return timeline.trailing(enrich(records), AVERAGED_ROWS, columns, then_by=ORIGIN)
+        return timeline.trailing(enrich(records, devices), AVERAGED_ROWS, columns, then_by=ORIGIN)
     is_replayed_often = F.col("load_seq").isin([load_seq for _, load_seq in timeline.inseparable])
     folded = records._replace(transactions=fold_copies(records.transactions, is_replayed_often, AVERAGED_ROWS + 1))
-    return unfold_copies(timeline.trailing(enrich(folded), AVERAGED_ROWS, columns, then_by=[*ORIGIN, STANDS_FOR]))
+    order = [*ORIGIN, STANDS_FOR]
+    return unfold_copies(timeline.trailing(enrich(folded, devices), AVERAGED_ROWS, columns, then_by=order))
 
 
-def _with_new_device(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """A device is new when it is certain that no strictly earlier transaction of the customer used it.
+def _device_history(history: DataFrame, is_wanted: Column) -> DataFrame:
+    """Per ``device`` of each customer with a wanted row, ``new_at``: the one time at which it counts as new, if any.
 
-    With no earlier transaction that is always so. Otherwise a missing device, now or earlier, leaves room for
-    doubt. Transactions without a profile are history too.
+    A device is new when it is certain that no strictly earlier transaction of the customer used it. With no earlier
+    transaction that is always so. Otherwise a missing device, now or earlier, leaves room for doubt. Transactions
+    without a profile are history too.
     """
-    time, is_unknown = F.col("transaction_ts"), F.col("device").isNull()
-    first_uses = (
-        history.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id", F.col("device_id").alias("device"))
-        .agg(F.min(time).alias("transaction_ts"))
-    )
-    starts = first_uses.groupBy("customer_id").agg(
-        F.min(time).alias("any_device"), F.min(F.when(is_unknown, time)).alias("unknown_device")
+    time, is_unknown = F.col("transaction_ts"), F.col("device_id").isNull()
+    starts = history.groupBy("customer_id").agg(
+        F.min(time).alias("any_device"),
+        F.min(F.when(is_unknown, time)).alias("unknown_device"),
+        F.max(is_wanted).alias("is_wanted"),
     )
     in_doubt = time > F.when(is_unknown, F.col("any_device")).otherwise(F.col("unknown_device"))
-    certain = lookup(first_uses, starts.dropna(), "customer_id", "left_anti", in_doubt)
-
-    same_device = F.col("device_id").eqNullSafe(F.col("device"))
-    marks = certain.withColumn("is_first", F.lit(True))
-    flagged = lookup(rows, marks, ["customer_id", "transaction_ts"], "left", same_device)
-    return flagged.withColumn("is_new_device", holds(F.col("is_first")) | time.isNull()).drop("device", "is_first")
+    uses = lookup(first_uses(history), starts.where("is_wanted"), "customer_id", "inner")
+    return uses.select("customer_id", "device_id", F.when(~holds(in_doubt), time)).toDF("customer_id", *_DEVICE_FACTS)
 
 
 def to_signals(features: DataFrame) -> DataFrame:

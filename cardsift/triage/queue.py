@@ -9,6 +9,7 @@ from cardsift.functions.payments import needs_review
 from cardsift.functions.time import micros_nulls_last
 from cardsift.operators.joins import restrict
 from cardsift.operators.ranking import running_total
+from cardsift.operators.seek import Keys
 from cardsift.operators.versions import top_per_group
 from cardsift.session import materialize, temporary_folder
 from cardsift.sources.schemas import TRANSACTIONS, pick
@@ -48,7 +49,14 @@ def queue_entries(features: DataFrame, revision: str | None = None) -> DataFrame
 
 def build_queue(records: Records) -> DataFrame:
     """The queue entries that the loaded records call for."""
-    return queue_entries(derive_features(records))
+    return queue_entries(derive_features(records, only=needs_review()))
+
+
+def queue_size(records: Records) -> DataFrame:
+    """How many entries ``build_queue`` gives. That takes no feature, only both profiles."""
+    due = restrict(records.transactions.where(needs_review()), records.cardholders.select("customer_id"))
+    enriched = restrict(due, records.merchants.select("merchant_id"))
+    return enriched.agg(F.count_distinct("transaction_id").alias("queue_size"))
 
 
 def oldest_first(queue: DataFrame) -> DataFrame:
@@ -62,13 +70,11 @@ class TriageQueue:
     """Every write is one atomic batch of changes, so the queue and its feed can never disagree."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.feed = Table(spark, folder, CHANGE_ROW)
+        self.feed = Table(spark, folder, CHANGE_ROW, indexes=[["transaction_id"]])
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The queue's rows, or just those whose ``transaction_id`` is in ``only``."""
-        changes = self.feed.versioned()
-        if only is not None:
-            changes = restrict(changes, only.select("transaction_id"))
+        changes = self.feed.versioned() if only is None else self.feed.holding(Keys(only.select("transaction_id")))
         if self.feed.version > self.feed.base_version():
             changes = top_per_group(changes, "transaction_id", [F.desc(VERSION), F.desc("action")], 1)
         return changes.where(F.col("action") == INSERT).select(*QUEUE_ROW)

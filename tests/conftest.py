@@ -8,9 +8,9 @@ from hypothesis import HealthCheck, settings
 
 from cardsift.operators.timeline import MIN_SLICE_ROWS_SETTING
 from cardsift.plans.catalog import JOBS
-from cardsift.session import build_session
+from cardsift.session import build_session, configured
 from tests.support.awkward import awkward_tables
-from tests.support.frames import configured, write_tables
+from tests.support.frames import write_tables
 
 settings.register_profile(
     "spark", deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
@@ -26,6 +26,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -33,14 +34,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -68,14 +75,6 @@ def start_jobs(request):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.fixture(scope="class")
-def never_rebuilding():
-    """Feature tables take arrivals of any size incrementally."""
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr("cardsift.triage.feature_table.REBUILD_SHARE", 1)
-        yield
-
-
 @pytest.fixture
 def sliced(spark):
     """A session in which even a small busy account is cut into many slices."""

@@ -7,10 +7,11 @@ from operator import itemgetter
 
 from cardsift.investigation import agent
 from cardsift.plans import casework
+from cardsift.session import configured
+from cardsift.sources.store import Table
 from tests.support.frames import (
     at,
     cardholder,
-    configured,
     expected,
     merchant,
     review,
@@ -20,17 +21,46 @@ from tests.support.frames import (
 )
 
 
-def test_without_a_model_the_rules_decide_on_the_gathered_evidence(spark, sample_dir):
+def test_without_a_model_the_rules_name_the_pattern_and_the_evidence_moves_the_confidence(spark, sample_dir):
     result = rows_of(casework.agent_investigation(spark, sample_dir))
-    verdict = itemgetter("transaction_id", "confidence", "pattern_matched")
-    wanted = expected(sample_dir, "triage_with_travel")
-    assert sorted(map(verdict, result)) == sorted(map(verdict, wanted))
+    by_rules = {row["transaction_id"]: row for row in expected(sample_dir, "triage_with_travel")}
+    pattern = itemgetter("transaction_id", "pattern_matched")
+    assert sorted(map(pattern, result)) == sorted(map(pattern, by_rules.values()))
+    assert all(row["decision"] in ("ESCALATE", by_rules[row["transaction_id"]]["parsed_decision"]) for row in result)
+    assert any(row["confidence"] != by_rules[row["transaction_id"]]["confidence"] for row in result)
     assert {row["decided_by"] for row in result} == {"rules"}
     assert all(
         "The closest policy is DOC-" in row["justification"] for row in result if row["decision"] == "AUTO_BLOCK"
     )
 
 
+def test_the_same_payment_is_judged_differently_for_its_history_or_its_merchant_alone(spark, tmp_path):
+    shops = {"plain": "unrated", "big spender": "unrated", "at a bad shop": "bad", "at a good shop": "good"}
+    from_abroad = {"amount_usd": 900, "ip_country": "FR", "device_id": "laptop"}
+    queued = [review(who, customer_id=who, merchant_id=shops[who], **from_abroad) for who in shops]
+    habit = [
+        transaction(f"T{n}", customer_id="big spender", transaction_ts=at(days=-n), amount_usd=800) for n in range(1, 6)
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        card_transactions=habit + queued,
+        cardholders=list(map(cardholder, shops)),
+        merchants=[
+            merchant("unrated"),
+            merchant("bad", merchant_risk_rating="HIGH"),
+            merchant("good", merchant_risk_rating="LOW", chargeback_rate_pct="0.10"),
+        ],
+    )
+    result = rows_of(casework.agent_investigation(spark, data_dir))
+    assert {row["transaction_id"]: (row["decision"], row["confidence"]) for row in result} == {
+        "plain": ("AUTO_BLOCK", 90),
+        "big spender": ("ESCALATE", 84),
+        "at a bad shop": ("AUTO_BLOCK", 93),
+        "at a good shop": ("ESCALATE", 88),
+    }
+    assert {row["tools_used"] for row in result} == {f"{agent.HISTORY_TOOL},{agent.REPUTATION_TOOL}"}
+
+
 def test_a_model_sees_the_evidence_and_is_held_to_the_policy(spark, tmp_path):
     def model(prompts):
         def answer(prompt):
@@ -50,7 +80,9 @@ def test_a_model_sees_the_evidence_and_is_held_to_the_policy(spark, tmp_path):
         merchants=[merchant(chargeback_rate_pct="2.50")],
         playbook_docs=[{"doc_id": "D1", "body": "A new device."}, {"doc_id": "D2", "body": "Refunds."}],
     )
-    result = {row["transaction_id"]: row for row in rows_of(casework.agent_investigation(spark, data_dir, model))}
+    casework.agent_investigation(spark, data_dir, model, str(tmp_path / "log"))
+    stored = rows_of(Table(spark, str(tmp_path / "log"), agent.INVESTIGATION).read())
+    result = {row["transaction_id"]: row for row in stored}
 
     assert {name: (row["decided_by"], row["model_error"]) for name, row in result.items()} == {
         "sure": ("model", None),
@@ -60,6 +92,8 @@ def test_a_model_sees_the_evidence_and_is_held_to_the_policy(spark, tmp_path):
     }
     assert (result["sure"]["decision"], result["unsure"]["decision"]) == ("AUTO_BLOCK", "ESCALATE")
     seen = result["sure"]["justification"]
+    assert result["sure"]["evidence"] == seen
+    assert json.loads(result["out of range"]["model_answer"])["confidence"] == 101
     assert "Test Person" not in seen and "C1" not in seen
     history, document, reputation = (json.loads(seen)[tool] for tool in agent.TOOLS)
     assert (history["history_count"], document["doc_id"], reputation["chargeback_rate_pct"]) == (1, "D1", 2.5)

@@ -10,12 +10,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsift import policy
+from cardsift.plans.triage import triage_decisions
 from cardsift.triage.desk import TriageDesk
 from cardsift.triage.export import DecisionExport
 from cardsift.triage.features import FEATURES
 from cardsift.triage.queue import QUEUE_ROW, QueueConsumer, TriageQueue, build_queue
 from cardsift.triage.rules import Rule, judge, triage_rules
-from tests.support.frames import NOON, at, cardholder, column_by, frame, merchant, records_of, review, rows_of
+from tests.support.frames import (
+    NOON,
+    at,
+    cardholder,
+    column_by,
+    frame,
+    merchant,
+    records_of,
+    review,
+    rows_of,
+    write_tables,
+)
 
 FLAGS = dict(zip("GNOCRE", [name for name, kind in FEATURES.items() if kind == "boolean"]))
 """Geo mismatch, New device, Off-hours, Crypto, Round amount and Extreme value."""
@@ -132,8 +144,22 @@ def test_the_report_is_sorted_and_a_reset_spares_the_audit_trail(spark, tmp_path
     assert all(table.read().isEmpty() for table in desk.outcomes.tables)
     assert desk.audit.read().count() == 3
 
-    desk.run(whole_queue=True)
+    desk.run()
     assert [table.read().count() for table in desk.outcomes.tables] == [3, 1, 2]
+    assert desk.run().judged.isEmpty() and desk.run(whole_queue=True).judged.count() == 3
+
+
+def test_the_job_fills_the_tables_again_after_a_reset(spark, tmp_path):
+    transactions = [review("block", transaction_ts=at(hours=-9), amount_usd=900), review("escalate")]
+    profiles = {"cardholders": [cardholder()], "merchants": [merchant()]}
+    data_dir = write_tables(tmp_path, card_transactions=transactions, **profiles)
+    output = str(tmp_path / "desk")
+    triage_decisions(spark, data_dir, output)
+    TriageDesk(spark, output).outcomes.reset()
+    for _ in range(2):
+        assert triage_decisions(spark, data_dir, output).count() == 2
+    status = TriageDesk(spark, output).status().select("transaction_id", "times_judged", "card_actions", "messages")
+    assert sorted(map(tuple, status.collect())) == [("block", 2, 1, 0), ("escalate", 2, 0, 1)]
 
 
 def test_an_export_replaces_the_last_and_is_ordinary_csv(spark, tmp_path):

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import csv
 import os
+import tracemalloc
 from datetime import datetime, timedelta
 from decimal import Decimal
+from io import BytesIO, StringIO
 from itertools import count
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from cardsift.sources.csv_records import parse_uploads
+from cardsift.plans import loading
+from cardsift.sources.csv_records import cut_records, parse_records
 from cardsift.sources.landing import LandingArea
 from cardsift.sources.loader import FeedLoader
 from cardsift.sources.schemas import CARDHOLDERS, FEEDS, FRAUD_CASES, MERCHANTS, TRANSACTIONS, Feed, Field
-from cardsift.streaming.ingest import start_ingest
+from cardsift.streaming import ingest
 from cardsift.streaming.runner import CATCH_UP
 from tests.support.frames import NOON, assert_same_rows, column_by, expected, frame, read_table, rows_of, write_tables
 from tests.support.plain_loader import feed_files
@@ -115,8 +121,10 @@ def pair_feed(data_type="string", max_length=None):
 
 
 def parse(spark, feed, content):
-    uploads = frame(spark, "landing_files", [{"file_path": "pairs/a.csv", "modified_at": NOON, "content": content}])
-    return rows_of(parse_uploads(uploads, feed))
+    records = enumerate(cut_records(BytesIO(content.encode())), 1)
+    rows = [{"file_path": "pairs/a.csv", "record_no": number, "record": record.decode()} for number, record in records]
+    raw = frame(spark, {"file_path": "string", "record_no": "int", "record": "string"}, rows)
+    return rows_of(parse_records(raw, feed))
 
 
 SPELLINGS = {
@@ -166,7 +174,7 @@ def test_a_real_landing_folder(spark, tmp_path):
         os.utime(path, (day * 86400, day * 86400))
 
     def catch_up():
-        start_ingest(LandingArea(spark, str(landing)), loader, CATCH_UP).awaitTermination()
+        ingest.start_ingest(LandingArea(spark, str(landing)), loader, CATCH_UP).awaitTermination()
 
     upload("z 100%.csv", "header\nfirst,1\nsecond,long\n,3\nthird\nfourth,4\n", day=400)
     upload("deep/er/a.csv", "header\nfifth,5\n", day=401)
@@ -194,3 +202,63 @@ def test_a_real_landing_folder(spark, tmp_path):
         "pairs/very late.csv": 1,
     }
     assert column_by(history, "loaded_at", "file_path")["pairs/very late.csv"] == datetime(1970, 1, 2)
+
+
+@given(st.lists(st.lists(st.text('a,"\r\n'), min_size=2, max_size=4), max_size=5))
+def test_whatever_a_csv_writer_wrote_is_cut_back_into_its_records(rows):
+    def written(row):
+        csv.writer(line := StringIO(newline="")).writerow(row)
+        return line.getvalue().encode()
+
+    lines = list(map(written, rows))
+    assert list(cut_records(BytesIO(b"header\n" + b"".join(lines)))) == [line[:-2] for line in lines]
+
+
+def test_a_file_is_never_held_whole_even_behind_a_quote_that_is_not_closed(tmp_path):
+    (tmp_path / "large.csv").write_bytes(b'header\na,"open\n' + (b"x" * 999 + b"\n") * 20_000)
+    with (tmp_path / "large.csv").open("rb") as file:
+        tracemalloc.start()
+        records = sum(1 for _ in cut_records(file))
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+    assert records == 20_001 and peak < 1_000_000
+
+
+def test_a_record_of_30000_fields_is_rejected_and_its_neighbours_load(spark):
+    records = parse(spark, pair_feed(), "header\nbefore,\0\n" + '"x",' * 30_000 + "\n" + "x,y\r" * 30_000 + "\nafter,2")
+    assert [(r["name"], r["value"]) for r in records if not r["reason"]] == [("before", "\0"), ("after", "2")]
+    assert [r["reason"] for r in records[1:3]] == ["expected 2 fields"] * 2
+
+
+def test_an_archived_upload_may_have_any_path(spark, tmp_path):
+    paths = [f"transactions/{'取引' * 170}.csv", "transactions/_late/../.b.csv", "transactions//"]
+    uploads = [{"file_path": path, "modified_at": NOON, "content": "header\nT1" + "," * 14} for path in paths]
+    loaded = loading.load_transactions(spark, write_tables(tmp_path, landing_files=uploads))
+    assert column_by(loaded, "transaction_id", "file_path") == dict.fromkeys(paths, "T1")
+
+
+def test_uploads_under_hidden_names_load_once_and_working_files_are_only_listed(spark, tmp_path, monkeypatch):
+    landing, loader = LandingArea(spark, str(tmp_path / "in")), FeedLoader(spark, str(tmp_path / "out"), pair_feed())
+
+    def upload(name):
+        path = tmp_path / "in" / "pairs" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(f"header\n{name},1\n")
+
+    def fail(*args, **kwargs):
+        raise OSError("storage is down")
+
+    for name in ("_late/b.csv", "_temporary/0/part.csv", ".c.csv.partial"):
+        upload(name)
+    with monkeypatch.context() as outage, pytest.raises(OSError, match="storage is down"):
+        outage.setattr(loader.history, "append", fail)
+        ingest.catch_up(landing, [loader])
+    for name in ("_d.csv", "e.csv", "f.csv"):
+        upload(name)
+    ingest.catch_up(landing, [loader], max_bytes=1)
+
+    numbers = column_by(loader.rows.read(), "load_seq", "name")
+    assert numbers.keys() == {"_late/b.csv", "_d.csv", "e.csv", "f.csv"} and len(set(numbers.values())) == 4
+    assert loader.history.read().count() == 4 and loader.history.version == 3
+    skipped = landing.listing(loader.feed).where("is_working_file")
+    assert {row.path for row in skipped.collect()} == {"pairs/_temporary/0/part.csv", "pairs/.c.csv.partial"}

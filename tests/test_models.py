@@ -9,9 +9,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from cardsift.models.review_ranking import MODEL
 from cardsift.plans import learning, reports
 from cardsift.plans.calendar import CASE_TRAINING_END, REVIEW_TRAINING_END
 from cardsift.sources.schemas import FRAUD_TYPES, INPUT_TABLES
+from cardsift.sources.store import Table
 from tests.support.frames import (
     assert_same_rows,
     at,
@@ -19,6 +21,7 @@ from tests.support.frames import (
     expected,
     fraud_case,
     read_table,
+    review,
     rows_of,
     run_sql,
     transaction,
@@ -47,7 +50,6 @@ def test_the_review_model_ranks_later_fraud_without_seeing_its_labels(spark, sam
         p for p in expected(sample_dir, "payments") if p["needs_review"] and p["transaction_ts"] >= REVIEW_TRAINING_END
     ]
     assert scores.keys() == {p["transaction_id"] for p in later}
-    assert (tmp_path / "saved" / "model" / "metadata").is_dir()
     truth = {name: label != "DISMISS" for name, label in labels_in(sample_dir).items() if name in scores}
     assert area_under_roc(scores, truth) >= 0.85
 
@@ -55,7 +57,18 @@ def test_the_review_model_ranks_later_fraud_without_seeing_its_labels(spark, sam
         return verdict | {"decision": "DISMISS"} if verdict["transaction_id"] in scores else verdict
 
     relabeled = altered(sample_dir, tmp_path / "data", "analyst_verdicts", dismiss_later)
-    assert column_by(learning.review_fraud_model(spark, relabeled), "fraud_probability") == scores
+    retrained = learning.review_fraud_model(spark, relabeled, str(tmp_path / "saved"))
+    assert column_by(retrained, "fraud_probability") == scores
+    assert Table(spark, str(tmp_path / "saved" / "model"), MODEL).version == 2
+
+
+def test_labels_of_one_class_give_its_smoothed_share(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        card_transactions=[review("a"), review("b"), review("later", transaction_ts=REVIEW_TRAINING_END)],
+        analyst_verdicts=[{"verdict_id": ord(name), "transaction_id": name, "decision": "DISMISS"} for name in "ab"],
+    )
+    assert column_by(learning.review_fraud_model(spark, data_dir), "fraud_probability") == {"later": 0.25}
 
 
 def test_anomaly_scores_find_fraud_without_upstream_decisions(spark, sample_dir, tmp_path):

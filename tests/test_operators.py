@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
 from random import Random
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from cardsift.operators import graph
 from cardsift.operators.graph import connected_components, hops_from
 from cardsift.operators.joins import lookup
 from cardsift.operators.ranking import exact_percentiles, nearest, running_total
 from cardsift.operators.versions import latest
-from tests.support.frames import assert_same_rows, column_by, configured, frame, plan_of
+from cardsift.session import configured
+from tests.support.frames import assert_same_rows, column_by, frame, plan_of
 
 MEMBERSHIP = {"node": "string", "link": "string"}
 
@@ -106,3 +111,18 @@ def test_hops_go_to_the_nearest_source_and_ties_to_the_lowest(spark):
         "m3": (1, "a"),
         "tail": (1, "a"),
     }
+
+
+def test_a_long_chain_is_followed_to_its_end_over_ever_fewer_links(spark, monkeypatch):
+    line, sizes, next_hop = [f"n{n:03d}" for n in range(201)], [], graph._next_hop
+
+    def measured(frontier, links, folder):
+        sizes.append(sum(pq.read_metadata(urlparse(file).path).num_rows for file in links.inputFiles()))
+        return next_hop(frontier, links, folder)
+
+    monkeypatch.setattr(graph, "_next_hop", measured)
+    memberships = frame(spark, MEMBERSHIP, chain(line) + chain([f"unreachable {n}" for n in range(50)]))
+    with configured(spark, {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.enabled": "false"}):
+        reached = hops_from(frame(spark, {"node": "string"}, [{"node": line[0]}]), memberships)
+    assert column_by(reached, "hops", "node") == {node: hops for hops, node in enumerate(line)}
+    assert sizes[0] == 400 and all(after < before for before, after in pairwise(sizes))

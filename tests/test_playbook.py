@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections import defaultdict
+from datetime import date, timedelta
 
 import pytest
 
-from cardsift.plans import detection, triage
+from cardsift.plans import detection, replays, triage
+from cardsift.plans.calendar import LAST_QUARTER, YEAR_CLOSE
+from cardsift.sources.inputs import Inputs
+from cardsift.sources.schemas import INPUT_TABLES
+from cardsift.streaming.playbook import LivePlaybook
 from cardsift.triage.outcomes import Outcomes
 from tests.support.frames import (
     assert_same_rows,
@@ -14,7 +19,9 @@ from tests.support.frames import (
     cardholder,
     column_by,
     expected,
+    frame,
     merchant,
+    read_table,
     review,
     rows_of,
     transaction,
@@ -99,3 +106,79 @@ def test_verdicts_match_sql_and_quote_their_evidence(request, session, tables):
         amount = amounts[row["transaction_id"]]
         assert row["justification"].startswith(f"USD {'unknown' if amount is None else amount} ")
         assert len(row["justification"]) <= 1500
+
+
+def test_each_pattern_gets_all_its_prescribed_steps(spark, stories):
+    steps = defaultdict(list)
+    for row in rows_of(detection.playbook_response(spark, stories).orderBy("step_no")):
+        steps[row["transaction_id"]].append(row)
+    assert {name: " ".join(row["action"] for row in rows) for name, rows in steps.items()} == {
+        **{f"test {n}": "REVERSE" for n in range(4)},
+        "bust-out": "DECLINE FREEZE_CARD REPLACE_CARD NOTIFY_BY_MOBILE ESCALATE",
+        "clone": "RECALL_CHARGE BLOCK_CARD VERIFY_LOCATION OPEN_CASE REPORT_SUSPICIOUS_ACTIVITY "
+        "REQUEST_MERCHANT_RECORD REPLACE_CARD",
+        "takeover": "END_SESSIONS REAUTHENTICATE_BY_CALLBACK NOTIFY_BY_VOICE OPEN_CASE",
+        "scam": "SHOW_SCAM_WARNING CALL_CUSTOMER SEND_REPORTING_HELP FLAG_SCAM_VICTIM",
+    }
+    assert (steps["scam"][1]["priority"], steps["scam"][1]["due_at"]) == ("HIGH", at() + timedelta(hours=1))
+    assert [row["only_after"] for row in steps["clone"]] == [None] * 3 + ["FRAUD_VERIFIED"] * 3 + [None]
+
+
+def test_the_live_policy_revises_withdraws_and_survives_a_stop_after_each_write(spark, stories, tmp_path, monkeypatch):
+    def deliver(batch_no, transactions=(), events=(), failing=None):
+        def fail(*args, **kwargs):
+            raise OSError("storage is down")
+
+        live = LivePlaybook(spark, str(tmp_path), Inputs(spark, stories))
+        if failing:
+            monkeypatch.setattr(failing(live.desk), "append", fail)
+        live.apply(frame(spark, "card_transactions", transactions), frame(spark, "account_events", events), batch_no)
+        return live.desk
+
+    transactions, events = (read_table(stories, name) for name in ("card_transactions", "account_events"))
+    late = [row for row in transactions if row["transaction_id"].startswith(("test", "hotel traveller"))]
+    first = column_by(deliver(0, [row for row in transactions if row not in late]).decisions(), "decision")
+    assert [first[name] for name in ("cafe", "bust-out", "enrolled")] == ["AUTO_BLOCK", "ESCALATE", "AUTO_BLOCK"]
+
+    arrivals = [*late, late[0], transaction("scam", customer_id="someone else")]
+    for failing in (lambda desk: desk.audit, lambda desk: desk.outcomes.card_actions):
+        with pytest.raises(OSError, match="storage is down"):
+            deliver(1, arrivals, events, failing)
+    desk = deliver(1, arrivals, events)
+
+    final = column_by(desk.decisions(), "decision")
+    assert [final.get(name) for name in ("cafe", "bust-out", "enrolled")] == ["DISMISS", "AUTO_BLOCK", "ESCALATE"]
+    assert "scam" not in final
+    assert column_by(desk.audit.read().where("run_no > 1"), "change_type") == {
+        **{f"test {n}": "NEW" for n in range(4)},
+        **dict.fromkeys(("cafe", "bust-out", "enrolled"), "REVISED"),
+        "scam": "WITHDRAWN",
+    }
+    blocked = column_by(desk.outcomes.card_actions.read(), "action_type").keys()
+    assert blocked == {"bust-out", "cafe", "clone", "enrolled", "takeover"}
+
+
+def test_the_stream_ends_equal_to_the_batch_policy(spark, awkward_dir, tmp_path):
+    streamed = rows_of(replays.stream_playbook_triage(spark, awkward_dir, str(tmp_path)))
+    assert_same_rows(detection.playbook_triage(spark, awkward_dir), streamed)
+    outcomes = Outcomes(spark, str(tmp_path))
+    for decision, table in {"AUTO_BLOCK": outcomes.card_actions, "ESCALATE": outcomes.messages}.items():
+        due = {row["transaction_id"] for row in streamed if row["decision"] == decision}
+        assert due and due <= column_by(table.read(), "created_at").keys()
+
+
+def test_the_audit_holds_each_change_between_two_runs_once(spark, awkward_dir, tmp_path):
+    tables = {name: read_table(awkward_dir, name) for name in INPUT_TABLES}
+    early = {name: [r for r in rows if r.get("loaded_at", at()) < LAST_QUARTER] for name, rows in tables.items()}
+    first, second = (
+        {row["transaction_id"]: row for row in expected(folder, "playbook_judgements")}
+        for folder in (write_tables(tmp_path / "early", **early), awkward_dir)
+    )
+    wanted = [row | {"run_no": 1, "decision_time": LAST_QUARTER, "change_type": "NEW"} for row in first.values()]
+    for name, row in (first | second).items():
+        if first.get(name) != second.get(name):
+            change = "NEW" if name not in first else "REVISED" if name in second else "WITHDRAWN"
+            wanted.append(row | {"run_no": 2, "decision_time": YEAR_CLOSE, "change_type": change})
+    assert {row["change_type"] for row in wanted} == {"NEW", "REVISED", "WITHDRAWN"}
+    for _ in range(2):
+        assert_same_rows(detection.playbook_audit(spark, awkward_dir, str(tmp_path / "desk")), wanted)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pytest
 
@@ -11,8 +13,9 @@ from cardsift.investigation.dossier import dossiers
 from cardsift.investigation.redaction import redacted_texts
 from cardsift.plans import detection, triage
 from cardsift.plans.catalog import JOBS
+from cardsift.session import configured
 from cardsift.sources.inputs import Inputs
-from tests.support.frames import configured, plan_of
+from tests.support.frames import plan_of
 
 FORBIDDEN = ("CartesianProduct", "NestedLoop", "BroadcastExchange", "Python", "SinglePartition")
 
@@ -67,3 +70,26 @@ def test_a_detector_reads_only_its_columns(at_scale, sample_dir):
 
 def test_the_review_filter_reaches_the_scan_where_history_is_not_needed(at_scale, sample_dir):
     assert "EqualNullSafe(initial_decision,REVIEW)" in plan_of(triage.review_enriched(at_scale, sample_dir))
+
+
+def test_counting_the_queue_takes_no_window(at_scale, sample_dir):
+    plan = plan_of(triage.queue_count(at_scale, sample_dir))
+    assert "Window" not in plan and "GreaterThanOrEqual(risk_score,70)" in plan
+
+
+def test_a_lookup_keeps_only_its_customers_before_the_window(spark, sample_dir):
+    below_window = plan_of(triage.signal_lookup(spark, sample_dir, ["T1", "T2"])).rpartition("Window")[2]
+    assert re.search(r"Join \[customer_id[^\n]*LeftSemi", below_window)
+
+
+def test_features_shuffle_the_transactions_three_times(spark, sample_dir):
+    """For the two profiles and the window. The device history comes with the customer's profile."""
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), redirect_stdout(StringIO()) as plan:
+        triage.fraud_signals(spark, sample_dir).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput [^\n]*amount_usd", plan.getvalue())) == 3
+
+
+def test_sliced_plans_read_payments_that_were_deduplicated_and_joined_once(at_scale, sample_dir):
+    jobs = [JOBS[name](at_scale, sample_dir) for name in ("customer_history_30d", "split_payments")]
+    for rows in [playbook_verdicts(Inputs(at_scale, sample_dir)), *jobs]:
+        assert not re.search("card_transactions|cardholders|merchants", " ".join(rows.inputFiles()))

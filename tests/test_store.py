@@ -9,9 +9,11 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from cardsift.operators.seek import Keys
 from cardsift.session import scratch_folder, temporary_folder
 from cardsift.sources.store import KeyedTable, Outbox, Table
 from tests.support.frames import column_by, frame
+from tests.support.metering import records_read
 
 SCHEMA = {"key": "string", "value": "int"}
 
@@ -96,3 +98,27 @@ def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "test")
+
+
+def test_many_batches_stay_a_few_folders_and_keep_their_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cardsift.sources.store.MARKERS_PER_FOLDER", 20)
+    table, most_folders = KeyedTable(spark, str(tmp_path), SCHEMA, "key"), 0
+    for version in range(1, 71):
+        table.upsert(spark.range(1, numPartitions=1).selectExpr(f"'k{version % 3}' AS key", f"{version} AS value"))
+        most_folders = max(most_folders, len(table.paths()))
+
+    reopened = KeyedTable(spark, str(tmp_path), SCHEMA, "key")
+    assert (most_folders, len(reopened.paths())) == (15, 8)
+    assert content(reopened.read()) == {"k0": 69, "k1": 70, "k2": 68}
+    assert content(reopened.read(version=30)) == {"k0": 30, "k1": 28, "k2": 29}
+    assert column_by(reopened.appended(5, 60), "table_version", "value") == {n: n for n in range(6, 61)}
+
+
+def test_an_indexed_table_reads_little_more_than_the_keys_sought(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"), SCHEMA, indexes=[["key"]])
+    table.append(spark.range(1_000_000).selectExpr("concat('k', id % 2000) AS key", "id AS value"))
+    for keys, most in ((1, 20_000), (12, 250_000)):
+        wanted = Keys(spark.range(keys).selectExpr("concat('k', id) AS key"))
+        with records_read(spark, tmp_path / f"log{keys}") as meter:
+            assert table.holding(wanted).count() == 500 * keys
+        assert meter.records < most

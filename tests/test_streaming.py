@@ -2,19 +2,35 @@
 
 from __future__ import annotations
 
+import os
+import time
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardsift.plans import replays
+from cardsift.sources.inputs import Inputs
 from cardsift.sources.schemas import INPUT_TABLES
 from cardsift.streaming.devices import DeviceRegistry
 from cardsift.streaming.monitors import AccountChangeMonitor, BustOutMonitor, VelocityMonitor
 from cardsift.streaming.runner import CATCH_UP, table_stream
-from cardsift.streaming.triage import start_triage
+from cardsift.streaming.triage import LiveFeatures, start_triage
 from cardsift.triage.enrichment import RECORD_FEEDS, Records
 from cardsift.triage.warehouse import Warehouse
-from tests.support.frames import at, cardholder, column_by, frame, merchant, review, to_arrow, transaction
+from tests.support.frames import (
+    assert_same_rows,
+    at,
+    cardholder,
+    column_by,
+    expected,
+    frame,
+    merchant,
+    review,
+    to_arrow,
+    transaction,
+    write_tables,
+)
 
 
 class Inbox:
@@ -28,9 +44,10 @@ class Inbox:
     def stream(self, table="card_transactions"):
         return table_stream(self._spark, str(self._folder / table), table)
 
-    def deliver(self, *rows, table="card_transactions"):
+    def deliver(self, *rows, table="card_transactions", days_old=0):
         folder = self._folder / table
         pq.write_table(to_arrow(rows, INPUT_TABLES[table]), folder / ".incomplete")
+        os.utime(folder / ".incomplete", (time.time() - days_old * 86_400,) * 2)
         (folder / ".incomplete").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
@@ -119,3 +136,38 @@ def test_a_replay_refuses_a_used_folder(spark, empty_dir, tmp_path):
     (tmp_path / "checkpoint").mkdir()
     with pytest.raises(ValueError, match="not empty"):
         replays.stream_bust_out(spark, empty_dir, str(tmp_path))
+
+
+def test_every_stream_takes_a_file_that_is_dated_a_month_back(spark, inbox, tmp_path):
+    tests = [transaction(f"small {n}", transaction_ts=at(minutes=-n), amount_usd=1) for n in (1, 2, 3)]
+    backdated = [tests[2], review("large", amount_usd=900, device_id="laptop")]
+    swap = {"event_id": 1, "customer_id": "C1", "event_type": "SIM_SWAP", "event_ts": at(hours=-1), "loaded_at": at()}
+    others = {"cardholders": [cardholder()], "merchants": [merchant()], "account_events": [swap]}
+    data_dir = write_tables(tmp_path / "whole", card_transactions=tests[:2] + backdated, **others)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, str(tmp_path / "warehouse"))
+    jobs = {
+        "stream_txn_features": LiveFeatures(spark, str(tmp_path / "features"), inputs.cardholders, inputs.merchants),
+        "stream_velocity_alerts": VelocityMonitor(spark, str(tmp_path / "velocity")),
+        "stream_bust_out": BustOutMonitor(spark, str(tmp_path / "bust-out")),
+        "stream_device_registry": DeviceRegistry(spark, str(tmp_path / "devices")),
+    }
+    changes = AccountChangeMonitor(spark, str(tmp_path / "changes"))
+
+    def catch_up():
+        queries = [job.start(inbox.stream(), CATCH_UP) for job in jobs.values()]
+        queries.append(changes.start(inbox.stream(), inbox.stream("account_events"), CATCH_UP))
+        queries.append(start_triage(Records(*(inbox.stream(f.table) for f in RECORD_FEEDS)), warehouse, CATCH_UP))
+        for query in queries:
+            query.awaitTermination()
+
+    for table, rows in (others | {"card_transactions": tests[:2]}).items():
+        inbox.deliver(*rows, table=table)
+    catch_up()
+    inbox.deliver(*backdated, days_old=30)
+    catch_up()
+
+    results = {name: job.read() for name, job in jobs.items()}
+    results |= {"stream_account_change_match": changes.read(), "stream_triage": warehouse.desk.status()}
+    for name, result in results.items():
+        wanted = expected(data_dir, name)
+        assert_same_rows(result.select(*wanted[0]), wanted)
