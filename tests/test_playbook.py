@@ -50,7 +50,8 @@ def stories(tmp_path_factory):
             )
             for n in range(4)
         ),
-        review("bust-out", customer_id="tester", transaction_ts=at(minutes=20), device_id="bot 1", amount_usd=400),
+        review("bust-out", customer_id="tester", transaction_ts=at(minutes=20), device_id="bot 1", amount_usd=400)
+        | {"authorization_status": "PENDING_REVIEW"},
         review("takeover", customer_id="taken over", **night_purchase),
         review("enrolled", customer_id="new phone", **night_purchase),
         review("scam", customer_id="victim", mcc_code="6051", amount_usd=2000),
