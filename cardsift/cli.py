@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 from cardsift.plans.catalog import JOBS
 from cardsift.session import build_session
 from cardsift.sources.inputs import Inputs
-from cardsift.streaming.runner import EVERY_MINUTE
+from cardsift.streaming.playbook import LivePlaybook
+from cardsift.streaming.runner import CATCH_UP, EVERY_MINUTE, table_stream
 from cardsift.streaming.triage import start_upload_triage, triage_uploads
 from cardsift.triage.export import DecisionExport
 from cardsift.triage.warehouse import Warehouse
@@ -29,6 +30,16 @@ def triage(args: Namespace) -> None:
         print(triage_uploads(spark, args.landing, args.output, args.max_bytes).summary())
 
 
+def playbook(args: Namespace) -> None:
+    """Apply the full written policy to arriving Parquet files of transactions and account events."""
+    spark = _session(args)
+    live = LivePlaybook(spark, args.output, Inputs(spark, args.data))
+    tables = ("card_transactions", "account_events")
+    streams = (table_stream(spark, f"{args.incoming}/{table}", table, args.max_bytes) for table in tables)
+    live.start(*streams, args.watch or CATCH_UP).awaitTermination()
+    live.desk.decisions().groupBy("decision").count().show()
+
+
 def query(args: Namespace) -> None:
     """Run SQL on the stored tables and views."""
     spark = _session(args)
@@ -93,11 +104,19 @@ def main(argv: Sequence[str] | None = None) -> None:
             options.add_argument("--output", required=True, help="the folder of the stored tables")
         return options
 
-    options = command(triage)
+    def streaming_command(action: Callable[[Namespace], None]) -> ArgumentParser:
+        options = command(action)
+        options.add_argument("--watch", nargs="?", const=EVERY_MINUTE, metavar="INTERVAL", help="keep running")
+        options.add_argument("--max-bytes", type=int, help="leave files beyond this size to the next batch")
+        return options
+
+    options = streaming_command(triage)
     options.add_argument("--landing", required=True, help="the folder of uploads, with one subfolder per feed")
     options.add_argument("--history", help="a folder of already loaded tables to start from")
-    options.add_argument("--watch", nargs="?", const=EVERY_MINUTE, metavar="INTERVAL", help="keep running")
-    options.add_argument("--max-bytes", type=int, help="leave uploads beyond this size to the feed's next batch")
+
+    options = streaming_command(playbook)
+    options.add_argument("--incoming", required=True, help="a folder with card_transactions/ and account_events/")
+    options.add_argument("--data", required=True, help="the folder of profile, time zone and address tables")
 
     options = command(query)
     options.add_argument("sql")

@@ -5,12 +5,13 @@ from __future__ import annotations
 import csv
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from cardsift.cli import main
 from cardsift.plans.catalog import JOBS
-from cardsift.sources.schemas import CARDHOLDERS, MERCHANTS, TRANSACTIONS
-from tests.support.frames import at, cardholder, merchant, review
+from cardsift.sources.schemas import CARDHOLDERS, INPUT_TABLES, MERCHANTS, TRANSACTIONS
+from tests.support.frames import at, cardholder, merchant, review, to_arrow, transaction
 
 
 @pytest.fixture
@@ -70,3 +71,12 @@ def test_jobs_are_listed_and_run(cardsift, spark, sample_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "saved")).count() == JOBS["risky_merchants"](spark, sample_dir).count()
     with pytest.raises(SystemExit, match="keeps no tables"):
         cardsift("run", "risky_merchants", "--data", sample_dir, "--output", tmp_path)
+
+
+def test_the_written_policy_runs_on_arriving_files(cardsift, empty_dir, tmp_path):
+    tests = [transaction(f"small {n}", transaction_ts=at(minutes=-n), amount_usd=1) for n in (1, 2, 3)]
+    for table, rows in {"card_transactions": [*tests, review("large", amount_usd=500)], "account_events": []}.items():
+        (tmp_path / table).mkdir()
+        pq.write_table(to_arrow(rows, INPUT_TABLES[table]), tmp_path / table / "first.parquet")
+    printed = cardsift("playbook", "--incoming", tmp_path, "--data", empty_dir, "--output", tmp_path / "out")
+    assert "AUTO_BLOCK" in printed

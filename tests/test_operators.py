@@ -113,8 +113,9 @@ def test_hops_go_to_the_nearest_source_and_ties_to_the_lowest(spark):
     }
 
 
-def test_a_long_chain_is_followed_to_its_end_over_ever_fewer_links(spark, monkeypatch):
-    line, sizes, next_hop = [f"n{n:03d}" for n in range(201)], [], graph._next_hop
+@pytest.mark.parametrize("length", [12, pytest.param(200, marks=pytest.mark.slow)])
+def test_a_long_chain_is_followed_to_its_end_over_ever_fewer_links(spark, monkeypatch, length):
+    line, sizes, next_hop = [f"n{n:03d}" for n in range(length + 1)], [], graph._next_hop
 
     def measured(frontier, links, folder):
         sizes.append(sum(pq.read_metadata(urlparse(file).path).num_rows for file in links.inputFiles()))
@@ -125,4 +126,4 @@ def test_a_long_chain_is_followed_to_its_end_over_ever_fewer_links(spark, monkey
     with configured(spark, {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.enabled": "false"}):
         reached = hops_from(frame(spark, {"node": "string"}, [{"node": line[0]}]), memberships)
     assert column_by(reached, "hops", "node") == {node: hops for hops, node in enumerate(line)}
-    assert sizes[0] == 400 and all(after < before for before, after in pairwise(sizes))
+    assert sizes[0] == 2 * length and all(after < before for before, after in pairwise(sizes))

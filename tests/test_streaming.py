@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import os
 import time
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardsift.plans import replays
+from cardsift.session import configured
 from cardsift.sources.inputs import Inputs
 from cardsift.sources.schemas import INPUT_TABLES
+from cardsift.sources.store import Table
 from cardsift.streaming.devices import DeviceRegistry
 from cardsift.streaming.monitors import AccountChangeMonitor, BustOutMonitor, VelocityMonitor
 from cardsift.streaming.runner import CATCH_UP, table_stream
@@ -171,3 +174,19 @@ def test_every_stream_takes_a_file_that_is_dated_a_month_back(spark, inbox, tmp_
     for name, result in results.items():
         wanted = expected(data_dir, name)
         assert_same_rows(result.select(*wanted[0]), wanted)
+
+
+@pytest.mark.parametrize(("batches", "folders"), [(9, 3), pytest.param(50, 9, marks=pytest.mark.slow)])
+def test_many_batches_of_late_rows_and_corrections_stay_in_few_folders(spark, tmp_path, batches, folders):
+    random = Random(1)
+    ids, minutes = batches * 7 // 10, batches * 9 // 5
+    rows = [
+        transaction(f"T{random.randrange(ids)}", transaction_ts=at(minutes=random.randrange(minutes)))
+        for _ in range(batches)
+    ]
+    monitor = VelocityMonitor(spark, str(tmp_path / "out"))
+    with configured(spark, {"spark.sql.shuffle.partitions": "1"}):
+        for batch_no, row in enumerate(rows):
+            monitor.apply(frame(spark, "card_transactions", [row]), batch_no)
+    assert [len(Table(spark, str(folder), {}).paths()) for folder in (tmp_path / "out").iterdir()] == [folders] * 3
+    assert_same_rows(monitor.read(), expected(write_tables(tmp_path, card_transactions=rows), "stream_velocity_alerts"))
