@@ -31,16 +31,15 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1.")
-    split = F.when(F.col("text") == "", F.array()).otherwise(F.split("text", "\n"))
-    lined = texts_of(docs).select("doc_id", fenced(split).alias("lines"))
     with temporary_folder(docs.sparkSession, "line-dedup") as steps:
-        fingerprints = materialize(winnow(lined, min_lines), steps)
+        fingerprints = materialize(winnow(_in_lines(texts_of(docs)), min_lines), steps)
         windows = materialize(_extend(_shared(fingerprints), min_lines), steps)
         removals = materialize(_lines_of_later(windows))
 
     removed = F.coalesce("removed_lines", F.array().cast("array<int>"))
     staying = F.array_except(F.transform("lines", lambda _, number: number), removed)
-    return lined.join(removals, "doc_id", "left").select(
+    # The removals grow with the corpus and are far larger in memory than on disk, so they are never broadcast.
+    return _in_lines(texts_of(docs).join(removals.hint("merge"), "doc_id", "left")).select(
         "doc_id",
         F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n").alias("text"),
         F.size("lines").cast("bigint").alias("n_lines"),
@@ -69,6 +68,11 @@ def winnow(lined: DataFrame, window: int) -> DataFrame:
     return hashed.select("doc_id", F.inline(F.transform(chosen, with_surroundings)))
 
 
+def _in_lines(texts: DataFrame) -> DataFrame:
+    lines = F.when(F.col("text") == "", F.array()).otherwise(F.split("text", "\n"))
+    return texts.withColumn("lines", fenced(lines)).drop("text")
+
+
 def _window_starts(window: int) -> Column:
     return F.sequence(F.lit(1), F.size("hashes") - window + 1)
 
