@@ -16,8 +16,11 @@ from cardsift.operators.joins import restrict
 
 SLOTS = 1 << 20
 
-# A list of more slots would cost more to plan than it saves, so none is collected and the join does all the work.
+# A long list of slots costs more to plan than it saves, and then the join does all the work. Parquet matches up to
+# ten against single pages, but more only against row groups, so these must be many.
 MAX_LISTED_SLOTS = 1 << 15
+SLOTS_MATCHED_TO_PAGES = 10
+BYTES_PER_LISTED_SLOT = 50_000
 
 
 def slot_name(key: Sequence[str]) -> str:
@@ -41,7 +44,7 @@ class Keys:
     def narrow(self, rows: DataFrame) -> DataFrame:
         """At least the rows with one of the keys, by a filter alone. Rows that lack the key's slot all stay."""
         name = slot_name(self._wanted.columns)
-        if name not in rows.columns or len(self._slots) > MAX_LISTED_SLOTS:
+        if name not in rows.columns or len(self._slots) > _worth_listing(rows):
             return rows
         return rows.where(f"{name} IN ({','.join(map(str, self._slots))})" if self._slots else "false")
 
@@ -49,3 +52,8 @@ class Keys:
     def _slots(self) -> list[int]:
         distinct = self._wanted.select(slot(self._wanted.columns)).distinct()
         return [row[0] for row in distinct.take(MAX_LISTED_SLOTS + 1)]
+
+
+def _worth_listing(rows: DataFrame) -> int:
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return min(max(size // BYTES_PER_LISTED_SLOT, SLOTS_MATCHED_TO_PAGES), MAX_LISTED_SLOTS)

@@ -19,7 +19,7 @@ from cardsift.detectors.proxies import PROXY_KINDS, with_proxy_flags
 from cardsift.detectors.responses import RESPONSE_STEP, response_steps
 from cardsift.functions.payments import is_crypto
 from cardsift.plans.calendar import LAST_QUARTER, YEAR_CLOSE
-from cardsift.session import scratch_folder
+from cardsift.session import materialize, scratch_folder, temporary_folder
 from cardsift.sources.inputs import Inputs
 from cardsift.sources.store import Outbox
 from cardsift.triage.playbook_desk import PlaybookDesk
@@ -236,8 +236,10 @@ def playbook_response(spark: SparkSession, data_dir: str, output: str | None = N
     """Queue the follow-up steps that the written policy prescribes, each with its priority and due time."""
     key = ("transaction_id", "pattern_matched", "action")
     steps = Outbox(spark, output or scratch_folder(spark, "response"), RESPONSE_STEP, *key)
-    orders = card_testing.work_orders(_payments(spark, data_dir))
-    steps.post(response_steps(playbook_verdicts(Inputs(spark, data_dir)), orders))
+    with temporary_folder(spark, "matches") as scratch:
+        verdicts = materialize(playbook_verdicts(Inputs(spark, data_dir)).drop("decision"), scratch)
+        orders = materialize(card_testing.work_orders(_payments(spark, data_dir)), scratch)
+        steps.post(response_steps(verdicts, orders))
     return steps.read()
 
 
