@@ -57,7 +57,10 @@ class DigestIndex:
         """
         digest = F.unhex(F.sha2(lower_ascii(F.col("text")), 256))
         digests = materialize(texts_of(docs).select("doc_id", digest.alias("digest")).distinct())
-        groups = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        # Stored, or else Spark moves the anti-join below the grouping, and all copies of a text meet in one task.
+        groups = materialize(
+            digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        )
         self.unseen(groups.drop("group_size")).write.insertInto(self._table)
         settled = materialize(self._merge(groups.drop("keep_id"), "inner"))
         kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
