@@ -9,19 +9,21 @@ The sample's size is fixed in words, not in documents, because that is what the
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import astuple, dataclass, replace
 from fractions import Fraction
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cardsift.llm.corpus import identified, text_or_empty, word_count
 from cardsift.session import materialize
 
 MAX_SOURCES = 100_000
-BINS_PER_LOG_RANK = 4096
+RANK_RESOLUTIONS = (2**3, 2**11, 2**19)
 
 Source = str | None
 
@@ -38,7 +40,7 @@ class Quota:
     cutoff: float = -math.inf
 
 
-_QUOTA_COLUMNS = "source string, source_size bigint, target double, whole_copies bigint, scale double, cutoff double"
+_QUOTA_COLUMNS = "planned string, source_size bigint, target double, whole_copies bigint, scale double, cutoff double"
 
 
 def share_out(
@@ -100,17 +102,20 @@ class SourceMixer:
         copies = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
         return self._drawn(rows, quotas).select("row", copies).select("row.*")
 
+    def _per_source(self, rows: Iterable[tuple], columns: str) -> DataFrame:
+        schema = to_arrow_schema(StructType.fromDDL(columns))
+        table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+        return F.broadcast(self._docs.sparkSession.createDataFrame(table))
+
     def _drawn(self, rows: DataFrame, quotas: list[Quota]) -> DataFrame:
         """Measured rows with their source's quota, their inclusion probability, Pareto rank and copies."""
-        columns = list(zip(*map(astuple, quotas))) or [[]] * len(Quota.__annotations__)
-        table = pa.table(columns, names=list(Quota.__annotations__))
-        plan = rows.sparkSession.createDataFrame(table, _QUOTA_COLUMNS).withColumnRenamed("source", "planned")
+        plan = self._per_source(map(astuple, quotas), _QUOTA_COLUMNS)
         inclusion, rank = F.col("inclusion"), F.col("log_rank")
         uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(self._seed)), 12) + 0.5) / 2.0**52
         is_sampled = (inclusion == 1) | F.coalesce(rank <= F.col("cutoff"), F.lit(False))
         copies = F.when(F.col("size") > 0, F.col("whole_copies") + is_sampled.cast("int")).otherwise(0)
         return (
-            rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("planned")))
+            rows.join(plan, F.col("source").eqNullSafe(F.col("planned")))
             .withColumn("priority", F.greatest(F.coalesce("priority", F.log1p("size")), F.lit(1e-6)))
             .withColumn("wanted", F.col("target") - F.col("whole_copies") * F.col("source_size"))
             .withColumn("inclusion", F.least(F.col("scale") * F.col("priority"), F.lit(1.0)))
@@ -133,23 +138,27 @@ class SourceMixer:
     def _with_cutoffs(self, quotas: list[Quota]) -> list[Quota]:
         """Find the rank at which each source's sample is nearest its wanted size.
 
-        No source is sorted. A histogram of the ranks shows the bin in which the sample ends, and only that bin,
-        which holds 1 in ``4 * BINS_PER_LOG_RANK`` of the source's rows or fewer on average, is put in order.
+        No source is sorted. Ever finer histograms of the ranks, of a few hundred bins each, close in on the bin in
+        which the sample ends. Only the last one, which holds under a millionth of the source, is put in order.
         """
-        drawn = self._drawn(self._measured, quotas).withColumn("bin", F.floor(F.col("log_rank") * BINS_PER_LOG_RANK))
-        by_source = Window.partitionBy("source")
-        size = F.col("size")
+        size, room = F.col("size"), F.col("room")
 
         def size_before(order: Column) -> Column:
-            return F.sum(size).over(by_source.orderBy(order)) - size
-
-        bins = drawn.where(F.col("inclusion") > 0).groupBy("source", "wanted", "bin").agg(F.sum(size).alias("size"))
-        bins = bins.withColumn("room", F.col("wanted") - size_before(F.asc_nulls_first("bin")))
-        reached = bins.where(F.col("bin").isNotNull() & (F.col("room") > 0)).groupBy(F.col("source").alias("ending"))
-        ends = reached.agg(F.max("bin").alias("last_bin"), F.min("room").alias("room"))
-        in_last_bin = F.col("source").eqNullSafe(F.col("ending")) & (F.col("bin") == F.col("last_bin"))
-        lots = drawn.join(F.broadcast(ends), in_last_bin).groupBy("source", "room", "log_rank")
-        fits = size_before(F.asc("log_rank")) + size / 2 <= F.col("room")
+            return F.sum(size).over(Window.partitionBy("source").orderBy(order)) - size
+
+        # Certain rows have no rank, and so take their room first.
+        undecided = self._drawn(self._measured, quotas).where("inclusion > 0").withColumnRenamed("wanted", "room")
+        for bins_per_unit in RANK_RESOLUTIONS:
+            binned = undecided.withColumn("bin", F.floor(F.col("log_rank") * bins_per_unit))
+            bins = binned.groupBy("source", "room", "bin").agg(F.sum(size).alias("size"))
+            reached = bins.withColumn("room", room - size_before(F.asc_nulls_first("bin"))).dropna(subset="bin")
+            ends = reached.where(room > 0).groupBy("source").agg(F.max("bin"), F.min(room)).collect()
+            last_bins = self._per_source(ends, "ending string, last_bin bigint, room double")
+            in_last_bin = F.col("source").eqNullSafe(F.col("ending")) & (F.col("bin") == F.col("last_bin"))
+            undecided = binned.drop("room").join(last_bins, in_last_bin).select("source", "size", "log_rank", "room")
+
+        lots = undecided.groupBy("source", "room", "log_rank")
+        fits = size_before(F.asc("log_rank")) + size / 2 <= room
         judged = lots.agg(F.sum(size).alias("size")).withColumn("taken", F.when(fits, F.col("log_rank")))
         cutoffs = {
             source: math.nextafter(first, -math.inf) if last_taken is None else last_taken
