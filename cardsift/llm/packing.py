@@ -23,7 +23,10 @@ from cardsift.llm.packing_plan import Layout, plan_layouts
 from cardsift.llm.subwords import SLICE_BYTES, encoder_for
 from cardsift.session import materialize
 
+# A shard of one length holds at most so many pieces, and at most one in so many of all.
 PIECES_PER_SHARD = 100_000
+FEWEST_SHARDS = 1024
+
 _SLOT_COLUMNS = ("length", "first_number", "end_number", "first_sequence", "per_sequence", "first_offset")
 
 
@@ -98,8 +101,10 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 def _number_within_length(pieces: DataFrame, histogram: dict[int, int], shard_size: int) -> DataFrame:
     """Number the pieces of each length from 0. Frequent lengths are cut into shards that continue each other."""
-    shards = max(histogram.values(), default=0) // shard_size + 1
-    sharded = pieces.withColumn("shard", F.pmod(F.xxhash64("row.doc_id", "serial"), F.lit(shards)))
+    shard_size = min(shard_size, sum(histogram.values()) // FEWEST_SHARDS + 1)
+    shards_by_length = F.lit(np.array([histogram.get(n, 0) // shard_size + 1 for n in range(max([0, *histogram]) + 1)]))
+    shards = F.get(shards_by_length, F.col("length").cast("int"))
+    sharded = pieces.withColumn("shard", F.pmod(F.xxhash64("row.doc_id", "serial"), shards))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
     starts = sharded.groupBy("length", "shard").count().select("length", "shard", earlier.alias("earlier"))
     shuffled = Window.partitionBy("length", "shard").orderBy(F.xxhash64("row.doc_id", "row.piece"), "serial")
