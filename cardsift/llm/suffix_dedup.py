@@ -42,7 +42,8 @@ def remove_repeated_passages(
     Earlier means in a smaller ``doc_id``, or further up in the same document; the two may overlap, but neither
     crosses documents. Texts are judged as they came in, as UTF-8. Null, empty and shorter texts lose nothing.
     A repeated row is not a copy of itself: each of its rows gets the same result. Other columns are ignored.
-    ``bucket_size`` (suffixes in memory at once) and ``fan_out`` never change the result.
+    ``bucket_size`` (suffixes in memory at once) and ``fan_out`` never change the result. Pass stored rows, so that
+    a task that is run again sees them in the same order.
 
     Returns doc_id, n_bytes, spans (the maximal removed runs as start and end, end excluded) and kept, which is
     binary because a cut can fall inside a character.
