@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from cardsift.operators import graph
