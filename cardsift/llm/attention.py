@@ -8,7 +8,6 @@ distribution over the whole vocabulary for the price of a few dozen logits per t
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import pairwise, starmap
@@ -21,7 +20,7 @@ from cardsift.llm.arrays import Ragged, ranges
 
 SCORE_LIMIT = 50.0
 SAFE_ODDS = (1e-30, 1e30)
-LOGITS_AT_ONCE = 1 << 17
+LOGITS_AT_ONCE = 1 << 16
 FIRST_BATCH_WINDOWS = 32
 BATCH_WINDOWS = 2048
 BATCH_GROWTH = 1.02
@@ -128,9 +127,9 @@ class AttentionModel:
         own = seen[:, -stride:].reshape(-1, width)
         queries = (own @ weights.query).reshape(count, stride, width)
         scores = queries @ seen_by_column
-        scores += weights.distance_bias[self._distances]
         attention = np.exp2(scores.clip(-SCORE_LIMIT, SCORE_LIMIT, out=scores), out=scores)
-        attention *= (self._distances >= 0).astype(attention.dtype)
+        distance_bias = weights.distance_bias[self._distances].clip(-SCORE_LIMIT, SCORE_LIMIT)
+        attention *= np.exp2(distance_bias) * (self._distances >= 0)
         attention *= 1 / (attention.reshape(-1, context) @ np.ones(context, attention.dtype)).reshape(count, stride, 1)
         attended = (attention @ seen).reshape(-1, width)
         hidden = own + attended @ weights.value
@@ -141,19 +140,20 @@ class AttentionModel:
         if slopes is not None:
             d_hidden[:, -1] = 0
             slopes.value[:] += attended.T @ d_hidden
-            d_attended = d_hidden @ weights.value.T
+            d_attended = d_hidden @ weights.value.T.copy()
             per_bit = d_attended * math.log(2)
             d_scores = per_bit.reshape(count, stride, width) @ seen_by_column
-            d_scores -= (per_bit * attended @ np.ones(width, attended.dtype)).reshape(count, stride, 1)
+            attended *= per_bit
+            d_scores -= (attended @ np.ones(width, attended.dtype)).reshape(count, stride, 1)
             d_scores *= attention
             slopes.distance_bias[:] += np.bincount(self._distances.ravel() % context, d_scores.sum(axis=0).ravel())
             d_queries = (d_scores @ seen).reshape(-1, width)
             slopes.query[:] += own.T @ d_queries
             d_seen = attention.transpose(0, 2, 1) @ d_attended.reshape(count, stride, width)
             d_seen += d_scores.transpose(0, 2, 1) @ queries
-            d_seen[:, -stride:] += (d_hidden + d_queries @ weights.query.T).reshape(count, stride, width)
+            d_seen[:, -stride:] += (d_hidden + d_queries @ weights.query.T.copy()).reshape(count, stride, width)
             np.add.at(_in_pairs(slopes.embeddings), self._pair_cells.take(inputs, axis=0).ravel(), _in_pairs(d_seen))
-        return log_probabilities.reshape(count, stride).sum(axis=1)
+        return log_probabilities.reshape(count, stride) @ np.ones(stride)
 
     def _predict(
         self, hidden: np.ndarray, windows: Windows, weights: Parts, slopes: Parts | None
@@ -167,14 +167,18 @@ class AttentionModel:
         all_classes = [(slice(0, len(weights.class_outputs)), slice(0, len(real)))]
         row_bounds = np.searchsorted(classes, np.arange(len(self.class_bounds), dtype=classes.dtype))
         each_class = zip(*(starmap(slice, pairwise(bounds.tolist())) for bounds in (self.class_bounds, row_bounds)))
-        d_states = np.zeros((len(real) + 1, self.shape.width), states.dtype)
         d_classes, d_tokens = (slopes.class_outputs, slopes.token_outputs) if slopes else (None, None)
-        chances = _softmax(weights.class_outputs, states, classes, all_classes, d_classes, d_states)
-        chances *= _softmax(weights.token_outputs, states, targets, each_class, d_tokens, d_states)
+        by_column = states.T.copy()
+        of_class, mean_class = _softmax(weights.class_outputs, by_column, classes, all_classes, d_classes)
+        in_class, mean_token = _softmax(weights.token_outputs, by_column, targets, list(each_class), d_tokens)
         log_probabilities = np.zeros(len(hidden))
-        log_probabilities[real] = np.log2(chances / self._ids_per_token.take(targets))
+        log_probabilities[real] = of_class + in_class - self._log_ids_per_token.take(targets)
         if not slopes:
             return log_probabilities, None
+        d_states = np.zeros((len(real) + 1, self.shape.width), states.dtype)
+        d_states[:-1] = (mean_class + mean_token).T
+        whole_outputs = weights.token_outputs + weights.class_outputs.take(self._class_of, axis=0)
+        d_states[:-1] -= whole_outputs.take(targets, axis=0)
         source = np.full(len(hidden), len(real))
         source[real] = np.arange(len(real))
         return log_probabilities, d_states.take(source, axis=0)
@@ -190,8 +194,8 @@ class AttentionModel:
         return np.repeat(np.arange(len(self.class_bounds) - 1, dtype=np.int16), np.diff(self.class_bounds))
 
     @cached_property
-    def _ids_per_token(self) -> np.ndarray:
-        return np.bincount(self.token_of_id).astype(np.float64)
+    def _log_ids_per_token(self) -> np.ndarray:
+        return np.log2(np.bincount(self.token_of_id)).astype(self.weights.dtype)
 
     @cached_property
     def _pair_cells(self) -> np.ndarray:
@@ -203,40 +207,46 @@ def _in_pairs(matrix: np.ndarray) -> np.ndarray:
     return matrix.reshape(-1).view(np.result_type(matrix, np.complex64))
 
 
-@np.errstate(over="ignore")
+@np.errstate(all="ignore")
 def _softmax(
     outputs: np.ndarray,
     states: np.ndarray,
     targets: np.ndarray,
-    choices: Iterable[tuple[slice, slice]],
+    choices: list[tuple[slice, slice]],
     d_outputs: np.ndarray | None,
-    d_states: np.ndarray,
-) -> np.ndarray:
-    """The probability of each state's target. ``choices`` pairs a range of outputs with the states that pick from it.
+    centred: bool = False,
+) -> tuple[np.ndarray, np.ndarray | None]:
+    """The log2 probability of each column's target. ``choices`` pairs ranges of outputs with the columns that use them.
 
-    If ``d_outputs`` is given, the gradients are added to it and to ``d_states``.
+    If ``d_outputs`` is given, the gradient is added to it, and each column's expected output is returned as well.
+    Logits are ``centred`` on their maximum only in a second attempt, if the odds would otherwise leave their range.
     """
-    by_column, counting = states.T.copy(), np.arange(len(states))
-    chosen, totals = np.ones((2, len(states)), states.dtype)
+    learns, targets, counting = d_outputs is not None, targets.astype(np.intp), np.arange(len(targets))
+    # With ones in place of the biases, one product gives both the odds' total and their weighted sum of outputs.
+    summands = outputs.T.copy() if learns else outputs.T[-1:].copy()
+    summands[-1] = 1
+    sums, chosen = np.empty((len(summands), len(targets)), states.dtype), np.empty(len(targets), states.dtype)
+    totals, slope = sums[-1], np.zeros_like(outputs)
     for members, choosers in choices:
         offered = outputs[members]
         step = max(LOGITS_AT_ONCE // len(offered), 1)
         for start in range(choosers.start, choosers.stop, step):
-            rows = slice(start, min(start + step, choosers.stop))
-            odds = offered @ by_column[:, rows]
-            total = np.exp2(odds, out=odds).sum(axis=0)
-            if not SAFE_ODDS[0] < total.min() <= total.max() < SAFE_ODDS[1]:
-                logits = offered @ by_column[:, rows]
-                odds = np.exp2(logits - logits.max(axis=0))
-                total = odds.sum(axis=0)
-            cells = (targets[rows] - np.int64(members.start)) * len(total) + counting[: len(total)]
-            chosen[rows], totals[rows] = odds.take(cells), total
-            if d_outputs is not None:
-                odds.ravel()[cells] = chosen[rows] - total
-                inverse = 1 / total
-                d_outputs[members] += odds @ (by_column[:, rows] * inverse).T
-                d_states[rows] += (offered.T @ odds * inverse).T
-    return np.divide(np.maximum(chosen, np.finfo(np.float32).tiny), totals, dtype=np.float64)
+            size = min(step, choosers.stop - start)
+            rows = slice(start, start + size)
+            odds = offered @ states[:, rows]
+            if centred:
+                odds -= odds.max(axis=0)
+            np.matmul(summands[:, members], np.exp2(odds, out=odds), out=sums[:, rows])
+            cells = (targets[rows] - members.start) * size + counting[:size]
+            chosen[rows] = picked = odds.take(cells)
+            if learns:
+                odds.ravel()[cells] = picked - totals[rows]
+                slope[members] += odds @ (states[:, rows] / totals[rows]).T
+    if not (centred or SAFE_ODDS[0] < totals.min() <= totals.max() < SAFE_ODDS[1]):
+        return _softmax(outputs, states, targets, choices, d_outputs, centred=True)
+    if learns:
+        d_outputs += slope
+    return np.log2(np.maximum(chosen / totals, np.finfo(np.float32).tiny)), sums / totals if learns else None
 
 
 class Trainer:

@@ -51,7 +51,7 @@ class Subwords(NamedTuple):
             packed = Ragged(ids.values.astype(_id_type(vocabulary_size)), ids.offsets)
             return {"doc_id": batch["doc_id"], "ids": packed.to_binary()}
 
-        rows = map_slices(decodable(texts_of(docs)), tokenize, "doc_id bigint, ids binary", size=SLICE_BYTES)
+        rows = map_slices(decodable(texts_of(docs)), tokenize, "doc_id bigint, ids binary", size=2 * SLICE_BYTES)
         return cls(materialize(rows, inside), vocabulary_size)
 
     def where(self, condition: Column) -> Subwords:
