@@ -37,7 +37,8 @@ STEM_LENGTHS = (3, 4, 5, 6)
 CANDIDATE_FEATURES = 1000
 FREQUENT_SHARE = 0.01
 
-# An adaptive lasso (Zou 2006): a feature's penalty is this, divided by its chi-squared statistic.
+# An adaptive lasso (Zou 2006): a feature's penalty is the square of this over its chi-squared statistic. Clear
+# evidence is then hardly shrunk, so a text can be caught with fewer insults than the labelled ones had.
 LASSO = 10.0
 
 # Lower-cases ASCII letters, and turns all other ASCII but digits into spaces.
@@ -47,13 +48,18 @@ _LETTERS_ONLY = bytes(ord(chr(byte).lower()) if chr(byte).isalnum() else 32 for
 
 
 def word_features(texts: pa.Array) -> Ragged:
-    """Which words, word beginnings and pairs of word shapes a text holds, and which of them it holds often."""
+    """Which words, word beginnings and pairs of word shapes a text holds, and which of them it holds often.
+
+    A beginning counts once per distinct word, so a family of slurs is told from one harmless word that is repeated.
+    """
     vocabulary, words = split_words(translate_bytes(texts, _LETTERS_ONLY))
     vocabulary = pc.utf8_lower(vocabulary)
-    forms = [vocabulary, *(pc.utf8_slice_codeunits(vocabulary, 0, length) for length in STEM_LENGTHS)]
+    in_order = np.sort(words.row_numbers() << 32 | words.values).astype(np.int32)
+    distinct = Ragged(in_order, words.offsets).squeezed()
+    stems = [distinct.through(_hash_few(pc.utf8_slice_codeunits(vocabulary, 0, length))) for length in STEM_LENGTHS]
     shape_pairs = ngrams(hashed_shapes(texts), 2).squeezed()
-    frequent = np.maximum(words.lengths * FREQUENT_SHARE, 2)
-    return indicators(shape_pairs, *(words.through(_hash_few(form)) for form in forms), frequent_from=frequent)
+    frequent = np.maximum(distinct.lengths * FREQUENT_SHARE, 2)
+    return indicators(shape_pairs, words.through(_hash_few(vocabulary)), *stems, frequent_from=frequent)
 
 
 def _hash_few(strings: pa.Array) -> np.ndarray:
@@ -77,10 +83,11 @@ class Link(NamedTuple):
             places.row_numbers()[np.argsort(places.values, kind="stable")],
             np.bincount(places.values, minlength=len(candidates)),
         )
+        penalties = (LASSO / strengths) ** 2
         regressors = [
             Regressor.dense(np.ones(len(labels))),
             *(Regressor.dense(probabilities, ridge=1.0) for probabilities in earlier.T),
-            *(Regressor(holders[n], np.ones(len(holders[n])), lasso) for n, lasso in enumerate(LASSO / strengths)),
+            *(Regressor(holders[n], np.ones(len(holders[n])), lasso) for n, lasso in enumerate(penalties)),
         ]
         bias, on_earlier, on_text = np.split(fit_logistic(regressors, labels), [1, 1 + earlier.shape[1]])
         return cls(SparseWeights(candidates[on_text != 0], on_text[on_text != 0], float(bias[0])), on_earlier)

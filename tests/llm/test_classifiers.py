@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -54,6 +55,31 @@ def test_a_chain_of_three_categories_with_missing_labels_and_odd_rows(spark):
     assert sorted(row["doc_id"] for row in rows_of(kept)) == [1, 10, 11, 12, 13, 14, 15, 15]
 
 
+def rejected_after_learning(texts, labels, unseen):
+    links = fit_links(word_features(pa.array(texts)), labels[:, None], np.arange(len(texts)) % 3)
+    return (ToxicityChain(("insult",), tuple(links)).predict(pa.array(unseen))[:, 0] > 0.5).tolist()
+
+
+def test_a_text_with_fewer_insults_than_any_labelled_one_is_caught():
+    random = Random(3)
+    insults = ["zorblat", "quaffle", "wibbix", "jolthub", "fyxnorg", "crudlip"]
+    labels = (np.arange(1500) % 8 == 0).astype(float)
+    texts = [" ".join([prose(random, 30), *random.sample(insults, 3 * int(label))]) for label in labels]
+    unseen = [" ".join([prose(random, 30), *two]) for two in [*pairwise(insults), ("quite", "harmless")]]
+    assert rejected_after_learning(texts, labels, unseen) == [True] * 5 + [False]
+
+
+def test_many_forms_of_a_stem_are_told_from_one_repeated_word():
+    random = Random(4)
+
+    def text(is_varied):
+        endings = random.sample(range(10**6), 4) if is_varied else [random.randrange(10**6)] * 4
+        return " ".join([prose(random, 30), *(f"zorblat{ending}" for ending in endings)])
+
+    labels = (np.arange(400) % 4 == 0).astype(float)
+    assert rejected_after_learning(list(map(text, labels)), labels, [text(True), text(False)]) == [True, False]
+
+
 def test_later_links_learn_from_out_of_fold_probabilities(monkeypatch):
     """Each word lies in one fold, so it can only be memorised, and an honest prediction tells the next link nothing."""
     words = np.arange(300, dtype=np.int32) // 25
