@@ -109,10 +109,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's log10 probability under word frequencies and an attention model, with a fifth held out."""
+    """Each document's log10 probability under word frequencies and an attention model, with a fifth held out.
+
+    Both models read the text with A to Z lower-cased, so neither is charged for capitals.
+    """
     docs, held_out = read_table(spark, data_dir, "documents"), fold(5) == 1
     with temporary_folder(spark, "subwords") as steps:
-        corpus = lm_scoring.Subwords.of(docs, tokenizer_file(tokenizer_dir), steps)
+        corpus = lm_scoring.Subwords.of(docs, tokenizer_file(tokenizer_dir), steps, lower_case=True)
         scores = materialize(lm_scoring.score(lm_scoring.train(corpus.where(~held_out)), corpus))
     both = word_baseline(docs, ~held_out).join(once(scores, "doc_id"), "doc_id")
     return both.select("doc_id", held_out.alias("held_out"), *both.columns[1:])

@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,13 +42,16 @@ class Subwords(NamedTuple):
     vocabulary_size: int
 
     @classmethod
-    def of(cls, docs: DataFrame, tokenizer_file: str, inside: str | None = None) -> Subwords:
-        """Tokenize once into shared storage, ``inside`` a temporary folder if one is given."""
+    def of(cls, docs: DataFrame, tokenizer_file: str, inside: str | None = None, lower_case: bool = False) -> Subwords:
+        """Tokenize once into shared storage, ``inside`` a temporary folder if one is given.
+
+        With ``lower_case``, A to Z are lower-cased first, so texts that differ only in that get the same ids.
+        """
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
         vocabulary_size = encoder_for(definition).vocabulary_size
 
         def tokenize(batch: pa.RecordBatch) -> dict:
-            ids = encoder_for(definition).encode(batch["text"])
+            ids = encoder_for(definition).encode(pc.ascii_lower(batch["text"]) if lower_case else batch["text"])
             packed = Ragged(ids.values.astype(_id_type(vocabulary_size)), ids.offsets)
             return {"doc_id": batch["doc_id"], "ids": packed.to_binary()}
 

@@ -95,6 +95,12 @@ def test_training_on_spark_beats_subword_frequencies_on_held_out_text(spark, sam
     assert trained < 0.5 * untrained
 
 
+def test_lower_casing_before_tokenizing_touches_only_ascii(spark):
+    docs = corpus(spark, enumerate(["the café", "The CAFé", "THE CAFÉ"]))
+    ids = column_by(lm_scoring.Subwords.of(docs, jobs.tokenizer_file(), lower_case=True).rows, "ids", "doc_id")
+    assert ids[0] == ids[1] != ids[2]
+
+
 def test_the_word_baseline_equals_plain_counting(spark):
     random = Random(8)
     rows = [(n, prose(random, random.randrange(60)).title()) for n in range(200)] + odd_rows(1000)
