@@ -75,7 +75,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str, index_dir: str | None =
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that occur earlier in the corpus."""
+    """Each document without the lines and runs of lines, of three or more words, that occur earlier in the corpus."""
     return remove_repeated_lines(read_table(spark, data_dir, "documents")).drop("removed_lines")
 
 

@@ -1,7 +1,8 @@
 """Removing repeated runs of lines by winnowing (Schleimer, Wilkerson and Aiken 2003), in DataFrame operations only.
 
-1. In every window of ``min_lines`` line hashes, the smallest is a fingerprint. Two equal runs of that length choose
-   the same line, so every repeat is sure to share a fingerprint with its original.
+1. A window is ``min_lines`` lines, or fewer that hold ``min_words`` words. In every window the smallest line hash is a
+   fingerprint, so a line of that many words always is one. Two equal windows choose the same line, so every repeat
+   is sure to share a fingerprint with its original.
 2. The positions of each fingerprint are joined. Most fingerprints occur once and end here.
 3. A match is extended backwards and forwards, to each window that chose the fingerprint. Positions that still
    agree are compared with the earliest among them only, so a line in a third of all documents makes no pairs.
@@ -19,8 +20,12 @@ from cardsift.operators.joins import lookup
 from cardsift.session import materialize, temporary_folder
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
-    """Delete every run of ``min_lines`` or more lines that also starts earlier in the corpus.
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int | None = 3) -> DataFrame:
+    """Delete every run of lines that also starts earlier and has at least ``min_lines`` lines or ``min_words`` words.
+
+    So a repeated paragraph or notice goes even if it is a single line, and takes along the short lines that repeat
+    with it. A word or two, which also recur by chance, stay if nothing around them repeats. With ``min_words=None``
+    only lines are counted.
 
     Earlier means in a smaller ``doc_id``, or higher up in the same document; the two runs may overlap. Lines end
     at line feeds and must be identical, as judged by 64-bit hashes. Blank lines neither count nor interrupt a run,
@@ -29,11 +34,11 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
 
     Returns doc_id, the remaining text, n_lines, n_removed and removed_lines (line numbers from 0).
     """
-    if min_lines < 1:
-        raise ValueError("min_lines must be at least 1.")
+    if min_lines < 1 or (min_words is not None and min_words < 1):
+        raise ValueError("min_lines and min_words must be at least 1.")
     with temporary_folder(docs.sparkSession, "line-dedup") as steps:
-        fingerprints = materialize(winnow(_in_lines(texts_of(docs)), min_lines), steps)
-        windows = materialize(_extend(_shared(fingerprints), min_lines), steps)
+        fingerprints = materialize(winnow(_in_lines(texts_of(docs)), min_lines, min_words), steps)
+        windows = materialize(_extend(_shared(fingerprints), min_lines, min_words), steps)
         removals = materialize(_lines_of_later(windows))
 
     removed = F.coalesce("removed_lines", F.array().cast("array<int>"))
@@ -48,23 +53,28 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     )
 
 
-def winnow(lined: DataFrame, window: int) -> DataFrame:
-    """(doc_id, fingerprint, hashes, numbers): each window minimum with the lines that its windows can reach."""
-    numbered = F.transform("lines", lambda line, number: F.when(line.rlike(WORD), number))
-    visible = lined.withColumn("numbers", fenced(F.array_compact(numbered))).where(F.size("numbers") >= window)
-    line_hashes = F.transform("numbers", lambda number: F.xxhash64(F.get("lines", number)))
-    hashed = visible.select("doc_id", "numbers", fenced(line_hashes).alias("hashes"))
+def winnow(lined: DataFrame, min_lines: int, min_words: int | None = None) -> DataFrame:
+    """(doc_id, fingerprint, hashes, numbers, words): each window minimum with the lines that its windows can reach."""
+    # Counting stops at min_words, which spares the rest of a long line and changes no comparison with it.
+    counts = F.transform("lines", lambda line: F.size(F.split(line, WORD, (min_words or 1) + 1)) - 1)
+    numbered = F.transform("counts", lambda count, number: F.when(count > 0, number))
+    hashed = (
+        lined.withColumn("counts", fenced(counts))
+        .withColumn("numbers", fenced(F.array_compact(numbered)))
+        .withColumn("words", fenced(F.array_remove("counts", 0)))
+        .withColumn("hashes", fenced(F.transform("numbers", lambda number: F.xxhash64(F.get("lines", number)))))
+    )
 
-    def place_of_minimum(start: Column) -> Column:
-        hashes = F.slice("hashes", start, window)
-        return start + F.array_position(hashes, F.array_min(hashes)).cast("int") - 1
+    def place_of_minimum(window: Column) -> Column:
+        hashes = F.slice("hashes", window["start"], window["size"])
+        return window["start"] + F.array_position(hashes, F.array_min(hashes)).cast("int") - 1
 
     def with_surroundings(place: Column) -> Column:
-        first = F.greatest(place - window + 1, F.lit(1))
-        around = [F.slice(name, first, place + window - first).alias(name) for name in ("hashes", "numbers")]
+        first, names = F.greatest(place - min_lines + 1, F.lit(1)), ("hashes", "numbers", "words")
+        around = [F.slice(name, first, place + min_lines - first).alias(name) for name in names]
         return F.struct(F.element_at("hashes", place).alias("fingerprint"), *around)
 
-    chosen = F.array_distinct(F.transform(_window_starts(window), place_of_minimum))
+    chosen = F.array_distinct(F.transform(_windows(min_lines, min_words), place_of_minimum))
     return hashed.select("doc_id", F.inline(F.transform(chosen, with_surroundings)))
 
 
@@ -73,8 +83,19 @@ def _in_lines(texts: DataFrame) -> DataFrame:
     return texts.withColumn("lines", fenced(lines)).drop("text")
 
 
-def _window_starts(window: int) -> Column:
-    return F.sequence(F.lit(1), F.size("hashes") - window + 1)
+def _windows(min_lines: int, min_words: int | None) -> Column:
+    """The (start, size) of all windows in a row's lines. A longer run is covered by the windows inside it."""
+
+    def of_size(size: Column) -> Column:
+        def is_large_enough(start: Column) -> Column:
+            words = F.aggregate(F.slice("words", start, size), F.lit(0), lambda total, count: total + count)
+            return (size == min_lines) | (words >= F.lit(min_words))
+
+        last = F.size("words") - size + 1
+        starts = F.filter(F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array()), is_large_enough)
+        return F.transform(starts, lambda start: F.struct(start.alias("start"), size.alias("size")))
+
+    return F.flatten(F.transform(F.sequence(F.lit(1 if min_words else min_lines), F.lit(min_lines)), of_size))
 
 
 def _shared(fingerprints: DataFrame) -> DataFrame:
@@ -82,14 +103,14 @@ def _shared(fingerprints: DataFrame) -> DataFrame:
     return lookup(fingerprints, repeated.select("fingerprint"), "fingerprint", "left_semi")
 
 
-def _extend(matches: DataFrame, window: int) -> DataFrame:
+def _extend(matches: DataFrame, min_lines: int, min_words: int | None) -> DataFrame:
     """(run, position, last_line) of each window around a fingerprint in which it is the minimum."""
-    hashes = F.slice("hashes", "start", window)
-    starts = matches.withColumn("start", F.explode(_window_starts(window)))
-    return starts.where(F.array_min(hashes) == F.col("fingerprint")).select(
+    hashes = F.slice("hashes", "start", "size")
+    windows = matches.select("*", F.inline(_windows(min_lines, min_words)))
+    return windows.where(F.array_min(hashes) == F.col("fingerprint")).select(
         hashes.alias("run"),
         F.struct("doc_id", F.element_at("numbers", F.col("start")).alias("line")).alias("position"),
-        F.element_at("numbers", F.col("start") + window - 1).alias("last_line"),
+        F.element_at("numbers", F.col("start") + F.col("size") - 1).alias("last_line"),
     )
 
 

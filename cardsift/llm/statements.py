@@ -15,15 +15,19 @@ REPEATED_LINES = r"""
 WITH lines AS (
     SELECT doc_id, generate_subscripts(parts, 1) AS number, unnest(parts) AS line
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents WHERE text <> '')
-), runs AS (
+), ahead AS (
     SELECT
-        doc_id, number, lead(number, 2) OVER down AS last_number,
-        [line, lead(line, 1) OVER down, lead(line, 2) OVER down] AS run
+        doc_id, number, list(number) OVER down AS numbers, list(line) OVER down AS texts,
+        list(len(regexp_extract_all(line, '[^\x20\x09-\x0D]+'))) OVER down AS words
     FROM lines
     WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
-    WINDOW down AS (PARTITION BY doc_id ORDER BY number)
+    WINDOW down AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+), runs AS (
+    SELECT doc_id, number, numbers[size] AS last_number, texts[:size] AS run
+    FROM ahead, (VALUES (1), (2), (3)) sizes(size)
+    WHERE size <= len(numbers) AND (size = 3 OR list_sum(words[:size]) >= 3)
 ), repeats AS (
-    FROM runs WHERE last_number IS NOT NULL QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, number) > 1
+    FROM runs QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, number) > 1
 ), judged AS (
     SELECT *, EXISTS (FROM repeats r WHERE r.doc_id = l.doc_id AND l.number BETWEEN r.number AND r.last_number) AS goes
     FROM lines l

@@ -5,22 +5,24 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from cardsift.llm import jobs, statements
 from cardsift.llm.line_dedup import remove_repeated_lines, winnow
-from tests.llm.corpora import corpus, odd_rows, words_of
+from tests.llm.corpora import corpus, odd_rows, prose, run_sql, words_of, write_corpus
 from tests.support.frames import assert_same_rows, column_by, plan_of
 
 
-def brute_force(rows, min_lines):
+def brute_force(rows, min_lines, min_words):
     seen, results = set(), {}
     for doc_id, text in sorted({doc_id: text for doc_id, text in rows if doc_id is not None}.items()):
         lines, removed = text.split("\n") if text else [], set()
         visible = [number for number, line in enumerate(lines) if words_of(line)]
-        for start in range(len(visible) - min_lines + 1):
-            numbers = visible[start : start + min_lines]
-            run = tuple(lines[number] for number in numbers)
-            if run in seen:
-                removed.update(range(numbers[0], numbers[-1] + 1))
-            seen.add(run)
+        for size in range(1, 2 * min_lines):
+            for start in range(len(visible) - size + 1):
+                numbers = visible[start : start + size]
+                run = tuple(lines[number] for number in numbers)
+                if run in seen and (size >= min_lines or min_words and len(words_of(" ".join(run))) >= min_words):
+                    removed.update(range(numbers[0], numbers[-1] + 1))
+                seen.add(run)
         results[doc_id] = {
             "doc_id": doc_id,
             "text": "\n".join(line for number, line in enumerate(lines) if number not in removed),
@@ -31,13 +33,46 @@ def brute_force(rows, min_lines):
     return [results[doc_id] for doc_id, _ in rows if doc_id is not None]
 
 
+@pytest.mark.parametrize("min_words", [None, 3])
 @pytest.mark.parametrize("min_lines", [1, 3, 5])
-def test_equals_comparing_every_window(spark, min_lines):
+def test_equals_comparing_every_window(spark, min_lines, min_words):
     random = Random(min_lines)
     lines = ["a", "b", "c", "A", "d\r", "", " "]
     rows = [(n, "\n".join(random.choices(lines, k=random.randrange(25)))) for n in range(-20, 60)]
     rows += [*odd_rows(100), (200, "\n".join(f"line {n % 15_000}" for n in range(20_000))), rows[0]]
-    assert_same_rows(remove_repeated_lines(corpus(spark, rows), min_lines), brute_force(rows, min_lines))
+    result = remove_repeated_lines(corpus(spark, rows), min_lines, min_words)
+    assert_same_rows(result, brute_force(rows, min_lines, min_words))
+
+
+@pytest.mark.parametrize("limits", [(3, 3), (4, 7)])
+def test_lines_of_mixed_lengths_equal_comparing_every_window(spark, limits):
+    random = Random(11)
+    lines = [prose(random, random.choice([1, 1, 1, 2, 2, 3, 5, 8])) for _ in range(30)] + ["", " \t", " two\twords "]
+    rows = [(n, "\n".join(random.choices(lines, k=random.randrange(12)))) for n in range(200)]
+    assert_same_rows(remove_repeated_lines(corpus(spark, rows), *limits), brute_force(rows, *limits))
+
+
+def test_passages_of_one_and_two_lines_and_boilerplate_go(spark, tmp_path):
+    # All texts, the rights notice included, are made up for the test.
+    random, notice = Random(12), "All rights reserved."
+    one_line, two_lines = prose(random, 51), f"{prose(random, 50)}\nend"
+    before_and_after = [
+        (one_line, one_line),
+        (two_lines, two_lines),
+        (one_line, ""),
+        (two_lines, ""),
+        (f"above\n{one_line}\nbetween\n{two_lines}\nbelow", "above\nbetween\nbelow"),
+        (f"{notice}\nfirst\n{notice}", f"{notice}\nfirst"),
+        (f"second\n{notice}", "second"),
+        ("Home\nAbout us", "Home\nAbout us"),
+        ("Home\n\nAbout us\nthird", "third"),
+        ("fourth\nend", "fourth\nend"),
+    ]
+    before, after = zip(*before_and_after)
+    data_dir = write_corpus(tmp_path, documents=enumerate(before))
+    result = jobs.repeated_lines(spark, data_dir)
+    assert column_by(result, "text", "doc_id") == dict(enumerate(after))
+    assert_same_rows(result, run_sql(data_dir, statements.REPEATED_LINES))
 
 
 def test_a_run_goes_whole_even_if_its_lines_first_occur_apart(spark):
