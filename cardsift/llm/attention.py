@@ -29,9 +29,9 @@ BATCH_GROWTH = 1.02
 class Shape(NamedTuple):
     """A window sees ``context`` tokens and predicts the last ``stride``; the others overlap the window before."""
 
-    width: int = 8
-    context: int = 16
-    stride: int = 12
+    width: int = 16
+    context: int = 32
+    stride: int = 16
     classes: int = 32
 
 

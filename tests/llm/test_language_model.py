@@ -95,6 +95,12 @@ def test_training_on_spark_beats_subword_frequencies_on_held_out_text(spark, sam
     assert trained < 0.5 * untrained
 
 
+def test_the_job_beats_word_frequencies_on_held_out_text(spark, large_sample_dir):
+    held_out = jobs.language_model_scores(spark, large_sample_dir).where("held_out")
+    score, base_score = held_out.agg(F.sum("score"), F.sum("base_score")).first()
+    assert score > base_score
+
+
 def test_lower_casing_before_tokenizing_touches_only_ascii(spark):
     docs = corpus(spark, enumerate(["the café", "The CAFé", "THE CAFÉ"]))
     ids = column_by(lm_scoring.Subwords.of(docs, jobs.tokenizer_file(), lower_case=True).rows, "ids", "doc_id")
