@@ -13,7 +13,10 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def records_read(spark: SparkSession, folder: Path) -> Iterator[SimpleNamespace]:
-    """When the block ends, the result's ``records`` is the total over all tasks."""
+    """When the block ends, the result's ``records`` is the total over all tasks.
+
+    So are its ``shuffled_records`` and ``shuffled_bytes``. ``largest_task`` is the most shuffled records that one read.
+    """
     folder.mkdir()
     context, jvm, meter = spark._jsc.sc(), spark._jvm, SimpleNamespace()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -30,4 +33,8 @@ def records_read(spark: SparkSession, folder: Path) -> Iterator[SimpleNamespace]
         context.removeSparkListener(log)
         log.stop()
     events = map(json.loads, (folder / "events").read_text().splitlines())
-    meter.records = sum(e["Task Metrics"]["Input Metrics"]["Records Read"] for e in events if "Task Metrics" in e)
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    meter.records = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    meter.shuffled_records = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    meter.shuffled_bytes = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+    meter.largest_task = max((task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks), default=0)
