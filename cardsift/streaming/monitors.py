@@ -111,7 +111,7 @@ class VelocityMonitor(Monitor):
     def _find(self, nearby: Keys, scratch: str) -> DataFrame:
         window = F.window("transaction_ts", f"{self.looks_back} microseconds", f"{self.slide} microseconds")
         return (
-            self._payments.current(nearby)
+            nearby.among(self._payments.current(nearby, scratch))
             .groupBy("customer_id", window)
             .agg(
                 F.count("*").alias("txn_count"),
@@ -137,7 +137,7 @@ class BustOutMonitor(Monitor):
     }
 
     def _find(self, nearby: Keys, scratch: str) -> DataFrame:
-        payments = Payments.of(materialize(self._payments.current(nearby), scratch))
+        payments = Payments.of(materialize(nearby.among(self._payments.current(nearby, scratch)), scratch))
         first_test = least_before(BUST_OUT_SPAN, F.when(is_small_charge(), F.col("transaction_ts")))
         return payments.evaluate(bust_out() | {"burst_start_ts": first_test}).where("is_bust_out")
 
@@ -174,7 +174,8 @@ class AccountChangeMonitor(Monitor):
 
     def _find(self, nearby: Keys, scratch: str) -> DataFrame:
         changes = materialize(self._changes.holding(nearby), scratch)
-        payments = Payments.of(materialize(self._payments.current(nearby, needs_review()), scratch), changes)
+        reviews = nearby.among(self._payments.current(nearby, scratch, needs_review()))
+        payments = Payments.of(materialize(reviews, scratch), changes)
         match = {
             "event_id": F.col("last_change_id"),
             "event_type": F.col("last_change_type"),

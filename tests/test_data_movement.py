@@ -5,11 +5,14 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from cardsift.functions.time import DAY
+from cardsift.operators.joins import sift
 from cardsift.operators.seek import Keys
 from cardsift.session import materialize
 from cardsift.sources.loaded import loaded_table
 from cardsift.sources.schemas import TRANSACTIONS
-from tests.support.frames import frame, transaction
+from cardsift.streaming.ledger import PaymentLedger
+from tests.support.frames import assert_same_rows, frame, transaction
 from tests.support.metering import records_read
 
 ROWS = 4000
@@ -39,3 +42,21 @@ def test_an_indexed_table_is_written_without_a_shuffle(spark, payments, tmp_path
         table.append(payments)
     assert meter.shuffled_records == 0
     assert table.holding(Keys(payments.where("load_seq = 7").select("customer_id"))).count() == ROWS // 200
+
+
+def test_the_ledger_shuffles_only_the_transactions_that_came_twice(spark, payments, tmp_path):
+    ledger = PaymentLedger(spark, str(tmp_path / "ledger"), TRANSACTIONS.schema, DAY, ["customer_id"])
+    corrected = {"load_seq": F.col("load_seq") + ROWS, "customer_id": F.lit("C5")}
+    corrections = payments.where("load_seq % 100 = 0").withColumns(corrected)
+    with records_read(spark, tmp_path / "log") as meter:
+        ledger.receive(payments.where("load_seq < 2010"), 0)
+        ledger.receive(payments.where("load_seq >= 2000").union(corrections), 1)
+        current = materialize(ledger.current(Keys(payments.select("customer_id")), str(tmp_path / "scratch")))
+    assert meter.shuffled_bytes < 0.2 * ONE_SHUFFLE
+    assert_same_rows(current.select(*payments.columns), payments.where("load_seq % 100 > 0").union(corrections))
+
+
+def test_sifting_keeps_every_wanted_key_and_few_others(spark):
+    kept = sift(spark.range(100_000), spark.range(0, 100_000, 10))
+    wanted, others = kept.agg(F.count_if(F.col("id") % 10 == 0), F.count_if(F.col("id") % 10 > 0)).first()
+    assert wanted == 10_000 and others < 100
