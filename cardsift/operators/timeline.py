@@ -29,6 +29,8 @@ SLICES_PER_PARTITION = 8
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 100
 DOMINANT_SHARE = 0.2
+TASK_ROWS_SETTING = "spark.cardsift.windowTaskRows"
+DEFAULT_TASK_ROWS = 250_000
 
 # Working columns: the position, the slice, and whether a row is returned or only serves the others.
 AT = "_at"
@@ -75,7 +77,8 @@ class Measure:
 class Timeline:
     """Rows grouped by a string ``key`` and ordered by a bigint position ``at``, then the ``tiebreak`` columns.
 
-    None of these may be null in the rows that it is applied to.
+    None of these may be null in the rows that it is applied to. On large data ``fit`` also fixes the number of
+    ``tasks``: adaptive execution sizes them by compressed bytes, and the windows' sorts hold many times as much.
     """
 
     key: str
@@ -83,6 +86,7 @@ class Timeline:
     tiebreak: Schema
     busy_keys: tuple[str, ...] = ()
     cuts: tuple[Cut, ...] = ()
+    tasks: int | None = None
 
     def fit(self, rows: DataFrame) -> Timeline:
         """Choose cuts from a sample of ``rows``, which are read twice and need only resemble the real input.
@@ -90,9 +94,10 @@ class Timeline:
         The sample and the list of cuts are bounded by ``MAX_SLICES``, whatever the size of the data.
         """
         total = rows.count()
-        slice_rows, busy_rows = _sizes(rows.sparkSession, total)
+        tasks = _tasks(rows.sparkSession, total)
+        slice_rows, busy_rows = _sizes(rows.sparkSession, total, tasks)
         if total <= slice_rows:
-            return self
+            return replace(self, tasks=tasks)
         step = min(slice_rows, SAMPLES_PER_SLICE)
         fraction = step / slice_rows
         in_order = Window.partitionBy(self.key).orderBy(AT, *self.tiebreak)
@@ -102,7 +107,7 @@ class Timeline:
         is_cut = is_busy & (F.row_number().over(in_order) % step == 0)
         found = sample.withColumn("is_cut", is_cut).where("is_cut").collect()
         cuts = tuple(Cut(row[AT], tuple(row[name] for name in self.tiebreak)) for row in found)
-        return replace(self, busy_keys=tuple(sorted({row[self.key] for row in found})), cuts=cuts)
+        return replace(self, busy_keys=tuple(sorted({row[self.key] for row in found})), cuts=cuts, tasks=tasks)
 
     def measure(self, rows: DataFrame, measures: dict[str, Measure], only: Column | None = None) -> DataFrame:
         """Add one column per measure. All of them share one shuffle, and each runs in linear time.
@@ -160,7 +165,7 @@ class Timeline:
 
     def _shuffled(self, rows: DataFrame) -> DataFrame:
         """Explicit, because a window would accept rows partitioned by the key alone and undo the slicing."""
-        return rows.repartition(*self._partition)
+        return rows.repartition(self.tasks, *self._partition) if self.tasks else rows.repartition(*self._partition)
 
     def _frame(self, tally: Tally) -> WindowSpec:
         """A frame that only grows, so that Spark adds each event once. Rows of totals have no position."""
@@ -249,14 +254,22 @@ class Timeline:
         return copies.drop("_readers").withColumn(_IS_OWN, F.lit(False))
 
 
-def _sizes(spark: SparkSession, total: int) -> tuple[int, float]:
+def _tasks(spark: SparkSession, total: int) -> int | None:
+    """How many tasks give each a bounded number of rows; None if one per core does."""
+    needed = -(-total // int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    at_least = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return needed if needed > at_least else None
+
+
+def _sizes(spark: SparkSession, total: int, tasks: int | None = None) -> tuple[int, float]:
     """How many rows a slice should hold, and how many make a key busy.
 
     A busy key overfills an average shuffle partition. Since slicing costs a second pass, the key must also be
     several of the smallest slices long, or else dominate the data.
     """
     smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES // SLICES_PER_PARTITION)
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), tasks or 0)
+    partitions = min(partitions, MAX_SLICES // SLICES_PER_PARTITION)
     worth_a_pass = min(smallest * SLICES_PER_PARTITION, total * DOMINANT_SHARE)
     return max(total // (partitions * SLICES_PER_PARTITION), smallest), max(total / partitions, worth_a_pass)
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cardsift.functions.time import DAY
 from cardsift.operators.joins import sift
 from cardsift.operators.seek import Keys
-from cardsift.session import materialize
+from cardsift.operators.timeline import TASK_ROWS_SETTING, Measure, Tally, Timeline
+from cardsift.session import configured, materialize
 from cardsift.sources.loaded import loaded_table
 from cardsift.sources.schemas import TRANSACTIONS
 from cardsift.streaming.ledger import PaymentLedger
@@ -60,3 +61,12 @@ def test_sifting_keeps_every_wanted_key_and_few_others(spark):
     kept = sift(spark.range(100_000), spark.range(0, 100_000, 10))
     wanted, others = kept.agg(F.count_if(F.col("id") % 10 == 0), F.count_if(F.col("id") % 10 > 0)).first()
     assert wanted == 10_000 and others < 100
+
+
+def test_a_window_task_gets_a_bounded_number_of_rows(spark, tmp_path):
+    rows = spark.range(20_000).select(F.format_string("K%d", F.col("id") % 5000).alias("key"), "id")
+    with configured(spark, {TASK_ROWS_SETTING: "500"}), records_read(spark, tmp_path / "log") as meter:
+        timeline = Timeline("key", F.col("id"), {"id": "bigint"}).fit(rows)
+        counted = timeline.measure(rows, {"place": Measure((Tally(F.sum, F.lit(1), 0),))})
+        assert counted.agg(F.sum("place")).first()[0] == 5000 * (1 + 2 + 3 + 4)
+    assert meter.largest_task < 1000
