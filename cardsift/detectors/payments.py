@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.operators.joins import lookup
+from cardsift.operators.joins import hashed, lookup
 from cardsift.operators.lookback import account_timeline
 from cardsift.operators.timeline import Measure, Timeline
 from cardsift.operators.versions import latest
@@ -36,7 +36,7 @@ def _placeable(transactions: DataFrame) -> DataFrame:
 
 def with_cardholder(payments: DataFrame, cardholders: DataFrame) -> DataFrame:
     """Add the customer's newest profile, or nulls."""
-    return lookup(payments, latest(cardholders, "customer_id").drop(*LOADER_COLUMNS), "customer_id")
+    return lookup(payments, hashed(latest(cardholders, "customer_id").drop(*LOADER_COLUMNS)), "customer_id")
 
 
 def with_merchant(payments: DataFrame, merchants: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def with_merchant(payments: DataFrame, merchants: DataFrame) -> DataFrame:
     as made in the merchant's country.
     """
     profiles = latest(merchants, "merchant_id").drop("mcc_code", "city", *LOADER_COLUMNS)
-    joined = lookup(payments, profiles.withColumnRenamed("country", "merchant_country"), "merchant_id")
+    joined = lookup(payments, hashed(profiles.withColumnRenamed("country", "merchant_country")), "merchant_id")
     country = F.when(F.col("card_present"), F.col("ip_country")).otherwise(F.col("merchant_country"))
     return joined.withColumn("txn_country", country)
 

@@ -28,6 +28,14 @@ def lookup(
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
+def hashed(profiles: DataFrame) -> DataFrame:
+    """Mark a table with few rows per key, so that a join hashes its partitions and streams the other side past them.
+
+    A sort-merge join would hold all rows of a hot key in one task, and a broadcast the whole table in every task.
+    """
+    return profiles.hint("shuffle_hash")
+
+
 def restrict(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows that match a row of ``wanted`` in all of its columns."""
     return lookup(rows, wanted.distinct(), wanted.columns, "left_semi")

@@ -5,15 +5,17 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from cardsift.detectors.payments import with_cardholder, with_merchant
 from cardsift.functions.time import DAY
 from cardsift.operators.joins import sift
 from cardsift.operators.seek import Keys
 from cardsift.operators.timeline import TASK_ROWS_SETTING, Measure, Tally, Timeline
 from cardsift.session import configured, materialize
 from cardsift.sources.loaded import loaded_table
-from cardsift.sources.schemas import TRANSACTIONS
+from cardsift.sources.schemas import CARDHOLDERS, MERCHANTS, TRANSACTIONS
 from cardsift.streaming.ledger import PaymentLedger
-from tests.support.frames import assert_same_rows, frame, transaction
+from cardsift.triage.enrichment import Records
+from tests.support.frames import assert_same_rows, cardholder, frame, merchant, plan_of, transaction
 from tests.support.metering import records_read
 
 ROWS = 4000
@@ -70,3 +72,20 @@ def test_a_window_task_gets_a_bounded_number_of_rows(spark, tmp_path):
         counted = timeline.measure(rows, {"place": Measure((Tally(F.sum, F.lit(1), 0),))})
         assert counted.agg(F.sum("place")).first()[0] == 5000 * (1 + 2 + 3 + 4)
     assert meter.largest_task < 1000
+
+
+@pytest.fixture(scope="module")
+def records(spark, payments):
+    cardholders = frame(spark, CARDHOLDERS.schema, [cardholder(f"C{number}") for number in range(200)])
+    return Records(payments, materialize(cardholders), materialize(frame(spark, MERCHANTS.schema, [merchant()])))
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield spark
+
+
+def test_payments_are_not_sorted_to_meet_their_profiles(no_broadcasts, records):
+    plan = plan_of(with_merchant(with_cardholder(records.transactions, records.cardholders), records.merchants))
+    assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
