@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.payments import differs, is_high_value, is_new_merchant
-from cardsift.operators.joins import lookup, restrict
+from cardsift.operators.joins import hashed, lookup, restrict
 from cardsift.sources.inputs import Inputs
 from cardsift.sources.schemas import CARDHOLDERS, MERCHANTS, TRANSACTIONS, Schema, pick
 
@@ -67,8 +67,8 @@ def enrich(records: Records, devices: DataFrame | None = None) -> DataFrame:
     if devices is not None:
         customers = lookup(devices, customers, "customer_id", "inner")
         same_device = F.col("device_id").eqNullSafe(F.col("device"))
-    with_customer = lookup(records.transactions, customers, "customer_id", "inner", same_device)
-    return lookup(with_customer, merchants, "merchant_id", "inner").withColumns(
+    with_customer = lookup(records.transactions, hashed(customers), "customer_id", "inner", same_device)
+    return lookup(with_customer, hashed(merchants), "merchant_id", "inner").withColumns(
         {
             "geo_mismatch": differs("ip_country", "home_country"),
             "is_new_merchant": is_new_merchant("merchant_registered_date", "transaction_ts"),

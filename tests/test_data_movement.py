@@ -14,7 +14,7 @@ from cardsift.session import configured, materialize
 from cardsift.sources.loaded import loaded_table
 from cardsift.sources.schemas import CARDHOLDERS, MERCHANTS, TRANSACTIONS
 from cardsift.streaming.ledger import PaymentLedger
-from cardsift.triage.enrichment import Records
+from cardsift.triage.enrichment import Records, enrich
 from tests.support.frames import assert_same_rows, cardholder, frame, merchant, plan_of, transaction
 from tests.support.metering import records_read
 
@@ -89,3 +89,9 @@ def no_broadcasts(spark):
 def test_payments_are_not_sorted_to_meet_their_profiles(no_broadcasts, records):
     plan = plan_of(with_merchant(with_cardholder(records.transactions, records.cardholders), records.merchants))
     assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
+
+
+def test_enrichment_sorts_nothing(no_broadcasts, records):
+    enriched = enrich(records)
+    assert "Sort" not in plan_of(enriched)
+    assert enriched.count() == ROWS
