@@ -32,6 +32,8 @@ ENRICHED = TRANSACTIONS.columns | CUSTOMER_CONTEXT | MERCHANT_CONTEXT | BASIC_FL
 # The three loaded records behind an enriched row. They order rows that share a time and an id.
 ORIGIN: Schema = dict.fromkeys(("load_seq", "cardholder_seq", "merchant_seq"), "bigint")
 
+HAS_MERCHANT = "_has_merchant"
+
 
 class Records(NamedTuple):
     """Rows of the three loaded tables that triage reads, repeats and corrections included."""
@@ -52,23 +54,32 @@ class Records(NamedTuple):
 RECORD_FEEDS = (TRANSACTIONS, CARDHOLDERS, MERCHANTS)
 
 
-def enrich(records: Records, devices: DataFrame | None = None) -> DataFrame:
+def enrich(records: Records) -> DataFrame:
     """Join every transaction to its profiles and add the basic flags and the ``ORIGIN`` columns.
 
     Nothing is deduplicated: a repeated profile id multiplies rows, and an unknown one drops them.
-    ``devices`` has further columns, in one row per customer_id and ``device``, null included. They are joined to the
-    profiles first, so they cost the transactions no shuffle of their own.
     """
-    customers = records.cardholders.select("customer_id", *CUSTOMER_CONTEXT, F.col("load_seq").alias("cardholder_seq"))
-    merchants = records.merchants.withColumnRenamed("registered_date", "merchant_registered_date").select(
-        "merchant_id", *MERCHANT_CONTEXT, F.col("load_seq").alias("merchant_seq")
+    with_merchant = with_merchant_context(records.transactions, records.merchants).where(HAS_MERCHANT)
+    customers = hashed(customer_context(records.cardholders))
+    return with_basic_flags(lookup(with_merchant.drop(HAS_MERCHANT), customers, "customer_id", "inner"))
+
+
+def with_merchant_context(transactions: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Each transaction once per profile of its merchant, or once with a null in ``HAS_MERCHANT``."""
+    context = merchants.withColumnRenamed("registered_date", "merchant_registered_date").select(
+        "merchant_id", *MERCHANT_CONTEXT, F.col("load_seq").alias("merchant_seq"), F.lit(True).alias(HAS_MERCHANT)
     )
-    same_device = None
-    if devices is not None:
-        customers = lookup(devices, customers, "customer_id", "inner")
-        same_device = F.col("device_id").eqNullSafe(F.col("device"))
-    with_customer = lookup(records.transactions, hashed(customers), "customer_id", "inner", same_device)
-    return lookup(with_customer, hashed(merchants), "merchant_id", "inner").withColumns(
+    return lookup(transactions, hashed(context), "merchant_id")
+
+
+def customer_context(cardholders: DataFrame) -> DataFrame:
+    """What an enriched row takes from each customer profile."""
+    return cardholders.select("customer_id", *CUSTOMER_CONTEXT, F.col("load_seq").alias("cardholder_seq"))
+
+
+def with_basic_flags(joined: DataFrame) -> DataFrame:
+    """Add the ``BASIC_FLAGS`` to transactions that have both contexts."""
+    return joined.withColumns(
         {
             "geo_mismatch": differs("ip_country", "home_country"),
             "is_new_merchant": is_new_merchant("merchant_registered_date", "transaction_ts"),

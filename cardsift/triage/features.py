@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardsift import policy
-from cardsift.functions.logic import holds
+from cardsift.functions.logic import fenced, holds
 from cardsift.functions.money import cents, from_cents
 from cardsift.functions.payments import is_crypto, is_high_value, is_round_amount
 from cardsift.operators.copies import STANDS_FOR, fold_copies, unfold_copies
-from cardsift.operators.joins import lookup
+from cardsift.operators.joins import hashed, lookup
 from cardsift.operators.lookback import account_timeline
+from cardsift.operators.timeline import Timeline
 from cardsift.sources.schemas import Schema
-from cardsift.triage.enrichment import ENRICHED, ORIGIN, Records, enrich
+from cardsift.triage.enrichment import (
+    ENRICHED,
+    HAS_MERCHANT,
+    ORIGIN,
+    Records,
+    customer_context,
+    with_basic_flags,
+    with_merchant_context,
+)
 
 # How many earlier rows the count and the average cover. Despite their names they count rows, not time;
 # ``detectors.card_testing.velocity`` has the clock-based versions.
@@ -45,10 +54,10 @@ def derive_features(records: Records, history: DataFrame | None = None, only: Co
     """Every enriched row, or those that meet ``only``, with its ``FEATURES`` and ``FEATURE_ORDER`` columns.
 
     Do not filter the input: approved and declined rows are the history behind the features. ``only`` is a test on
-    the transaction, and customers who never meet it are dropped at the first join. If the records are an excerpt,
-    ``history`` holds at least the first use of every device by their customers.
+    the transaction, and customers who never meet it are dropped before their rows are put in order. If the records
+    are an excerpt, ``history`` holds at least the first use of every device by their customers.
     """
-    devices = _device_history(records.transactions if history is None else history, F.lit(only))
+    enriched = with_basic_flags(_with_recent_activity(records, history, F.lit(only)))
     time = F.col("transaction_ts")
     features = {
         "geo_mismatch_flag": F.col("geo_mismatch"),
@@ -58,7 +67,7 @@ def derive_features(records: Records, history: DataFrame | None = None, only: Co
         "is_round_amount": is_round_amount(),
         "is_extreme_value": is_high_value(),
     }
-    return _with_recent_activity(records, devices).withColumns(features).where(F.lit(only)).drop(*_DEVICE_FACTS)
+    return enriched.withColumns(features).where(F.lit(only)).drop(HAS_MERCHANT, *_DEVICE_FACTS)
 
 
 def first_uses(transactions: DataFrame) -> DataFrame:
@@ -67,43 +76,94 @@ def first_uses(transactions: DataFrame) -> DataFrame:
     return by_device.agg(F.min("transaction_ts").alias("transaction_ts"))
 
 
-def _with_recent_activity(records: Records, devices: DataFrame) -> DataFrame:
-    """The enriched rows with the count and the average of each customer's last rows."""
-
-    def columns(in_order: WindowSpec) -> dict[str, Column]:
-        place, averaged = F.row_number().over(in_order), in_order.rowsBetween(-AVERAGED_ROWS, 0)
-        total = from_cents(F.sum(cents("amount_usd")).over(averaged))
-        return {
-            "txn_count_15m": F.least(place, F.lit(COUNTED_ROWS + 1)).cast("bigint"),
-            "avg_amt_1d": F.try_divide(total, F.count("amount_usd").over(averaged)).cast(FEATURES["avg_amt_1d"]),
-            "copy_order": place,
-        }
-
+def _with_recent_activity(records: Records, history: DataFrame | None, is_wanted: Column) -> DataFrame:
+    """The rows with both contexts, their device's ``new_at``, and the count and average of the customer's last rows."""
     timeline = account_timeline("load_seq").fit(records.transactions)
-    if not timeline.inseparable:
-        return timeline.trailing(enrich(records, devices), AVERAGED_ROWS, columns, then_by=ORIGIN)
-    is_replayed_often = F.col("load_seq").isin([load_seq for _, load_seq in timeline.inseparable])
-    folded = records._replace(transactions=fold_copies(records.transactions, is_replayed_often, AVERAGED_ROWS + 1))
-    order = [*ORIGIN, STANDS_FOR]
-    return unfold_copies(timeline.trailing(enrich(folded, devices), AVERAGED_ROWS, columns, then_by=order))
+    transactions, order = records.transactions.where(F.col("customer_id").isNotNull()), list(ORIGIN)
+    if timeline.inseparable:
+        is_replayed_often = F.col("load_seq").isin([load_seq for _, load_seq in timeline.inseparable])
+        transactions, order = fold_copies(transactions, is_replayed_often, AVERAGED_ROWS + 1), [*order, STANDS_FOR]
+    rows, customers = with_merchant_context(transactions, records.merchants), customer_context(records.cardholders)
+    if not timeline.cuts:
+        return _of_whole_accounts(rows, customers, history, is_wanted, timeline, order)
+
+    # The rows part above the merchant join, so that both kinds of account read the same shuffle.
+    # A busy account's rows without a merchant go to neither side; its device history is read separately.
+    is_busy = F.when(F.col("customer_id").isin(*timeline.busy_keys), F.col(HAS_MERCHANT)).otherwise(False)
+    rows = rows.withColumn("_is_busy", fenced(is_busy))
+    whole = _of_whole_accounts(rows.where(~F.col("_is_busy")), customers, history, is_wanted, timeline, order)
+    devices = _device_history(records.transactions if history is None else history, is_wanted)
+    profiles = hashed(lookup(devices, customers, "customer_id", "inner"))
+    same_device = F.col("device_id").eqNullSafe(F.col("device"))
+    busy = lookup(rows.where("_is_busy"), profiles, "customer_id", "inner", same_device)
+    sliced = timeline.trailing(busy.drop("device"), AVERAGED_ROWS, _recent_activity, then_by=order)
+    both = whole.unionByName(sliced).drop("_is_busy")
+    return unfold_copies(both) if timeline.inseparable else both
+
+
+def _of_whole_accounts(
+    rows: DataFrame,
+    customers: DataFrame,
+    history: DataFrame | None,
+    is_wanted: Column,
+    timeline: Timeline,
+    then_by: list[str],
+) -> DataFrame:
+    """Accounts that fit into a task get their device history, profile and recent activity from a single shuffle."""
+    columns = rows.columns
+    if history is not None:
+        uses = first_uses(history).where(~F.col("customer_id").isin(list(timeline.busy_keys)))
+        rows = rows.unionByName(uses, allowMissingColumns=True)
+    if timeline.tasks:
+        rows = rows.repartition(timeline.tasks, "customer_id")
+    account, device = Window.partitionBy("customer_id"), Window.partitionBy("customer_id", "device_id")
+    dated = (
+        rows.withColumns({name: start.over(account) for name, start in _account_starts(is_wanted).items()})
+        .withColumn("first_use", F.min("transaction_ts").over(device))
+        .where(F.col("is_wanted") & F.col(HAS_MERCHANT))
+        .select(*columns, _new_at(F.col("first_use")).alias("new_at"))
+    )
+    in_order = account.orderBy("_position", *dict.fromkeys([*timeline.tiebreak, *then_by]))
+    joined = dated.join(hashed(customers), "customer_id").withColumn("_position", timeline.at)
+    return joined.withColumns(_recent_activity(in_order)).drop("_position")
+
+
+def _recent_activity(in_order: WindowSpec) -> dict[str, Column]:
+    place, averaged = F.row_number().over(in_order), in_order.rowsBetween(-AVERAGED_ROWS, 0)
+    total = from_cents(F.sum(cents("amount_usd")).over(averaged))
+    return {
+        "txn_count_15m": F.least(place, F.lit(COUNTED_ROWS + 1)).cast("bigint"),
+        "avg_amt_1d": F.try_divide(total, F.count("amount_usd").over(averaged)).cast(FEATURES["avg_amt_1d"]),
+        "copy_order": place,
+    }
 
 
 def _device_history(history: DataFrame, is_wanted: Column) -> DataFrame:
-    """Per ``device`` of each customer with a wanted row, ``new_at``: the one time at which it counts as new, if any.
+    """Per ``device`` of each customer with a wanted row, its ``new_at``."""
+    starts = history.groupBy("customer_id").agg(*(c.alias(name) for name, c in _account_starts(is_wanted).items()))
+    uses = lookup(first_uses(history), starts.where("is_wanted"), "customer_id", "inner")
+    return uses.select("customer_id", "device_id", _new_at(F.col("transaction_ts"))).toDF("customer_id", *_DEVICE_FACTS)
+
+
+def _account_starts(is_wanted: Column) -> dict[str, Column]:
+    """Aggregates over one customer's transactions."""
+    time = F.col("transaction_ts")
+    return {
+        "any_device": F.min(time),
+        "unknown_device": F.min(F.when(F.col("device_id").isNull(), time)),
+        "is_wanted": F.max(is_wanted),
+    }
+
+
+def _new_at(first_use: Column) -> Column:
+    """The one time at which a device counts as new, if any. Reads the ``_account_starts``.
 
     A device is new when it is certain that no strictly earlier transaction of the customer used it. With no earlier
     transaction that is always so. Otherwise a missing device, now or earlier, leaves room for doubt. Transactions
     without a profile are history too.
     """
-    time, is_unknown = F.col("transaction_ts"), F.col("device_id").isNull()
-    starts = history.groupBy("customer_id").agg(
-        F.min(time).alias("any_device"),
-        F.min(F.when(is_unknown, time)).alias("unknown_device"),
-        F.max(is_wanted).alias("is_wanted"),
-    )
-    in_doubt = time > F.when(is_unknown, F.col("any_device")).otherwise(F.col("unknown_device"))
-    uses = lookup(first_uses(history), starts.where("is_wanted"), "customer_id", "inner")
-    return uses.select("customer_id", "device_id", F.when(~holds(in_doubt), time)).toDF("customer_id", *_DEVICE_FACTS)
+    doubted_after = F.when(F.col("device_id").isNull(), F.col("any_device")).otherwise(F.col("unknown_device"))
+    return F.when(~holds(first_use > doubted_after), first_use)
 
 
 def to_signals(features: DataFrame) -> DataFrame:

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from cardsift.detectors.payments import with_cardholder, with_merchant
 from cardsift.functions.time import DAY
 from cardsift.operators.joins import sift
+from cardsift.operators.lookback import account_timeline
 from cardsift.operators.seek import Keys
-from cardsift.operators.timeline import TASK_ROWS_SETTING, Measure, Tally, Timeline
+from cardsift.operators.timeline import MIN_SLICE_ROWS_SETTING, TASK_ROWS_SETTING, Measure, Tally, Timeline
 from cardsift.session import configured, materialize
 from cardsift.sources.loaded import loaded_table
 from cardsift.sources.schemas import CARDHOLDERS, MERCHANTS, TRANSACTIONS
 from cardsift.streaming.ledger import PaymentLedger
 from cardsift.triage.enrichment import Records, enrich
+from cardsift.triage.features import FEATURE_ROW, derive_features
 from tests.support.frames import assert_same_rows, cardholder, frame, merchant, plan_of, transaction
 from tests.support.metering import records_read
 
@@ -95,3 +97,14 @@ def test_enrichment_sorts_nothing(no_broadcasts, records):
     enriched = enrich(records)
     assert "Sort" not in plan_of(enriched)
     assert enriched.count() == ROWS
+
+
+def test_whole_and_sliced_accounts_share_the_merchant_shuffle(no_broadcasts, records, tmp_path):
+    pooled = F.when(F.col("load_seq") % 4 == 0, "C0").otherwise(F.col("customer_id"))
+    skewed = records._replace(transactions=materialize(records.transactions.withColumn("customer_id", pooled)))
+    with configured(no_broadcasts, {MIN_SLICE_ROWS_SETTING: "500"}):
+        assert account_timeline().fit(skewed.transactions).busy_keys == ("C0",)
+        with records_read(no_broadcasts, tmp_path / "log") as meter:
+            features = materialize(derive_features(skewed).select(*FEATURE_ROW))
+    assert meter.shuffled_bytes < 2.5 * ONE_SHUFFLE
+    assert_same_rows(features, derive_features(skewed).select(*FEATURE_ROW))

@@ -83,10 +83,10 @@ def test_a_lookup_keeps_only_its_customers_before_the_window(spark, sample_dir):
 
 
 def test_features_shuffle_the_transactions_three_times(spark, sample_dir):
-    """For the two profiles and the window. The device history comes with the customer's profile."""
+    """Only a sliced account needs the third. For the others, one by customer serves profile, devices and window."""
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), redirect_stdout(StringIO()) as plan:
         triage.fraud_signals(spark, sample_dir).explain("formatted")
-    assert len(re.findall(r"\) Exchange\nInput [^\n]*amount_usd", plan.getvalue())) == 3
+    assert len(re.findall(r"\) Exchange\nInput [^\n]*amount_usd", plan.getvalue())) == 2
 
 
 def test_sliced_plans_read_payments_that_were_deduplicated_and_joined_once(at_scale, sample_dir):
