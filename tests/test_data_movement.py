@@ -16,6 +16,7 @@ from cardsift.sources.loaded import loaded_table
 from cardsift.sources.schemas import CARDHOLDERS, MERCHANTS, TRANSACTIONS
 from cardsift.streaming.ledger import PaymentLedger
 from cardsift.triage.enrichment import Records, enrich
+from cardsift.triage.feature_table import FeatureTable
 from cardsift.triage.features import FEATURE_ROW, derive_features
 from tests.support.frames import assert_same_rows, cardholder, frame, merchant, plan_of, transaction
 from tests.support.metering import records_read
@@ -108,3 +109,14 @@ def test_whole_and_sliced_accounts_share_the_merchant_shuffle(no_broadcasts, rec
             features = materialize(derive_features(skewed).select(*FEATURE_ROW))
     assert meter.shuffled_bytes < 2.5 * ONE_SHUFFLE
     assert_same_rows(features, derive_features(skewed).select(*FEATURE_ROW))
+
+
+def test_a_refresh_shuffles_only_the_periods_that_it_needs(no_broadcasts, records, tmp_path):
+    is_late = F.col("customer_id").isin("C3", "C4")
+    table = FeatureTable(no_broadcasts, str(tmp_path / "features"))
+    table.rebuild(records._replace(cardholders=records.cardholders.where(~is_late)))
+    late = Records(records.transactions.limit(0), records.cardholders.where(is_late), records.merchants.limit(0))
+    with records_read(no_broadcasts, tmp_path / "log") as meter:
+        table.refresh(records, late)
+    assert meter.shuffled_bytes < 0.3 * ONE_SHUFFLE
+    assert table.read().count() == ROWS
