@@ -120,3 +120,13 @@ def test_a_refresh_shuffles_only_the_periods_that_it_needs(no_broadcasts, record
         table.refresh(records, late)
     assert meter.shuffled_bytes < 0.3 * ONE_SHUFFLE
     assert table.read().count() == ROWS
+
+
+def test_comparing_versions_shuffles_only_the_revised_transactions(no_broadcasts, records, tmp_path):
+    features = FeatureTable(no_broadcasts, str(tmp_path / "features"))
+    features.table.replace(derive_features(records))
+    features.table.append(features.table.read().where("transaction_id = 'T7'").withColumn("txn_count_15m", F.lit(9)))
+    with records_read(no_broadcasts, tmp_path / "log") as meter:
+        changes = features.changes_since(1).select("txn_count_15m", "rows_before", "rows_after").collect()
+    assert sorted(changes) == [(1, 1, 0), (9, 0, 1)]
+    assert meter.shuffled_records < 100
