@@ -137,7 +137,8 @@ class BustOutMonitor(Monitor):
     }
 
     def _find(self, nearby: Keys, scratch: str) -> DataFrame:
-        payments = Payments.of(materialize(nearby.among(self._payments.current(nearby, scratch)), scratch))
+        current = materialize(nearby.among(self._payments.current(nearby, scratch)), scratch)
+        payments = Payments.of(current, are_current=True)
         first_test = least_before(BUST_OUT_SPAN, F.when(is_small_charge(), F.col("transaction_ts")))
         return payments.evaluate(bust_out() | {"burst_start_ts": first_test}).where("is_bust_out")
 

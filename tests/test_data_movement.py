@@ -15,6 +15,7 @@ from cardsift.session import configured, materialize
 from cardsift.sources.loaded import loaded_table
 from cardsift.sources.schemas import CARDHOLDERS, MERCHANTS, TRANSACTIONS
 from cardsift.streaming.ledger import PaymentLedger
+from cardsift.streaming.monitors import BustOutMonitor
 from cardsift.triage.enrichment import Records, enrich
 from cardsift.triage.feature_table import FeatureTable
 from cardsift.triage.features import FEATURE_ROW, derive_features
@@ -130,3 +131,11 @@ def test_comparing_versions_shuffles_only_the_revised_transactions(no_broadcasts
         changes = features.changes_since(1).select("txn_count_15m", "rows_before", "rows_after").collect()
     assert sorted(changes) == [(1, 1, 0), (9, 0, 1)]
     assert meter.shuffled_records < 100
+
+
+def test_the_bust_out_monitor_does_not_deduplicate_its_ledger_again(spark, payments, tmp_path):
+    long_ids = materialize(payments.withColumn("transaction_id", F.col("ip_address")))
+    monitor = BustOutMonitor(spark, str(tmp_path / "alerts"))
+    with records_read(spark, tmp_path / "log") as meter:
+        monitor.apply(long_ids, 0)
+    assert meter.shuffled_bytes < 2.7 * ONE_SHUFFLE
