@@ -21,6 +21,7 @@ SLOTS = 1 << 20
 MAX_LISTED_SLOTS = 1 << 15
 SLOTS_MATCHED_TO_PAGES = 10
 BYTES_PER_LISTED_SLOT = 50_000
+PROBED_KEYS = 3 * MAX_LISTED_SLOTS // 2
 
 
 def slot_name(key: Sequence[str]) -> str:
@@ -50,8 +51,13 @@ class Keys:
 
     @cached_property
     def _slots(self) -> list[int]:
-        distinct = self._wanted.select(slot(self._wanted.columns)).distinct()
-        return [row[0] for row in distinct.take(MAX_LISTED_SLOTS + 1)]
+        """All slots, or more than are ever listed. The first keys usually tell which, without a shuffle."""
+        slots = self._wanted.select(slot(self._wanted.columns))
+        first = slots.take(PROBED_KEYS)
+        found = sorted({row[0] for row in first})
+        if len(first) < PROBED_KEYS or len(found) > MAX_LISTED_SLOTS:
+            return found
+        return [row[0] for row in slots.distinct().take(MAX_LISTED_SLOTS + 1)]
 
 
 def _worth_listing(rows: DataFrame) -> int:

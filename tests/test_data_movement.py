@@ -9,7 +9,7 @@ from cardsift.detectors.payments import with_cardholder, with_merchant
 from cardsift.functions.time import DAY
 from cardsift.operators.joins import sift
 from cardsift.operators.lookback import account_timeline
-from cardsift.operators.seek import Keys
+from cardsift.operators.seek import PROBED_KEYS, Keys, slot
 from cardsift.operators.timeline import MIN_SLICE_ROWS_SETTING, TASK_ROWS_SETTING, Measure, Tally, Timeline
 from cardsift.session import configured, materialize
 from cardsift.sources.loaded import loaded_table
@@ -139,3 +139,16 @@ def test_the_bust_out_monitor_does_not_deduplicate_its_ledger_again(spark, payme
     with records_read(spark, tmp_path / "log") as meter:
         monitor.apply(long_ids, 0)
     assert meter.shuffled_bytes < 2.7 * ONE_SHUFFLE
+
+
+def test_finding_that_keys_are_too_many_to_list_takes_no_shuffle(spark, tmp_path):
+    rows = spark.range(10).withColumn("slot_id", slot(["id"]))
+    with records_read(spark, tmp_path / "log") as meter:
+        assert Keys(spark.range(2 * PROBED_KEYS)).narrow(rows) is rows
+    assert meter.shuffled_records == 0
+
+
+def test_a_key_that_follows_many_repeats_of_another_is_found(spark):
+    rows = spark.range(10).withColumn("slot_id", slot(["id"]))
+    wanted = spark.range(PROBED_KEYS + 1).select(F.floor(F.col("id") / PROBED_KEYS).alias("id"))
+    assert sorted(row.id for row in Keys(wanted).narrow(rows).collect()) == [0, 1]
