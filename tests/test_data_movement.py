@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsift.detectors.payments import with_cardholder, with_merchant
+from cardsift.detectors.playbook import playbook_verdicts
 from cardsift.functions.time import DAY
 from cardsift.operators.joins import sift
 from cardsift.operators.lookback import account_timeline
 from cardsift.operators.seek import PROBED_KEYS, Keys, slot
 from cardsift.operators.timeline import MIN_SLICE_ROWS_SETTING, TASK_ROWS_SETTING, Measure, Tally, Timeline
+from cardsift.operators.versions import latest_of_few_repeats
 from cardsift.session import configured, materialize
+from cardsift.sources.inputs import Inputs
 from cardsift.sources.loaded import loaded_table
 from cardsift.sources.schemas import CARDHOLDERS, MERCHANTS, TRANSACTIONS
 from cardsift.streaming.ledger import PaymentLedger
@@ -152,3 +155,23 @@ def test_a_key_that_follows_many_repeats_of_another_is_found(spark):
     rows = spark.range(10).withColumn("slot_id", slot(["id"]))
     wanted = spark.range(PROBED_KEYS + 1).select(F.floor(F.col("id") / PROBED_KEYS).alias("id"))
     assert sorted(row.id for row in Keys(wanted).narrow(rows).collect()) == [0, 1]
+
+
+def test_the_policy_carries_addresses_only_for_the_payments_that_it_judges(no_broadcasts, records, empty_dir, tmp_path):
+    decision = F.when(F.col("load_seq") % 200 == 1, "REVIEW").otherwise("APPROVE")
+    transactions = records.transactions.withColumns({"initial_decision": decision, "risk_score": F.lit(80)})
+    inputs = Inputs(no_broadcasts, empty_dir).replacing(
+        card_transactions=transactions, cardholders=records.cardholders, merchants=records.merchants
+    )
+    with records_read(no_broadcasts, tmp_path / "log") as meter:
+        assert len(playbook_verdicts(inputs).collect()) == ROWS // 200
+    assert meter.shuffled_bytes < 0.5 * ONE_SHUFFLE
+
+
+def test_only_repeated_rows_are_shuffled_to_find_the_newest(spark, payments, tmp_path):
+    corrections = payments.where("load_seq % 100 = 0").withColumn("load_seq", F.col("load_seq") + ROWS)
+    loaded = payments.union(corrections).union(payments.where("load_seq < 10"))
+    with records_read(spark, tmp_path / "log") as meter:
+        newest = materialize(latest_of_few_repeats(loaded, "transaction_id"))
+    assert meter.shuffled_bytes < 0.1 * ONE_SHUFFLE
+    assert_same_rows(newest, payments.where("load_seq % 100 > 0").union(corrections))
