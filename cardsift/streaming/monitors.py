@@ -77,8 +77,12 @@ class Monitor(ABC):
     def _receive(self, batch: DataFrame, batch_no: int) -> None:
         self._payments.receive(batch, batch_no)
 
+    def _unseen(self, ledger: str) -> DataFrame:
+        """A ledger's new entries, as far as they can affect an alert."""
+        return self._ledgers[ledger].appended(self._alerts.progress(ledger))
+
     def _revise(self, scratch: str) -> None:
-        unseen = [ledger.appended(self._alerts.progress(name)) for name, ledger in self._ledgers.items()]
+        unseen = map(self._unseen, self._ledgers)
         touched = reduce(DataFrame.union, (rows.select(*_ACCOUNT_PERIOD) for rows in unseen)).dropna()
 
         def around(*offsets: int) -> Keys:
@@ -173,10 +177,14 @@ class AccountChangeMonitor(Monitor):
             lambda: self._changes.append(changes, batch=batch_no),
         )
 
+    def _unseen(self, ledger: str) -> DataFrame:
+        entries = super()._unseen(ledger)
+        return entries.where(needs_review()) if ledger == "payments" else entries
+
     def _find(self, nearby: Keys, scratch: str) -> DataFrame:
         changes = materialize(self._changes.holding(nearby), scratch)
         reviews = nearby.among(self._payments.current(nearby, scratch, needs_review()))
-        payments = Payments.of(materialize(reviews, scratch), changes)
+        payments = Payments.of(materialize(reviews, scratch), changes, are_current=True)
         match = {
             "event_id": F.col("last_change_id"),
             "event_type": F.col("last_change_type"),

@@ -16,9 +16,10 @@ from cardsift.operators.versions import latest_of_few_repeats
 from cardsift.session import configured, materialize
 from cardsift.sources.inputs import Inputs
 from cardsift.sources.loaded import loaded_table
-from cardsift.sources.schemas import CARDHOLDERS, MERCHANTS, TRANSACTIONS
+from cardsift.sources.schemas import ACCOUNT_EVENTS, CARDHOLDERS, MERCHANTS, TRANSACTIONS
 from cardsift.streaming.ledger import PaymentLedger
-from cardsift.streaming.monitors import BustOutMonitor
+from cardsift.streaming.monitors import AccountChangeMonitor, BustOutMonitor
+from cardsift.streaming.runner import multiplex
 from cardsift.triage.enrichment import Records, enrich
 from cardsift.triage.feature_table import FeatureTable
 from cardsift.triage.features import FEATURE_ROW, derive_features
@@ -175,3 +176,13 @@ def test_only_repeated_rows_are_shuffled_to_find_the_newest(spark, payments, tmp
         newest = materialize(latest_of_few_repeats(loaded, "transaction_id"))
     assert meter.shuffled_bytes < 0.1 * ONE_SHUFFLE
     assert_same_rows(newest, payments.where("load_seq % 100 > 0").union(corrections))
+
+
+def test_ordinary_payments_make_the_account_change_monitor_revise_no_period(spark, payments, tmp_path):
+    long_ids = payments.withColumns({"customer_id": F.col("ip_address"), "initial_decision": F.lit("APPROVE")})
+    batch = multiplex({"transaction": long_ids, "event": frame(spark, ACCOUNT_EVENTS, [])})
+    monitor = AccountChangeMonitor(spark, str(tmp_path / "alerts"))
+    with records_read(spark, tmp_path / "log") as meter:
+        monitor.apply(batch, 0)
+    assert meter.shuffled_bytes < 0.2 * ONE_SHUFFLE
+    assert monitor.read().count() == 0
