@@ -17,6 +17,7 @@ TRAVEL_SIGNAL_SPAN = 14 * DAY
 SHORTEST_CROSSING = 2 * HOUR
 YEAR = 365 * DAY
 FREQUENT_TRIPS_PER_YEAR = 4
+ANOMALY_COLUMNS = ("txn_country", "home_country", "ip_country", "mcc_code", "amount_usd", "avg_monthly_spend_usd")
 
 
 def is_foreign() -> Column:

@@ -25,6 +25,10 @@ SUPPRESS = "SUPPRESS"
 STANDARD_REVIEW = "STANDARD_REVIEW"
 NO_SUPPRESSION = "NO_SUPPRESSION"
 
+# What ``travel_history`` reads, and what it and ``travel_evidence`` read together.
+TRAVELER_COLUMNS = ("txn_country", "home_country", "customer_tier")
+TRAVEL_COLUMNS = (*TRAVELER_COLUMNS, "mcc_code", "authorization_status")
+
 
 def travel_history() -> Signals:
     """A premium customer with several foreign payments in the last year. Needs both profiles."""
@@ -72,13 +76,15 @@ def suppression() -> Signals:
 
 def screen_foreign_payments(inputs: Inputs, only: Column | bool = True) -> DataFrame:
     """Every foreign payment, or those that meet ``only``, with the ``suppression`` signals."""
-    payments = Payments.of(inputs.card_transactions).with_profiles(inputs.cardholders, inputs.merchants)
+    columns = (*TRAVEL_COLUMNS, "amount_usd", "device_id", "ip_address", "risk_score", "initial_decision")
+    payments = Payments.of(inputs.card_transactions).with_profiles(inputs.cardholders, inputs.merchants, *columns)
     return payments.evaluate(suppression(), is_foreign() & only, lambda rows: with_proxy_flags(rows, inputs.ip_ranges))
 
 
 def with_travel_inputs(queue: DataFrame, records: Records) -> DataFrame:
     """Add the two travel inputs of the triage rules to a stored queue; false where there is no current payment."""
     inputs = ["has_travel_history", "recent_travel"]
-    payments = Payments.of(records.transactions).marking(queue).with_profiles(records.cardholders, records.merchants)
+    payments = Payments.of(records.transactions).marking(queue)
+    payments = payments.with_profiles(records.cardholders, records.merchants, *TRAVEL_COLUMNS, "is_marked")
     travel = payments.evaluate(travel_history() | travel_evidence(), only=F.col("is_marked"))
     return queue.join(travel.select("transaction_id", *inputs), "transaction_id", "left").fillna(False, inputs)

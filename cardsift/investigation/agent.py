@@ -19,7 +19,7 @@ from cardsift import policy
 from cardsift.detectors.card_testing import HIGH_CHARGEBACK_PCT
 from cardsift.detectors.compromise import MIN_VICTIMS
 from cardsift.detectors.payments import Payments
-from cardsift.detectors.travel import device_continuity, travel_evidence, travel_history
+from cardsift.detectors.travel import TRAVEL_COLUMNS, device_continuity, travel_evidence, travel_history
 from cardsift.functions.payments import is_new_merchant, is_small_charge
 from cardsift.functions.responses import check_responses
 from cardsift.functions.text import fill_in
@@ -177,7 +177,8 @@ def _weighed() -> Column:
 def _history(inputs: Inputs, queue: DataFrame) -> DataFrame:
     payments = Payments.of(inputs.card_transactions, as_events(inputs.fraud_cases, "detected_at_ts"))
     record = account_record(inputs.fraud_cases)
-    found = payments.marking(queue).with_profiles(inputs.cardholders, inputs.merchants).evaluate(
+    columns = (*TRAVEL_COLUMNS, "amount_usd", "device_id", "is_marked")
+    found = payments.marking(queue).with_profiles(inputs.cardholders, inputs.merchants, *columns).evaluate(
         record | travel_history() | travel_evidence() | device_continuity(), only=F.col("is_marked")
     )
     facts = F.struct(*record, "has_travel_history", "recent_travel", "device_age_days")

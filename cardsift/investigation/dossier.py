@@ -20,6 +20,8 @@ from cardsift.sources.schemas import Schema
 
 HISTORY_SPAN = 30 * DAY
 HISTORY_COLUMNS = ("merchant_id", "device_id", "amount_usd", "authorization_status", "risk_score", "initial_decision")
+_EVIDENCE_COLUMNS = (*HISTORY_COLUMNS, "ip_address", "mcc_code")
+_PROFILE_COLUMNS = ("customer_tier", "kyc_status", "merchant_risk_rating", "txn_country")
 
 # A dossier holds no name, email address or phone number, so it can be shared with an outside agent.
 DOSSIER: Schema = {
@@ -67,7 +69,7 @@ def dossiers(inputs: Inputs) -> DataFrame:
     events, cases = inputs.account_events, inputs.fraud_cases
     payments = (
         Payments.of(inputs.card_transactions, account_activity(events), as_events(cases, "detected_at_ts"))
-        .with_profiles(inputs.cardholders, inputs.merchants)
+        .with_profiles(inputs.cardholders, inputs.merchants, *_EVIDENCE_COLUMNS, *_PROFILE_COLUMNS)
     )
     evidence = payments.evaluate(
         {"count_15m": count_before(BURST_SPAN, inclusive=True)}

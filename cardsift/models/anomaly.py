@@ -17,6 +17,7 @@ from cardsift.session import materialize
 
 MAX_LEVEL = 40
 LEVELS_PER_UNIT = 2
+READS = ("amount_usd", "device_id", "ip_country", "home_country", "avg_monthly_spend_usd", "chargeback_rate_pct")
 
 
 def anomaly_scores(payments: Payments) -> DataFrame:

@@ -34,6 +34,25 @@ from cardsift.triage.features import OFF_HOURS
 REGULARIZATION = 0.01
 MAX_ITERATIONS = 30
 MODEL: Schema = {"weights": "array<double>", "intercept": "double"}
+READS = (
+    "amount_usd",
+    "device_id",
+    "ip_country",
+    "mcc_code",
+    "authorization_status",
+    "card_present",
+    "risk_score",
+    "initial_decision",
+    "txn_country",
+    "home_country",
+    "customer_tier",
+    "date_of_birth",
+    "account_open_date",
+    "avg_monthly_spend_usd",
+    "chargeback_rate_pct",
+    "is_high_risk_category",
+    "registered_date",
+)
 
 
 def review_features(payments: Payments) -> DataFrame:

@@ -118,12 +118,13 @@ def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def foreign_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each history into foreign trips and mark platinum customers with more than four in a year."""
-    return geography.trips(_with_profiles(Inputs(spark, data_dir)))
+    return geography.trips(_with_profiles(Inputs(spark, data_dir), *travel.TRAVELER_COLUMNS))
 
 
 def geo_anomaly_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag foreign payments that no recent travel spending explains, with what heightens the risk."""
-    foreign = _with_profiles(Inputs(spark, data_dir)).evaluate(geography.geo_anomaly(), only=geography.is_foreign())
+    payments = _with_profiles(Inputs(spark, data_dir), *geography.ANOMALY_COLUMNS)
+    foreign = payments.evaluate(geography.geo_anomaly(), only=geography.is_foreign())
     risks = ["is_third_country_ip", "is_favored_mcc", "is_lone_high_value", "is_first_foreign"]
     return foreign.select(*IDS, "txn_country", "is_geo_anomaly", *risks)
 
@@ -131,7 +132,7 @@ def geo_anomaly_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def travel_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every payment whether the customer is an established traveller."""
     signals = travel.travel_history()
-    return _with_profiles(Inputs(spark, data_dir)).evaluate(signals).select(*IDS, *signals)
+    return _with_profiles(Inputs(spark, data_dir), *travel.TRAVELER_COLUMNS).evaluate(signals).select(*IDS, *signals)
 
 
 def travel_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,8 +248,8 @@ def _payments(spark: SparkSession, data_dir: str) -> Payments:
     return Payments.of(Inputs(spark, data_dir).card_transactions)
 
 
-def _with_profiles(inputs: Inputs) -> Payments:
-    return Payments.of(inputs.card_transactions).with_profiles(inputs.cardholders, inputs.merchants)
+def _with_profiles(inputs: Inputs, *columns: str) -> Payments:
+    return Payments.of(inputs.card_transactions).with_profiles(inputs.cardholders, inputs.merchants, *columns)
 
 
 def _with_account_log(inputs: Inputs) -> Payments:

@@ -23,7 +23,7 @@ def review_fraud_model(
 ) -> DataFrame:
     """Learn from earlier verdicts, save the model, and give later review transactions a fraud probability."""
     inputs, model_folder = Inputs(spark, data_dir), f"{output or scratch_folder(spark, 'review')}/model"
-    features = materialize(review_ranking.review_features(_payments(inputs)))
+    features = materialize(review_ranking.review_features(_payments(inputs, *review_ranking.READS)))
     is_earlier = F.col("transaction_ts") < timestamp(trained_until)
     review_ranking.train(features.where(is_earlier), labels(inputs.analyst_verdicts), model_folder)
     return review_ranking.score(features.where(~is_earlier), model_folder)
@@ -44,8 +44,8 @@ def case_type_classifier(spark: SparkSession, data_dir: str, trained_until: date
 
 def spending_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score without labels how unusual each payment is for its customer."""
-    return anomaly.anomaly_scores(_payments(Inputs(spark, data_dir)))
+    return anomaly.anomaly_scores(_payments(Inputs(spark, data_dir), *anomaly.READS))
 
 
-def _payments(inputs: Inputs) -> Payments:
-    return Payments.of(inputs.card_transactions).with_profiles(inputs.cardholders, inputs.merchants)
+def _payments(inputs: Inputs, *columns: str) -> Payments:
+    return Payments.of(inputs.card_transactions).with_profiles(inputs.cardholders, inputs.merchants, *columns)

@@ -13,6 +13,7 @@ from cardsift.operators.lookback import account_timeline
 from cardsift.operators.seek import PROBED_KEYS, Keys, slot
 from cardsift.operators.timeline import MIN_SLICE_ROWS_SETTING, TASK_ROWS_SETTING, Measure, Tally, Timeline
 from cardsift.operators.versions import latest_of_few_repeats
+from cardsift.plans.detection import geo_anomaly_signals
 from cardsift.session import configured, materialize
 from cardsift.sources.inputs import Inputs
 from cardsift.sources.loaded import loaded_table
@@ -20,7 +21,7 @@ from cardsift.sources.schemas import ACCOUNT_EVENTS, CARDHOLDERS, MERCHANTS, TRA
 from cardsift.streaming.ledger import PaymentLedger
 from cardsift.streaming.monitors import AccountChangeMonitor, BustOutMonitor
 from cardsift.streaming.runner import multiplex
-from cardsift.triage.enrichment import Records, enrich
+from cardsift.triage.enrichment import RECORD_FEEDS, Records, enrich
 from cardsift.triage.feature_table import FeatureTable
 from cardsift.triage.features import FEATURE_ROW, derive_features
 from tests.support.frames import assert_same_rows, cardholder, frame, merchant, plan_of, transaction
@@ -186,3 +187,12 @@ def test_ordinary_payments_make_the_account_change_monitor_revise_no_period(spar
         monitor.apply(batch, 0)
     assert meter.shuffled_bytes < 0.2 * ONE_SHUFFLE
     assert monitor.read().count() == 0
+
+
+def test_sliced_geographic_signals_shuffle_only_their_columns(sliced, records, tmp_path):
+    pooled = records._replace(transactions=records.transactions.withColumn("customer_id", F.lit("C0")))
+    for feed, rows in zip(RECORD_FEEDS, pooled):
+        rows.write.parquet(str(tmp_path / f"{feed.table}.parquet"))
+    with records_read(sliced, tmp_path / "log") as meter:
+        geo_anomaly_signals(sliced, str(tmp_path)).collect()
+    assert meter.shuffled_bytes < 0.5 * ONE_SHUFFLE
