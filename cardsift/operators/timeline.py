@@ -229,8 +229,10 @@ class Timeline:
         groupings = dict.fromkeys(tally.by for tally in names)
         matched = list(dict.fromkeys(column for by in groupings for column in by))
         combined = [tally.combine(name).alias(name) for tally, name in names.items()]
+        busy = _of_busy_keys(copies)
+        # A join by key leaves a busy key's rows together, and the task that read them would hold all their groups.
         per_slice = (
-            _of_busy_keys(copies)
+            (self._shuffled(busy) if self.tasks else busy)
             .groupingSets([[*self._partition, *by] for by in groupings], *self._partition, *matched)
             .agg(F.grouping_id().alias("_grouping"), F.max(_IS_OWN).alias("_is_read"), *combined)
         )
