@@ -70,9 +70,14 @@ class Payments:
         activity = transactions.select("customer_id", "transaction_ts", "transaction_id")
         for source in events:
             activity = activity.union(source.select("customer_id", "transaction_ts", F.lit("")))
-        newest = latest_of_few_repeats if are_wide else latest
-        rows = _placeable(transactions if are_current else newest(transactions, "transaction_id"))
-        return cls(rows, account_timeline().fit(activity))
+        timeline = account_timeline().fit(activity)
+        if are_current:
+            newest = transactions
+        elif are_wide:
+            newest = latest_of_few_repeats(transactions, "transaction_id", timeline.tasks)
+        else:
+            newest = latest(transactions, "transaction_id")
+        return cls(_placeable(newest), timeline)
 
     def transform(self, step: Callable[..., DataFrame], *args: object) -> Payments:
         return replace(self, rows=step(self.rows, *args))

@@ -26,9 +26,14 @@ def latest(rows: DataFrame, key: str | list[str], sequence: str = "load_seq") ->
     return top_per_group(rows, key, [F.desc(sequence)], 1)
 
 
-def latest_of_few_repeats(rows: DataFrame, key: str) -> DataFrame:
-    """As ``latest``, for wide rows whose keys mostly come once: of those, just the key is shuffled."""
-    repeated = rows.groupBy(key).count().where("count > 1").select(key)
+def latest_of_few_repeats(rows: DataFrame, key: str, tasks: int | None = None) -> DataFrame:
+    """As ``latest``, for rows whose keys mostly come once: of those, just the key is shuffled, and nothing is sorted.
+
+    Counting holds each distinct key of a task in memory, and keys compress so well that adaptive execution gives
+    one task millions. On large data, name the number of ``tasks`` that share the counting.
+    """
+    keys = rows.select(key).repartition(tasks, key) if tasks else rows
+    repeated = keys.groupBy(key).count().where("count > 1").select(key)
     return sift(rows, repeated, "left_anti").union(latest(sift(rows, repeated), key))
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from cardsift.detectors.payments import Payments
 from cardsift.operators.timeline import MIN_SLICE_ROWS_SETTING, TASK_ROWS_SETTING, Measure, Tally, Timeline
 from cardsift.session import configured, materialize
 from tests.support.frames import plan_of
+from tests.support.metering import records_read
 
 ROWS = 600_000
 TASK_ROWS = 30_000
@@ -31,3 +33,25 @@ def test_a_busy_key_is_spread_before_its_totals_are_taken(small_tasks):
     counted = timeline.measure(rows, {"visit": Measure((Tally(F.sum, F.lit(1), 0, by=("shop",)),))})
     assert counted.agg(F.sum("visit")).first()[0] == 50_000 * sum(range(ROWS // 50_000 + 1))
     assert "REPARTITION_BY_NUM" in plan_of(counted).partition("Expand")[2]
+
+
+@pytest.fixture
+def transactions(spark):
+    """One partition, whose last thousand rows correct the first thousand."""
+    return spark.range(ROWS + 1000, numPartitions=1).selectExpr(
+        f"concat('T', id % {ROWS}) AS transaction_id",
+        "concat('C', id % 5000) AS customer_id",
+        "timestampadd(SECOND, id, TIMESTAMP_NTZ '2025-01-01') AS transaction_ts",
+        "id AS load_seq",
+    )
+
+
+def assert_corrected(payments):
+    assert payments.rows.agg(F.count("*"), F.min("load_seq"), F.max("load_seq")).first() == (ROWS, 1000, ROWS + 999)
+
+
+def test_no_task_holds_all_ids_to_find_the_repeated_ones(small_tasks, transactions, tmp_path):
+    payments = Payments.of(transactions, are_wide=True)
+    with records_read(small_tasks, tmp_path / "log") as meter:
+        assert_corrected(payments)
+    assert meter.largest_task < 1.5 * TASK_ROWS
