@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsift.detectors.payments import Payments
 from cardsift.operators.timeline import MIN_SLICE_ROWS_SETTING, TASK_ROWS_SETTING, Measure, Tally, Timeline
+from cardsift.plans.triage import enriched_preview
 from cardsift.session import configured, materialize
 from tests.support.frames import plan_of
 from tests.support.metering import records_read
@@ -55,3 +56,8 @@ def test_no_task_holds_all_ids_to_find_the_repeated_ones(small_tasks, transactio
     with records_read(small_tasks, tmp_path / "log") as meter:
         assert_corrected(payments)
     assert meter.largest_task < 1.5 * TASK_ROWS
+
+
+def test_the_preview_keeps_twenty_rows_per_task_and_sorts_nothing(small_tasks, awkward_dir):
+    plan = plan_of(enriched_preview(small_tasks, awkward_dir))
+    assert "TakeOrderedAndProject(limit=20" in plan and "Sort" not in plan
