@@ -66,6 +66,7 @@ class Payments:
 
         Transactions that ``are_current`` have one row per id already, which saves a shuffle. If they ``are_wide``,
         meaning that many columns will be read, it pays to find the repeated ids first and shuffle only their rows.
+        The same goes for large data, where a task would otherwise sort all the rows that it reads.
         """
         activity = transactions.select("customer_id", "transaction_ts", "transaction_id")
         for source in events:
@@ -73,7 +74,7 @@ class Payments:
         timeline = account_timeline().fit(activity)
         if are_current:
             newest = transactions
-        elif are_wide:
+        elif are_wide or timeline.tasks:
             newest = latest_of_few_repeats(transactions, "transaction_id", timeline.tasks)
         else:
             newest = latest(transactions, "transaction_id")

@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from cardsift.detectors.payments import Payments
+from cardsift.detectors.payments import Payments, current_payments
 from cardsift.operators.timeline import MIN_SLICE_ROWS_SETTING, TASK_ROWS_SETTING, Measure, Tally, Timeline
 from cardsift.plans.triage import enriched_preview
 from cardsift.session import configured, materialize
-from tests.support.frames import plan_of
+from cardsift.sources.inputs import Inputs
+from tests.support.frames import assert_same_rows, plan_of
 from tests.support.metering import records_read
 
 ROWS = 600_000
@@ -61,3 +62,23 @@ def test_no_task_holds_all_ids_to_find_the_repeated_ones(small_tasks, transactio
 def test_the_preview_keeps_twenty_rows_per_task_and_sorts_nothing(small_tasks, awkward_dir):
     plan = plan_of(enriched_preview(small_tasks, awkward_dir))
     assert "TakeOrderedAndProject(limit=20" in plan and "Sort" not in plan
+
+
+def test_no_task_sorts_all_that_it_reads_to_find_the_newest_versions(small_tasks, transactions, tmp_path):
+    payments = Payments.of(transactions)
+    with records_read(small_tasks, tmp_path / "log") as meter:
+        assert_corrected(payments)
+    assert meter.largest_task < 1.5 * TASK_ROWS
+
+
+def as_if_large(transactions):
+    settings = {TASK_ROWS_SETTING: str(transactions.count() // 10), MIN_SLICE_ROWS_SETTING: "1"}
+    return configured(transactions.sparkSession, settings)
+
+
+def test_large_data_has_the_same_current_payments(spark, awkward_dir):
+    transactions = Inputs(spark, awkward_dir).card_transactions
+    with as_if_large(transactions):
+        payments = Payments.of(transactions)
+        assert payments.timeline.tasks and payments.timeline.cuts
+        assert_same_rows(payments.rows, current_payments(transactions))
