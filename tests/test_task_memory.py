@@ -5,12 +5,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from cardsift.detectors.card_testing import work_orders
 from cardsift.detectors.payments import Payments, current_payments
 from cardsift.operators.timeline import MIN_SLICE_ROWS_SETTING, TASK_ROWS_SETTING, Measure, Tally, Timeline
 from cardsift.plans.triage import enriched_preview
 from cardsift.session import configured, materialize
 from cardsift.sources.inputs import Inputs
-from tests.support.frames import assert_same_rows, plan_of
+from tests.support.frames import assert_same_rows, plan_of, rows_of
 from tests.support.metering import records_read
 
 ROWS = 600_000
@@ -82,3 +83,11 @@ def test_large_data_has_the_same_current_payments(spark, awkward_dir):
         payments = Payments.of(transactions)
         assert payments.timeline.tasks and payments.timeline.cuts
         assert_same_rows(payments.rows, current_payments(transactions))
+
+
+def test_large_data_gets_the_same_work_orders(spark, awkward_dir):
+    transactions = Inputs(spark, awkward_dir).card_transactions
+    orders = rows_of(work_orders(Payments.of(transactions)))
+    assert orders
+    with as_if_large(transactions):
+        assert_same_rows(work_orders(Payments.of(transactions)), orders)
