@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsift.detectors.card_testing import work_orders
 from cardsift.detectors.payments import Payments, current_payments
+from cardsift.detectors.playbook import playbook_verdicts
 from cardsift.operators.timeline import MIN_SLICE_ROWS_SETTING, TASK_ROWS_SETTING, Measure, Tally, Timeline
 from cardsift.plans.triage import enriched_preview
 from cardsift.session import configured, materialize
@@ -91,3 +92,11 @@ def test_large_data_gets_the_same_work_orders(spark, awkward_dir):
     assert orders
     with as_if_large(transactions):
         assert_same_rows(work_orders(Payments.of(transactions)), orders)
+
+
+def test_large_data_gets_the_same_verdicts(spark, awkward_dir):
+    inputs = Inputs(spark, awkward_dir)
+    verdicts = rows_of(playbook_verdicts(inputs).withColumn("decision", F.to_json("decision")))
+    assert verdicts
+    with as_if_large(inputs.card_transactions):
+        assert_same_rows(playbook_verdicts(inputs).withColumn("decision", F.to_json("decision")), verdicts)
