@@ -95,7 +95,7 @@ class Payments:
     def marking(self, rows: DataFrame) -> Payments:
         """Add ``is_marked``: true for the distinct transaction ids that ``rows`` holds, and else null."""
         marks = rows.select("transaction_id", F.lit(True).alias("is_marked"))
-        return replace(self, rows=self.rows.join(marks, "transaction_id", "left"))
+        return replace(self, rows=self.rows.join(hashed(marks), "transaction_id", "left"))
 
     def stored(self, *columns: str) -> Payments:
         """Computed once with just these further columns, for signals that read the payments more than once."""

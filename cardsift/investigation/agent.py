@@ -26,7 +26,7 @@ from cardsift.functions.text import fill_in
 from cardsift.investigation.dossier import account_record
 from cardsift.investigation.merchants import victim_rates
 from cardsift.investigation.precedents import index_documents, search
-from cardsift.operators.joins import lookup
+from cardsift.operators.joins import hashed, lookup
 from cardsift.operators.lookback import as_events
 from cardsift.operators.versions import latest
 from cardsift.session import materialize
@@ -108,7 +108,7 @@ def gather_evidence(queue: DataFrame, inputs: Inputs) -> DataFrame:
     )
     return (
         described.join(_history(inputs, queue), "transaction_id", "left")
-        .transform(lookup, merchants, "merchant_id")
+        .transform(lookup, hashed(merchants), "merchant_id")
         .transform(lookup, materialize(documents), "description")
         .select(*queue.columns, HISTORY_TOOL, POLICY_TOOL, reputation.alias(REPUTATION_TOOL))
     )

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from cardsift.detectors.card_testing import work_orders
 from cardsift.detectors.payments import Payments, current_payments
 from cardsift.detectors.playbook import playbook_verdicts
+from cardsift.investigation.agent import gather_evidence
 from cardsift.operators.timeline import MIN_SLICE_ROWS_SETTING, TASK_ROWS_SETTING, Measure, Tally, Timeline
 from cardsift.plans.triage import enriched_preview
 from cardsift.session import configured, materialize
 from cardsift.sources.inputs import Inputs
+from cardsift.triage.enrichment import Records
+from cardsift.triage.queue import build_queue
 from tests.support.frames import assert_same_rows, plan_of, rows_of
 from tests.support.metering import records_read
 
@@ -58,7 +63,7 @@ def test_no_task_holds_all_ids_to_find_the_repeated_ones(small_tasks, transactio
     payments = Payments.of(transactions, are_wide=True)
     with records_read(small_tasks, tmp_path / "log") as meter:
         assert_corrected(payments)
-    assert meter.largest_task < 1.5 * TASK_ROWS
+    assert 0 < meter.largest_task < 1.5 * TASK_ROWS
 
 
 def test_the_preview_keeps_twenty_rows_per_task_and_sorts_nothing(small_tasks, awkward_dir):
@@ -70,7 +75,7 @@ def test_no_task_sorts_all_that_it_reads_to_find_the_newest_versions(small_tasks
     payments = Payments.of(transactions)
     with records_read(small_tasks, tmp_path / "log") as meter:
         assert_corrected(payments)
-    assert meter.largest_task < 1.5 * TASK_ROWS
+    assert 0 < meter.largest_task < 1.5 * TASK_ROWS
 
 
 def as_if_large(transactions):
@@ -100,3 +105,10 @@ def test_large_data_gets_the_same_verdicts(spark, awkward_dir):
     assert verdicts
     with as_if_large(inputs.card_transactions):
         assert_same_rows(playbook_verdicts(inputs).withColumn("decision", F.to_json("decision")), verdicts)
+
+
+def test_evidence_is_gathered_without_sorting_by_merchant_or_to_mark_the_queue(small_tasks, awkward_dir):
+    inputs = Inputs(small_tasks, awkward_dir)
+    queue = materialize(build_queue(Records.of(inputs)))
+    assert "SortMergeJoin" not in plan_of(Payments.of(inputs.card_transactions).marking(queue).rows)
+    assert not re.search(r"SortMergeJoin \[merchant_id#\d+, hash", plan_of(gather_evidence(queue, inputs)))
