@@ -31,6 +31,10 @@ SAMPLES_PER_SLICE = 100
 DOMINANT_SHARE = 0.2
 TASK_ROWS_SETTING = "spark.cardsift.windowTaskRows"
 DEFAULT_TASK_ROWS = 250_000
+# A scan holds its rows once and a window task once per sort, so a scan may take the rows of several.
+TASKS_PER_SCAN = 4
+# The most files that Spark gives one task by default: 128 MB, of which each file takes at least 4.
+FILES_PER_SCAN = 32
 
 # Working columns: the position, the slice, and whether a row is returned or only serves the others.
 AT = "_at"
@@ -151,8 +155,15 @@ class Timeline:
         return self._shuffled(placed).withColumns(columns(window)).where(_IS_OWN).drop(AT, _SLICE, _IS_OWN)
 
     def settle(self, rows: DataFrame) -> DataFrame:
-        """Prepare one pass's result as the input of the next, which reads it twice if there are cuts."""
-        return materialize(rows) if self.cuts else rows
+        """Prepare one pass's result as the input of the next, which reads it twice if there are cuts.
+
+        A task that feeds a shuffle of over 200 partitions buffers all that it sends. Spark sizes scans by compressed
+        bytes, and the events are many times as large, so large data is stored in files of few rows each.
+        """
+        if not self.tasks:
+            return materialize(rows) if self.cuts else rows
+        file_rows = -(-TASKS_PER_SCAN * _task_rows(rows.sparkSession) // FILES_PER_SCAN)
+        return materialize(rows, maxRecordsPerFile=file_rows)
 
     @property
     def inseparable(self) -> list[tuple]:
@@ -256,9 +267,13 @@ class Timeline:
         return copies.drop("_readers").withColumn(_IS_OWN, F.lit(False))
 
 
+def _task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
 def _tasks(spark: SparkSession, total: int) -> int | None:
     """How many tasks give each a bounded number of rows; None if one per core does."""
-    needed = -(-total // int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    needed = -(-total // _task_rows(spark))
     at_least = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return needed if needed > at_least else None
 

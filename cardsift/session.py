@@ -86,14 +86,15 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         folder.file_system.delete(folder.path, True)
 
 
-def materialize(rows: DataFrame, inside: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, inside: str | None = None, **options: int) -> DataFrame:
     """Compute ``rows`` once into shared Parquet: cuts the lineage and tells the planner their true size.
 
     The files go ``inside`` a ``temporary_folder``, or else to a new folder that lasts as long as the application.
+    Any ``options`` are passed to the Parquet writer.
     """
     spark = rows.sparkSession
     folder = Folder(spark, f"{inside}/{uuid.uuid4().hex}" if inside else scratch_folder(spark, "stage"))
-    rows.write.parquet(folder.uri, compression=PARQUET_CODEC)
+    rows.write.options(**options).parquet(folder.uri, compression=PARQUET_CODEC)
     if not inside:
         folder.file_system.deleteOnExit(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.uri)

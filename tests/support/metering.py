@@ -15,7 +15,8 @@ from pyspark.sql import SparkSession
 def records_read(spark: SparkSession, folder: Path) -> Iterator[SimpleNamespace]:
     """When the block ends, the result's ``records`` is the total over all tasks.
 
-    So are its ``shuffled_records`` and ``shuffled_bytes``. ``largest_task`` is the most shuffled records that one read.
+    So are its ``shuffled_records`` and ``shuffled_bytes``. ``largest_task`` is the most shuffled records that one read,
+    and ``largest_sender`` the most that one wrote.
     """
     folder.mkdir()
     context, jvm, meter = spark._jsc.sc(), spark._jvm, SimpleNamespace()
@@ -38,3 +39,4 @@ def records_read(spark: SparkSession, folder: Path) -> Iterator[SimpleNamespace]
     meter.shuffled_records = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
     meter.shuffled_bytes = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
     meter.largest_task = max((task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks), default=0)
+    meter.largest_sender = max((task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks), default=0)

@@ -78,6 +78,22 @@ def test_no_task_sorts_all_that_it_reads_to_find_the_newest_versions(small_tasks
     assert 0 < meter.largest_task < 1.5 * TASK_ROWS
 
 
+@pytest.fixture
+def full_scans(small_tasks):
+    """As on large data, scans are as long as Spark's size limit allows, and not shortened to keep all cores busy."""
+    with configured(small_tasks, {"spark.sql.files.minPartitionNum": "1"}):
+        yield small_tasks
+
+
+def test_no_task_sends_the_whole_stored_history_to_the_windows(full_scans, tmp_path):
+    rows = full_scans.range(ROWS, numPartitions=1).selectExpr("IF(id % 2 = 0, 'busy', string(id)) AS key", "id")
+    timeline = Timeline("key", F.col("id"), {"id": "bigint"}).fit(rows)
+    counted = timeline.measure(timeline.settle(rows), {"visit": Measure((Tally(F.sum, F.lit(1), 0),))})
+    with records_read(full_scans, tmp_path / "log") as meter:
+        assert counted.agg(F.sum("visit")).first()[0] == ROWS // 2 + sum(range(ROWS // 2 + 1))
+    assert 0 < meter.largest_sender <= 4 * TASK_ROWS
+
+
 def as_if_large(transactions):
     settings = {TASK_ROWS_SETTING: str(transactions.count() // 10), MIN_SLICE_ROWS_SETTING: "1"}
     return configured(transactions.sparkSession, settings)
