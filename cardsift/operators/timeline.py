@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cardsift.functions.logic import fenced
 from cardsift.operators.slices import Cut, Slicer
 from cardsift.operators.versions import top_per_group
-from cardsift.session import materialize
+from cardsift.session import materialize, split_scans
 from cardsift.sources.schemas import Schema
 
 MIN_SLICE_ROWS_SETTING = "spark.cardsift.minSliceRows"
@@ -158,12 +158,14 @@ class Timeline:
         """Prepare one pass's result as the input of the next, which reads it twice if there are cuts.
 
         A task that feeds a shuffle of over 200 partitions buffers all that it sends. Spark sizes scans by compressed
-        bytes, and the events are many times as large, so large data is stored in files of few rows each.
+        bytes, and the events are many times as large, so large data is read in a number of parts that grows with its
+        rows, and stored in files of few rows each.
         """
         if not self.tasks:
             return materialize(rows) if self.cuts else rows
         file_rows = -(-TASKS_PER_SCAN * _task_rows(rows.sparkSession) // FILES_PER_SCAN)
-        return materialize(rows, maxRecordsPerFile=file_rows)
+        with split_scans(rows.sparkSession, -(-self.tasks // TASKS_PER_SCAN)):
+            return materialize(rows, maxRecordsPerFile=file_rows)
 
     @property
     def inseparable(self) -> list[tuple]:

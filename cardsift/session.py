@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import os
 import tempfile
+import threading
 import uuid
 import weakref
 import zipfile
@@ -54,6 +55,7 @@ SINGLE_MACHINE_DEFAULTS = {
 PARQUET_CODEC = "zstd"
 
 _shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_splitting_scans = threading.RLock()
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -132,6 +134,19 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def split_scans(spark: SparkSession, parts: int) -> Iterator[None]:
+    """Have the block's actions read each large table in at least so many parts, as far as its row groups allow.
+
+    The setting belongs to the session, so threads take turns, and none restores another's value.
+    """
+    setting = "spark.sql.files.minPartitionNum"
+    with _splitting_scans:
+        chosen = spark.conf.get(setting, None) or spark.conf.get("spark.sql.leafNodeDefaultParallelism", None)
+        with configured(spark, {setting: str(max(parts, int(chosen or spark.sparkContext.defaultParallelism)))}):
+            yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the block. The lineage stays, so lost blocks are recomputed."""

@@ -94,6 +94,18 @@ def test_no_task_sends_the_whole_stored_history_to_the_windows(full_scans, tmp_p
     assert 0 < meter.largest_sender <= 4 * TASK_ROWS
 
 
+def test_no_task_sends_all_payments_to_find_the_work_orders(full_scans, transactions, tmp_path):
+    """A task's share of the files is set by their bytes, so each is charged no more than its size here."""
+    charges = {"amount_usd": F.lit(100).cast("decimal(14,2)"), "authorization_status": F.lit("APPROVED")}
+    transactions.withColumns(charges).write.option("maxRecordsPerFile", TASK_ROWS // 3).parquet(str(tmp_path / "in"))
+    with configured(full_scans, {"spark.sql.files.openCostInBytes": "1"}):
+        payments = Payments.of(full_scans.read.parquet(str(tmp_path / "in")))
+        with records_read(full_scans, tmp_path / "log") as meter:
+            assert work_orders(payments).count() == 0
+    assert 0 < meter.largest_sender <= 4 * TASK_ROWS
+    assert full_scans.conf.get("spark.sql.files.minPartitionNum") == "1"
+
+
 def as_if_large(transactions):
     settings = {TASK_ROWS_SETTING: str(transactions.count() // 10), MIN_SLICE_ROWS_SETTING: "1"}
     return configured(transactions.sparkSession, settings)
