@@ -21,6 +21,9 @@ from cardsift.llm.arrays import Ragged, ranges
 SCORE_LIMIT = 50.0
 SAFE_ODDS = (1e-30, 1e30)
 LOGITS_AT_ONCE = 1 << 16
+WINDOWS_AT_ONCE = 128
+STATES_AT_ONCE = 5000
+CACHE_LINE_BYTES = 64
 FIRST_BATCH_WINDOWS = 32
 BATCH_WINDOWS = 2048
 BATCH_GROWTH = 1.02
@@ -57,6 +60,23 @@ class Windows(NamedTuple):
         return Windows(*(part[rows] for part in self))
 
 
+class Steps(NamedTuple):
+    """Room for the intermediate results of attention, by window and prediction."""
+
+    own: np.ndarray
+    queries: np.ndarray
+    attention: np.ndarray
+    attended: np.ndarray
+
+    @classmethod
+    def empty(cls, windows: int, shape: Shape, dtype: np.dtype) -> Steps:
+        width, context, stride, _ = shape
+        return cls(*(_aligned((windows, stride, size), dtype) for size in (width, width, context, width)))
+
+    def take(self, rows: slice) -> Steps:
+        return Steps(*(part[rows] for part in self))
+
+
 @dataclass(frozen=True)
 class AttentionModel:
     """Tokens are numbered by falling frequency. All ids unseen in training share one token, and its probability.
@@ -104,7 +124,9 @@ class AttentionModel:
         sizes = lead + counts * stride
         starts = np.cumsum(sizes) - sizes
         padded = np.full(sizes.sum() + context + 1, self.token_of_id[-1])
-        padded[ranges(starts + lead, ids.lengths)] = self.token_of_id.take(ids.values)
+        runs = np.column_stack([np.full(len(ids), lead), ids.lengths, sizes - lead - ids.lengths])
+        is_text = np.repeat(np.tile([False, True, False], len(ids)), runs.ravel())
+        padded[: len(is_text)][is_text] = self.token_of_id.take(ids.values)
         text, passed = np.repeat(np.arange(len(ids)), counts), ranges(np.zeros_like(counts), counts) * stride
         tokens = sliding_window_view(padded, context + 1)[starts[text] + passed]
         return Windows(tokens, np.minimum(predictions[text] - passed, stride), text)
@@ -117,71 +139,105 @@ class AttentionModel:
             np.add.at(totals, batch.text, self.evaluate(batch))
         return totals * np.log10(2)
 
-    def evaluate(self, windows: Windows, gradient: np.ndarray | None = None) -> np.ndarray:
-        """Each window's log2 probability. The gradient of minus their sum is added to ``gradient``."""
+    def evaluate(self, windows: Windows, gradient: np.ndarray | None = None, room: Steps | None = None) -> np.ndarray:
+        """Each window's log2 probability. The gradient of minus their sum is added to ``gradient``.
+
+        Attention passes over its scores many times, so it takes blocks of windows that fit the processor's cache.
+        Sums over windows take the whole batch, so the blocks do not affect rounding. A gradient needs the steps of all
+        windows; passing the same ``room`` for them with each batch saves fetching fresh memory from the system.
+        """
         width, context, stride, _ = self.shape
         weights, count = self.parts(self.weights), len(windows.text)
-        inputs = windows.tokens[:, :-1]
-        seen = weights.embeddings.take(inputs, axis=0)
-        seen_by_column = np.ascontiguousarray(seen.transpose(0, 2, 1))
-        own = seen[:, -stride:].reshape(-1, width)
-        queries = (own @ weights.query).reshape(count, stride, width)
-        scores = queries @ seen_by_column
-        attention = np.exp2(scores.clip(-SCORE_LIMIT, SCORE_LIMIT, out=scores), out=scores)
-        distance_bias = weights.distance_bias[self._distances].clip(-SCORE_LIMIT, SCORE_LIMIT)
-        attention *= np.exp2(distance_bias) * (self._distances >= 0)
-        attention *= 1 / (attention.reshape(-1, context) @ np.ones(context, attention.dtype)).reshape(count, stride, 1)
-        attended = (attention @ seen).reshape(-1, width)
-        hidden = own + attended @ weights.value
-        hidden[:, -1] = 1
-
         slopes = None if gradient is None else self.parts(gradient)
-        log_probabilities, d_hidden = self._predict(hidden, windows, weights, slopes)
+        room = room or Steps.empty(count if slopes else WINDOWS_AT_ONCE, self.shape, self.weights.dtype)
+        distance_bias = weights.distance_bias[self._distances].clip(-SCORE_LIMIT, SCORE_LIMIT)
+        distance_odds = np.exp2(distance_bias) * (self._distances >= 0)
+        hidden = _aligned((count, stride, width), self.weights.dtype)
+        for block in _blocks(count, WINDOWS_AT_ONCE):
+            inputs = windows.tokens[block, :-1]
+            steps = room.take(block if slopes else slice(len(inputs)))
+            self._attend(inputs, weights, distance_odds, steps)
+            states = np.matmul(_rows(steps.attended), weights.value, out=_rows(hidden[block]))
+            states += _rows(steps.own)
+            states[:, -1] = 1
+
+        log_probabilities, d_hidden = self._predict(_rows(hidden), windows, weights, slopes)
         if slopes is not None:
-            d_hidden[:, -1] = 0
-            slopes.value[:] += attended.T @ d_hidden
-            d_attended = d_hidden @ weights.value.T.copy()
-            per_bit = d_attended * math.log(2)
-            d_scores = per_bit.reshape(count, stride, width) @ seen_by_column
-            attended *= per_bit
-            d_scores -= (attended @ np.ones(width, attended.dtype)).reshape(count, stride, 1)
-            d_scores *= attention
+            by_window = d_hidden.reshape(hidden.shape)
+            for block in _blocks(count, WINDOWS_AT_ONCE):
+                self._carry_back(windows.tokens[block, :-1], by_window[block], weights, slopes, room.take(block))
+            own, d_queries, d_scores, attended = room.take(slice(count))
+            slopes.value[:] += _rows(attended).T @ d_hidden
+            slopes.query[:] += _rows(own).T @ _rows(d_queries)
             slopes.distance_bias[:] += np.bincount(self._distances.ravel() % context, d_scores.sum(axis=0).ravel())
-            d_queries = (d_scores @ seen).reshape(-1, width)
-            slopes.query[:] += own.T @ d_queries
-            d_seen = attention.transpose(0, 2, 1) @ d_attended.reshape(count, stride, width)
-            d_seen += d_scores.transpose(0, 2, 1) @ queries
-            d_seen[:, -stride:] += (d_hidden + d_queries @ weights.query.T.copy()).reshape(count, stride, width)
-            np.add.at(_in_pairs(slopes.embeddings), self._pair_cells.take(inputs, axis=0).ravel(), _in_pairs(d_seen))
         return log_probabilities.reshape(count, stride) @ np.ones(stride)
 
+    def _attend(self, inputs: np.ndarray, weights: Parts, distance_odds: np.ndarray, steps: Steps) -> None:
+        """Fill in the ``steps`` of a block of windows."""
+        _, context, stride, _ = self.shape
+        own, queries, attention, attended = steps
+        seen, seen_by_column = _embedded(inputs, weights)
+        own[:] = seen[:, -stride:]
+        np.matmul(_rows(own), weights.query, out=_rows(queries))
+        scores = np.matmul(queries, seen_by_column, out=attention)
+        np.exp2(scores.clip(-SCORE_LIMIT, SCORE_LIMIT, out=scores), out=attention)
+        attention *= distance_odds
+        attention *= 1 / (_rows(attention) @ np.ones(context, attention.dtype)).reshape(-1, stride, 1)
+        np.matmul(attention, seen, out=attended)
+
+    def _carry_back(
+        self, inputs: np.ndarray, d_hidden: np.ndarray, weights: Parts, slopes: Parts, steps: Steps
+    ) -> None:
+        """Add a block's slopes of the embeddings. Those of the queries and scores take their places in ``steps``."""
+        width, _, stride, _ = self.shape
+        _, queries, attention, attended = steps
+        seen, seen_by_column = _embedded(inputs, weights)
+        d_hidden[..., -1] = 0
+        d_attended = _product(_rows(d_hidden), weights.value.T.copy()).reshape(d_hidden.shape)
+        d_seen = _product(attention.transpose(0, 2, 1), d_attended)
+        per_bit = np.multiply(d_attended, math.log(2), out=d_attended)
+        d_attention = _product(per_bit, seen_by_column)
+        per_bit *= attended
+        d_attention -= (_rows(per_bit) @ np.ones(width, per_bit.dtype)).reshape(-1, stride, 1)
+        d_scores = np.multiply(d_attention, attention, out=attention)
+        d_seen += np.matmul(d_scores.transpose(0, 2, 1), queries, out=seen_by_column.reshape(seen.shape))
+        d_queries = np.matmul(d_scores, seen, out=queries)
+        d_own = np.matmul(_rows(d_queries), weights.query.T.copy(), out=_rows(per_bit)).reshape(d_hidden.shape)
+        d_own += d_hidden
+        d_seen[:, -stride:] += d_own
+        np.add.at(_in_pairs(slopes.embeddings), self._pair_cells.take(inputs, axis=0).ravel(), _in_pairs(d_seen))
+
     def _predict(
         self, hidden: np.ndarray, windows: Windows, weights: Parts, slopes: Parts | None
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """The two-level softmax. Predictions are sorted by class, so that each class is one matrix product."""
+        """The two-level softmax. Predictions are sorted by class, so that each class is one matrix product.
+
+        With ``slopes``, the gradient of ``hidden`` is written over it and returned as well.
+        """
         targets = windows.tokens[:, -self.shape.stride :].ravel()
         real = np.flatnonzero(np.arange(self.shape.stride) < windows.filled[:, None])
         real = real[np.argsort(self._class_of.take(targets[real]), kind="stable")]
-        targets, states = targets[real], hidden.take(real, axis=0)
+        targets, by_column = targets[real], _as_columns(hidden, real)
         classes = self._class_of.take(targets)
         all_classes = [(slice(0, len(weights.class_outputs)), slice(0, len(real)))]
         row_bounds = np.searchsorted(classes, np.arange(len(self.class_bounds), dtype=classes.dtype))
         each_class = zip(*(starmap(slice, pairwise(bounds.tolist())) for bounds in (self.class_bounds, row_bounds)))
         d_classes, d_tokens = (slopes.class_outputs, slopes.token_outputs) if slopes else (None, None)
-        by_column = states.T.copy()
         of_class, mean_class = _softmax(weights.class_outputs, by_column, classes, all_classes, d_classes)
         in_class, mean_token = _softmax(weights.token_outputs, by_column, targets, list(each_class), d_tokens)
         log_probabilities = np.zeros(len(hidden))
         log_probabilities[real] = of_class + in_class - self._log_ids_per_token.take(targets)
         if not slopes:
             return log_probabilities, None
-        d_states = np.zeros((len(real) + 1, self.shape.width), states.dtype)
-        d_states[:-1] = (mean_class + mean_token).T
+        d_states = _aligned((len(real) + 1, self.shape.width), hidden.dtype)
+        d_states[-1] = 0
         whole_outputs = weights.token_outputs + weights.class_outputs.take(self._class_of, axis=0)
-        d_states[:-1] -= whole_outputs.take(targets, axis=0)
+        for block in _blocks(len(real), STATES_AT_ONCE):
+            d_states[block] = (mean_class[:, block] + mean_token[:, block]).T
+            d_states[block] -= whole_outputs.take(targets[block], axis=0)
         source = np.full(len(hidden), len(real))
         source[real] = np.arange(len(real))
-        return log_probabilities, d_states.take(source, axis=0)
+        return log_probabilities, d_states.take(source, axis=0, out=hidden, mode="clip")
 
     @cached_property
     def _distances(self) -> np.ndarray:
@@ -202,11 +258,57 @@ class AttentionModel:
         return np.arange(self.class_bounds[-1] * self.shape.width // 2).reshape(self.class_bounds[-1], -1)
 
 
+def _aligned(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """An empty array that starts on a cache line, so that no vector instruction has to touch two."""
+    memory = np.empty(math.prod(shape) * dtype.itemsize + CACHE_LINE_BYTES, np.uint8)
+    return np.ndarray(shape, dtype, memory, -memory.ctypes.data % CACHE_LINE_BYTES)
+
+
+def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.matmul(left, right, out=_aligned((*left.shape[:-1], right.shape[-1]), left.dtype))
+
+
+def _blocks(count: int, size: int) -> list[slice]:
+    return [slice(start, min(start + size, count)) for start in range(0, count, size)]
+
+
+def _rows(by_window: np.ndarray) -> np.ndarray:
+    """A view with one row per prediction."""
+    return by_window.reshape(-1, by_window.shape[-1])
+
+
+def _embedded(inputs: np.ndarray, weights: Parts) -> tuple[np.ndarray, np.ndarray]:
+    """Each window's embeddings as rows and as columns. Looking them up again costs less than keeping a batch's."""
+    (count, context), width = inputs.shape, weights.embeddings.shape[1]
+    seen, by_column = _aligned((2, count, context, width), weights.embeddings.dtype)
+    by_column = by_column.reshape(count, width, context)
+    # All tokens are in range; the default mode would only add a copy.
+    by_column[:] = weights.embeddings.take(inputs, axis=0, out=seen, mode="clip").transpose(0, 2, 1)
+    return seen, by_column
+
+
+def _as_columns(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The chosen rows, transposed a few at a time so that each is fetched from memory only once."""
+    columns = np.empty((matrix.shape[1], len(rows)), matrix.dtype)
+    for block in _blocks(len(rows), STATES_AT_ONCE):
+        columns[:, block] = matrix.take(rows[block], axis=0).T
+    return columns
+
+
 def _in_pairs(matrix: np.ndarray) -> np.ndarray:
     """Neighbouring numbers as one complex number each, which halves the steps of a scattered sum."""
     return matrix.reshape(-1).view(np.result_type(matrix, np.complex64))
 
 
+def _logits(outputs: np.ndarray, states: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """Their product, written to ``room``. BLAS repacks the factors of a large one, so that is taken in halves."""
+    count = states.shape[1]
+    logits = room[: len(outputs) * count].reshape(-1, count)
+    for block in _blocks(count, -(-count // 2) if 2 * logits.size > LOGITS_AT_ONCE else count):
+        np.matmul(outputs, states[:, block], out=logits[:, block])
+    return logits
+
+
 @np.errstate(all="ignore")
 def _softmax(
     outputs: np.ndarray,
@@ -227,13 +329,14 @@ def _softmax(
     summands[-1] = 1
     sums, chosen = np.empty((len(summands), len(targets)), states.dtype), np.empty(len(targets), states.dtype)
     totals, slope = sums[-1], np.zeros_like(outputs)
+    room = _aligned((max(LOGITS_AT_ONCE, len(outputs)),), states.dtype)
     for members, choosers in choices:
         offered = outputs[members]
         step = max(LOGITS_AT_ONCE // len(offered), 1)
         for start in range(choosers.start, choosers.stop, step):
             size = min(step, choosers.stop - start)
             rows = slice(start, start + size)
-            odds = offered @ states[:, rows]
+            odds = _logits(offered, states[:, rows], room)
             if centred:
                 odds -= odds.max(axis=0)
             np.matmul(summands[:, members], np.exp2(odds, out=odds), out=sums[:, rows])
@@ -246,7 +349,8 @@ def _softmax(
         return _softmax(outputs, states, targets, choices, d_outputs, centred=True)
     if learns:
         d_outputs += slope
-    return np.log2(np.maximum(chosen / totals, np.finfo(np.float32).tiny)), sums / totals if learns else None
+    log_probabilities = np.log2(np.maximum(chosen / totals, np.finfo(np.float32).tiny))
+    return log_probabilities, np.divide(sums, totals.copy(), out=sums) if learns else None
 
 
 class Trainer:
@@ -261,6 +365,7 @@ class Trainer:
         self._learning_rate = learning_rate
         self._batch_windows = FIRST_BATCH_WINDOWS
         self._mean_square = np.zeros_like(model.weights)
+        self._room = Steps.empty(BATCH_WINDOWS, model.shape, model.weights.dtype)
         self._steps = 0
         self._shuffler = np.random.default_rng(0)
 
@@ -271,7 +376,7 @@ class Trainer:
             rows, waiting = np.split(waiting, [self._batch_windows])
             self._batch_windows = min(math.ceil(self._batch_windows * BATCH_GROWTH), BATCH_WINDOWS)
             gradient = np.zeros_like(self.model.weights)
-            self.model.evaluate(windows.take(rows), gradient)
+            self.model.evaluate(windows.take(rows), gradient, self._room)
             self._steps += 1
             self._mean_square += (gradient**2 - self._mean_square) / min(self._steps, 50)
             # The constant keeps the rare gradients of rare tokens from being blown up to full steps.

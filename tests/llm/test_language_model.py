@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 from random import Random
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardsift.llm import jobs, lm_scoring
 from cardsift.llm.arrays import Ragged
-from cardsift.llm.attention import AttentionModel, Shape, Trainer
+from cardsift.llm.attention import BATCH_WINDOWS, AttentionModel, Shape, Trainer
 from cardsift.llm.corpus import fold
 from cardsift.llm.word_baseline import word_baseline
 from tests.llm.corpora import corpus, odd_rows, prose, words_of, write_corpus
@@ -70,6 +71,29 @@ def test_the_gradient_equals_finite_differences(model):
         assert gradient[cell] == pytest.approx((lower - higher) / 2e-6, abs=1e-5)
 
 
+def test_a_large_batch_gives_the_scores_and_gradient_of_its_windows_one_by_one(model):
+    random = Random(9)
+    windows = model.windows(texts(*(random.choices(range(END), k=length) for length in range(45))))
+    together, apart = np.zeros_like(model.weights), np.zeros_like(model.weights)
+    wanted = [model.evaluate(windows.take(slice(n, n + 1)), apart)[0] for n in range(len(windows.text))]
+    assert model.evaluate(windows, together) == pytest.approx(wanted)
+    assert together == pytest.approx(apart)
+
+
+def test_scoring_holds_the_attention_of_only_a_few_windows_at_a_time():
+    shape = Shape()
+    model = AttentionModel.from_counts(COUNTS, shape)
+    windows = model.windows(texts(Random(10).choices(range(END), k=BATCH_WINDOWS * shape.stride - 1)))
+    all_attention_bytes = BATCH_WINDOWS * shape.stride * shape.context * model.weights.itemsize
+    tracemalloc.start()
+    try:
+        model.evaluate(windows)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3 * all_attention_bytes
+
+
 def test_huge_weights_still_give_finite_scores(model):
     extreme = replace(model, weights=(model.weights * 100).astype(np.float32))
     assert np.isfinite(extreme.log10_probabilities(texts([2, 6, 0, 1, 3, 2, 7]))).all()
