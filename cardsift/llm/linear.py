@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.llm.arrays import Ragged, odd_factors, scramble
@@ -72,20 +73,68 @@ class SampleBound(NamedTuple):
 
 
 class Sample(NamedTuple):
-    """Whole labelled texts as features. ``labels`` has a column per label: 1, 0, or NaN where it is missing."""
+    """Labelled texts as features, each with a hash of all its features in ``digests``.
+
+    ``labels`` has a column per label: 1, 0, or NaN where it is missing.
+    """
 
     features: Ragged
     labels: np.ndarray
+    digests: np.ndarray
 
     def folds(self, count: int) -> np.ndarray:
         """A fold per row. Copies share theirs, so that no text is predicted by a model that has seen it."""
-        content = Ragged(scramble(self.features.values).view(np.int64), self.features.offsets).sums()
-        return content % count
+        return self.digests % count
+
+
+class StoredSample(NamedTuple):
+    """A sample that is still a table, with a lot, a digest, packed features and the ``label_columns``."""
+
+    rows: DataFrame
+    label_columns: list[str]
+
+    def fold(self, count: int) -> Column:
+        """What ``Sample.folds`` gives for the row."""
+        return F.pmod("digest", F.lit(count))
+
+    def occurrences(self) -> DataFrame:
+        """A row for each ``feature`` of each text, with the text's digest and labels."""
+        listed = self._with_features(lambda held: pa.ListArray.from_arrays(held.offsets, held.values), "array<int>")
+        return listed.select(F.explode("features").alias("feature"), "digest", *self.label_columns)
+
+    def narrowed(self, wanted: np.ndarray) -> StoredSample:
+        """The same rows in the same folds, with only the ``wanted`` features."""
+        rows = self._with_features(lambda held: held.keep(np.isin(held.values, wanted)).to_binary(), "binary")
+        return self._replace(rows=rows)
+
+    def collect(self) -> Sample:
+        table = self.rows.toArrow().sort_by("lot")
+        pa.default_memory_pool().release_unused()
+        label_matrix = np.column_stack([table[name].to_numpy() for name in self.label_columns])
+        return Sample(Ragged.from_binary(table["features"], np.int32), label_matrix, table["digest"].to_numpy())
+
+    def _with_features(self, convert: Callable[[Ragged], pa.Array], result_type: str) -> DataFrame:
+        others = self.rows.drop("features").schema
+
+        def rewrite(batch: pa.RecordBatch) -> dict:
+            features = convert(Ragged.from_binary(batch["features"], np.int32))
+            return {"features": features} | {name: batch[name] for name in others.names}
+
+        return map_slices(self.rows, rewrite, f"features {result_type}, {others.toDDL()}", "features")
 
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, names: Sequence[str], featurize: Featurizer, bound: SampleBound
 ) -> Sample:
+    """A ``stored_sample`` in memory, for a model that weighs all of its features."""
+    with stored_sample(docs, labels, names, featurize, bound) as stored:
+        return stored.collect()
+
+
+@contextmanager
+def stored_sample(
+    docs: DataFrame, labels: DataFrame, names: Sequence[str], featurize: Featurizer, bound: SampleBound
+) -> Iterator[StoredSample]:
     """Labelled documents in a fixed random order, as far as ``bound`` allows. Texts are featurized where they lie.
 
     A label counts as 1 if it is above 0. Of conflicting labels for one document, the highest holds.
@@ -97,20 +146,18 @@ def labelled_sample(
 
     def describe(batch: pa.RecordBatch) -> dict:
         features = featurize(batch["text"])
-        described = {"lot": batch["lot"], "size": features.lengths, "features": features.to_binary()}
+        digests = Ragged(scramble(features.values).view(np.int64), features.offsets).sums()
+        described = {"lot": batch["lot"], "size": features.lengths, "digest": digests, "features": features.to_binary()}
         return described | {name: batch[name] for name in columns}
 
     texts = decodable(texts_of(docs).join(F.broadcast(drawn), "doc_id")).withColumn("lot", F.xxhash64("doc_id"))
-    schema = ", ".join(["lot bigint, size bigint, features binary", *(f"{name} double" for name in columns)])
+    label_types = ", ".join(f"{name} double" for name in columns)
+    schema = f"lot bigint, size bigint, digest bigint, features binary, {label_types}"
     with temporary_folder(docs.sparkSession, "sample") as steps:
         rows = materialize(once(map_slices(texts, describe, schema), "lot"), steps)
         sizes = rows.select("lot", "size").toArrow().sort_by("lot")
         surplus = sizes["lot"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > bound.features]
-        fitting = rows.where(F.col("lot") < int(surplus[0])) if len(surplus) else rows
-        table = fitting.toArrow().sort_by("lot")
-    pa.default_memory_pool().release_unused()
-    label_matrix = np.column_stack([table[name].to_numpy() for name in columns])
-    return Sample(Ragged.from_binary(table["features"], np.int32), label_matrix)
+        yield StoredSample(rows.where(F.col("lot") < int(surplus[0])) if len(surplus) else rows, columns)
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -3,13 +3,16 @@
 Categories are predicted one after another, each by a sparse logistic regression on the text's words and on the
 probabilities of all earlier categories. A later model is trained on out-of-fold probabilities, so it trusts the
 earlier models only as far as they deserve on text that they have not seen.
+
+Each regression weighs only its most telling features. Spark counts and ranks all of them, and the rest of the training
+sample is never collected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +28,17 @@ from cardsift.llm.linear import (
     Regressor,
     SampleBound,
     SparseWeights,
+    StoredSample,
     document_counts,
     fit_logistic,
     indicators,
-    labelled_sample,
     sigmoid,
+    stored_sample,
 )
 from cardsift.llm.words import hash_strings, hashed_shapes, ngrams, split_words, translate_bytes
+from cardsift.operators.versions import top_per_group
+
+Numbers = TypeVar("Numbers", np.ndarray, Column)
 
 STEM_LENGTHS = (3, 4, 5, 6)
 CANDIDATE_FEATURES = 1000
@@ -104,13 +111,36 @@ def _most_telling(features: Ragged, labels: np.ndarray) -> tuple[np.ndarray, np.
     in_positives = document_counts(features, labels == 1)
     seen = np.flatnonzero(in_positives)
     in_all = in_positives[seen] + document_counts(features, labels == 0)[seen]
-    rate = labels.sum() / max(len(labels), 1)
-    excess = np.maximum(in_positives[seen] - in_all * rate, 0)
-    strengths = excess**2 / (in_all * (1 - in_all / max(len(labels), 1)) * rate * (1 - rate) + 0.1)
+    excess, statistics = _chi_squared(in_positives[seen], in_all, labels.sum(), len(labels))
+    strengths = np.where(excess > 0, statistics, 0)
     strongest = np.argsort(-strengths, kind="stable")[: min(CANDIDATE_FEATURES, np.count_nonzero(strengths))]
     return seen[strongest], strengths[strongest]
 
 
+def _chi_squared(in_positives: Numbers, in_all: Numbers, positives: float, rows: int) -> tuple[Numbers, Numbers]:
+    """Per feature, how many more positive rows hold it than would by chance, and the statistic of that excess."""
+    rate = positives / max(rows, 1)
+    excess = in_positives - in_all * rate
+    return excess, excess * excess / (in_all * (1 - in_all / max(rows, 1)) * rate * (1 - rate) + 0.1)
+
+
+def _shortlist(sample: StoredSample, folds: int) -> np.ndarray:
+    """The features that ``_most_telling`` picks in any fit of ``fit_links``, the out-of-fold ones included.
+
+    A feature's statistic does not depend on other features, so each fit picks the same from these as from all.
+    """
+    labels = [F.col(name) for name in sample.label_columns]
+    fits = labels + [F.when(sample.fold(folds) != fold, label) for label in labels[:-1] for fold in range(folds)]
+    counts = [(F.count_if(label == 1), F.count(label)) for label in fits]
+    totals = sample.rows.agg(*(F.array(*pair) for pair in counts)).first()
+    tests = [_chi_squared(*pair, *total) for pair, total in zip(counts, totals)]
+    strengths = F.array(*(F.when(excess > 0, statistic) for excess, statistic in tests))
+    by_feature = sample.occurrences().groupBy("feature").agg(strengths.alias("strengths"))
+    telling = by_feature.select("feature", F.posexplode("strengths").alias("fit", "strength")).where("strength > 0")
+    strongest = top_per_group(telling, "fit", [F.desc("strength"), "feature"], CANDIDATE_FEATURES)
+    return np.unique(strongest.select("feature").toArrow()["feature"].to_numpy())
+
+
 def fit_links(features: Ragged, labels: np.ndarray, folds: np.ndarray) -> list[Link]:
     """A link per column of ``labels``. Rows without a label for a category are left out of that link only."""
     links, earlier = [], np.empty((len(features), 0))
@@ -151,7 +181,8 @@ class ToxicityChain:
         bound: SampleBound = SampleBound(),
     ) -> ToxicityChain:
         """Learn the 0/1 columns ``categories`` of ``labels``, in that order, from at most ``bound`` documents."""
-        sample = labelled_sample(docs, labels, categories, word_features, bound)
+        with stored_sample(docs, labels, categories, word_features, bound) as stored:
+            sample = stored.narrowed(_shortlist(stored, folds)).collect()
         return cls(tuple(categories), tuple(fit_links(sample.features, sample.labels, sample.folds(folds))))
 
     def predict(self, texts: pa.Array) -> np.ndarray:

@@ -55,6 +55,36 @@ def test_a_chain_of_three_categories_with_missing_labels_and_odd_rows(spark):
     assert sorted(row["doc_id"] for row in rows_of(kept)) == [1, 10, 11, 12, 13, 14, 15, 15]
 
 
+def wordy_corpus(spark, words):
+    """Documents and their labels. Nearly every word is rare, so most features tell nothing and many of them tie."""
+    random = Random(5)
+    kinds = [(n, int(n % 3 == 0), int(n % 4 == 0)) for n in range(900)]
+    rows = [
+        (n, " ".join([*(random.randbytes(4).hex() for _ in range(words)), "zorblat" * insult, "quaffle" * threat]))
+        for n, insult, threat in kinds
+    ]
+    labelled = [(n, insult if n % 7 else None, threat if n % 11 else 1, insult * threat) for n, insult, threat in kinds]
+    return corpus(spark, rows), spark.createDataFrame(labelled, "doc_id long, insult int, threat int, severe int")
+
+
+def test_fitting_a_chain_collects_few_of_the_features(spark, monkeypatch):
+    docs, labels = wordy_corpus(spark, 300)
+    whole = labelled_sample(docs, labels, ["threat"], word_features, SampleBound())
+    collected, to_arrow = [], type(docs).toArrow
+    monkeypatch.setattr(type(docs), "toArrow", lambda rows: collected.append(to_arrow(rows)) or collected[-1])
+    ToxicityChain.fit(docs, labels, ["insult", "threat"])
+    assert 0 < sum(table.nbytes for table in collected) < whole.features.values.nbytes / 10
+
+
+def test_a_chain_equals_the_one_fitted_on_all_features(spark):
+    docs, labels = wordy_corpus(spark, 30)
+    categories = ["insult", "threat", "severe"]
+    whole = labelled_sample(docs, labels, categories, word_features, SampleBound())
+    expected = fit_links(whole.features, whole.labels, whole.folds(4))
+    assert all(len(link.on_text.features) for link in expected)
+    np.testing.assert_equal(ToxicityChain.fit(docs, labels, categories, folds=4).links, expected)
+
+
 def rejected_after_learning(texts, labels, unseen):
     links = fit_links(word_features(pa.array(texts)), labels[:, None], np.arange(len(texts)) % 3)
     return (ToxicityChain(("insult",), tuple(links)).predict(pa.array(unseen))[:, 0] > 0.5).tolist()
